@@ -1,0 +1,36 @@
+"""Small file operations on whatever file system Spark itself can reach (HDFS, S3, local, ...)."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self.file_system.exists(self.hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries of this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+
+    def size(self) -> int:
+        """The number of bytes stored at or below this path, which may be a glob."""
+        matches = self.file_system.globStatus(self.hadoop_path) or []
+        return sum(self.file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def write_text(self, text: str = "") -> None:
+        """Make this file, and its folders, with the given content."""
+        stream = self.file_system.create(self.hadoop_path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
