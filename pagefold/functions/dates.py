@@ -65,6 +65,11 @@ def readable_dates(texts: Column) -> Column:
     return F.array_compact(F.transform(texts, normalize_date))
 
 
+def first_readable_date(texts: Column) -> Column:
+    """The first readable date in a list, which need not be the earliest."""
+    return F.get(readable_dates(texts), 0)
+
+
 def iso_text(time: Column | str) -> Column:
     """A time as ``yyyy-MM-ddTHH:mm:ssZ``."""
     return F.date_format(time, ISO_FORMAT)

@@ -58,6 +58,8 @@ DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FIELDS.i
 # Which date is the best known one: the fragment's own, the page's, or only that of the capture.
 DATE_LEVEL = "CASE WHEN size(frag_date) > 0 THEN 1 WHEN page_published_date IS NOT NULL THEN 2 ELSE 3 END"
 
+_DOCUMENT_ID = "concat(page_downl_id, string(frag_index))"
+
 _VERSION_FIELDS = {
     "active": "archive_active",
     "corpus": "archive_corpus",
@@ -79,7 +81,7 @@ def fragment_documents(parsed_versions: DataFrame) -> DataFrame:
     fragments = _with_page_fields(parsed_versions).selectExpr(*PAGE_FIELDS, "inline(fragments)")
     return fragments.withColumns(
         {
-            "id": F.expr("concat(page_downl_id, string(frag_index))"),
+            "id": F.expr(_DOCUMENT_ID),
             "frag_date_first": F.get("frag_date", 0),
             "frag_href_id": F.transform("frag_href", sha256_id),
             "frag_text_id": sha256_id("frag_text"),
@@ -88,6 +90,12 @@ def fragment_documents(parsed_versions: DataFrame) -> DataFrame:
     ).selectExpr(*DOCUMENT_FIELDS)
 
 
+def document_texts(parsed_versions: DataFrame) -> DataFrame:
+    """Just the keys, URL and text of those documents, for which neither header nor history is needed."""
+    fragments = parsed_versions.where("has_page").withColumnsRenamed(_VERSION_FIELDS).selectExpr("*", "inline(fragments)")
+    return fragments.selectExpr(f"{_DOCUMENT_ID} AS id", "window_from", "page_downl_id", "page_url", "frag_text")
+
+
 def latest_documents(documents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """What a search collection holds after taking the windows in order: the newest document of each id."""
     newest_first = [F.desc("window_from"), F.desc("page_downl_id")]

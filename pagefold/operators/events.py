@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagefold.functions.dates import iso_text, readable_dates
+from pagefold.functions.dates import first_readable_date, iso_text
 from pagefold.functions.text import sha256_id
 from pagefold.functions.urls import url_domain
 
@@ -16,7 +16,7 @@ EVENT_SCHEMA = (
 
 def event_date(date_texts: Column) -> Column:
     """The earliest of the fragments' first readable dates, given one list of date texts per fragment."""
-    return F.array_min(F.transform(date_texts, lambda texts: F.get(readable_dates(texts), 0)))
+    return F.array_min(F.transform(date_texts, first_readable_date))
 
 
 def describe_events(dated_versions: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def reply_fragments(read: DataFrame) -> DataFrame:
     return read.select(*kept, F.inline(reply_fragment_list(F.col("objects")))).selectExpr(*kept, *FRAGMENT_COLUMNS)
 
 
-def text_digests(read: DataFrame) -> DataFrame:
-    """Per content that has texts, the SHA-256 bytes of its distinct ``texts``: a compact stand-in for them."""
-    texts = "transform(array_distinct(array_compact(objects.text)), text -> unhex(sha2(text, 256))) AS texts"
+def text_ids(read: DataFrame) -> DataFrame:
+    """Per content that has texts, the ids of its distinct ``texts``."""
+    texts = "transform(array_distinct(array_compact(objects.text)), text -> sha2(text, 256)) AS texts"
     return read.where("exists(objects, o -> o.text IS NOT NULL)").selectExpr("content", texts)
 
 

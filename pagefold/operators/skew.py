@@ -55,11 +55,11 @@ def mark_first(rows: DataFrame, keys: Sequence[str], by: str, name: str) -> Data
 
 
 class Running(NamedTuple):
-    """``F.sum``, ``F.min`` or ``F.max`` of a value over the rows up to, from or around each row."""
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over some of the rows of each row's key."""
 
     aggregate: Callable[[Column | str], Column]
     value: Column | str
-    span: Literal["so_far", "from_here", "whole"] = "so_far"
+    span: Literal["before", "so_far", "from_here", "whole"] = "so_far"
 
 
 @dataclass(frozen=True)
@@ -94,10 +94,10 @@ class SlicedWindow:
         for name, (aggregate, value, span) in columns.items():
             total, outside = f"_{name}_total", f"_{name}_outside"
             local[total] = aggregate(value).over(slices)
-            carried[outside] = F.when(F.col("_head"), aggregate(total).over(_frame(heads, ["_slice"], span, -1)))
+            carried[outside] = F.when(F.col("_head"), aggregate(total).over(_frame(heads, ["_slice"], span, False)))
             combined[name] = F.max(outside).over(slices)
             if span != "whole":
-                local[name] = aggregate(value).over(_frame(slices, self.order, span, 0))
+                local[name] = aggregate(value).over(_frame(slices, self.order, span, span != "before"))
                 combined[name] = _MERGE[aggregate](F.col(name), combined[name])
         result = rows.withColumn("_slice", self.slice_by).withColumns(local).withColumns(carried)
         return result.withColumns(combined).drop("_slice", *(local.keys() - columns.keys()), *carried)
@@ -110,12 +110,12 @@ class SlicedWindow:
         return Window.partitionBy(*self.keys, F.expr(f"IF({condition}, NULL, _slice)"))
 
 
-def _frame(window: WindowSpec, order: Sequence[str], span: str, last_row: int) -> WindowSpec:
+def _frame(window: WindowSpec, order: Sequence[str], span: str, with_own_row: bool) -> WindowSpec:
     if span == "whole":
         return window
     # A growing frame over the reversed order is linear; Spark recomputes a shrinking frame per row.
-    direction = F.asc if span == "so_far" else F.desc
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last_row)
+    direction = F.desc if span == "from_here" else F.asc
+    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0 if with_own_row else -1)
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -6,9 +6,12 @@ was fetched.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagefold.functions.binding import with_column_once
 from pagefold.functions.sessions import session_time
 from pagefold.operators.captures import first_capture, last_capture
 from pagefold.operators.skew import skew_join
@@ -75,6 +78,14 @@ def version_ids(selected: DataFrame) -> DataFrame:
     return selected.select("content").distinct()
 
 
+def attach(versions: DataFrame, source: DataFrame, found: str, facts: Mapping[str, Column]) -> DataFrame:
+    """Add ``facts``, computed once per row of a source with one row per content, and the flag ``found``."""
+    bundle = F.struct(*(value.alias(name) for name, value in facts.items()))
+    computed = with_column_once(source, "_facts", bundle).select("content", "_facts")
+    joined = versions.join(computed, "content", "left")
+    return joined.selectExpr("* EXCEPT (_facts)", f"_facts IS NOT NULL AS {found}", "_facts.*")
+
+
 def _long_versions(selected: DataFrame, max_inline: int) -> DataFrame:
     sizes = selected.groupBy(*VERSION_KEY).count()
     return sizes.where(f"count > {max_inline}").selectExpr(*VERSION_KEY, "true AS is_long")

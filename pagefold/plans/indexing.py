@@ -21,7 +21,7 @@ from pagefold.session import run_together
 from pagefold.sinks.files import Location
 from pagefold.sinks.incremental import KeyedTable
 from pagefold.sinks.reports import Tally, write_report
-from pagefold.sinks.scratch import scratch_folder
+from pagefold.sinks.scratch import cached, scratch_folder
 from pagefold.sinks.tables import DEFAULT_BATCH_SIZE, WindowedOutput, table_path, write_table
 
 # Beside the documents: the captures of versions whose history is too long to list in a document.
@@ -127,12 +127,9 @@ def upsert_search_index(
     run = Run.over(spark, folder, sites, dates)
     index = search_index(spark, output or scratch_folder(spark, "index"))
     # Ids repeat within a window only if one content id is another one followed by digits.
-    unique = documents.latest_documents(run.documents(), within=["window_from"]).persist()
-    try:
+    with cached(documents.latest_documents(run.documents(), within=["window_from"])) as unique:
         for start in run.selection.window_starts:
             index.upsert(unique.where(F.col("window_from") == start))
-    finally:
-        unique.unpersist()
     return index.read().selectExpr(
         "id",
         "window_from",

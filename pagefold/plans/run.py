@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pagefold.archive import Archive, SiteChoice
 from pagefold.functions import html
-from pagefold.functions.binding import with_column_once
 from pagefold.operators.captures import count_by_reason, rejected_records
 from pagefold.operators.documents import fragment_documents
 from pagefold.operators.events import event_date, page_events
@@ -19,7 +18,7 @@ from pagefold.operators.membership import IdFilter
 from pagefold.operators.pages import best_copies, decode, html_fragment_list, page_sizes
 from pagefold.operators.replies import latest_replies, read_replies, reply_fragment_list
 from pagefold.operators.selection import DENIED_URL_PARTS, STANDARD_DATES, Dates, DateWindow, Selection, date_windows
-from pagefold.operators.versions import MAX_INLINE_CAPTURES, fold_versions, version_ids, versions_with_history
+from pagefold.operators.versions import MAX_INLINE_CAPTURES, attach, fold_versions, version_ids, versions_with_history
 
 # Below this size, shuffling a whole table costs less than summarising the wanted ids first.
 PREFILTER_FROM_BYTES = 2**30
@@ -74,11 +73,10 @@ class Run:
         return count_by_reason(rejected_records(self.archive.table("meta_records")))
 
     def versions(self, history: bool = False) -> DataFrame:
-        """The selected versions. Their ``history`` is null unless asked for, which saves a shuffle."""
+        """The selected versions, with or without the list of their captures."""
         if history:
             return versions_with_history(self.captures, self.max_inline_captures)
-        entry = "struct<captured_at: timestamp, crawl_session: string>"
-        return fold_versions(self.captures).withColumn("history", F.expr(f"CAST(NULL AS array<{entry}>)"))
+        return fold_versions(self.captures)
 
     def bodies(self) -> DataFrame:
         """The best stored copy of every selected content."""
@@ -88,13 +86,13 @@ class Run:
         """Add ``has_page`` and whatever ``read`` takes from a page's HTML."""
         if read is None:
             sizes = page_sizes(self._narrowed("data_records", "record_id"))
-            return _attach(versions, sizes, "has_page", {"n_bytes": F.col("n_bytes")})
-        return _attach(versions, decode(self.bodies()), "has_page", read(F.col("html")))
+            return attach(versions, sizes, "has_page", {"n_bytes": F.col("n_bytes")})
+        return attach(versions, decode(self.bodies()), "has_page", read(F.col("html")))
 
     def with_replies(self, versions: DataFrame, read: Callable[[Column], Fields]) -> DataFrame:
         """Add ``has_reply`` and whatever ``read`` takes from the objects of a content's latest reply."""
         latest = self._wanted(latest_replies(self._narrowed("fragment_replies", "content")))
-        return _attach(versions, read_replies(latest), "has_reply", read(F.col("objects")))
+        return attach(versions, read_replies(latest), "has_reply", read(F.col("objects")))
 
     def with_fragments(self, versions: DataFrame) -> DataFrame:
         """Add the page's header and its ``fragments``, which are null if it could not be cut up."""
@@ -114,9 +112,9 @@ class Run:
         titled = self.with_pages(versions, title_field)
         return self.with_replies(titled, lambda objects: {"event_date": event_date(objects["date"])})
 
-    def documents(self, history: bool = True) -> DataFrame:
+    def documents(self) -> DataFrame:
         """The run's search documents, one per fragment and window."""
-        return fragment_documents(self.with_fragments(self.versions(history)))
+        return fragment_documents(self.with_fragments(self.versions(history=True)))
 
     def events(self) -> DataFrame:
         """The run's events, one per titled and dated version."""
@@ -139,10 +137,3 @@ class Run:
 def title_field(page: Column) -> Fields:
     """The only header field that events need."""
     return {"page_title": html.page_title(page)}
-
-
-def _attach(versions: DataFrame, source: DataFrame, found: str, fields: Fields) -> DataFrame:
-    facts = F.struct(*(value.alias(name) for name, value in fields.items()))
-    parsed = with_column_once(source, "_facts", facts).select("content", "_facts")
-    joined = versions.join(parsed, "content", "left")
-    return joined.selectExpr("* EXCEPT (_facts)", f"_facts IS NOT NULL AS {found}", "_facts.*")

@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs reuse more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_CONCURRENT_ACTIONS = 4
@@ -41,6 +43,19 @@ def build_session(name: str = "pagefold", settings: Mapping[str, str] | None = N
     return configure(builder.getOrCreate())
 
 
+def local_settings(cores: int, memory: str = "6g") -> dict[str, str]:
+    """Settings for a quiet session on one machine, tuned for throughput rather than short pauses."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn2g -XX:MetaspaceSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -27,6 +27,14 @@ class Location:
         matches = self.file_system.globStatus(self.hadoop_path) or []
         return sum(self.file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
+    def read_text(self) -> str:
+        """The content of this small file."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str = "") -> None:
         """Make this file, and its folders, with the given content."""
         stream = self.file_system.create(self.hadoop_path)

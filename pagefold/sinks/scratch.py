@@ -10,12 +10,15 @@ import atexit
 import logging
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from pagefold.sinks.files import Location
+from pagefold.sinks.reports import Tally
 
 _log = logging.getLogger(__name__)
 _own_folders: dict[str, str] = {}
@@ -52,6 +55,21 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, purpose: str = "table") -> tuple[DataFrame, int]:
+    """``materialize``, together with the number of rows written."""
+    tally = Tally(rows, n_rows="count(*)")
+    return materialize(tally.rows, purpose), tally.counts()["n_rows"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions use them. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _remove_own_folder(folder: Location) -> None:
     try:
         folder.file_system.delete(folder.hadoop_path, True)
