@@ -58,12 +58,14 @@ def change_examples(captures: DataFrame) -> DataFrame:
     return described.selectExpr("url", "captured_at", "changed", f"array({', '.join(_FEATURES)}) AS features")
 
 
-def fit_change_model(examples: DataFrame) -> LogisticRegressionModel | None:
-    """A logistic regression of ``changed`` on the features; None without examples."""
+def fit_change_model(examples: DataFrame, path: str) -> LogisticRegressionModel | None:
+    """Fit a logistic regression of ``changed`` on the features and return it as saved; None without examples."""
     if examples.isEmpty():
         return None
     training = examples.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(changed) AS label"))
-    return LogisticRegression(maxIter=30, tol=1e-3, regParam=1e-3, family="binomial").fit(training)
+    model = LogisticRegression(maxIter=30, tol=1e-3, regParam=1e-3, family="binomial").fit(training)
+    model.write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def predict_changes(model: LogisticRegressionModel | None, examples: DataFrame) -> DataFrame:

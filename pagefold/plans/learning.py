@@ -51,9 +51,7 @@ def predict_page_change(
     examples = materialize(page_change.change_examples(Archive(spark, folder).active_captures()), "visits")
     output = output or scratch_folder(spark, "model")
     is_earlier = F.col("captured_at") < F.lit(learn_before)
-    model = page_change.fit_change_model(examples.where(is_earlier))
-    if model:
-        model.write().overwrite().save(f"{output}/change_model")
+    model = page_change.fit_change_model(examples.where(is_earlier), f"{output}/change_model")
     scored = page_change.predict_changes(model, examples.where(~is_earlier))
     write_report(spark, output, {"area_under_curve": page_change.area_under_curve(scored)})
     return scored

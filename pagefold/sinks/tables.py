@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from pagefold.functions.dates import ISO_FORMAT
 from pagefold.sinks.files import Location
@@ -40,7 +41,7 @@ def write_lines(rows: DataFrame, folder: str, name: str) -> None:
 
 @dataclass(frozen=True)
 class WindowedOutput:
-    """A folder with one subfolder ``window_from=<day>`` of Parquet, JSON or text files per window.
+    """A folder with one subfolder of Parquet, JSON or text files per window, named by its first day.
 
     No file holds more than ``batch_size`` rows; 0 sets no limit.
     """
@@ -50,36 +51,39 @@ class WindowedOutput:
     file_format: str = "parquet"
     batch_size: int = 0
 
-    def window_folder(self, window_from: date) -> str:
-        """Where the files of one window lie."""
-        return f"{self.folder}/window_from={window_from}"
-
-    def replace(self, rows: DataFrame, windows: Iterable[date]) -> None:
+    def replace(self, rows: DataFrame, windows: Sequence[date]) -> None:
         """Make ``rows`` the whole content of the windows that start on the given days.
 
         Other windows stay untouched, and so does everything if the job fails before its commit.
         """
         stored = set(Location(self.spark, self.folder).names())
-        tally = Tally(rows, windows="collect_set(string(window_from))")
-        self._writer(tally.rows).option("partitionOverwriteMode", "dynamic").save(
-            self.folder, partitionBy="window_from"
-        )
+        tally = Tally(rows.withColumn(self._key, rows["window_from"]), windows="collect_set(string(window_from))")
+        self._writer(tally.rows).save(self.folder, partitionBy=self._key, partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over windows without rows, which would keep those of an earlier run.
         written = tally.counts()["windows"] or ()
         for window in windows:
-            if f"window_from={window}" in stored and str(window) not in written:
-                self._writer(rows.drop("window_from").limit(0)).save(self.window_folder(window))
+            if f"{self._key}={window}" in stored and str(window) not in written:
+                self._writer(rows.drop(self._key).limit(0)).save(f"{self.folder}/{self._key}={window}")
 
-    def read(self, schema: str, windows: Iterable[date] | None = None) -> DataFrame:
+    def read(self, schema: str, windows: Sequence[date] | None = None) -> DataFrame:
         """The stored rows of the windows that start on the given days, or of all windows."""
-        rows = self.spark.read.load(self.folder, self.file_format, schema, timestampFormat=ISO_FORMAT)
-        return rows if windows is None else rows.where(rows["window_from"].isin(list(windows)))
+        columns = StructType.fromDDL(schema).fieldNames()
+        with_key = schema if self._key in columns else f"{schema}, {self._key} date"
+        rows = self.spark.read.load(self.folder, self.file_format, with_key, timestampFormat=ISO_FORMAT)
+        if windows is not None:
+            rows = rows.where(rows[self._key].isin(list(windows)))
+        return rows.selectExpr(*columns)
 
     def row_counts(self, windows: Sequence[date]) -> dict[date, int]:
         """The number of stored rows in each of the given windows."""
         counts = self.read("value string, window_from date", windows).groupBy("window_from").count()
         return dict.fromkeys(windows, 0) | dict(counts.collect())
 
+    @property
+    def _key(self) -> str:
+        # Spark leaves the column that names the subfolders out of the files, but a JSON line must stand alone.
+        return "window" if self.file_format == "json" else "window_from"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")
         return writer.options(maxRecordsPerFile=self.batch_size, timestampFormat=ISO_FORMAT)

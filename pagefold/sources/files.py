@@ -36,7 +36,7 @@ def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses of all WARC files below a folder; their bytes are not read."""
-    return _files_below(spark, folder, "*.{warc,warc.gz}").selectExpr("path AS file_name")
+    return _files_below(spark, folder, "*.{warc,warc.gz}").selectExpr("_metadata.file_path AS file_name")
 
 
 def _files_below(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
