@@ -59,9 +59,9 @@ class Archive:
         """All decoded pages."""
         return pages(self.table("data_records"))
 
-    def replies(self) -> DataFrame:
-        """The ``objects`` of the segmentation service's latest reply about each content."""
-        return read_replies(latest_replies(self.table("fragment_replies")))
+    def replies(self, *fields: str) -> DataFrame:
+        """The ``objects`` of the segmentation service's latest reply about each content, with all or some fields."""
+        return read_replies(latest_replies(self.table("fragment_replies")), *fields)
 
     def sites(self, choice: SiteChoice = None) -> Sites:
         """The sites that a job was asked for."""

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagefold.plans import configured, exports, forums, history, indexing, inventory, landing, learning, links, parsing
 from pagefold.plans import search as searching
+from pagefold.plans.run import Fragmenter
 from pagefold.services.calls import collection_at, segmenter_at
-from pagefold.session import build_session
+from pagefold.session import build_session, size_shuffles
+from pagefold.sinks.files import Location
 
 _JOB_MODULES = (configured, exports, forums, history, indexing, inventory, landing, learning, links, parsing, searching)
 
@@ -53,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-root", help="folder below which every filePath is placed")
     run.add_argument("--segmenter-url", help="ask this service about pages that have no usable stored reply")
     run.add_argument("--segmenter-method", choices=("POST", "GET"), default="POST")
+    run.add_argument("--cut-by", choices=("blocks", "structure"), default="blocks", help="used without any replies")
     run.add_argument("--search-url", help="also send the documents to this update address of a search collection")
 
     job = commands.add_parser("job", help="run one job over an archive")
@@ -77,6 +80,7 @@ def _run_configs(spark: SparkSession, options: argparse.Namespace) -> int:
         options.output_root,
         segmenter_at(options.segmenter_url, method=options.segmenter_method) if options.segmenter_url else None,
         collection_at(options.search_url) if options.search_url else None,
+        Fragmenter[options.cut_by.upper()],
     )
     rejected, outcomes = configured.run_config_files(spark, options.configs, surroundings)
     for name, problem in rejected.items():
@@ -87,6 +91,7 @@ def _run_configs(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
+    size_shuffles(spark, Location(spark, options.archive).size())
     result = jobs()[options.name](spark, options.archive, **dict(options.parameters))
     if options.result:
         result.write.parquet(options.result)

@@ -6,11 +6,11 @@ ill-typed fields. Telling sound records from broken ones needs all of that to co
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
 
-from pagefold.functions.binding import let, with_column_once
+from pagefold.functions.binding import let
 
 _END_MARK = "end of the JSON text 6f1c0b"
 
@@ -34,15 +34,13 @@ def whole_json(text: Column) -> Column:
     return let(marked, unwrap)
 
 
-def with_strict_json(rows: DataFrame, name: str, text: Column, schema: DataType) -> DataFrame:
-    """Add the JSON ``text`` as a column of the given type, null if it is incomplete or ill-typed.
+def fits_schema(variant: str, schema: DataType) -> Column:
+    """Whether every value in the named variant column has the JSON type that the schema declares for it.
 
-    Unknown keys are ignored. Nulls and missing keys are accepted anywhere and read as null.
+    Unknown keys are ignored. Nulls and missing keys are accepted anywhere.
     """
-    # Most texts have no unknown keys and pass the first test, which looks at them only once.
-    fits = f"{_has_only_shape('_json', schema)} OR {_fits('_json', schema)}"
-    typed = F.expr(f"IF({fits}, try_cast(_json AS {schema.simpleString()}), NULL)")
-    return with_column_once(rows.withColumn("_json", whole_json(text)), name, typed).drop("_json")
+    # Most values have no unknown keys and pass the first test, which looks at them only once.
+    return F.expr(f"{_has_only_shape(variant, schema)} OR {_fits(variant, schema)}")
 
 
 def _fits(value: str, schema: DataType) -> str:

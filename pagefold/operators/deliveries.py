@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pagefold.functions.strict_json import with_strict_json
+from pagefold.functions.binding import with_column_once
+from pagefold.functions.strict_json import fits_schema, whole_json
 from pagefold.operators.captures import CAPTURE_ORDER, as_captures, is_capture
 from pagefold.operators.skew import mark_first
 from pagefold.sinks.incremental import KeyedTable, LogTable
@@ -30,8 +31,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of ``blank``, ``malformed``, ``skipped`` (not metadata),
     ``invalid`` (no capture), ``repeat`` (of an accepted earlier line) and ``accepted``.
     """
-    parsed = with_strict_json(lines, "record", F.col("line"), LINE_SCHEMA).select(*_LINE_COLUMNS, "record.*")
-    records = unpack_metadata(parsed, *_LINE_COLUMNS).withColumn("is_capture", is_capture())
+    record = F.when(fits_schema("json", LINE_SCHEMA), F.col("json").try_cast(LINE_SCHEMA))
+    parsed = with_column_once(lines.withColumn("json", whole_json(F.col("line"))), "record", record)
+    envelopes = parsed.select(*_LINE_COLUMNS, "record.*")
+    records = unpack_metadata(envelopes, *_LINE_COLUMNS).withColumn("is_capture", is_capture())
     status = """
         CASE WHEN coalesce(trim(line), '') = '' THEN 'blank'
              WHEN coalesce(record_id, '') = '' THEN 'malformed'

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,10 +94,10 @@ def document_texts(parsed_versions: DataFrame) -> DataFrame:
     return fragments.selectExpr(f"{_DOCUMENT_ID} AS id", "window_from", "page_downl_id", "page_url", "frag_text")
 
 
-def latest_documents(documents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def latest_documents(documents: DataFrame) -> DataFrame:
     """What a search collection holds after taking the windows in order: the newest document of each id."""
     newest_first = [F.desc("window_from"), F.desc("page_downl_id")]
-    return top_per_group(documents, ["id", *within], newest_first, 1).drop("place")
+    return top_per_group(documents, ["id"], newest_first, 1).drop("place")
 
 
 def failed_versions(parsed_versions: DataFrame) -> DataFrame:

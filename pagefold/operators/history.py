@@ -16,7 +16,7 @@ from pagefold.operators.skew import mark_first, skew_join
 def run_pieces(sliced_captures: DataFrame) -> DataFrame:
     """The stretches of equal content within each time ``slice`` of a URL, numbered by ``piece_no``."""
     records = sliced_captures.groupBy("url", "slice", *CAPTURE_ORDER, "content").count()
-    in_order = f"OVER (PARTITION BY url, slice ORDER BY {', '.join(CAPTURE_ORDER)})"
+    in_order = f"OVER (PARTITION BY slice, url ORDER BY {', '.join(CAPTURE_ORDER)})"
     return (
         records.withColumn("is_start", F.expr(f"content IS DISTINCT FROM lag(content) {in_order}"))
         .withColumn("piece_no", F.expr(f"count_if(is_start) {in_order}"))
@@ -36,7 +36,7 @@ def content_runs(captures: DataFrame) -> DataFrame:
     the first and last piece of each hour then meet per URL, to be joined across the hours and
     numbered; the pieces between them take their numbers from the last piece of their hour.
     """
-    in_slice = "OVER (PARTITION BY url, slice ORDER BY piece_no)"
+    in_slice = "OVER (PARTITION BY slice, url ORDER BY piece_no)"
     pieces = run_pieces(captures.withColumn("slice", hour_number("captured_at"))).selectExpr(
         "*", f"lag(content) {in_slice} AS previous_content", f"lead(valid_from) {in_slice} AS valid_to"
     )
@@ -51,14 +51,14 @@ def content_runs(captures: DataFrame) -> DataFrame:
             }
         )
         .withColumn("run_no", F.expr(f"sum({runs_begun}) {across}"))
-        .groupBy("url", "inside", "run_no", "content")
+        .groupBy("content", "url", "inside", "run_no")
         .agg(
             F.expr("min(struct(slice, piece_no, valid_from, previous_content)) AS first"),
             F.expr("max(struct(slice, piece_no, last_seen, valid_to)) AS last"),
             F.expr("sum(n_captures) AS n_captures"),
         )
     )
-    offset = "max(IF(inside IS NULL, run_no - first.piece_no, NULL)) OVER (PARTITION BY url, first.slice)"
+    offset = "max(IF(inside IS NULL, run_no - first.piece_no, NULL)) OVER (PARTITION BY first.slice, url)"
     return joined.selectExpr(
         "url",
         f"IF(inside IS NULL, run_no, first.piece_no + {offset}) AS version_no",
@@ -73,7 +73,7 @@ def content_runs(captures: DataFrame) -> DataFrame:
 
 def version_history(captures: DataFrame) -> DataFrame:
     """The runs of every URL, with ``is_return`` for those whose content the URL had served before."""
-    runs = mark_first(content_runs(captures).drop("previous_content"), ["url", "content"], "version_no", "is_first")
+    runs = mark_first(content_runs(captures).drop("previous_content"), ["content", "url"], "version_no", "is_first")
     return runs.selectExpr("* EXCEPT (is_first)", "NOT is_first AS is_return")
 
 

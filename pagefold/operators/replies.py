@@ -6,13 +6,15 @@ objects that all have a ``date`` list; a single faulty object spoils the whole r
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from pagefold.functions.binding import let
+from pagefold.functions.binding import let, with_column_once
 from pagefold.functions.dates import iso_text, normalize_date, readable_dates
-from pagefold.functions.strict_json import with_strict_json
+from pagefold.functions.strict_json import fits_schema, whole_json
 
 # The list fields of a reply object that are taken as they are, and their column names.
 _TEXT_LISTS = {
@@ -23,12 +25,12 @@ _TEXT_LISTS = {
     "nodeId": "frag_node_id",
 }
 
-REPLY_SCHEMA = ArrayType(
-    StructType(
-        [StructField(name, ArrayType(StringType())) for name in (*_TEXT_LISTS, "date")]
-        + [StructField("ratio", DoubleType()), StructField("offset", LongType()), StructField("text", StringType())]
-    )
-)
+_LISTS = (*_TEXT_LISTS, "date")
+_FIELD_TYPES = dict.fromkeys(_LISTS, ArrayType(StringType())) | {
+    "ratio": DoubleType(),
+    "offset": LongType(),
+    "text": StringType(),
+}
 
 FRAGMENT_COLUMNS = ("frag_index", *_TEXT_LISTS.values(), "frag_date", "frag_ratio", "frag_offset", "frag_text")
 
@@ -38,12 +40,23 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     return replies.where("content IS NOT NULL").groupBy("content").agg(F.expr("max_by(reply, reply_id) AS reply"))
 
 
-def read_replies(replies: DataFrame) -> DataFrame:
-    """Replace ``reply`` by ``objects``, its list of objects as written; null if the reply is unusable."""
-    no_null_items = (f"array_compact(o.{name}) <=> o.{name}" for name in (*_TEXT_LISTS, "date"))
-    usable = f"forall(objects, o -> o.date IS NOT NULL AND {' AND '.join(no_null_items)})"
-    typed = with_strict_json(replies, "objects", F.col("reply"), REPLY_SCHEMA)
-    return typed.withColumn("objects", F.expr(f"IF({usable}, objects, NULL)")).drop("reply")
+def read_replies(replies: DataFrame, *fields: str) -> DataFrame:
+    """Replace ``reply`` by ``objects``, its list of objects as written; null if the reply is unusable.
+
+    The whole reply is always checked. Naming the ``fields`` that are needed halves the cost of reading it.
+    """
+    json = F.col("json")
+    whole_lists = " AND ".join(f"array_compact(o.{name}) <=> o.{name}" for name in _LISTS)
+    no_null_items = F.expr(
+        r"NOT (contains(reply, 'null') AND reply RLIKE r'[\[,]\s*null') "
+        f"OR forall(try_cast(json AS {_reply_type(_LISTS).simpleString()}), o -> {whole_lists})"
+    )
+    typed = json.try_cast(_reply_type({"date", *fields} if fields else _FIELD_TYPES))
+    objects = F.when(fits_schema("json", _reply_type(_FIELD_TYPES)) & no_null_items, typed)
+    read = with_column_once(replies.withColumn("json", whole_json(F.col("reply"))), "objects", objects)
+    return read.selectExpr(
+        "* EXCEPT (reply, json, objects)", "IF(forall(objects, o -> o.date IS NOT NULL), objects, NULL) AS objects"
+    )
 
 
 def reply_fragment_list(objects: Column) -> Column:
@@ -83,3 +96,7 @@ def date_readings(read: DataFrame) -> DataFrame:
     """Every distinct date text of the usable replies, with the instant it names, if any."""
     raw = read.selectExpr("explode(flatten(objects.date)) AS raw").distinct()
     return raw.withColumn("parsed", normalize_date(F.col("raw"))).withColumn("iso", iso_text("parsed"))
+
+
+def _reply_type(fields: Container[str]) -> ArrayType:
+    return ArrayType(StructType([StructField(name, kind) for name, kind in _FIELD_TYPES.items() if name in fields]))

@@ -66,6 +66,12 @@ def segment_pages(pages: DataFrame, levels: int = LEVELS) -> DataFrame:
     )
 
 
+def segment_lists(pages: DataFrame) -> DataFrame:
+    """The ``segments`` of each page that has any, as one list."""
+    segments = segment_pages(pages)
+    return segments.groupBy("content").agg(F.collect_list(F.struct(*segments.columns[1:])).alias("segments"))
+
+
 def _pieces_with_depth(pages: DataFrame) -> DataFrame:
     """Each piece with the block tag before it and the number of containers that are open around it."""
     chunks = F.split(html.visible_markup(F.col("html")), f"(?={html.BLOCK_TAG})")

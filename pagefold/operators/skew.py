@@ -45,7 +45,7 @@ def mark_first(rows: DataFrame, keys: Sequence[str], by: str, name: str) -> Data
     Rows compete within salted subgroups, and only the winners of a group meet.
     """
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({by}), {SALTS})"))
-    heat = Window.partitionBy(*keys, "_salt").orderBy(by)
+    heat = Window.partitionBy("_salt", *keys).orderBy(by)
     final = Window.partitionBy(*keys, F.expr("IF(_won, NULL, _salt)")).orderBy(by)
     return (
         salted.withColumn("_won", F.row_number().over(heat) == 1)
@@ -103,7 +103,7 @@ class SlicedWindow:
         return result.withColumns(combined).drop("_slice", *(local.keys() - columns.keys()), *carried)
 
     def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice")
+        return Window.partitionBy("_slice", *self.keys)
 
     def _meeting(self, condition: str) -> WindowSpec:
         """Rows that meet the condition come together per key; the others stay in their slices."""

@@ -85,23 +85,29 @@ def similar_titles(term_sets: DataFrame, min_similarity: float = 0.7, max_days:
     on a rare term and a stretch of time, and still no pair is missed.
     """
     span = max_days * 86400
-    prefix = f"slice(terms, 1, int(size(terms) - ceil(size(terms) * {min_similarity - _SLACK}D) + 1))"
-    keyed = term_sets.selectExpr("*", f"posexplode({prefix}) AS (place, term)").selectExpr(
-        "term", f"floor(second / {span}) AS period", "struct(second, event_id, terms, place) AS event"
-    )
-    earlier = keyed.selectExpr("term", "explode(array(period, period + 1)) AS period", "event AS a")
-    needed_overlap = f"(size(a.terms) + size(b.terms)) * {min_similarity / (1 + min_similarity) - _SLACK}D"
+    # The least share of the smaller set, and of the two sets' mean size, that they have in common.
+    overlap = 2 * min_similarity / (1 + min_similarity) - _SLACK
+
+    def prefixes(share_in_common: float, name: str) -> DataFrame:
+        prefix = f"slice(terms, 1, int(size(terms) - ceil(size(terms) * {share_in_common}D) + 1))"
+        return term_sets.selectExpr("*", f"posexplode({prefix}) AS (place, term)").selectExpr(
+            "term",
+            f"floor(second / {span}) AS period",
+            f"struct(size(terms) AS size, event_id, second, terms, place) AS {name}",
+        )
+
+    smaller = prefixes(overlap, "a").withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
     return (
-        skew_join(earlier, keyed.withColumnRenamed("event", "b"), ["term", "period"])
-        .where(f"(a.second, a.event_id) < (b.second, b.event_id) AND b.second - a.second <= {span}")
-        .where(f"least(size(a.terms) - a.place, size(b.terms) - b.place) >= {needed_overlap}")
+        skew_join(smaller, prefixes(min_similarity - _SLACK, "b"), ["term", "period"])
+        .where(f"(a.size, a.event_id) < (b.size, b.event_id) AND abs(a.second - b.second) <= {span}")
+        .where(f"least(a.size - a.place, b.size - b.place) >= (a.size + b.size) / 2 * {overlap}D")
         .withColumn("shared", F.array_intersect("a.terms", "b.terms"))
         # A pair may meet on several terms; it is kept where it meets on the first one.
         .where("shared[0] = term")
         .selectExpr(
             "least(a.event_id, b.event_id) AS event_a",
             "greatest(a.event_id, b.event_id) AS event_b",
-            "size(shared) / (size(a.terms) + size(b.terms) - size(shared)) AS similarity",
+            "size(shared) / (a.size + b.size - size(shared)) AS similarity",
         )
         .where(F.col("similarity") >= min_similarity)
     )

@@ -37,7 +37,8 @@ def fold_versions(selected: DataFrame, **aggregates: Column) -> DataFrame:
     Each task folds its own rows before the shuffle, so a content with billions of captures sends
     one row per task. Works on streams as well.
     """
-    folded = selected.groupBy(*VERSION_KEY).agg(
+    # Spark sorts fastest when the first key already tells most rows apart.
+    folded = selected.groupBy("content", "window_from").agg(
         F.expr("count(*) AS n_captures"),
         first_capture().alias("first"),
         last_capture(*LATEST_ATTRIBUTES).alias("last"),

@@ -40,4 +40,4 @@ def author_communities(spark: SparkSession, folder: str, iterations: int = 10) -
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
-    return forums.posts(archive.active_captures(), archive.replies())
+    return forums.posts(archive.active_captures(), archive.replies("author", "text"))

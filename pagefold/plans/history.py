@@ -23,7 +23,7 @@ def url_version_history(spark: SparkSession, folder: str) -> DataFrame:
 def version_fragment_diff(spark: SparkSession, folder: str) -> DataFrame:
     """How many texts were added, removed and kept each time a URL changed its content."""
     archive = Archive(spark, folder)
-    texts = materialize(text_ids(archive.replies()), "texts")
+    texts = materialize(text_ids(archive.replies("text")), "texts")
     return history.text_changes(history.content_runs(archive.active_captures()), texts)
 
 
@@ -56,7 +56,7 @@ def archiving_lag(spark: SparkSession, folder: str) -> DataFrame:
 def fragment_lifespans(spark: SparkSession, folder: str) -> DataFrame:
     """When each distinct text first and last appeared on a site, and on how many pages."""
     archive = Archive(spark, folder)
-    return dating.text_lifespans(archive.active_captures(), text_ids(archive.replies()))
+    return dating.text_lifespans(archive.active_captures(), text_ids(archive.replies("text")))
 
 
 def dated_fragments(archive: Archive) -> DataFrame:

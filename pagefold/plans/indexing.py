@@ -16,7 +16,7 @@ from pagefold.operators.events import event_date
 from pagefold.operators.membership import IdFilter
 from pagefold.operators.replies import reply_fragment_list
 from pagefold.operators.selection import DENIED_URL_PARTS, STANDARD_DATES, Dates, window_table
-from pagefold.plans.run import Run, title_field
+from pagefold.plans.run import Fragmenter, Run
 from pagefold.session import run_together
 from pagefold.sinks.files import Location
 from pagefold.sinks.incremental import KeyedTable
@@ -67,7 +67,7 @@ def page_documents(
 ) -> DataFrame:
     """One search document per version of a stored page, with its header and capture history."""
     run = Run.over(spark, folder, sites, dates)
-    return documents.page_documents(run.with_pages(run.versions(history=True), header_fields))
+    return documents.page_documents(run.with_pages(run.versions(history=True), header_fields(F.col("html"))))
 
 
 def index_fragments(
@@ -91,7 +91,19 @@ def index_fragments_from_html(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Store the same documents without the service, cutting the HTML up on the cluster."""
-    return _index(Run.over(spark, folder, sites, dates, from_html=True), output, batch_size)
+    return _index(Run.over(spark, folder, sites, dates, Fragmenter.BLOCKS), output, batch_size)
+
+
+def index_fragments_by_structure(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    sites: SiteChoice = None,
+    dates: Dates = STANDARD_DATES,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> DataFrame:
+    """Store documents without the service that still keep each post's author, date and text together."""
+    return _index(Run.over(spark, folder, sites, dates, Fragmenter.STRUCTURE), output, batch_size)
 
 
 def export_index_batches(
@@ -125,12 +137,12 @@ def upsert_search_index(
 ) -> DataFrame:
     """Apply the windows, oldest first, to a stored index in which a document replaces that of the same id."""
     run = Run.over(spark, folder, sites, dates)
-    index = search_index(spark, output or scratch_folder(spark, "index"))
-    # Ids repeat within a window only if one content id is another one followed by digits.
-    with cached(documents.latest_documents(run.documents(), within=["window_from"])) as unique:
+    output = output or scratch_folder(spark, "index")
+    index = _index_table(spark, output)
+    with cached(run.with_fragments(run.versions(history=True))) as parsed:
         for start in run.selection.window_starts:
-            index.upsert(unique.where(F.col("window_from") == start))
-    return index.read().selectExpr(
+            index.upsert(documents.fragment_documents(parsed.where(F.col("window_from") == start)))
+    return read_search_index(spark, output).selectExpr(
         "id",
         "window_from",
         "page_downl_id",
@@ -152,7 +164,7 @@ def parse_failures(
 ) -> DataFrame:
     """Store the versions that yield no document, and why, as the table ``retries``."""
     run = Run.over(spark, folder, sites, dates)
-    parsed = run.with_replies(run.with_pages(run.versions()), lambda objects: {"n_fragments": F.array_size(objects)})
+    parsed = run.with_replies(run.with_pages(run.versions()), {"n_fragments": F.array_size("objects")}, "date")
     return write_table(documents.failed_versions(parsed), output or scratch_folder(spark, "failures"), "retries")
 
 
@@ -161,13 +173,9 @@ def run_stage_counts(
 ) -> DataFrame:
     """Per window, what each stage of a run yields, from one pass and without building a document."""
     run = Run.over(spark, folder, sites, dates)
-    parsed = run.with_replies(
-        run.with_pages(run.versions(), title_field),
-        lambda objects: {
-            "n_fragments": F.array_size(reply_fragment_list(objects)),
-            "event_date": event_date(objects["date"]),
-        },
-    )
+    objects = F.col("objects")
+    facts = {"n_fragments": F.array_size(reply_fragment_list(objects)), "event_date": event_date(objects["date"])}
+    parsed = run.with_replies(run.with_titles(run.versions()), facts)
     counts = parsed.groupBy("window_from").agg(
         F.expr("sum(n_captures) AS n_captures"),
         F.expr("count(*) AS n_versions"),
@@ -179,9 +187,10 @@ def run_stage_counts(
     return window_table(spark, run.selection.windows).join(counts, "window_from", "left").fillna(0)
 
 
-def search_index(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of current search documents, one per id."""
-    return KeyedTable(spark, path, DOCUMENT_SCHEMA, ["id"])
+def read_search_index(spark: SparkSession, path: str) -> DataFrame:
+    """The current documents of an index that ``upsert_search_index`` keeps, one per id and with all fields."""
+    # Even one window can repeat an id, if a content id is another one followed by digits.
+    return documents.latest_documents(_index_table(spark, path).read())
 
 
 def write_documents(run: Run, target: WindowedOutput) -> dict[str, Any]:
@@ -204,6 +213,10 @@ def write_documents(run: Run, target: WindowedOutput) -> dict[str, Any]:
     return counts
 
 
+def _index_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, DOCUMENT_SCHEMA, ["id"])
+
+
 def _index(run: Run, output: str | None, batch_size: int, file_format: str = "parquet") -> DataFrame:
     target = WindowedOutput(run.spark, output or scratch_folder(run.spark, "documents"), file_format, batch_size)
     counts, rejected = run_together(run.spark, lambda: write_documents(run, target), run.count_rejected)

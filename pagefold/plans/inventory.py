@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagefold.archive import Archive
+from pagefold.archive import Archive, SiteChoice
 from pagefold.functions.text import sha256_id
 from pagefold.functions.urls import is_forum_url, url_domain, url_space
 from pagefold.operators import availability, crawls, holdings
 from pagefold.operators.pages import page_sizes
-from pagefold.operators.selection import STANDARD_DATES, Dates, date_windows
+from pagefold.operators.selection import STANDARD_DATES, Dates, date_windows, filter_sites
 from pagefold.sinks.scratch import materialize, scratch_folder
 from pagefold.sinks.tables import write_table
 
@@ -48,6 +48,12 @@ def approx_revisit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return crawls.revisit_quantiles(Archive(spark, folder).captures())
 
 
+def capture_days(spark: SparkSession, folder: str, sites: SiteChoice = None) -> DataFrame:
+    """The days on which each chosen site was crawled, with its number of URLs and whether any was alive."""
+    archive = Archive(spark, folder)
+    return availability.capture_days(filter_sites(archive.captures(), archive.sites(sites)))
+
+
 def availability_calendar(
     spark: SparkSession, folder: str, period: Dates = (STANDARD_DATES[0], STANDARD_DATES[-1])
 ) -> DataFrame:

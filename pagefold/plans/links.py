@@ -16,7 +16,7 @@ from pagefold.sinks.scratch import materialize
 def resolve_links(spark: SparkSession, folder: str) -> DataFrame:
     """The links of all fragments as pairs of absolute URLs, with when they were seen."""
     archive = Archive(spark, folder)
-    return links.resolve_links(archive.active_captures(), archive.replies())
+    return links.resolve_links(archive.active_captures(), archive.replies("href"))
 
 
 def domain_link_graph(spark: SparkSession, folder: str) -> DataFrame:

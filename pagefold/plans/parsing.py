@@ -51,7 +51,7 @@ def parse_fragment_replies(spark: SparkSession, folder: str, output: str | None
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct date text found in fragments, and the UTC instant it names, if any."""
-    return date_readings(Archive(spark, folder).replies())
+    return date_readings(Archive(spark, folder).replies("date"))
 
 
 def main_headings(page: str) -> list[str]:

@@ -2,41 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.archive import Archive, SiteChoice
-from pagefold.functions import html
+from pagefold.functions.html import fragment_date_texts, header_fields, page_title
 from pagefold.operators.captures import count_by_reason, rejected_records
 from pagefold.operators.documents import fragment_documents
 from pagefold.operators.events import event_date, page_events
 from pagefold.operators.membership import IdFilter
 from pagefold.operators.pages import best_copies, decode, html_fragment_list, page_sizes
 from pagefold.operators.replies import latest_replies, read_replies, reply_fragment_list
+from pagefold.operators.segmentation import segment_lists
 from pagefold.operators.selection import DENIED_URL_PARTS, STANDARD_DATES, Dates, DateWindow, Selection, date_windows
 from pagefold.operators.versions import MAX_INLINE_CAPTURES, attach, fold_versions, version_ids, versions_with_history
 
 # Below this size, shuffling a whole table costs less than summarising the wanted ids first.
 PREFILTER_FROM_BYTES = 2**30
 
-Fields = dict[str, Column]
+
+class Fragmenter(Enum):
+    """Where a run's fragments come from."""
+
+    REPLIES = "the stored replies of the segmentation service"
+    BLOCKS = "the HTML, cut at every block tag"
+    STRUCTURE = "the HTML, cut into whole posts along its element tree"
 
 
 @dataclass(frozen=True)
 class Run:
-    """One selection of one archive. Fragments come from stored replies, or from the HTML itself.
+    """One selection of one archive.
 
     Versions, pages and replies are each reduced to one row per content (and window) before they
-    meet, so their joins have no hot keys. A page is parsed once, however many windows hold it.
+    meet, so their joins have no hot keys and share one partitioning. A body crosses the network
+    once and is parsed once, however many windows hold it.
+
+    Spark sizes tasks by their bytes. ``parse_partitions`` fixes their number instead, for work that
+    is slow per byte or that must not overrun a service.
     """
 
     archive: Archive
     selection: Selection
-    from_html: bool = False
+    fragmenter: Fragmenter = Fragmenter.REPLIES
+    parse_partitions: int | None = None
     max_inline_captures: int = MAX_INLINE_CAPTURES
     prefilter_from_bytes: int = PREFILTER_FROM_BYTES
 
@@ -47,12 +60,12 @@ class Run:
         folder: str,
         sites: SiteChoice = None,
         dates: Dates = STANDARD_DATES,
+        fragmenter: Fragmenter = Fragmenter.REPLIES,
         denied: Sequence[str] = DENIED_URL_PARTS,
-        from_html: bool = False,
     ) -> Run:
         """A run over the archive in a folder."""
         archive = Archive(spark, folder)
-        return cls(archive, Selection(archive.sites(sites), date_windows(dates), denied), from_html)
+        return cls(archive, Selection(archive.sites(sites), date_windows(dates), denied), fragmenter)
 
     def only(self, window: DateWindow) -> Run:
         """The same run, limited to one of its windows."""
@@ -80,37 +93,46 @@ class Run:
 
     def bodies(self) -> DataFrame:
         """The best stored copy of every selected content."""
-        return self._wanted(best_copies(self._narrowed("data_records", "record_id")))
+        bodies = self._wanted(best_copies(self._narrowed("data_records", "record_id")))
+        return bodies.repartition(self.parse_partitions) if self.parse_partitions else bodies
 
-    def with_pages(self, versions: DataFrame, read: Callable[[Column], Fields] | None = None) -> DataFrame:
-        """Add ``has_page`` and whatever ``read`` takes from a page's HTML."""
-        if read is None:
+    def with_pages(self, versions: DataFrame, facts: Mapping[str, Column] | None = None) -> DataFrame:
+        """Add ``has_page`` and facts about the column ``html``. Without facts no body is shuffled."""
+        if facts is None:
             sizes = page_sizes(self._narrowed("data_records", "record_id"))
             return attach(versions, sizes, "has_page", {"n_bytes": F.col("n_bytes")})
-        return attach(versions, decode(self.bodies()), "has_page", read(F.col("html")))
+        return attach(versions, decode(self.bodies()), "has_page", facts)
+
+    def with_titles(self, versions: DataFrame) -> DataFrame:
+        """Add ``has_page`` and ``page_title``."""
+        return self.with_pages(versions, {"page_title": page_title(F.col("html"))})
 
-    def with_replies(self, versions: DataFrame, read: Callable[[Column], Fields]) -> DataFrame:
-        """Add ``has_reply`` and whatever ``read`` takes from the objects of a content's latest reply."""
+    def with_replies(self, versions: DataFrame, facts: Mapping[str, Column], *fields: str) -> DataFrame:
+        """Add ``has_reply`` and facts about the ``objects`` of the latest reply, read with all or some fields."""
         latest = self._wanted(latest_replies(self._narrowed("fragment_replies", "content")))
-        return attach(versions, read_replies(latest), "has_reply", read(F.col("objects")))
+        return attach(versions, read_replies(latest, *fields), "has_reply", facts)
 
     def with_fragments(self, versions: DataFrame) -> DataFrame:
         """Add the page's header and its ``fragments``, which are null if it could not be cut up."""
-        if self.from_html:
-            return self.with_pages(
-                versions, lambda page: html.header_fields(page) | {"fragments": html_fragment_list(page)}
-            )
-        headed = self.with_pages(versions, html.header_fields)
-        return self.with_replies(headed, lambda objects: {"fragments": reply_fragment_list(objects)})
+        page = F.col("html")
+        if self.fragmenter is Fragmenter.BLOCKS:
+            return self.with_pages(versions, header_fields(page) | {"fragments": html_fragment_list(page)})
+        headed = self.with_pages(versions, header_fields(page))
+        if self.fragmenter is Fragmenter.STRUCTURE:
+            return self._with_segments(headed, {"fragments": F.col("segments")})
+        return self.with_replies(headed, {"fragments": reply_fragment_list(F.col("objects"))})
 
     def with_event_facts(self, versions: DataFrame) -> DataFrame:
-        """Add ``page_title`` and ``event_date``, without building whole fragments."""
-        if self.from_html:
-            return self.with_pages(
-                versions, lambda page: title_field(page) | {"event_date": event_date(html.fragment_date_texts(page))}
-            )
-        titled = self.with_pages(versions, title_field)
-        return self.with_replies(titled, lambda objects: {"event_date": event_date(objects["date"])})
+        """Add ``page_title`` and ``event_date``, reading no more of a page than that takes."""
+        if self.fragmenter is Fragmenter.BLOCKS:
+            page = F.col("html")
+            facts = {"page_title": page_title(page), "event_date": event_date(fragment_date_texts(page))}
+            return self.with_pages(versions, facts)
+        titled = self.with_titles(versions)
+        if self.fragmenter is Fragmenter.STRUCTURE:
+            earliest = F.expr("array_min(transform(segments, segment -> get(segment.frag_date, 0)))")
+            return self._with_segments(titled, {"event_date": earliest})
+        return self.with_replies(titled, {"event_date": event_date(F.col("objects.date"))}, "date")
 
     def documents(self) -> DataFrame:
         """The run's search documents, one per fragment and window."""
@@ -120,6 +142,9 @@ class Run:
         """The run's events, one per titled and dated version."""
         return page_events(self.with_event_facts(self.versions()))
 
+    def _with_segments(self, versions: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
+        return attach(versions, segment_lists(decode(self.bodies())), "has_segments", facts)
+
     @cached_property
     def _id_filter(self) -> IdFilter:
         return IdFilter.build(self.captures, "content")
@@ -132,8 +157,3 @@ class Run:
 
     def _wanted(self, rows: DataFrame) -> DataFrame:
         return rows.join(version_ids(self.captures), "content", "left_semi")
-
-
-def title_field(page: Column) -> Fields:
-    """The only header field that events need."""
-    return {"page_title": html.page_title(page)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagefold.archive import Archive, SiteChoice
 from pagefold.operators import search, stories
@@ -60,7 +61,7 @@ def similar_event_titles(
 
 def term_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The weeks in which a word was suddenly used far more than before, by when texts were written."""
-    return stories.term_bursts(Archive(spark, folder).replies())
+    return stories.term_bursts(Archive(spark, folder).replies("text"))
 
 
 def explain_bursts(
@@ -73,5 +74,5 @@ def explain_bursts(
 
 def _current_texts(run: Run) -> DataFrame:
     stored = run.with_pages(run.versions())
-    parsed = run.with_replies(stored, lambda objects: {"fragments": reply_fragment_list(objects)})
+    parsed = run.with_replies(stored, {"fragments": reply_fragment_list(F.col("objects"))})
     return latest_documents(document_texts(parsed))

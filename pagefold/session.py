@@ -20,6 +20,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# These only make jobs faster, and are applied where the session has no value of its own.
+PREFERRED_SETTINGS = {
+    # Parsing is slow per byte, so even a few megabytes of pages are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets the equal steps of an iterative job share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,16 +35,28 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+INPUT_BYTES_PER_PARTITION = 128 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
 MAX_CONCURRENT_ACTIONS = 4
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to an existing session."""
+    """Apply the required and the preferred settings to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for this much input; Spark merges those that turn out small."""
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    current = int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set(setting, max(current, min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)))
+
+
 def build_session(name: str = "pagefold", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources are left to ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})

@@ -22,6 +22,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
 
+    def any_name(self) -> str | None:
+        """The name of one entry of this folder, without listing them all."""
+        entries = self.file_system.listStatusIterator(self.hadoop_path)
+        return entries.next().getPath().getName() if entries.hasNext() else None
+
     def size(self) -> int:
         """The number of bytes stored at or below this path, which may be a glob."""
         matches = self.file_system.globStatus(self.hadoop_path) or []

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from pagefold.functions.dates import ISO_FORMAT
 from pagefold.sinks.files import Location
-from pagefold.sinks.reports import Tally
 
 DEFAULT_BATCH_SIZE = 5000
 
@@ -56,14 +55,14 @@ class WindowedOutput:
 
         Other windows stay untouched, and so does everything if the job fails before its commit.
         """
-        stored = set(Location(self.spark, self.folder).names())
-        tally = Tally(rows.withColumn(self._key, rows["window_from"]), windows="collect_set(string(window_from))")
-        self._writer(tally.rows).save(self.folder, partitionBy=self._key, partitionOverwriteMode="dynamic")
+        rerun = {f"{self._key}={window}" for window in windows} & set(Location(self.spark, self.folder).names())
+        old_files = {name: Location(self.spark, f"{self.folder}/{name}").any_name() for name in rerun}
+        writer = self._writer(rows.withColumn(self._key, rows["window_from"]))
+        writer.save(self.folder, partitionBy=self._key, partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over windows without rows, which would keep those of an earlier run.
-        written = tally.counts()["windows"] or ()
-        for window in windows:
-            if f"{self._key}={window}" in stored and str(window) not in written:
-                self._writer(rows.drop(self._key).limit(0)).save(f"{self.folder}/{self._key}={window}")
+        for name, old_file in old_files.items():
+            if old_file and Location(self.spark, f"{self.folder}/{name}/{old_file}").exists():
+                self._writer(rows.drop(self._key).limit(0)).save(f"{self.folder}/{name}")
 
     def read(self, schema: str, windows: Sequence[date] | None = None) -> DataFrame:
         """The stored rows of the windows that start on the given days, or of all windows."""

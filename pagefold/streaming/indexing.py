@@ -14,7 +14,7 @@ from pagefold.operators.pages import best_copies, copy_rank, decode, html_fragme
 from pagefold.operators.replies import read_replies
 from pagefold.operators.skew import top_per_group
 from pagefold.operators.versions import attach
-from pagefold.plans.run import Run, title_field
+from pagefold.plans.run import Run
 from pagefold.sinks.scratch import materialize
 from pagefold.streaming.job import StreamJob
 
@@ -62,7 +62,7 @@ class EventTracking(StreamJob):
         self.events = self._keyed_table("events", EVENT_SCHEMA, ["content", "window_from"])
 
     def changes(self, fragment_replies: DataFrame) -> DataFrame:
-        replies = read_replies(fragment_replies.where("content IS NOT NULL"))
+        replies = read_replies(fragment_replies.where("content IS NOT NULL"), "date")
         dated = replies.withColumn("event_date", event_date(F.col("objects.date")))
         return dated.groupBy("content").agg(F.expr("max_by(event_date, reply_id) AS event_date"))
 
@@ -75,5 +75,5 @@ class EventTracking(StreamJob):
 
     @cached_property
     def _titled_versions(self) -> DataFrame:
-        titled = self.run.with_pages(self.run.versions(), title_field).where("page_title IS NOT NULL")
+        titled = self.run.with_titles(self.run.versions()).where("page_title IS NOT NULL")
         return materialize(titled.select("window_from", "content", "url", "page_title"), "versions")

@@ -14,7 +14,7 @@ import pytest
 from pagefold import cli
 from pagefold.archive import Archive
 from pagefold.plans.configured import Surroundings, run_config_files
-from pagefold.plans.run import Run
+from pagefold.plans.run import Fragmenter, Run
 from pagefold.plans.services import collect_replies, publish_documents
 from pagefold.services.calls import Retry, collection_at, segmenter_at
 from tests.support import body, data_files, fetch, lines, report, rows, write_archive
@@ -101,7 +101,7 @@ def test_the_collection_gets_the_newest_document_of_each_id_despite_failures(spa
             raise TimeoutError
         return str(Path(received, f"{uuid4()}.batch").write_text(batch))
 
-    receipts = publish_documents(Run.over(spark, archive, from_html=True).documents(), collection, output, 3, AT_ONCE)
+    receipts = publish_documents(Run.over(spark, archive, fragmenter=Fragmenter.BLOCKS).documents(), collection, output, 3, AT_ONCE)
     assert rows(receipts, "id", "attempts", "error") == [(each, 2, None) for each in ("a0", "a1", "a2", "b0")]
     batches = [json.loads(path.read_text()) for path in tmp_path.glob("*.batch")]
     documents = {document["id"]: document for batch in batches for document in batch}

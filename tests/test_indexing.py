@@ -15,7 +15,7 @@ from pagefold.operators.documents import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
 from pagefold.operators.selection import date_windows
 from pagefold.plans import exports, indexing
 from pagefold.plans.resumable import index_resumably
-from pagefold.plans.run import Run
+from pagefold.plans.run import Fragmenter, Run
 from pagefold.plans.sql import compose, statement
 from pagefold.sinks.tables import WindowedOutput
 from tests.support import (
@@ -90,7 +90,7 @@ def test_a_history_too_long_for_one_row_is_stored_whole_beside_the_documents(spa
     records = [fetch("hot", date=f"2010-05-0{day}T00:00:00Z") for day in range(1, 6)] + [fetch("cold")]
     folder = write_archive(tmp_path, meta_records=records, data_records=[body("hot", "a"), body("cold", "b")])
     target = WindowedOutput(spark, output)
-    indexing.write_documents(replace(Run.over(spark, folder, from_html=True), max_inline_captures=4), target)
+    indexing.write_documents(replace(Run.over(spark, folder, fragmenter=Fragmenter.BLOCKS), max_inline_captures=4), target)
     assert rows(target.read(DOCUMENT_SCHEMA), "id", "page_downl_date", "page_downl_date_last") == [
         ("cold0", ["2010-05-01T10:00:00Z"], "2010-05-01T10:00:00Z"),
         ("hot0", None, "2010-05-05T00:00:00Z"),
@@ -116,7 +116,7 @@ def test_applying_the_last_window_again_leaves_the_index_as_it_is(spark, odd_arc
 
 
 def test_a_stopped_run_resumes_without_touching_finished_windows(spark, odd_archive, output):
-    run = Run.over(spark, odd_archive, from_html=True)
+    run = Run.over(spark, odd_archive, fragmenter=Fragmenter.BLOCKS)
 
     def stop_in_second_window(part, target):
         if part.selection.windows[0] == run.selection.windows[0]:
