@@ -17,7 +17,7 @@ BLOCK_TAGS = "p div h[1-6] li ul ol article section nav footer header body html
 # Entities that are unescaped, in this order: with the ampersand last, each is unescaped only once.
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&"))
 
-BLOCK_TAG = rf"(?i)<(/?(?:{'|'.join(BLOCK_TAGS)}))(?:\s[^>]*)?/?>"
+BLOCK_TAG = rf"(?i)<(/?+(?:{'|'.join(BLOCK_TAGS)}))(?:>|/>|\s[^>]*+>)"
 OPENING_TAG = r"<([A-Za-z][A-Za-z0-9]*+)[^>]*+>"
 
 _INVISIBLE = r"(?is)<(?:!--.*?-->|(head|script|style)(?:\s[^>]*)?>.*?</\1\s*>)"
@@ -36,7 +36,7 @@ def unescape(text: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """The text with runs of white space collapsed, trimmed and unescaped."""
-    return unescape(F.trim(F.regexp_replace(text, r"[ \t\r\n]{2,}|[\t\r\n]", " ")))
+    return unescape(F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " ")))
 
 
 def page_title(html: Column) -> Column:

@@ -37,7 +37,8 @@ def change_examples(captures: DataFrame) -> DataFrame:
     revisits = (
         by_time.with_previous(visits, "captured_at", "content")
         .where("previous IS NOT NULL")
-        .selectExpr("url", "captured_at", "previous.captured_at AS previous_at", "content != previous.content AS changed")
+        .withColumn("changed", F.expr("content != previous.content"))
+        .selectExpr("url", "captured_at", "previous.captured_at AS previous_at", "changed")
     )
     known = by_time.with_running(
         revisits,

@@ -41,7 +41,8 @@ def anchor_fragments(dated: DataFrame) -> DataFrame:
         ("true", "captured", "frag_index", "unix_seconds(first_captured)"),
     )
     choice = " ".join(
-        f"WHEN {applies} THEN struct('{name}' AS evidence, least({distance}, {MAX_DISTANCE}) AS distance, {at} AS anchor)"
+        f"WHEN {applies} THEN "
+        f"struct('{name}' AS evidence, least({distance}, {MAX_DISTANCE}) AS distance, {at} AS anchor)"
         for applies, name, distance, at in cases
     )
     return (

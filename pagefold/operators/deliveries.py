@@ -101,8 +101,7 @@ class VersionStore:
     def _merge(self, captures: DataFrame, label: str, is_delivery: bool) -> None:
         if self.versions.has(label):
             return
-        offered = captures.selectExpr(*self.records.columns).distinct()
-        new = self.records.append(self.records.unseen(offered, "record_id"), label)
+        new = self.records.append(self.records.unseen(captures, "record_id"), label)
         additions = new.selectExpr(
             "content",
             "1L AS n_captures",

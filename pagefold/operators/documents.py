@@ -90,7 +90,8 @@ def fragment_documents(parsed_versions: DataFrame) -> DataFrame:
 
 def document_texts(parsed_versions: DataFrame) -> DataFrame:
     """Just the keys, URL and text of those documents, for which neither header nor history is needed."""
-    fragments = parsed_versions.where("has_page").withColumnsRenamed(_VERSION_FIELDS).selectExpr("*", "inline(fragments)")
+    stored = parsed_versions.where("has_page").withColumnsRenamed(_VERSION_FIELDS)
+    fragments = stored.selectExpr("*", "inline(fragments)")
     return fragments.selectExpr(f"{_DOCUMENT_ID} AS id", "window_from", "page_downl_id", "page_url", "frag_text")
 
 

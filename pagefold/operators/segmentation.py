@@ -74,21 +74,21 @@ def segment_lists(pages: DataFrame) -> DataFrame:
 
 def _pieces_with_depth(pages: DataFrame) -> DataFrame:
     """Each piece with the block tag before it and the number of containers that are open around it."""
-    chunks = F.split(html.visible_markup(F.col("html")), f"(?={html.BLOCK_TAG})")
-    pieces = pages.select("content", F.posexplode(chunks).alias("place", "chunk")).select(
-        "content",
-        "place",
-        F.lower(F.regexp_extract("chunk", f"^{html.BLOCK_TAG}", 1)).alias("tag"),
-        F.regexp_replace("chunk", f"^{html.BLOCK_TAG}", "").alias("markup"),
-    )
+    tags = F.array_prepend(F.regexp_extract_all("visible", F.lit(html.BLOCK_TAG), 1), "")
+    tagged = F.arrays_zip(tags.alias("tag"), F.split("visible", html.BLOCK_TAG).alias("markup"))
     step = f"CASE WHEN tag IN {CONTAINERS} THEN 1 WHEN substring(tag, 2) IN {CONTAINERS} THEN -1 ELSE 0 END"
-    return (
-        pieces.withColumn("step", F.expr(step))
+    pieces = (
+        pages.withColumn("visible", html.visible_markup(F.col("html")))
+        .select("content", F.posexplode(tagged).alias("place", "piece"))
+        .selectExpr("content", "place", "lower(piece.tag) AS tag", "piece.markup")
+        .withColumn("step", F.expr(step))
         .where("step != 0 OR markup != ''")
-        .withColumn("text", html.piece_text(F.col("markup")))
+    )
+    return (
+        pieces.withColumn("text", html.piece_text(F.col("markup")))
         .selectExpr(
             "*",
-            "sum(step) OVER (PARTITION BY content ORDER BY place) AS depth",
+            "sum(step) OVER (PARTITION BY content ORDER BY place ROWS UNBOUNDED PRECEDING) AS depth",
             r"""markup RLIKE r'\s(?i:rel)="author"' AS has_author""",
             r"""markup RLIKE r'\s(?:(?i:rel)="author"|(?i:datetime)=")' AS is_signature""",
         )

@@ -36,7 +36,7 @@ def select_captures(
     denied: Sequence[str] = DENIED_URL_PARTS,
 ) -> DataFrame:
     """The captures of the chosen sites whose URL has no denied part, each in its date window."""
-    selected = Run.over(spark, folder, sites, dates, denied).captures
+    selected = Run.over(spark, folder, sites, dates, denied=denied).captures
     return selected.select("window_from", "window_to", "record_id", "content", "url", "site", "captured_at")
 
 

@@ -12,6 +12,7 @@ WITH RECURSIVE nodes AS (
     WHERE step < 40
     GROUP BY step, receiver
 )
-SELECT domain, coalesce(max(score) FILTER (step = 40), 0) AS hub, coalesce(max(score) FILTER (step = 39), 0) AS authority
+SELECT domain, coalesce(max(score) FILTER (step = 40), 0) AS hub,
+    coalesce(max(score) FILTER (step = 39), 0) AS authority
 FROM scores
 GROUP BY domain

@@ -3,7 +3,7 @@ WITH RECURSIVE ranks AS (
     UNION ALL
     SELECT step + 1, url,
         0.15 / count(*) OVER ()
-            + 0.85 * (coalesce(received, 0) + sum(CASE WHEN n_out = 0 THEN score ELSE 0 END) OVER () / count(*) OVER ()),
+            + 0.85 * (coalesce(received, 0) + sum(if(n_out = 0, score, 0)) OVER () / count(*) OVER ()),
         n_in, n_out
     FROM ranks LEFT JOIN (
         SELECT target_url, sum(score / n_out) AS received

@@ -53,8 +53,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for this much input; Spark merges those that turn out small."""
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    current = int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.conf.set(setting, max(current, min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)))
+    wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if wanted > int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(setting, wanted)
 
 
 def build_session(name: str = "pagefold", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,10 +66,11 @@ def build_session(name: str = "pagefold", settings: Mapping[str, str] | None = N
 
 def local_settings(cores: int, memory: str = "6g") -> dict[str, str]:
     """Settings for a quiet session on one machine, tuned for throughput rather than short pauses."""
+    java_options = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn2g -XX:MetaspaceSize=512m"
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn2g -XX:MetaspaceSize=512m",
+        "spark.driver.extraJavaOptions": f"-XX:+IgnoreUnrecognizedVMOptions {java_options}",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -33,8 +33,10 @@ class Tally:
         """The value of each aggregate, 0 where no row passed."""
         try:
             observed = self._observation.get
-        except Py4JJavaError:
-            # Spark drops the part of a plan that turns out to be empty, and its counters with it.
+        except Py4JJavaError as error:
+            # Spark drops the part of a plan that turns out to be empty, and then cannot convert its counters.
+            if "toPyRow" not in error.errmsg:
+                raise
             observed = {}
         return {name: observed.get(name) or 0 for name in self._names}
 

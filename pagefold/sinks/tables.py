@@ -73,11 +73,6 @@ class WindowedOutput:
             rows = rows.where(rows[self._key].isin(list(windows)))
         return rows.selectExpr(*columns)
 
-    def row_counts(self, windows: Sequence[date]) -> dict[date, int]:
-        """The number of stored rows in each of the given windows."""
-        counts = self.read("value string, window_from date", windows).groupBy("window_from").count()
-        return dict.fromkeys(windows, 0) | dict(counts.collect())
-
     @property
     def _key(self) -> str:
         # Spark leaves the column that names the subfolders out of the files, but a JSON line must stand alone.

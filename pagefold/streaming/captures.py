@@ -10,6 +10,8 @@ from pagefold.operators.pages import page_sizes
 from pagefold.operators.selection import Selection, Sites, filter_sites
 from pagefold.operators.skew import skew_join
 from pagefold.operators.versions import VERSION_KEY, VERSION_SCHEMA, fold_versions
+from pagefold.session import run_together
+from pagefold.sinks.incremental import LogTable
 from pagefold.sinks.scratch import cached
 from pagefold.sources.schemas import TABLE_SCHEMAS
 from pagefold.streaming.job import StreamJob
@@ -25,12 +27,14 @@ class CaptureLanding(StreamJob):
         self.quarantine = self._log_table("quarantine", rejected)
 
     def changes(self, meta_records: DataFrame) -> DataFrame:
-        return meta_records.dropDuplicates(["record_id"])
+        return meta_records
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        with cached(changes):
-            self.captures.append(captures(changes), label)
-            self.quarantine.append(rejected_records(changes), label)
+        run_together(
+            self.spark,
+            lambda: _append_new(self.captures, captures(changes), label),
+            lambda: self.quarantine.append(rejected_records(changes), label),
+        )
 
     def read(self) -> DataFrame:
         return self.captures.read()
@@ -86,14 +90,25 @@ class PagePairing(StreamJob):
         self.sizes = self._keyed_table("page_sizes", "content string, n_bytes bigint", ["content"])
 
     def changes(self, meta_records: DataFrame, data_records: DataFrame) -> DataFrame:
-        new_captures = captures(meta_records).select(*self.captures.columns).dropDuplicates(["record_id"])
-        return new_captures.unionByName(page_sizes(data_records), allowMissingColumns=True)
+        arrived = captures(meta_records).select(*self.captures.columns)
+        return arrived.unionByName(page_sizes(data_records), allowMissingColumns=True)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         with cached(changes):
             self.sizes.upsert(changes.where("record_id IS NULL"), label)
-            self.captures.append(changes.where("record_id IS NOT NULL"), label)
+            _append_new(self.captures, changes.where("record_id IS NOT NULL"), label)
 
     def read(self) -> DataFrame:
         paired = skew_join(self.captures.read(), self.sizes.read(), "content", "left")
         return paired.selectExpr(*self.captures.columns, "n_bytes IS NOT NULL AS has_page", "n_bytes")
+
+
+def _append_new(table: LogTable, arrived: DataFrame, label: str) -> None:
+    """Store the captures that the table lacks.
+
+    The table itself is the memory of what was seen, so no stream state grows beside it. Copies of a
+    record have the same fetch time, which limits the search to the stored files of the batch's period.
+    """
+    first, last = arrived.selectExpr("min(unix_seconds(captured_at))", "max(unix_seconds(captured_at))").first()
+    in_period = f"captured_at BETWEEN timestamp_seconds({first or 0}) AND timestamp_seconds({last or 0})"
+    table.append(table.unseen(arrived, "record_id", in_period), label)

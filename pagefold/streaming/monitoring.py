@@ -24,9 +24,10 @@ class UrlTracking(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        visit = "url string, slice bigint, captured_at timestamp, crawl_session string, record_id string, content string"
+        place = "url string, slice bigint"
+        visit = f"{place}, captured_at timestamp, crawl_session string, record_id string, content string"
         last = "struct<piece_no: bigint, content: string, valid_from: timestamp, last_seen: timestamp>"
-        hour = f"url string, slice bigint, first_content string, last {last}"
+        hour = f"{place}, first_content string, last {last}"
         state = "url string, content string, last_seen timestamp, current_since timestamp, n_changes bigint"
         self.visits = self._log_table("visits", visit)
         self.hours = self._keyed_table("hours", hour, ["slice", "url"])
@@ -37,7 +38,8 @@ class UrlTracking(StreamJob):
 
     def apply(self, changes: DataFrame, label: str) -> None:
         arrived = self.visits.append(changes, label)
-        touched = skew_join(self.visits.read(), arrived.select("url", "slice").distinct(), ["url", "slice"], "left_semi")
+        hours = arrived.select("url", "slice").distinct()
+        touched = skew_join(self.visits.read(), hours, hours.columns, "left_semi")
         self.hours.upsert(_hour_summaries(touched), label)
         self.urls.upsert(_url_states(self.hours.read(matching=arrived.select("url").distinct())), label)
 

@@ -44,12 +44,13 @@ DATES = (
     "yesterday",
     "",
 )
+BAD_FETCH_TIMES = ("2010-02-29T00:00:00Z", "2010-05-01T24:00:00Z", "2010-05-01T00:00:00Z\n", "2010-05-01")
 WORDS = ("Alpha", "alpha", "béta", "béta", "ЖУК", "x1", "🙂", "a;b", '"q"', "line\nbreak", " ", "")
 TITLES = ("alpha x1 ЖУК b", "b ЖУК, x1 ALPHA", "alpha x1 жук", " alpha;\n&amp;lt; béta ", "?!", " ")
 MARKUP = (
     "<p>same</p>",
     "<P CLASS='x'>two \r\n words&nbsp;&amp;amp; 🙂<BR/>",
-    '<div><a REL="author" ID="m1" href="/u?a=1&amp;b">Ann  &quot;A&quot;</a> <time datetime="2010-05-04">then</time></div>',
+    '<div><a REL="author" ID="m1" href="/u?a=1&amp;b">Ann  &quot;A&quot;</a> <time datetime="2010-05-04">then</div>',
     '<li><time datetime="2009-01-01"></time></li>',
     '<td><b rel="author"> </b><i data-id="7" datetime="soon" href="">x</i> href="no" <time datetime="03/05/2010">',
     '<script>var t="</p><!--";</script>',
@@ -110,17 +111,16 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     contents = [f"c{number}" for number in range(36)] + [sha256(b"").hexdigest(), sha256(b"<p>sound").hexdigest()]
     records = [_record(random, contents) for _ in range(700)]
     pages = [_page(random) for _ in range(12)]
+    listed = ["zorvanel.example", "b.example", "b.example", " c.example", "", None]
+    configs = [*(json.dumps(CONFIG | change) for change in CONFIG_CHANGES), "[]", "{} x", None]
     return {
         "meta_records": random.sample(records + random.choices(records, k=100), k=800),
         "data_records": _bodies(random, contents),
         "fragment_replies": _replies(random, contents),
         "delivery_lines": _deliveries(random, records, contents),
-        "site_list": _numbered("line_no", "line", ["zorvanel.example", "b.example", "b.example", " c.example", "", None]),
+        "site_list": _numbered("line_no", "line", listed),
         "search_topics": _numbered("topic_id", "phrase", ["ALPHA, alpha", "жук x1", "жук x1", "ta", "?", None, "none"]),
-        "job_configs": [
-            {"config_name": f"config {number}", "body": text}
-            for number, text in enumerate([*(json.dumps(CONFIG | change) for change in CONFIG_CHANGES), "[]", "{} x", None])
-        ],
+        "job_configs": [{"config_name": f"config {number}", "body": text} for number, text in enumerate(configs)],
         "pages": [
             {"page_id": number, "url": random.choice((None, *URLS)), "html": random.choice((None, "", *pages))}
             for number in range(30)
@@ -157,7 +157,7 @@ def _record(random: Random, contents: list[str]) -> dict:
     faults = (
         {"kind": random.choice(("header", "Metadata", None))},
         {random.choice(("content", "url", "date", "crawl_session")): random.choice(("", None))},
-        {"date": random.choice(("2010-02-29T00:00:00Z", "2010-05-01T24:00:00Z", "2010-05-01T00:00:00Z\n", "2010-05-01"))},
+        {"date": random.choice(BAD_FETCH_TIMES)},
         {"crawl_session": random.choice(("a@b@20100101T000000Z", "@20100101T000000Z", "b.example@20101301T000000Z"))},
     )
     return fetch(**fields | (random.choice(faults) if random.random() < 0.12 else {}))
@@ -199,7 +199,7 @@ def _replies(random: Random, contents: list[str]) -> list[dict]:
     replies = [(content, json.dumps(random.choices(shared, k=random.choice((3, 14, 30))))) for content in contents[:33]]
     replies += [("c1", json.dumps(shared[:14])), (None, json.dumps(shared[:2]))]
     replies += zip(contents[18:], BROKEN_REPLIES, strict=False)
-    numbered = [{"reply_id": number, "content": content, "reply": text} for number, (content, text) in enumerate(replies)]
+    numbered = [{"reply_id": at, "content": content, "reply": text} for at, (content, text) in enumerate(replies)]
     return random.sample(numbered, k=len(numbered))
 
 
@@ -208,9 +208,7 @@ def _deliveries(random: Random, stored: list[dict], contents: list[str]) -> list
     records.append(fetch("delivered only"))
     texts = [json.dumps({"record_id": each["record_id"], "kind": each["kind"], "metadata": each}) for each in records]
     texts += random.choices(texts, k=20) + [None, "", "  ", "\t", "[]", texts[0][:40], texts[0] + "}"]
-    texts += [
-        json.dumps({"record_id": "r", "kind": "metadata", "metadata": fetch()} | change)
-        for change in ({"record_id": ""}, {"record_id": 1}, {"metadata": None}, {"metadata": []}, {"metadata": {"level": 2}})
-    ]
+    faults = ({"record_id": ""}, {"record_id": 1}, {"metadata": None}, {"metadata": []}, {"metadata": {"level": 2}})
+    texts += [json.dumps({"record_id": "r", "kind": "metadata", "metadata": fetch()} | fault) for fault in faults]
     shuffled = enumerate(random.sample(texts, k=len(texts)))
     return [{"line_id": number, "delivery_no": random.randrange(1, 3), "line": text} for number, text in shuffled]

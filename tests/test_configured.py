@@ -101,7 +101,8 @@ def test_the_collection_gets_the_newest_document_of_each_id_despite_failures(spa
             raise TimeoutError
         return str(Path(received, f"{uuid4()}.batch").write_text(batch))
 
-    receipts = publish_documents(Run.over(spark, archive, fragmenter=Fragmenter.BLOCKS).documents(), collection, output, 3, AT_ONCE)
+    run = Run.over(spark, archive, fragmenter=Fragmenter.BLOCKS)
+    receipts = publish_documents(run.documents(), collection, output, 3, AT_ONCE)
     assert rows(receipts, "id", "attempts", "error") == [(each, 2, None) for each in ("a0", "a1", "a2", "b0")]
     batches = [json.loads(path.read_text()) for path in tmp_path.glob("*.batch")]
     documents = {document["id"]: document for batch in batches for document in batch}

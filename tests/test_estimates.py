@@ -90,7 +90,8 @@ def assert_frequent(reported, counts):
 
 
 def test_top_links_of_an_archive(spark, folder):
-    counts = "SELECT href, count(*) FROM (SELECT unnest(frag_href) href FROM reply_fragments) WHERE href <> '' GROUP BY 1"
+    hrefs = "SELECT unnest(frag_href) AS href FROM reply_fragments"
+    counts = f"SELECT href, count(*) FROM ({hrefs}) WHERE href <> '' GROUP BY href"
     assert_frequent(links.approx_top_links(spark, folder), dict(exact(folder, counts)))
 
 

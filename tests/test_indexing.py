@@ -90,7 +90,8 @@ def test_a_history_too_long_for_one_row_is_stored_whole_beside_the_documents(spa
     records = [fetch("hot", date=f"2010-05-0{day}T00:00:00Z") for day in range(1, 6)] + [fetch("cold")]
     folder = write_archive(tmp_path, meta_records=records, data_records=[body("hot", "a"), body("cold", "b")])
     target = WindowedOutput(spark, output)
-    indexing.write_documents(replace(Run.over(spark, folder, fragmenter=Fragmenter.BLOCKS), max_inline_captures=4), target)
+    run = replace(Run.over(spark, folder, fragmenter=Fragmenter.BLOCKS), max_inline_captures=4)
+    indexing.write_documents(run, target)
     assert rows(target.read(DOCUMENT_SCHEMA), "id", "page_downl_date", "page_downl_date_last") == [
         ("cold0", ["2010-05-01T10:00:00Z"], "2010-05-01T10:00:00Z"),
         ("hot0", None, "2010-05-05T00:00:00Z"),

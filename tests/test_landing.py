@@ -120,13 +120,18 @@ def test_a_folder_of_containers_becomes_an_archive(spark, tmp_path, empty_archiv
     fetches = landing.read_warc_files(spark, empty_archive, output, files=str(tmp_path / "in"))
     assert rows(fetches.drop("file_name")) == [FETCHED] * 2
     archive = Archive(spark, output)
-    paired = rows(archive.captures().join(archive.pages(), "content"), "site", "active", "mime_type", "n_copies", "html")
-    assert paired == [("a.example", True, "text/html", 1, PAYLOAD.decode())] * 2
+    paired = archive.captures().join(archive.pages(), "content")
+    expected = ("a.example", True, "text/html", 1, PAYLOAD.decode())
+    assert rows(paired, "site", "active", "mime_type", "n_copies", "html") == [expected] * 2
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json"])
 def test_enveloped_records_are_split_into_the_two_tables(spark, tmp_path, file_format):
-    records = [("m", "metadata", {"url": "u", "other": "x"}, None), ("d", "data", None, b"\xff"), ("h", "header", None, None)]
+    records = [
+        ("m", "metadata", {"url": "u", "other": "x"}, None),
+        ("d", "data", None, b"\xff"),
+        ("h", "header", None, None),
+    ]
     spark.createDataFrame(records, ENVELOPE_SCHEMA).write.save(str(tmp_path / "in"), file_format)
     archive = landing.unpack_containers(spark, str(tmp_path / "in"), file_format=file_format)
     assert rows(archive.table("meta_records"), "record_id", "url", "date") == [("h", None, None), ("m", "u", None)]

@@ -36,7 +36,7 @@ def test_page_genres_beat_the_commonest_label_without_seeing_held_out_labels(spa
     labels = table(sample_archive, "page_labels")
     relabelled = [row | {"genre": "other"} if row["content"][-1] in "0123" else row for row in labels]
     changed = write_archive(tmp_path, page_labels=relabelled, data_records=table(sample_archive, "data_records"))
-    assert rows(learning.learn_page_genres(spark, changed), "content", "predicted") == rows(scored, "content", "predicted")
+    assert rows(learning.learn_page_genres(spark, changed).drop("label")) == rows(scored.drop("label"))
 
 
 def test_fragment_types_are_mostly_right(spark, sample_archive, output):
@@ -69,9 +69,12 @@ def test_estimated_dates_are_much_closer_than_capture_dates(spark, sample_archiv
 
 def test_held_out_dates_affect_no_estimate(spark, tmp_path):
     def estimates(name, is_moved):
-        posts = [{"text": f"post {day}", "date": [f"{2001 if is_moved(day) else 2009}-01-{day + 1:02}"]} for day in range(24)]
+        years = (2001 if is_moved(day) else 2009 for day in range(24))
+        posts = [{"text": f"post {day}", "date": [f"{year}-01-{day + 1:02}"]} for day, year in enumerate(years)]
         replies = [reply(1, "c", {"text": "top"}, *posts, {"text": "end"})]
-        folder = write_archive(tmp_path / name, meta_records=[fetch()], data_records=[body("c", "x")], fragment_replies=replies)
+        folder = write_archive(
+            tmp_path / name, meta_records=[fetch()], data_records=[body("c", "x")], fragment_replies=replies
+        )
         return rows(learning.estimate_fragment_dates(spark, folder), "frag_index", "held_out", "estimated_date")
 
     original = estimates("original", lambda day: False)
@@ -83,7 +86,8 @@ def test_page_changes_are_predicted_better_than_by_chance(spark, sample_archive,
     scored = rows(learning.predict_page_change(spark, sample_archive, output))
     _, visits = query(
         sample_archive,
-        compose("""SELECT url, captured_at, min(content) <> lag(min(content)) OVER (PARTITION BY url ORDER BY captured_at) c
+        compose("""SELECT url, captured_at,
+                       min(content) <> lag(min(content)) OVER (PARTITION BY url ORDER BY captured_at) c
                    FROM captures WHERE active GROUP BY url, captured_at
                    QUALIFY c IS NOT NULL AND captured_at >= '2011-01-01'"""),
     )

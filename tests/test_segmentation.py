@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from pagefold.operators.segmentation import segment_pages
+from pagefold.plans.indexing import index_fragments_by_structure
 from pagefold.plans.parsing import segment_pages_by_structure
+from pagefold.plans.run import Fragmenter, Run
 from pagefold.plans.sql import compose
-from tests.support import query, rows
+from tests.support import body, fetch, query, rows, write_archive
 
 SIGNED = '<a rel="author">{}</a> <time datetime="2010-05-03"></time>'
 DAY = [datetime(2010, 5, 3)]
@@ -60,3 +63,14 @@ def test_posts_agree_with_those_of_the_segmentation_service(spark, sample_archiv
         found[tuple(signature)] = found.get(tuple(signature), "") + text
     matched = [tuple(signature) in found and word in found[tuple(signature)] for *signature, word in expected]
     assert len(matched) > 500 and sum(matched) >= 0.95 * len(matched)
+
+
+@pytest.mark.parametrize("parse_partitions", [None, 3])
+def test_a_run_can_index_and_date_whole_posts(spark, tmp_path, parse_partitions):
+    page = f"<head><title>Topic</title></head><div><p>{SIGNED.format('Ann')}</p><p>first</p></div>"
+    bodies = [body("thread", page), body("blank", "<p></p>")]
+    folder = write_archive(tmp_path, meta_records=[fetch("thread"), fetch("blank")], data_records=bodies)
+    run = replace(Run.over(spark, folder, fragmenter=Fragmenter.STRUCTURE), parse_partitions=parse_partitions)
+    assert rows(run.documents()) == rows(index_fragments_by_structure(spark, folder))
+    assert rows(run.documents(), "id", "frag_text", "frag_date_level") == [("thread0", "Ann first", "1")]
+    assert rows(run.events(), "title", "event_date") == [("Topic", *DAY)]

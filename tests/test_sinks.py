@@ -29,7 +29,7 @@ def test_a_rerun_replaces_its_own_windows_even_with_nothing(spark, output):
     bystander.write_text("kept")
     target.replace(dated(("new", FEBRUARY)), [FEBRUARY, MARCH])
     assert lines(output) == ["a", "new"]
-    assert target.row_counts([JANUARY, FEBRUARY, MARCH]) == {JANUARY: 1, FEBRUARY: 1, MARCH: 0}
+    assert rows(target.read("line string, window_from date")) == [("a", JANUARY), ("new", FEBRUARY)]
     assert bystander.exists()
 
 

@@ -16,7 +16,6 @@ from pagefold.operators.quantiles import exact_quantiles
 from pagefold.operators.skew import Running, SlicedWindow, mark_first, skew_join, top_per_group
 from tests.support import physical_plan, rows, settings
 
-SLICED = ["key"], ["at"]
 IN_ORDER = "PARTITION BY key ORDER BY at"
 
 
@@ -24,7 +23,8 @@ IN_ORDER = "PARTITION BY key ORDER BY at"
 def values():
     random = Random(0)
     keys = ("hot",) * 6 + ("a", "b", None)
-    return [(random.choice(keys), at, random.choice((None, *range(-9, 99)))) for at in random.sample(range(-900, 900), 500)]
+    places = random.sample(range(-900, 900), 500)
+    return [(random.choice(keys), at, random.choice((None, *range(-9, 99)))) for at in places]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def table(spark, values):
 
 @pytest.mark.parametrize("width", [1, 25, 10_000])
 def test_sliced_windows_equal_plain_ones(table, width):
-    window = SlicedWindow(*SLICED, F.floor(F.col("at") / width))
+    window = SlicedWindow(["key"], ["at"], F.floor(F.col("at") / width))
     sliced = window.with_running(
         window.with_previous(table, "value"),
         total=Running(F.sum, "value"),
@@ -106,5 +106,5 @@ def test_runs_do_not_depend_on_where_the_hours_cut_them(spark, hours):
         for place, run in enumerate(runs)
     ]
     captures = spark.createDataFrame([(str(time), *rest) for time, *rest in visits], ["at", "record_id", "content"])
-    history = version_history(captures.selectExpr("*", "'u' AS url", "'s' AS crawl_session", "timestamp(at) captured_at"))
-    assert rows(history.drop("url")) == expected
+    captures = captures.selectExpr("*", "'u' AS url", "'s' AS crawl_session", "timestamp(at) AS captured_at")
+    assert rows(version_history(captures).drop("url")) == expected

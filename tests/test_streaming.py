@@ -47,7 +47,7 @@ def test_captures_land_once(spark, feed, odd_archive, output):
     job = feed(lambda: CaptureLanding(spark, output), meta_records=thirds("meta_records"))
     assert_matches_sql(job.read(), odd_archive, compose("SELECT DISTINCT * FROM captures"))
     rejected = job.quarantine.read().select("record_id", "reason", "bad_value")
-    assert_matches_sql(rejected, odd_archive, compose("SELECT DISTINCT * FROM quarantined_records"))
+    assert_matches_sql(rejected, odd_archive, statement("quarantined_records"))
 
 
 def test_versions(spark, feed, odd_archive, output):
