@@ -1,4 +1,4 @@
-"""The command line: run JSON configurations, or any single job by its name."""
+"""The command line: run JSON configurations, or any single job or stream by its name."""
 
 from __future__ import annotations
 
@@ -10,15 +10,33 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagefold.operators.selection import STANDARD_DATES
 from pagefold.plans import configured, exports, forums, history, indexing, inventory, landing, learning, links, parsing
 from pagefold.plans import search as searching
-from pagefold.plans.run import Fragmenter
+from pagefold.plans.run import Fragmenter, Run
 from pagefold.services.calls import collection_at, segmenter_at
-from pagefold.session import build_session, size_shuffles
+from pagefold.session import build_session, prefer, size_shuffles
 from pagefold.sinks.files import Location
+from pagefold.streaming.captures import AvailabilityTracking, CaptureLanding, PagePairing, VersionTracking
+from pagefold.streaming.indexing import EventTracking, SearchIndexing
+from pagefold.streaming.job import STATE_ON_DISK, StreamJob, read_inbox
+from pagefold.streaming.monitoring import CrawlActivity, OutageAlerts, UrlTracking
 
 _JOB_MODULES = (configured, exports, forums, history, indexing, inventory, landing, learning, links, parsing, searching)
 
+# Each stream, made from the run that fixes its sites, dates and other tables, and its output folder.
+STREAMS: dict[str, Callable[[Run, str], StreamJob]] = {
+    "captures": lambda run, output: CaptureLanding(run.spark, output),
+    "versions": lambda run, output: VersionTracking(run.spark, output, run.selection),
+    "availability": lambda run, output: AvailabilityTracking(run.spark, output, run.selection.sites),
+    "page_pairs": lambda run, output: PagePairing(run.spark, output),
+    "search_index": SearchIndexing,
+    "events": EventTracking,
+    "url_states": lambda run, output: UrlTracking(run.spark, output),
+    "crawl_activity": lambda run, output: CrawlActivity(run.spark, output),
+    "outage_alerts": lambda run, output: OutageAlerts(run.spark, output),
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that need nothing but a session and an archive's folder, by name."""
@@ -41,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in sorted(jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    return {"run": _run_configs, "job": _run_job}[options.command](build_session(), options)
+    return {"run": _run_configs, "job": _run_job, "stream": _run_stream}[options.command](build_session(), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,13 +74,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--segmenter-url", help="ask this service about pages that have no usable stored reply")
     run.add_argument("--segmenter-method", choices=("POST", "GET"), default="POST")
     run.add_argument("--cut-by", choices=("blocks", "structure"), default="blocks", help="used without any replies")
+    run.add_argument("--resume", action="store_true", help="index window by window and skip those already finished")
     run.add_argument("--search-url", help="also send the documents to this update address of a search collection")
 
+    stream = commands.add_parser("stream", help="keep a table current while files arrive")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("inbox", help="folder with a subfolder of Parquet files for each arriving table")
+    stream.add_argument("output", help="folder for the stream's tables and its saved progress")
+    stream.add_argument("--archive", help="folder with the site list and the tables that do not arrive")
+    stream.add_argument("--dates", default=STANDARD_DATES, help="the days that bound the windows, separated by spaces")
+    stream.add_argument("--every", help="keep running with a batch at this interval, such as '5 minutes'")
+
     job = commands.add_parser("job", help="run one job over an archive")
     job.add_argument("name", choices=sorted(jobs()), metavar="NAME", help="one of the names that 'list' prints")
     job.add_argument("archive", help="folder with the archive's tables")
     job.add_argument("parameters", nargs="*", type=_parameter, metavar="KEY=VALUE", help="VALUE is JSON or plain text")
-    job.add_argument("--result", help="new folder for the returned rows as Parquet; without it the first are shown")
+    for command in (stream, job):
+        command.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
     return parser
 
 
@@ -76,11 +104,12 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _run_configs(spark: SparkSession, options: argparse.Namespace) -> int:
     surroundings = configured.Surroundings(
-        options.input_root,
-        options.output_root,
-        segmenter_at(options.segmenter_url, method=options.segmenter_method) if options.segmenter_url else None,
-        collection_at(options.search_url) if options.search_url else None,
-        Fragmenter[options.cut_by.upper()],
+        input_root=options.input_root,
+        output_root=options.output_root,
+        segmenter=options.segmenter_url and segmenter_at(options.segmenter_url, method=options.segmenter_method),
+        collection=options.search_url and collection_at(options.search_url),
+        own_fragmenter=Fragmenter[options.cut_by.upper()],
+        resume=options.resume,
     )
     rejected, outcomes = configured.run_config_files(spark, options.configs, surroundings)
     for name, problem in rejected.items():
@@ -92,9 +121,22 @@ def _run_configs(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     size_shuffles(spark, Location(spark, options.archive).size())
-    result = jobs()[options.name](spark, options.archive, **dict(options.parameters))
-    if options.result:
-        result.write.parquet(options.result)
+    return _deliver(jobs()[options.name](spark, options.archive, **dict(options.parameters)), options.result)
+
+
+def _run_stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    session = prefer(spark.newSession(), STATE_ON_DISK)
+    sites = None if options.archive else []
+    run = Run.over(session, options.archive or options.inbox, sites, options.dates)
+    job = STREAMS[options.name](run, options.output)
+    arrivals = (read_inbox(session, f"{options.inbox}/{table}", table) for table in job.inputs)
+    job.start(*arrivals, every=options.every).awaitTermination()
+    return _deliver(job.read(), options.result)
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> int:
+    if folder:
+        rows.write.parquet(folder)
     else:
-        result.show(truncate=60)
+        rows.show(truncate=60)
     return 0

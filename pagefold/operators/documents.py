@@ -74,9 +74,9 @@ def page_documents(paged_versions: DataFrame) -> DataFrame:
     return _with_page_fields(paged_versions).selectExpr(*PAGE_FIELDS)
 
 
-def fragment_documents(parsed_versions: DataFrame) -> DataFrame:
+def fragment_documents(parsed_versions: DataFrame, *keep: str) -> DataFrame:
     """One document per element of ``fragments`` of each version with ``history`` whose page is stored."""
-    fragments = _with_page_fields(parsed_versions).selectExpr(*PAGE_FIELDS, "inline(fragments)")
+    fragments = _with_page_fields(parsed_versions).selectExpr(*PAGE_FIELDS, *keep, "inline(fragments)")
     return fragments.withColumns(
         {
             "id": F.expr(_DOCUMENT_ID),
@@ -85,7 +85,7 @@ def fragment_documents(parsed_versions: DataFrame) -> DataFrame:
             "frag_text_id": sha256_id("frag_text"),
             "frag_date_level": F.expr(f"string({DATE_LEVEL})"),
         }
-    ).selectExpr(*DOCUMENT_FIELDS)
+    ).selectExpr(*DOCUMENT_FIELDS, *keep)
 
 
 def document_texts(parsed_versions: DataFrame) -> DataFrame:

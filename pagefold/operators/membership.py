@@ -37,8 +37,10 @@ class IdFilter:
         bits_per_id = -math.log(false_positive_rate) / math.log(2) ** 2
         n_blocks = math.floor(n_ids * bits_per_id / BLOCK_BITS) + 1
         n_hashes = max(1, int(-math.log2(false_positive_rate)))
-        positions = ", ".join(_position(column, probe) for probe in range(n_hashes))
-        bits = rows.selectExpr(f"{_block(column, n_blocks)} AS block", f"explode(array({positions})) AS position")
+        # Hashes travel to their block first; otherwise every task would send a bitmap for every block.
+        hashes = _with_block(_with_hash(rows, column).select("hash").distinct(), n_blocks).repartition("block")
+        positions = ", ".join(map(_position, range(n_hashes)))
+        bits = hashes.selectExpr("block", f"explode(array({positions})) AS position")
         return cls(bits.groupBy("block").agg(F.expr("bitmap_construct_agg(position) AS bits")), n_blocks, n_hashes)
 
     @classmethod
@@ -64,21 +66,25 @@ class IdFilter:
 
     def keep_probable(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose id may be in the set. They are shuffled only if the filter is too large to broadcast."""
-        placed = rows.withColumn("block", F.expr(_block(column, self.n_blocks)))
+        placed = _with_block(_with_hash(rows, column), self.n_blocks)
         if self.fits_broadcast:
             probed = placed.join(F.broadcast(self.blocks), "block")
         else:
             probed = skew_join(placed, self.blocks, "block")
-        positions = (_position(column, probe) for probe in range(self.n_hashes))
-        return probed.where(" AND ".join(map(_is_set, positions))).drop("block", "bits")
+        all_set = " AND ".join(_is_set(_position(probe)) for probe in range(self.n_hashes))
+        return probed.where(all_set).drop("hash", "block", "bits")
 
 
-def _block(column: str, n_blocks: int) -> str:
-    return f"pmod(xxhash64({column}), {n_blocks})"
+def _with_hash(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn("hash", F.xxhash64(column))
 
 
-def _position(column: str, probe: int) -> str:
-    return f"pmod(xxhash64({column}, {probe}), {BLOCK_BITS})"
+def _with_block(hashed: DataFrame, n_blocks: int) -> DataFrame:
+    return hashed.withColumn("block", F.pmod("hash", n_blocks))
+
+
+def _position(probe: int) -> str:
+    return f"pmod(xxhash64(hash, {probe}), {BLOCK_BITS})"
 
 
 def _is_set(position: str) -> str:

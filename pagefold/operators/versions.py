@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagefold.functions.binding import with_column_once
+from pagefold.functions.dates import hour_number
 from pagefold.functions.sessions import session_time
 from pagefold.operators.captures import first_capture, last_capture
-from pagefold.operators.skew import skew_join
+from pagefold.operators.skew import Running, SlicedWindow, skew_join
 
 VERSION_KEY = ("window_from", "content")
 
@@ -60,7 +61,7 @@ def versions_with_history(selected: DataFrame, max_inline: int = MAX_INLINE_CAPT
     """Versions with ``history``, the sorted list of their captures' times and sessions.
 
     No task ever gathers more than ``max_inline`` captures. A version with more has a null history,
-    and ``long_histories`` holds every one of its captures as a row.
+    and ``long_histories`` holds all its captures as rows.
     """
     marked = skew_join(selected, _long_versions(selected, max_inline), VERSION_KEY, "left")
     entry = "IF(is_long, NULL, struct(captured_at, crawl_session))"
@@ -69,9 +70,22 @@ def versions_with_history(selected: DataFrame, max_inline: int = MAX_INLINE_CAPT
 
 
 def long_histories(selected: DataFrame, max_inline: int = MAX_INLINE_CAPTURES) -> DataFrame:
-    """One row per capture of the versions whose history is too long for a single row."""
-    long = skew_join(selected, _long_versions(selected, max_inline), VERSION_KEY, "left_semi")
-    return long.select(*VERSION_KEY, "captured_at", "crawl_session", "crawled_at")
+    """The ``numbered_captures`` of the versions whose history is too long for a single row."""
+    return numbered_captures(skew_join(selected, _long_versions(selected, max_inline), VERSION_KEY, "left_semi"))
+
+
+def numbered_captures(selected: DataFrame) -> DataFrame:
+    """The entries of each version's history as rows: ``n_captures`` equal ones, the first at ``place`` (from 0)."""
+    entry = ("captured_at", "crawl_session")
+    entries = selected.groupBy(*VERSION_KEY, *entry).agg(F.expr("count(*) AS n_captures"))
+    in_order = SlicedWindow(("content", "window_from"), entry, hour_number("captured_at"))
+    return in_order.with_running(entries, up_to=Running(F.sum, "n_captures")).select(
+        *VERSION_KEY,
+        F.expr("up_to - n_captures AS place"),
+        *entry,
+        session_time("crawl_session").alias("crawled_at"),
+        "n_captures",
+    )
 
 
 def version_ids(selected: DataFrame) -> DataFrame:

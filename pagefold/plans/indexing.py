@@ -25,7 +25,8 @@ from pagefold.sinks.scratch import cached, scratch_folder
 from pagefold.sinks.tables import DEFAULT_BATCH_SIZE, WindowedOutput, table_path, write_table
 
 # Beside the documents: the captures of versions whose history is too long to list in a document.
-LONG_HISTORIES = "_long_histories"
+LONG_HISTORIES = "_long_histories/captures"
+_COUNT_LONG = "count_if(has_page AND history IS NULL)"
 
 
 def select_captures(
@@ -65,11 +66,21 @@ def prefilter_content(
 def page_documents(
     spark: SparkSession, folder: str, sites: SiteChoice = None, dates: Dates = STANDARD_DATES
 ) -> DataFrame:
-    """One search document per version of a stored page, with its header and capture history."""
+    """One search document per version of a stored page, with its header and capture history.
+
+    A history that is too long for one row is null here; ``capture_histories`` has it whole.
+    """
     run = Run.over(spark, folder, sites, dates)
     return documents.page_documents(run.with_pages(run.versions(history=True), header_fields(F.col("html"))))
 
 
+def capture_histories(
+    spark: SparkSession, folder: str, sites: SiteChoice = None, dates: Dates = STANDARD_DATES
+) -> DataFrame:
+    """The capture history of every version as numbered rows, which unlike a list can be of any length."""
+    return versions.numbered_captures(Run.over(spark, folder, sites, dates).captures)
+
+
 def index_fragments(
     spark: SparkSession,
     folder: str,
@@ -79,7 +90,7 @@ def index_fragments(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Store one search document per window and fragment of the segmentation service's replies."""
-    return _index(Run.over(spark, folder, sites, dates), output, batch_size)
+    return store_documents(Run.over(spark, folder, sites, dates), output, batch_size)
 
 
 def index_fragments_from_html(
@@ -91,7 +102,7 @@ def index_fragments_from_html(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Store the same documents without the service, cutting the HTML up on the cluster."""
-    return _index(Run.over(spark, folder, sites, dates, Fragmenter.BLOCKS), output, batch_size)
+    return store_documents(Run.over(spark, folder, sites, dates, Fragmenter.BLOCKS), output, batch_size)
 
 
 def index_fragments_by_structure(
@@ -103,7 +114,7 @@ def index_fragments_by_structure(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Store documents without the service that still keep each post's author, date and text together."""
-    return _index(Run.over(spark, folder, sites, dates, Fragmenter.STRUCTURE), output, batch_size)
+    return store_documents(Run.over(spark, folder, sites, dates, Fragmenter.STRUCTURE), output, batch_size)
 
 
 def export_index_batches(
@@ -115,7 +126,7 @@ def export_index_batches(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Write the documents as JSON-lines files for bulk loading, and list what each file holds."""
-    stored = _index(Run.over(spark, folder, sites, dates), output, batch_size, "json")
+    stored = store_documents(Run.over(spark, folder, sites, dates), output, batch_size, "json")
     return stored.selectExpr(
         "window_from",
         "page_downl_id",
@@ -141,7 +152,8 @@ def upsert_search_index(
     index = _index_table(spark, output)
     with cached(run.with_fragments(run.versions(history=True))) as parsed:
         for start in run.selection.window_starts:
-            index.upsert(documents.fragment_documents(parsed.where(F.col("window_from") == start)))
+            index.upsert(documents.fragment_documents(parsed.where(F.col("window_from") == start), "n_captures"))
+        write_long_histories(run, output, parsed.selectExpr(_COUNT_LONG).first()[0])
     return read_search_index(spark, output).selectExpr(
         "id",
         "window_from",
@@ -151,7 +163,7 @@ def upsert_search_index(
         "archive_country",
         "page_downl_date_first",
         "page_downl_date_last",
-        "bigint(array_size(page_downl_date)) AS n_captures",
+        "n_captures",
         "page_title",
         "frag_text",
         "frag_text_id",
@@ -193,6 +205,14 @@ def read_search_index(spark: SparkSession, path: str) -> DataFrame:
     return documents.latest_documents(_index_table(spark, path).read())
 
 
+def store_documents(run: Run, output: str | None, batch_size: int, file_format: str = "parquet") -> DataFrame:
+    """Write all windows of a run in one pass, report its counts and return the documents as stored."""
+    target = WindowedOutput(run.spark, output or scratch_folder(run.spark, "documents"), file_format, batch_size)
+    counts, rejected = run_together(run.spark, lambda: write_documents(run, target), run.count_rejected)
+    write_report(run.spark, target.folder, counts | {"rejected_records": rejected})
+    return target.read(DOCUMENT_SCHEMA, run.selection.window_starts)
+
+
 def write_documents(run: Run, target: WindowedOutput) -> dict[str, Any]:
     """Replace the run's windows in the target by their documents; return the counts of each stage."""
     stages = Tally(
@@ -202,23 +222,20 @@ def write_documents(run: Run, target: WindowedOutput) -> dict[str, Any]:
         pages="count_if(has_page)",
         unusable_pages="count_if(has_page AND fragments IS NULL)",
         documents="sum(IF(has_page, array_size(fragments), 0))",
-        long_histories="count_if(has_page AND history IS NULL)",
+        long_histories=_COUNT_LONG,
     )
-    windows = run.selection.window_starts
-    target.replace(documents.fragment_documents(stages.rows), windows)
+    target.replace(documents.fragment_documents(stages.rows), run.selection.window_starts)
     counts = stages.counts()
-    overflow = WindowedOutput(run.spark, f"{target.folder}/{LONG_HISTORIES}/captures")
-    if counts["long_histories"] or Location(run.spark, overflow.folder).exists():
-        overflow.replace(versions.long_histories(run.captures, run.max_inline_captures), windows)
+    write_long_histories(run, target.folder, counts["long_histories"])
     return counts
 
 
-def _index_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, DOCUMENT_SCHEMA, ["id"])
+def write_long_histories(run: Run, folder: str, n_long: int) -> None:
+    """Store as rows the captures of the run's ``n_long`` versions whose documents could not list them."""
+    overflow = WindowedOutput(run.spark, f"{folder}/{LONG_HISTORIES}")
+    if n_long or Location(run.spark, overflow.folder).exists():
+        overflow.replace(versions.long_histories(run.captures, run.max_inline_captures), run.selection.window_starts)
 
 
-def _index(run: Run, output: str | None, batch_size: int, file_format: str = "parquet") -> DataFrame:
-    target = WindowedOutput(run.spark, output or scratch_folder(run.spark, "documents"), file_format, batch_size)
-    counts, rejected = run_together(run.spark, lambda: write_documents(run, target), run.count_rejected)
-    write_report(run.spark, target.folder, counts | {"rejected_records": rejected})
-    return target.read(DOCUMENT_SCHEMA, run.selection.window_starts)
+def _index_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, f"{DOCUMENT_SCHEMA}, n_captures bigint", ["id"])

@@ -20,7 +20,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only make jobs faster, and are applied where the session has no value of its own.
+# These only make jobs faster.
 PREFERRED_SETTINGS = {
     # Parsing is slow per byte, so even a few megabytes of pages are worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -44,7 +44,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required and the preferred settings to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in PREFERRED_SETTINGS.items():
+    return prefer(spark, PREFERRED_SETTINGS)
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Apply those of the settings for which the session has no value of its own."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -83,6 +83,8 @@ class PagePairing(StreamJob):
     completes all captures that wait for it by writing a single row, even if there are billions.
     """
 
+    inputs = ("meta_records", "data_records")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         waiting = "record_id string, content string, url string, captured_at timestamp"
@@ -104,11 +106,5 @@ class PagePairing(StreamJob):
 
 
 def _append_new(table: LogTable, arrived: DataFrame, label: str) -> None:
-    """Store the captures that the table lacks.
-
-    The table itself is the memory of what was seen, so no stream state grows beside it. Copies of a
-    record have the same fetch time, which limits the search to the stored files of the batch's period.
-    """
-    first, last = arrived.selectExpr("min(unix_seconds(captured_at))", "max(unix_seconds(captured_at))").first()
-    in_period = f"captured_at BETWEEN timestamp_seconds({first or 0}) AND timestamp_seconds({last or 0})"
-    table.append(table.unseen(arrived, "record_id", in_period), label)
+    """The table itself is the memory of which records were seen, so no stream state grows beside it."""
+    table.append(table.unseen(arrived, "record_id", "captured_at"), label)

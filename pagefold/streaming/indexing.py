@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,29 +15,30 @@ from pagefold.operators.pages import best_copies, copy_rank, decode, html_fragme
 from pagefold.operators.replies import read_replies
 from pagefold.operators.skew import top_per_group
 from pagefold.operators.versions import attach
+from pagefold.plans.indexing import write_long_histories
 from pagefold.plans.run import Run
-from pagefold.sinks.scratch import materialize
+from pagefold.sinks.reports import Tally
+from pagefold.sinks.scratch import cached, materialize
 from pagefold.streaming.job import StreamJob
 
 
 class SearchIndexing(StreamJob):
     """Indexes arriving bodies for the fixed captures of a run; a better copy replaces all documents of its content."""
 
+    inputs = ("data_records",)
+
     def __init__(self, run: Run, folder: str) -> None:
         super().__init__(run.spark, folder)
         self.run = run
-        self.copies = self._log_table("indexed_copies", "content string, payload binary")
+        self.copies = self._log_table("indexed_copies", "content string, size int, digest string, payload binary")
         self.documents = self._keyed_table("documents", DOCUMENT_SCHEMA, ["page_downl_id"])
 
     def changes(self, data_records: DataFrame) -> DataFrame:
         return data_records
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        offered = best_copies(changes).join(self._latest_versions, "content", "left_semi")
-        held = self.copies.read().join(changes.selectExpr("record_id AS content"), "content", "left_semi")
-        is_no_better = F.expr("content = held_content") & (copy_rank("held") <= copy_rank("payload"))
-        better = self.copies.append(offered.join(held.toDF("held_content", "held"), is_no_better, "left_anti"), label)
-
+        with cached(best_copies(changes).join(self._latest_versions, "content", "left_semi")) as offered:
+            better = self.copies.append(self._improvements(offered), label)
         page = F.col("html")
         facts = header_fields(page) | {"fragments": html_fragment_list(page)}
         documents = fragment_documents(attach(self._latest_versions, decode(better), "has_page", facts))
@@ -47,15 +49,35 @@ class SearchIndexing(StreamJob):
     def read(self) -> DataFrame:
         return latest_documents(self.documents.read())
 
+    def _improvements(self, offered: DataFrame) -> DataFrame:
+        """The offered copies that beat every indexed copy of their content.
+
+        Size and digest decide nearly always. Stored payloads are read only from the files that hold
+        a different copy of the same size.
+        """
+        offered = offered.selectExpr("*", "octet_length(payload) AS size", "sha2(payload, 256) AS digest")
+        held = self.copies.read().selectExpr("content", "struct(size, digest, input_file_name() AS file) AS held")
+        ties = offered.join(held, "content").where("held.size = size AND held.digest != digest")
+        files = [unquote(file) for (file,) in ties.select("held.file").distinct().collect()]
+        payloads = self.spark.read.schema(self.copies.schema).parquet(*files).selectExpr("content", "payload AS rival")
+        outsized = offered.join(held, "content").where("held.size > size OR held.digest = digest")
+        outranked = offered.join(payloads, "content").where(copy_rank("rival") < copy_rank("payload"))
+        return offered.join(outsized.select("content").union(outranked.select("content")), "content", "left_anti")
+
     @cached_property
     def _latest_versions(self) -> DataFrame:
         latest = top_per_group(self.run.versions(history=True), ["content"], [F.desc("window_from")], 1)
-        return materialize(latest, "versions")
+        counted = Tally(latest, long_histories="count_if(history IS NULL)")
+        stored = materialize(counted.rows, "versions")
+        write_long_histories(self.run, self.folder, counted.counts()["long_histories"])
+        return stored
 
 
 class EventTracking(StreamJob):
     """Keeps a run's events current as replies arrive; a page's newest reply revises or withdraws its events."""
 
+    inputs = ("fragment_replies",)
+
     def __init__(self, run: Run, folder: str) -> None:
         super().__init__(run.spark, folder)
         self.run = run

@@ -14,6 +14,14 @@ from pagefold.sources.schemas import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 1000
 
+# Without a watermark a stream's state has a row per key for good, which is too much for the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files arriving in a folder as a stream, with the declared schema of one of the archive's tables."""
@@ -29,6 +37,9 @@ class StreamJob(ABC):
     The tables and the saved progress belong together and must be kept or discarded together.
     """
 
+    # The tables whose rows arrive, in the order in which ``changes`` takes their streams.
+    inputs: Sequence[str] = ("meta_records",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder

@@ -39,7 +39,7 @@ class UrlTracking(StreamJob):
     def apply(self, changes: DataFrame, label: str) -> None:
         arrived = self.visits.append(changes, label)
         hours = arrived.select("url", "slice").distinct()
-        touched = skew_join(self.visits.read(), hours, hours.columns, "left_semi")
+        touched = skew_join(self.visits.read(in_range_of=arrived.select("slice")), hours, hours.columns, "left_semi")
         self.hours.upsert(_hour_summaries(touched), label)
         self.urls.upsert(_url_states(self.hours.read(matching=arrived.select("url").distinct())), label)
 

@@ -17,6 +17,7 @@ from pagefold.plans.configured import Surroundings, run_config_files
 from pagefold.plans.run import Fragmenter, Run
 from pagefold.plans.services import collect_replies, publish_documents
 from pagefold.services.calls import Retry, collection_at, segmenter_at
+from pagefold.session import size_shuffles
 from tests.support import body, data_files, fetch, lines, report, rows, write_archive
 
 AT_ONCE = Retry(attempts=2, pause=0)
@@ -62,6 +63,22 @@ def test_the_command_line_lists_and_runs_single_jobs(spark, archive, output, cap
     assert rows(spark.read.parquet(output), "url") == [("http://a.example/later",)]
 
 
+def test_a_resumed_configuration_writes_nothing_twice(spark, archive, tmp_path, output):
+    config = config_file(tmp_path, "documents", dates="2010-10-01 2010-12-01")
+    command = ["run", config, "--input-root", archive, "--output-root", output, "--resume", "--cut-by", "structure"]
+    assert cli.main(command) == 0
+    written = data_files(output)
+    assert cli.main(command) == 0
+    assert written and data_files(output) == written
+
+
+def test_shuffles_grow_with_the_input_but_never_shrink(spark):
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    for input_bytes, expected in ((2**20, None), (2**40, "8192"), (2**35, "8192")):
+        size_shuffles(session, input_bytes)
+        assert session.conf.get(setting, None) == expected
+
+
 @pytest.mark.parametrize("path", ["../../x", "/etc", "file:///x", "a/./b/..", "*"])
 def test_no_output_leaves_the_output_root(path):
     assert Path("/out/root") in Path(Surroundings(output_root="/out/root").output_path(path)).resolve().parents

@@ -96,7 +96,7 @@ def test_a_history_too_long_for_one_row_is_stored_whole_beside_the_documents(spa
         ("cold0", ["2010-05-01T10:00:00Z"], "2010-05-01T10:00:00Z"),
         ("hot0", None, "2010-05-05T00:00:00Z"),
     ]
-    overflow = spark.read.parquet(f"{output}/{indexing.LONG_HISTORIES}/captures")
+    overflow = spark.read.parquet(f"{output}/{indexing.LONG_HISTORIES}")
     assert rows(overflow, "content", "day(captured_at)") == [("hot", day) for day in range(1, 6)]
 
 

@@ -9,7 +9,7 @@ import pytest
 from pagefold.sinks.incremental import KeyedTable, LogTable
 from pagefold.sinks.scratch import materialize, shared_folder
 from pagefold.sinks.tables import WindowedOutput
-from tests.support import lines, rows
+from tests.support import lines, physical_plan, rows
 
 JANUARY, FEBRUARY, MARCH = (date(2010, month, 1) for month in (1, 2, 3))
 SCHEMA = "id int, value string"
@@ -63,6 +63,14 @@ def test_a_log_takes_each_step_once(spark, output):
     assert rows(log.unseen(pairs(spark, "(1, 'x'), (2, 'y')"), "id")) == [(2, "y")]
 
 
+def test_a_range_is_looked_up_by_the_scan_itself(spark, output):
+    log = LogTable(spark, output, SCHEMA)
+    log.append(pairs(spark, "(1, 'a'), (3, 'b'), (5, 'c')"), "first")
+    found = log.read(in_range_of=pairs(spark, "(2, 'x'), (4, 'y')").select("id"))
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,4)" in physical_plan(found)
+    assert rows(found) == [(3, "b")]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

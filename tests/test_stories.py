@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from datetime import date
 from itertools import combinations
 from random import Random
 
 import pytest
 
 from pagefold.operators.stories import similar_titles, title_term_sets
-from tests.support import rows
+from pagefold.plans.search import term_bursts
+from tests.support import reply, rows, write_archive
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
@@ -25,3 +27,11 @@ def test_prefix_filtering_finds_exactly_the_pairs_of_a_full_comparison(spark, th
     )
     assert rows(similar_titles(title_term_sets(table), threshold)) == expected
     assert any(similarity == threshold for _, _, similarity in expected)
+
+
+def test_a_burst_looks_back_exactly_eight_weeks(spark, tmp_path):
+    texts = [(f"Storm storm {number}", "2010-05-09T23:59:59Z") for number in range(5)]
+    texts += [("?", "2010-03-08"), ("calm", "2010-05-02"), ("storm", "2010-03-07"), ("Storm storm 0", "2011-01-01")]
+    objects = [{"text": text, "date": ["soon", day]} for text, day in texts] + [{"date": ["2010-05-04"]}]
+    folder = write_archive(tmp_path, fragment_replies=[reply(1, "a", *objects), reply(2, "b", *objects)])
+    assert rows(term_bursts(spark, folder)) == [("storm", date(2010, 5, 3), 5, 5, 0, 2, 3.0)]

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from pagefold import cli
 from pagefold.archive import Archive
 from pagefold.plans.run import Run
 from pagefold.plans.sql import compose, statement
@@ -117,3 +118,17 @@ def test_a_fuller_copy_takes_away_documents_that_no_longer_exist(spark, feed, tm
     ]
     job = feed(lambda: SearchIndexing(run, output), data_records=arrivals)
     assert rows(job.read(), "id", "frag_text") == [("b0", "kept")]
+
+
+def test_of_equally_long_copies_the_smallest_is_indexed_in_any_order(spark, feed, tmp_path):
+    run = Run.over(spark, write_archive(tmp_path / "archive", meta_records=[fetch("a"), fetch("b")]))
+    arrivals = [[body("a", first), body("b", second)] for first, second in (("x", "z"), ("z", "y"), ("y", "x"))]
+    job = feed(lambda: SearchIndexing(run, str(tmp_path / "the index")), data_records=arrivals)
+    assert rows(job.read(), "id", "frag_text") == [("a0", "x"), ("b0", "x")]
+
+
+def test_the_command_line_resumes_a_stream_with_its_state_on_disk(spark, tmp_path, odd_archive, output):
+    for part, records in enumerate(thirds("meta_records")):
+        write_rows(tmp_path / "meta_records" / f"{part}.parquet", "meta_records", records)
+        assert cli.main(["stream", "availability", str(tmp_path), output, "--archive", odd_archive]) == 0
+    assert_matches_sql(AvailabilityTracking(spark, output).read(), odd_archive, statement("availability_lines"))
