@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagefold.functions.binding import let
-from pagefold.functions.html import opening_tags, visible_markup
+from pagefold.functions.html import opening_tags
 
 _TAG_OR_ROLE = r'<[a-z][a-z0-9]*|\s(?:class|rel|name|property|type)="[^">]*"'
 
@@ -33,7 +33,7 @@ def page_clues(html: Column) -> Column:
         )
         return F.array_distinct(F.flatten(starting_at))
 
-    return let(F.regexp_extract_all(F.lower(opening_tags(visible_markup(html))), F.lit(_TAG_OR_ROLE), 0), sequences)
+    return let(F.regexp_extract_all(F.lower(opening_tags(html)), F.lit(_TAG_OR_ROLE), 0), sequences)
 
 
 def fragment_clues() -> Column:

@@ -45,14 +45,8 @@ def read_replies(replies: DataFrame, *fields: str) -> DataFrame:
 
     The whole reply is always checked. Naming the ``fields`` that are needed halves the cost of reading it.
     """
-    json = F.col("json")
-    whole_lists = " AND ".join(f"array_compact(o.{name}) <=> o.{name}" for name in _LISTS)
-    no_null_items = F.expr(
-        r"NOT (contains(reply, 'null') AND reply RLIKE r'[\[,]\s*null') "
-        f"OR forall(try_cast(json AS {_reply_type(_LISTS).simpleString()}), o -> {whole_lists})"
-    )
-    typed = json.try_cast(_reply_type({"date", *fields} if fields else _FIELD_TYPES))
-    objects = F.when(fits_schema("json", _reply_type(_FIELD_TYPES)) & no_null_items, typed)
+    typed = F.col("json").try_cast(_reply_type({"date", *fields} if fields else _FIELD_TYPES))
+    objects = F.when(fits_schema("json", _reply_type(_FIELD_TYPES)) & _has_no_null_items(), typed)
     read = with_column_once(replies.withColumn("json", whole_json(F.col("reply"))), "objects", objects)
     return read.selectExpr(
         "* EXCEPT (reply, json, objects)", "IF(forall(objects, o -> o.date IS NOT NULL), objects, NULL) AS objects"
@@ -98,5 +92,13 @@ def date_readings(read: DataFrame) -> DataFrame:
     return raw.withColumn("parsed", normalize_date(F.col("raw"))).withColumn("iso", iso_text("parsed"))
 
 
+def _has_no_null_items() -> Column:
+    """Whether no list in ``json`` holds a null. A glance at the text rules that out for nearly every reply."""
+    may_have_one = r"contains(reply, 'null') AND reply RLIKE r'[\[,]\s*null'"
+    lists = f"try_cast(json AS {_reply_type(_LISTS).simpleString()})"
+    are_whole = " AND ".join(f"array_compact(o.{name}) <=> o.{name}" for name in _LISTS)
+    return F.expr(f"NOT ({may_have_one}) OR forall({lists}, o -> {are_whole})")
+
+
 def _reply_type(fields: Container[str]) -> ArrayType:
     return ArrayType(StructType([StructField(name, kind) for name, kind in _FIELD_TYPES.items() if name in fields]))

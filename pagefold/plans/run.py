@@ -67,9 +67,9 @@ class Run:
         archive = Archive(spark, folder)
         return cls(archive, Selection(archive.sites(sites), date_windows(dates), denied), fragmenter)
 
-    def only(self, window: DateWindow) -> Run:
-        """The same run, limited to one of its windows."""
-        return replace(self, selection=replace(self.selection, windows=[window]))
+    def only(self, *windows: DateWindow) -> Run:
+        """The same run, limited to some consecutive windows."""
+        return replace(self, selection=replace(self.selection, windows=windows))
 
     @property
     def spark(self) -> SparkSession:

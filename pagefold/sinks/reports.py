@@ -21,7 +21,8 @@ _log = logging.getLogger(__name__)
 class Tally:
     """Counts taken from rows as they pass through an action, at no cost of a second pass.
 
-    Run the action on ``rows``, then ask for ``counts``.
+    Run the action on ``rows``, then ask for ``counts``. They are exact if no shuffle follows; before
+    a shuffle, rows that are recomputed after the loss of an executor are counted again.
     """
 
     def __init__(self, rows: DataFrame, **aggregates: str) -> None:

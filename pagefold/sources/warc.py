@@ -11,12 +11,13 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator
-from itertools import count
 from typing import BinaryIO
 
-import pyarrow.fs
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagefold.functions.dates import iso_text, parse_fetch_time
 from pagefold.functions.text import sha256_id
@@ -25,10 +26,25 @@ from pagefold.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_RECORD_SCHEMA = "record_no int, headers map<string, string>, http_head string, payload binary, problem string"
+_RECORD_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "record_no": pa.int32(),
+        "headers": pa.map_(pa.string(), pa.string()),
+        "http_head": pa.string(),
+        "payload": pa.binary(),
+        "problem": pa.string(),
+    }
+)
 _VERSION_LINE = b"WARC/1.0\r\n"
 _EMPTY_LINE = b"\r\n\r\n"
 _READ_SIZE = 2**20
+_BATCH_BYTES = 32 * 2**20
+_BATCH_ROWS = 10_000
+
+
+class DamagedFileError(Exception):
+    """A file does not go on as WARC. A failure of the storage is not this, and fails its task."""
 
 
 def warc_records(files: DataFrame) -> DataFrame:
@@ -37,12 +53,7 @@ def warc_records(files: DataFrame) -> DataFrame:
     ``files`` has a ``file_name`` and the file's ``body``. Without that column the name is taken as
     an address and the file is streamed from there, so its size does not matter.
     """
-    if "body" in files.columns:
-        scanner, arguments = _ScanBody, ("file_name", "body")
-    else:
-        scanner, arguments = _ScanAddress, ("file_name",)
-    scan = F.udtf(scanner, returnType=_RECORD_SCHEMA).asDeterministic()
-    return files.lateralJoin(scan(*(F.col(name).outer() for name in arguments))).drop("body")
+    return files.mapInArrow(_scan_files, from_arrow_schema(_RECORD_SCHEMA))
 
 
 def warc_responses(records: DataFrame) -> DataFrame:
@@ -80,35 +91,44 @@ def responses_as_metadata(responses: DataFrame) -> DataFrame:
     )
 
 
-class _ScanBody:
-    def eval(self, file_name: str, body: bytes | None) -> Iterator[tuple]:
-        if body is None:
-            yield 0, None, None, None, "the file has no body"
-        else:
-            yield from _scan(file_name, io.BytesIO(body))
-
-
-class _ScanAddress:
-    def eval(self, address: str) -> Iterator[tuple]:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-        with io.BufferedReader(file_system.open_input_file(path), _READ_SIZE) as stream:
-            yield from _scan(address, stream)
-
-
-def _scan(file_name: str, stream: BinaryIO) -> Iterator[tuple]:
-    if file_name.endswith(".gz"):
-        stream = gzip.GzipFile(fileobj=stream, mode="rb")
-    for record_no in count():
-        try:
-            record = _read_record(stream)
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-            yield record_no, None, None, None, str(damage)
-            return
-        if record is None:
-            return
-        headers, block = record
-        head, has_payload, payload = block.partition(_EMPTY_LINE)
-        yield record_no, headers, head.decode("latin-1"), payload if has_payload else None, None
+def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records, size = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        for record in _scan(file):
+            records.append(record | {"file_name": file["file_name"]})
+            size += len(record.get("payload") or "") + len(record.get("http_head", ""))
+            if size >= _BATCH_BYTES or len(records) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
+                records, size = [], 0
+    yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
+
+
+def _scan(file: dict) -> Iterator[dict]:
+    record_no = 0
+    try:
+        with _open(file) as stored:
+            stream = gzip.GzipFile(fileobj=stored, mode="rb") if file["file_name"].endswith(".gz") else stored
+            while record := _read_record(stream):
+                headers, block = record
+                head, has_payload, payload = block.partition(_EMPTY_LINE)
+                yield {
+                    "record_no": record_no,
+                    "headers": headers,
+                    "http_head": head.decode("latin-1"),
+                    "payload": payload if has_payload else None,
+                }
+                record_no += 1
+    except (DamagedFileError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        yield {"record_no": record_no, "problem": str(damage)}
+
+
+def _open(file: dict) -> BinaryIO:
+    if "body" not in file:
+        file_system, path = FileSystem.from_uri(file["file_name"].replace("s3a://", "s3://", 1))
+        return io.BufferedReader(file_system.open_input_file(path), _READ_SIZE)
+    if file["body"] is None:
+        raise DamagedFileError("the file has no body")
+    return io.BytesIO(file["body"])
 
 
 def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes] | None:
@@ -116,19 +136,19 @@ def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes] | None:
     if not start:
         return None
     if start != _VERSION_LINE:
-        raise ValueError("no WARC/1.0 record starts here")
+        raise DamagedFileError("no WARC/1.0 record starts here")
     headers = {}
     while (line := stream.readline()) != b"\r\n":
         name, colon, value = line.decode("utf-8", "replace").partition(":")
         if not colon or not value.endswith("\r\n"):
-            raise ValueError("malformed or incomplete header line")
+            raise DamagedFileError("malformed or incomplete header line")
         headers[name.strip().lower()] = value.strip(" \t\r\n")
     length = headers.get("content-length", "")
     if not (length.isascii() and length.isdigit()):
-        raise ValueError("missing or unreadable Content-Length")
+        raise DamagedFileError("missing or unreadable Content-Length")
     block = _read_exactly(stream, int(length))
     if _read_exactly(stream, len(_EMPTY_LINE)) != _EMPTY_LINE:
-        raise ValueError("the record does not end where its length says")
+        raise DamagedFileError("the record does not end where its length says")
     return headers, block
 
 
@@ -138,6 +158,6 @@ def _read_exactly(stream: BinaryIO, size: int) -> bytes:
     while len(data) < size:
         portion = stream.read(min(size - len(data), _READ_SIZE))
         if not portion:
-            raise ValueError("the file ends inside a record")
+            raise DamagedFileError("the file ends inside a record")
         data += portion
     return bytes(data)

@@ -134,6 +134,19 @@ def test_a_stopped_run_resumes_without_touching_finished_windows(spark, odd_arch
     assert first_window.items() <= finished.items() == data_files(output).items()
 
 
+def test_a_pass_never_reaches_across_a_finished_window(spark, empty_archive, output):
+    run = Run.over(spark, empty_archive, dates=[date(2010, month, 1) for month in range(1, 8)])
+    passes = []
+
+    def note_months(part, target):
+        passes.append([start.month for start in part.selection.window_starts])
+        return {}
+
+    index_resumably(run.only(run.selection.windows[1]), output, write=note_months)
+    index_resumably(run, output, windows_per_pass=3, write=note_months)
+    assert passes == [[2], [1], [3, 4, 5], [6]]
+
+
 def test_event_lines_are_written_per_window(spark, odd_archive, output):
     events = rows(exports.export_events(spark, odd_archive, output), "window_from", "line")
     for start in {start for start, _ in events}:
