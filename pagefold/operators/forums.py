@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagefold.functions.dates import first_readable_date, hour_number
+from pagefold.functions.dates import first_readable_date
 from pagefold.functions.urls import is_forum_url, url_domain
 from pagefold.operators.graph import with_mutual
 from pagefold.operators.skew import Running, SlicedWindow, skew_join
@@ -93,4 +93,4 @@ def reply_graph(posts: DataFrame) -> DataFrame:
 
 
 def _thread_order() -> SlicedWindow:
-    return SlicedWindow(["url"], ["posted_at", "author", "text"], hour_number("posted_at"))
+    return SlicedWindow(["url"], ["posted_at", "author", "text"])

@@ -8,14 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagefold.functions.dates import hour_number
 from pagefold.operators.captures import CAPTURE_ORDER, last_capture
-from pagefold.operators.skew import mark_first, skew_join
+from pagefold.operators.skew import mark_first, skew_join, with_even_slices
 
 
-def run_pieces(sliced_captures: DataFrame) -> DataFrame:
-    """The stretches of equal content within each time ``slice`` of a URL, numbered by ``piece_no``."""
-    records = sliced_captures.groupBy("url", "slice", *CAPTURE_ORDER, "content").count()
+def counted_records(captures: DataFrame) -> DataFrame:
+    """Each capture once, with the ``count`` of its copies, which no order could tell apart."""
+    return captures.groupBy("url", *CAPTURE_ORDER, "content").count()
+
+
+def run_pieces(records: DataFrame) -> DataFrame:
+    """The stretches of equal content within each ``slice`` of a URL's counted records, numbered by ``piece_no``."""
     in_order = f"OVER (PARTITION BY slice, url ORDER BY {', '.join(CAPTURE_ORDER)})"
     return (
         records.withColumn("is_start", F.expr(f"content IS DISTINCT FROM lag(content) {in_order}"))
@@ -32,12 +35,12 @@ def run_pieces(sliced_captures: DataFrame) -> DataFrame:
 def content_runs(captures: DataFrame) -> DataFrame:
     """One row per *run*, a longest stretch of a URL's captures with equal content.
 
-    A front page may hold a large share of all captures, so runs are first found hour by hour. Only
-    the first and last piece of each hour then meet per URL, to be joined across the hours and
-    numbered; the pieces between them take their numbers from the last piece of their hour.
+    A front page may hold a large share of all captures, so runs are first found slice by slice.
+    Only the first and last piece of each slice then meet per URL, to be joined across the cuts and
+    numbered; the pieces between them take their numbers from the last piece of their slice.
     """
     in_slice = "OVER (PARTITION BY slice, url ORDER BY piece_no)"
-    pieces = run_pieces(captures.withColumn("slice", hour_number("captured_at"))).selectExpr(
+    pieces = run_pieces(with_even_slices(counted_records(captures), ["url"], CAPTURE_ORDER, "slice")).selectExpr(
         "*", f"lag(content) {in_slice} AS previous_content", f"lead(valid_from) {in_slice} AS valid_to"
     )
     across = "OVER (PARTITION BY url, inside ORDER BY slice, piece_no)"

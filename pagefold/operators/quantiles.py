@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 
 from pagefold.operators.skew import Running, SlicedWindow
 
-# Slices per doubling of the value: fine where values crowd near zero, and few over the whole range.
-_SLICES_PER_OCTAVE = 256
-
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: Fraction) -> DataFrame:
     """Per group ``n_rows``, ``n_values`` (not null) and, for each fraction q, the value at place ceil(q * n)."""
     histogram = rows.groupBy(*keys, value).agg(F.expr("count(*) AS n_rows"), F.count(value).alias("weight"))
-    magnitude = F.expr(f"coalesce(floor(signum({value}) * log2(1 + abs({value})) * {_SLICES_PER_OCTAVE}), -1000000)")
-    ranked = SlicedWindow(keys, [value], magnitude).with_running(
+    ranked = SlicedWindow(keys, [value]).with_running(
         histogram, last_place=Running(F.sum, "weight"), n=Running(F.sum, "weight", "whole")
     )
     picks = (

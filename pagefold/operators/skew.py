@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SALTS = 1024
+ROWS_PER_SLICE = 2**14
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,6 +55,16 @@ def mark_first(rows: DataFrame, keys: Sequence[str], by: str, name: str) -> Data
     )
 
 
+def with_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add a number that cuts each key's rows into consecutive slices of at most ``ROWS_PER_SLICE``.
+
+    This takes a distributed sort, which stays even however the rows crowd. ``order`` must tell all
+    rows of a key apart, so that a task that is run again makes the same cuts.
+    """
+    in_order = rows.orderBy(F.xxhash64(*keys), *keys, *order)
+    return in_order.withColumn(name, F.expr(f"monotonically_increasing_id() div {ROWS_PER_SLICE}"))
+
+
 class Running(NamedTuple):
     """``F.sum``, ``F.min`` or ``F.max`` of a value over some of the rows of each row's key."""
 
@@ -66,20 +77,22 @@ class Running(NamedTuple):
 class SlicedWindow:
     """An ordered window per key that never sends all rows of a key to one task.
 
-    ``slice_by`` cuts each key's rows into consecutive slices, such as hours: it must not be null
-    and must never fall along ``order``. Each slice is worked on by itself, and only one or two rows
-    per slice meet per key to pass results across the cuts. The input is read once.
+    Each key's rows are cut into consecutive slices. Each slice is worked on by itself, and only one
+    or two rows per slice meet per key to pass results across the cuts.
+
+    The slices come from ``with_even_slices``. Where the data bounds them anyway, as hours do if a
+    key has one row per second, ``slice_by`` saves that step. It must not be null or fall along ``order``.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_by: Column
+    slice_by: Column | None = None
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``: the given columns of the row before, null for a key's first row."""
         values = F.struct(*columns)
         inside = self._slices().orderBy(*self.order)
-        local = rows.withColumn("_slice", self.slice_by).withColumns(
+        local = self._sliced(rows).withColumns(
             {"previous": F.lag(values).over(inside), "_followed": F.lead("_slice").over(inside)}
         )
         across = self._meeting("previous IS NULL OR _followed IS NULL").orderBy(*self.order)
@@ -99,9 +112,14 @@ class SlicedWindow:
             if span != "whole":
                 local[name] = aggregate(value).over(_frame(slices, self.order, span, span != "before"))
                 combined[name] = _MERGE[aggregate](F.col(name), combined[name])
-        result = rows.withColumn("_slice", self.slice_by).withColumns(local).withColumns(carried)
+        result = self._sliced(rows).withColumns(local).withColumns(carried)
         return result.withColumns(combined).drop("_slice", *(local.keys() - columns.keys()), *carried)
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if self.slice_by is None:
+            return with_even_slices(rows, self.keys, self.order, "_slice")
+        return rows.withColumn("_slice", self.slice_by)
+
     def _slices(self) -> WindowSpec:
         return Window.partitionBy("_slice", *self.keys)
 

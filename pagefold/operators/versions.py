@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagefold.functions.binding import with_column_once
-from pagefold.functions.dates import hour_number
 from pagefold.functions.sessions import session_time
 from pagefold.operators.captures import first_capture, last_capture
 from pagefold.operators.skew import Running, SlicedWindow, skew_join
@@ -78,7 +77,7 @@ def numbered_captures(selected: DataFrame) -> DataFrame:
     """The entries of each version's history as rows: ``n_captures`` equal ones, the first at ``place`` (from 0)."""
     entry = ("captured_at", "crawl_session")
     entries = selected.groupBy(*VERSION_KEY, *entry).agg(F.expr("count(*) AS n_captures"))
-    in_order = SlicedWindow(("content", "window_from"), entry, hour_number("captured_at"))
+    in_order = SlicedWindow(("content", "window_from"), entry)
     return in_order.with_running(entries, up_to=Running(F.sum, "n_captures")).select(
         *VERSION_KEY,
         F.expr("up_to - n_captures AS place"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagefold.functions.dates import hour_number
 from pagefold.operators.captures import captures
-from pagefold.operators.history import run_pieces
+from pagefold.operators.history import counted_records, run_pieces
 from pagefold.operators.skew import skew_join
 from pagefold.streaming.job import StreamJob
 
@@ -115,7 +115,7 @@ def _counts() -> tuple[Column, Column]:
 
 def _hour_summaries(visits: DataFrame) -> DataFrame:
     return (
-        run_pieces(visits)
+        run_pieces(counted_records(visits).withColumn("slice", hour_number("captured_at")))
         .groupBy("url", "slice")
         .agg(
             F.expr("min_by(content, piece_no) AS first_content"),

@@ -11,9 +11,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from pagefold.operators import skew
 from pagefold.operators.history import version_history
 from pagefold.operators.quantiles import exact_quantiles
-from pagefold.operators.skew import Running, SlicedWindow, mark_first, skew_join, top_per_group
+from pagefold.operators.skew import Running, SlicedWindow, mark_first, skew_join, top_per_group, with_even_slices
 from tests.support import physical_plan, rows, settings
 
 IN_ORDER = "PARTITION BY key ORDER BY at"
@@ -32,9 +33,14 @@ def table(spark, values):
     return spark.createDataFrame(values, "key string, at bigint, value bigint")
 
 
-@pytest.mark.parametrize("width", [1, 25, 10_000])
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 32)
+
+
+@pytest.mark.parametrize("width", [None, 1, 25, 10_000])
 def test_sliced_windows_equal_plain_ones(table, width):
-    window = SlicedWindow(["key"], ["at"], F.floor(F.col("at") / width))
+    window = SlicedWindow(["key"], ["at"], F.floor(F.col("at") / width) if width else None)
     sliced = window.with_running(
         window.with_previous(table, "value"),
         total=Running(F.sum, "value"),
@@ -53,6 +59,12 @@ def test_sliced_windows_equal_plain_ones(table, width):
     )
 
 
+def test_slices_are_even_when_one_key_and_one_instant_hold_all_rows(spark):
+    crowd = spark.range(8000).selectExpr("'hot' AS key", "0 AS at", "id")
+    sizes = rows(with_even_slices(crowd, ["key"], ["at", "id"], "slice").groupBy("slice").count())
+    assert max(size for _, size in sizes) == 32
+
+
 def test_first_rows_are_marked(table):
     marked = mark_first(table, ["key"], "at", "is_first")
     assert rows(marked, "at", "is_first") == rows(table, "at", f"row_number() OVER ({IN_ORDER}) = 1")
@@ -86,10 +98,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
             assert ("skew=true" in physical_plan(result)) == is_split
 
 
-@pytest.mark.parametrize("hours", [1, 40, 5000])
-def test_runs_do_not_depend_on_where_the_hours_cut_them(spark, hours):
-    random = Random(hours)
-    times = sorted(datetime(2010, 1, 1) + timedelta(seconds=random.randrange(hours * 3600)) for _ in range(400))
+@pytest.mark.parametrize("rows_per_slice", [1, 3, 16, 1000])
+def test_runs_do_not_depend_on_where_the_slices_cut_them(spark, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", rows_per_slice)
+    random = Random(rows_per_slice)
+    times = sorted(datetime(2010, 1, 1) + timedelta(seconds=random.randrange(300)) for _ in range(400))
     visits = [(time, f"{place:04}", random.choice("AAAABC")) for place, time in enumerate(times)]
     visits = sorted(visits + random.choices(visits, k=50))
     runs = [list(run) for _, run in groupby(visits, key=lambda visit: visit[2])]
