@@ -57,7 +57,9 @@ def parse_fetch_time(text: Column) -> Column:
 def normalize_date(text: Column) -> Column:
     """The instant that a page states in ISO or day-first form; UTC and midnight where left out."""
     readable = text.rlike(rf"^ *(?:{'|'.join(_PAGE_DATE_FORMS)}) *\z")
-    return F.when(readable, F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1").try_cast("timestamp"))
+    instant = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1").try_cast("timestamp")
+    # A zone offset can push a time out of the years that four digits can write.
+    return F.when(readable & (~text.rlike("0001-|9999-") | F.year(instant).between(1, 9999)), instant)
 
 
 def readable_dates(texts: Column) -> Column:

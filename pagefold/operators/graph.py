@@ -24,7 +24,7 @@ EDGES_PER_PART = 100_000
 EDGES_PER_PARTITION = 5_000_000
 # Fewer edges than this are not worth keeping partitioned in memory.
 MIN_CACHED_EDGES = 500_000
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 12
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -103,7 +103,7 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     for depth in count(1):
         if not size:
             return reduce(DataFrame.union, settled + recent)
-        if len(recent) > 2 * STEPS_PER_CHECKPOINT:
+        if len(recent) > STEPS_PER_CHECKPOINT:
             settled.append(materialize(reduce(DataFrame.union, recent[:-1]), "levels"))
             edges = materialize(skew_join(edges, settled[-1].selectExpr("node AS target"), "target", "left_anti"))
             recent = [frontier]

@@ -23,8 +23,8 @@ from pagefold.sinks.scratch import materialize, scratch_folder
 def learn_page_genres(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn from the hand labels to tell threads, articles, listings and other pages apart, and label all pages."""
     archive = Archive(spark, folder)
-    judged = archive.table("page_labels").where("genre IS NOT NULL")
-    labels = judged.groupBy("content").agg(F.expr("max_by(genre, label_id) AS label"))
+    labelled = archive.table("page_labels").where("genre IS NOT NULL")
+    labels = labelled.groupBy("content").agg(F.expr("max_by(genre, label_id) AS label"))
     pages = archive.pages().select("content", page_clues(F.col("html")).alias("clues"))
     return _classify(pages.join(labels, "content", "left"), output)
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH sorted_out AS (
     SELECT line_id,
         CASE WHEN coalesce(trim(line, ' '), '') = '' THEN 'blank'
              WHEN record_id IS NULL THEN 'malformed'
@@ -11,4 +11,4 @@ WITH judged AS (
 )
 SELECT j.line_id, status, record_id, content, url, site, captured_at,
     CASE WHEN status = 'accepted' THEN coalesce(active = '1', false) END AS active
-FROM judged j LEFT JOIN checked_records r ON r.line_id = j.line_id AND status = 'accepted'
+FROM sorted_out j LEFT JOIN checked_records r ON r.line_id = j.line_id AND status = 'accepted'

@@ -9,5 +9,5 @@ SELECT content, (place - 1)::INT AS frag_index,
     json_extract_string(o, '$.offset')::BIGINT AS frag_offset,
     json_extract_string(o, '$.text') AS frag_text
 FROM (
-    SELECT content, unnest(objects) AS o, generate_subscripts(objects, 1) AS place FROM judged_replies WHERE is_usable
+    SELECT content, unnest(objects) AS o, generate_subscripts(objects, 1) AS place FROM checked_replies WHERE is_usable
 )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -144,7 +145,7 @@ def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes] | None:
             raise DamagedFileError("malformed or incomplete header line")
         headers[name.strip().lower()] = value.strip(" \t\r\n")
     length = headers.get("content-length", "")
-    if not (length.isascii() and length.isdigit()):
+    if not re.fullmatch("[0-9]{1,18}", length):
         raise DamagedFileError("missing or unreadable Content-Length")
     block = _read_exactly(stream, int(length))
     if _read_exactly(stream, len(_EMPTY_LINE)) != _EMPTY_LINE:

@@ -56,7 +56,8 @@ def test_page_dates_are_read_but_never_guessed(check):
         "1500-01-01": datetime(1500, 1, 1),
     }
     unreadable = ("31/02/2010", "2010-05-03T00:30:00", "2010-05-03 01:02", "3/5/2010", "\t2010-05-03", "now", "", None)
-    check(dates.normalize_date, readable | dict.fromkeys(unreadable))
+    out_of_range = ("0000-01-01", "0001-01-01T00:00:00+01:00", "9999-12-31T23:00:00-05:00")
+    check(dates.normalize_date, readable | dict.fromkeys(unreadable + out_of_range))
 
 
 def test_numbers_and_terms(check):

@@ -19,11 +19,11 @@ def test_page_rank_with_a_hub_whose_edges_are_split_and_cached(spark, monkeypatc
     edges = {(0, node) for node in range(1, 100)} | {tuple(random.sample(range(70), 2)) for _ in range(150)}
     n_out = Counter(source for source, _ in edges)
     scores = dict.fromkeys(range(100), 0.01)
-    for _ in range(6):
+    for _ in range(14):
         spread = (0.15 + 0.85 * sum(score for node, score in scores.items() if not n_out[node])) / 100
         scores = {node: spread + 0.85 * sum(scores[s] / n_out[s] for s, t in edges if t == node) for node in scores}
 
-    ranked = graph.page_rank(spark.createDataFrame(list(edges), ["source", "target"]), iterations=6)
+    ranked = graph.page_rank(spark.createDataFrame(list(edges), ["source", "target"]), iterations=14)
     assert dict(rows(ranked, "node", "score")) == pytest.approx(scores, rel=1e-12)
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not see, and must not be able to see them."""
+"""Models are measured on rows that they did not see, and must not be able to see them."""
 
 from __future__ import annotations
 
@@ -52,6 +52,17 @@ def test_without_labels_nothing_is_predicted(spark, tmp_path):
     assert rows(learning.learn_page_genres(spark, folder)) == [("c9", None, False, None)]
 
 
+def test_a_single_known_outcome_is_predicted_for_everything(spark, tmp_path):
+    folder = write_archive(
+        tmp_path,
+        data_records=[body("c9", "<p>x"), body("c0", "no tags")],
+        page_labels=[{"label_id": 1, "content": "c9", "genre": "form"}],
+        meta_records=[fetch(date=f"{year}-05-01T00:00:00Z") for year in (2009, 2010, 2011)],
+    )
+    assert rows(learning.learn_page_genres(spark, folder), "predicted") == [("form",)] * 2
+    assert rows(learning.predict_page_change(spark, folder), "changed", "probability") == [(False, 0.0)]
+
+
 def test_estimated_dates_are_much_closer_than_capture_dates(spark, sample_archive, output):
     _, truth = query(
         sample_archive,
