@@ -6,12 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagefold.locations import Location
 from pagefold.operators.captures import captures
 from pagefold.operators.pages import pages
 from pagefold.operators.replies import latest_replies, read_replies
 from pagefold.operators.selection import Sites
 from pagefold.session import configure
-from pagefold.sinks.files import Location
 from pagefold.sinks.tables import table_path
 from pagefold.sources.files import read_site_list
 from pagefold.sources.schemas import TABLE_SCHEMAS

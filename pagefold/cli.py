@@ -10,13 +10,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagefold.locations import Location
 from pagefold.operators.selection import STANDARD_DATES
 from pagefold.plans import configured, exports, forums, history, indexing, inventory, landing, learning, links, parsing
 from pagefold.plans import search as searching
 from pagefold.plans.run import Fragmenter, Run
 from pagefold.services.calls import collection_at, segmenter_at
 from pagefold.session import build_session, prefer, size_shuffles
-from pagefold.sinks.files import Location
 from pagefold.streaming.captures import AvailabilityTracking, CaptureLanding, PagePairing, VersionTracking
 from pagefold.streaming.indexing import EventTracking, SearchIndexing
 from pagefold.streaming.job import STATE_ON_DISK, StreamJob, read_inbox

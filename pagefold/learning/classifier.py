@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagefold.sinks.files import Location
+from pagefold.locations import Location
 
 N_FEATURES = 2**14
 MAX_LABELS = 1000

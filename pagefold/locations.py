@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,8 @@ class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self.hadoop_path = self._java("org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -20,7 +22,10 @@ class Location:
         """The sorted names of the entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        # Joined on the Java side, because every call from Python costs a fraction of a millisecond.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def any_name(self) -> str | None:
         """The name of one entry of this folder, without listing them all."""
@@ -36,7 +41,7 @@ class Location:
         """The content of this small file."""
         stream = self.file_system.open(self.hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 
@@ -47,3 +52,6 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)

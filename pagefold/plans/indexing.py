@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagefold.archive import SiteChoice
 from pagefold.functions.html import header_fields
+from pagefold.locations import Location
 from pagefold.operators import documents, versions
 from pagefold.operators.documents import DOCUMENT_SCHEMA
 from pagefold.operators.events import event_date
@@ -18,7 +19,6 @@ from pagefold.operators.replies import reply_fragment_list
 from pagefold.operators.selection import DENIED_URL_PARTS, STANDARD_DATES, Dates, window_table
 from pagefold.plans.run import Fragmenter, Run
 from pagefold.session import run_together
-from pagefold.sinks.files import Location
 from pagefold.sinks.incremental import KeyedTable
 from pagefold.sinks.reports import Tally, write_report
 from pagefold.sinks.scratch import cached, scratch_folder
@@ -26,7 +26,8 @@ from pagefold.sinks.tables import DEFAULT_BATCH_SIZE, WindowedOutput, table_path
 
 # Beside the documents: the captures of versions whose history is too long to list in a document.
 LONG_HISTORIES = "_long_histories/captures"
-_COUNT_LONG = "count_if(has_page AND history IS NULL)"
+# Each of these contents has over a million captures, so there are few.
+_LONG_CONTENTS = "collect_set(IF(has_page AND history IS NULL, content, NULL))"
 
 
 def select_captures(
@@ -153,7 +154,7 @@ def upsert_search_index(
     with cached(run.with_fragments(run.versions(history=True))) as parsed:
         for start in run.selection.window_starts:
             index.upsert(documents.fragment_documents(parsed.where(F.col("window_from") == start), "n_captures"))
-        write_long_histories(run, output, parsed.selectExpr(_COUNT_LONG).first()[0])
+        write_long_histories(run, output, parsed.selectExpr(_LONG_CONTENTS).first()[0])
     return read_search_index(spark, output).selectExpr(
         "id",
         "window_from",
@@ -222,7 +223,7 @@ def write_documents(run: Run, target: WindowedOutput) -> dict[str, Any]:
         pages="count_if(has_page)",
         unusable_pages="count_if(has_page AND fragments IS NULL)",
         documents="sum(IF(has_page, array_size(fragments), 0))",
-        long_histories=_COUNT_LONG,
+        long_histories=_LONG_CONTENTS,
     )
     target.replace(documents.fragment_documents(stages.rows), run.selection.window_starts)
     counts = stages.counts()
@@ -230,11 +231,12 @@ def write_documents(run: Run, target: WindowedOutput) -> dict[str, Any]:
     return counts
 
 
-def write_long_histories(run: Run, folder: str, n_long: int) -> None:
-    """Store as rows the captures of the run's ``n_long`` versions whose documents could not list them."""
+def write_long_histories(run: Run, folder: str, contents: list[str]) -> None:
+    """Store as rows those histories of the given contents that their documents could not list."""
     overflow = WindowedOutput(run.spark, f"{folder}/{LONG_HISTORIES}")
-    if n_long or Location(run.spark, overflow.folder).exists():
-        overflow.replace(versions.long_histories(run.captures, run.max_inline_captures), run.selection.window_starts)
+    if contents or Location(run.spark, overflow.folder).exists():
+        captures = run.captures.where(F.col("content").isin(contents or []))
+        overflow.replace(versions.long_histories(captures, run.max_inline_captures), run.selection.window_starts)
 
 
 def _index_table(spark: SparkSession, path: str) -> KeyedTable:

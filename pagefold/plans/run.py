@@ -91,9 +91,11 @@ class Run:
             return versions_with_history(self.captures, self.max_inline_captures)
         return fold_versions(self.captures)
 
-    def bodies(self) -> DataFrame:
-        """The best stored copy of every selected content."""
+    def bodies(self, without: DataFrame | None = None) -> DataFrame:
+        """The best stored copy of every selected content, except the contents named in ``without``."""
         bodies = self._wanted(best_copies(self._narrowed("data_records", "record_id")))
+        if without is not None:
+            bodies = bodies.join(without, "content", "left_anti")
         return bodies.repartition(self.parse_partitions) if self.parse_partitions else bodies
 
     def with_pages(self, versions: DataFrame, facts: Mapping[str, Column] | None = None) -> DataFrame:

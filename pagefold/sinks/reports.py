@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pagefold.sinks.files import Location
+from pagefold.locations import Location
 
 REPORT_FILE = "_report.json"
 

@@ -17,7 +17,7 @@ from uuid import uuid4
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from pagefold.sinks.files import Location
+from pagefold.locations import Location
 from pagefold.sinks.reports import Tally
 
 _log = logging.getLogger(__name__)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from pagefold.functions.dates import ISO_FORMAT
-from pagefold.sinks.files import Location
+from pagefold.locations import Location
 
 DEFAULT_BATCH_SIZE = 5000
 

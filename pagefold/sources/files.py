@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagefold.locations import Location
+from pagefold.sources.schemas import TABLE_SCHEMAS
+
 
 def read_site_list(spark: SparkSession, path: str) -> DataFrame:
     """A text file with one site per line."""
@@ -12,9 +16,9 @@ def read_site_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_config_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """JSON run configurations, one per file, each named by its path."""
-    files = spark.read.format("binaryFile").load(list(paths))
-    return files.selectExpr("path AS config_name", "string(content) AS body")
+    """JSON run configurations, one per file, each named by its path. Spark's readers would skip empty ones."""
+    bodies = [Location(spark, path).read_text() for path in paths]
+    return spark.createDataFrame(pa.table({"config_name": paths, "body": bodies}), TABLE_SCHEMAS["job_configs"])
 
 
 def read_delivery_files(spark: SparkSession, folder: str, delivery_no: int = 1) -> DataFrame:

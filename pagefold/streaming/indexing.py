@@ -67,7 +67,7 @@ class SearchIndexing(StreamJob):
     @cached_property
     def _latest_versions(self) -> DataFrame:
         latest = top_per_group(self.run.versions(history=True), ["content"], [F.desc("window_from")], 1)
-        counted = Tally(latest, long_histories="count_if(history IS NULL)")
+        counted = Tally(latest, long_histories="collect_set(IF(history IS NULL, content, NULL))")
         stored = materialize(counted.rows, "versions")
         write_long_histories(self.run, self.folder, counted.counts()["long_histories"])
         return stored
@@ -89,8 +89,11 @@ class EventTracking(StreamJob):
         return dated.groupBy("content").agg(F.expr("max_by(event_date, reply_id) AS event_date"))
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        events = describe_events(self._titled_versions.join(changes, "content"))
-        self.events.upsert(events, label, delete_if="event_date IS NULL")
+        with cached(changes):
+            # A join skips rows that can have no partner, but the batch must be read to its end.
+            changes.count()
+            events = describe_events(self._titled_versions.join(changes, "content"))
+            self.events.upsert(events, label, delete_if="event_date IS NULL")
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -51,7 +51,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, changes: DataFrame, label: str) -> None:
-        """Store one batch of changes."""
+        """Store one batch of changes. Spark saves the batch's state only if all its rows are read."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -79,6 +79,6 @@ class StreamJob(ABC):
     def _apply_batch(self, changes: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if any(table.has(label) for table in self._tables):
-            # Spark saves a batch's state only when the batch is read to its end, which a replay may skip.
+            # A replay skips the writes that are done, so nothing else might read the batch.
             changes.write.format("noop").mode("append").save()
         self.apply(changes, label)

@@ -44,10 +44,12 @@ def test_the_command_line_runs_valid_configurations_and_reports_the_rest(spark,
         config_file(tmp_path, "events", type="events"),
         config_file(tmp_path, "days", type="meta", url="http://a.example/later"),
         config_file(tmp_path, "faulty", type="links"),
+        str(tmp_path / "empty.json"),
     ]
+    (tmp_path / "empty.json").touch()
     assert cli.main(["run", *configs, "--input-root", archive, "--output-root", output]) == 1
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-    assert [entry["problem"] for entry in printed if "problem" in entry] == ["type"]
+    assert [entry["problem"] for entry in printed if "problem" in entry] == ["type", "json"]
     assert [entry["n_rows"] for entry in printed if entry.get("job_type") == "fragments"] == [4, 3]
     assert sorted(path.name for path in Path(output).iterdir()) == ["days", "documents", "events"]
     assert max(pq.read_metadata(path).num_rows for path in data_files(f"{output}/documents")) == 2

@@ -33,9 +33,9 @@ def test_a_rerun_replaces_its_own_windows_even_with_nothing(spark, output):
     assert bystander.exists()
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_upserts_replace_and_delete_whole_keys(spark, output, snapshot_every):
-    table = KeyedTable(spark, output, SCHEMA, ["id"], snapshot_every)
+@pytest.mark.parametrize("compact_every", [2, 32])
+def test_upserts_replace_and_delete_whole_keys(spark, output, compact_every):
+    table = KeyedTable(spark, output, SCHEMA, ["id"], compact_every=compact_every)
     assert rows(table.read()) == []
     table.upsert(pairs(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd')"))
     table.upsert(pairs(spark, "(1, NULL), (2, 'gone')"), delete_if="value = 'gone'")
@@ -43,7 +43,7 @@ def test_upserts_replace_and_delete_whole_keys(spark, output, snapshot_every):
     table.upsert(pairs(spark, "(4, 'again')"), "once")
     assert rows(table.read()) == [(1, None), (3, "d"), (4, "e")]
     assert rows(table.read(matching=spark.sql("SELECT 3 AS id"))) == [(3, "d")]
-    assert len(table.obsolete_folders()) == (2 if snapshot_every == 2 else 0)
+    assert len(table.obsolete_folders()) == (2 if compact_every == 2 else 0)
 
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, output):
@@ -63,6 +63,15 @@ def test_a_log_takes_each_step_once(spark, output):
     assert rows(log.unseen(pairs(spark, "(1, 'x'), (2, 'y')"), "id")) == [(2, "y")]
 
 
+def test_compacting_a_log_keeps_its_rows_and_its_labels(spark, output):
+    log = LogTable(spark, output, SCHEMA, compact_every=2)
+    for number in (0, 1, 2, 3, 4, 0):
+        log.append(pairs(spark, f"({number}, 'a')"), f"step-{number}")
+    assert rows(log.read(), "id") == [(number,) for number in range(5)]
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
+    assert len(log.obsolete_folders()) == 4
+
+
 def test_a_range_is_looked_up_by_the_scan_itself(spark, output):
     log = LogTable(spark, output, SCHEMA)
     log.append(pairs(spark, "(1, 'a'), (3, 'b'), (5, 'c')"), "first")

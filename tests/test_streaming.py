@@ -132,3 +132,8 @@ def test_the_command_line_resumes_a_stream_with_its_state_on_disk(spark, tmp_pat
         write_rows(tmp_path / "meta_records" / f"{part}.parquet", "meta_records", records)
         assert cli.main(["stream", "availability", str(tmp_path), output, "--archive", odd_archive]) == 0
     assert_matches_sql(AvailabilityTracking(spark, output).read(), odd_archive, statement("availability_lines"))
+
+
+def test_replies_about_unselected_pages_do_not_break_the_stream(spark, feed, empty_archive, output):
+    run = Run.over(spark, empty_archive)
+    assert rows(feed(lambda: EventTracking(run, output), fragment_replies=thirds("fragment_replies")).read()) == []
