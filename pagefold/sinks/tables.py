@@ -38,6 +38,11 @@ def write_lines(rows: DataFrame, folder: str, name: str) -> None:
     rows.select("line").write.mode("overwrite").text(f"{folder}/{name}")
 
 
+def write_window_lines(rows: DataFrame, folder: str, windows: Sequence[date]) -> None:
+    """Store the ``line`` column as UTF-8 text files, replacing the windows that start on the given days."""
+    WindowedOutput(rows.sparkSession, folder, "text").replace(rows.select("line", "window_from"), windows)
+
+
 @dataclass(frozen=True)
 class WindowedOutput:
     """A folder with one subfolder of Parquet, JSON or text files per window, named by its first day.
@@ -65,7 +70,7 @@ class WindowedOutput:
                 self._writer(rows.drop(self._key).limit(0)).save(f"{self.folder}/{name}")
 
     def read(self, schema: str, windows: Sequence[date] | None = None) -> DataFrame:
-        """The stored rows of the windows that start on the given days, or of all windows."""
+        """The stored Parquet or JSON rows of the windows that start on the given days, or of all windows."""
         columns = StructType.fromDDL(schema).fieldNames()
         with_key = schema if self._key in columns else f"{schema}, {self._key} date"
         rows = self.spark.read.load(self.folder, self.file_format, with_key, timestampFormat=ISO_FORMAT)

@@ -65,6 +65,13 @@ def test_the_command_line_lists_and_runs_single_jobs(spark, archive, output, cap
     assert rows(spark.read.parquet(output), "url") == [("http://a.example/later",)]
 
 
+def test_a_url_that_was_never_captured_gives_empty_windows(spark, archive, tmp_path, output):
+    for url, expected in (("unknown", [0, 0]), ("http://a.example/later", [0, 1]), ("unknown", [0, 0])):
+        config = config_file(tmp_path, "days", type="meta", url=url)
+        _, outcomes = run_config_files(spark, [config], Surroundings(archive, output))
+        assert [outcome.n_rows for outcome in outcomes] == expected
+
+
 def test_a_resumed_configuration_writes_nothing_twice(spark, archive, tmp_path, output):
     config = config_file(tmp_path, "documents", dates="2010-10-01 2010-12-01")
     command = ["run", config, "--input-root", archive, "--output-root", output, "--resume", "--cut-by", "structure"]

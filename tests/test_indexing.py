@@ -110,6 +110,10 @@ def test_json_batches_read_back_whole(spark, odd_archive, output):
     assert {field for line in lines(output) for field in json.loads(line)} == set(DOCUMENT_FIELDS)
 
 
+def test_an_empty_archive_gives_no_batches(spark, empty_archive):
+    assert rows(indexing.export_index_batches(spark, empty_archive)) == []
+
+
 def test_applying_the_last_window_again_leaves_the_index_as_it_is(spark, odd_archive, output):
     indexing.upsert_search_index(spark, odd_archive, output)
     again = indexing.upsert_search_index(spark, odd_archive, output, dates="2010-12-01 2011-03-01")
