@@ -100,7 +100,11 @@ class SlicedWindow:
         return local.withColumn("previous", previous).drop("_slice", "_followed")
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add one column per running aggregate."""
+        """Add one column per running aggregate.
+
+        Each slice first aggregates its own rows. Its first row then carries the slice's total to the
+        key's other first rows, and brings back the aggregate of the slices outside for all to merge in.
+        """
         slices, heads = self._slices(), self._meeting("_head")
         local = {"_head": F.row_number().over(slices.orderBy(*self.order)) == 1}
         carried, combined = {}, {}

@@ -56,13 +56,18 @@ def fold_versions(selected: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
-def versions_with_history(selected: DataFrame, max_inline: int = MAX_INLINE_CAPTURES) -> DataFrame:
+def version_sizes(selected: DataFrame) -> DataFrame:
+    """Just the key and ``n_captures`` of every version."""
+    return selected.groupBy(*VERSION_KEY).agg(F.expr("count(*) AS n_captures"))
+
+
+def versions_with_history(selected: DataFrame, sizes: DataFrame, max_inline: int = MAX_INLINE_CAPTURES) -> DataFrame:
     """Versions with ``history``, the sorted list of their captures' times and sessions.
 
-    No task ever gathers more than ``max_inline`` captures. A version with more has a null history,
-    and ``long_histories`` holds all its captures as rows.
+    No task ever gathers more than ``max_inline`` captures. A version that has more by the given
+    ``version_sizes`` has a null history, and ``long_histories`` holds all its captures as rows.
     """
-    marked = skew_join(selected, _long_versions(selected, max_inline), VERSION_KEY, "left")
+    marked = skew_join(selected, _long_versions(sizes, max_inline), VERSION_KEY, "left")
     entry = "IF(is_long, NULL, struct(captured_at, crawl_session))"
     history = F.expr(f"IF(count(*) > {max_inline}, NULL, sort_array(collect_list({entry})))")
     return fold_versions(marked, history=history)
@@ -70,7 +75,8 @@ def versions_with_history(selected: DataFrame, max_inline: int = MAX_INLINE_CAPT
 
 def long_histories(selected: DataFrame, max_inline: int = MAX_INLINE_CAPTURES) -> DataFrame:
     """The ``numbered_captures`` of the versions whose history is too long for a single row."""
-    return numbered_captures(skew_join(selected, _long_versions(selected, max_inline), VERSION_KEY, "left_semi"))
+    long = _long_versions(version_sizes(selected), max_inline)
+    return numbered_captures(skew_join(selected, long, VERSION_KEY, "left_semi"))
 
 
 def numbered_captures(selected: DataFrame) -> DataFrame:
@@ -87,9 +93,10 @@ def numbered_captures(selected: DataFrame) -> DataFrame:
     )
 
 
-def version_ids(selected: DataFrame) -> DataFrame:
-    """The distinct content ids that the captures name."""
-    return selected.select("content").distinct()
+def version_ids(sizes: DataFrame) -> DataFrame:
+    """The content id of each row of ``version_sizes``."""
+    # Always true, but using the count lets Spark share one scan with ``versions_with_history``.
+    return sizes.where("n_captures > 0").select("content")
 
 
 def attach(versions: DataFrame, source: DataFrame, found: str, facts: Mapping[str, Column]) -> DataFrame:
@@ -100,6 +107,5 @@ def attach(versions: DataFrame, source: DataFrame, found: str, facts: Mapping[st
     return joined.selectExpr("* EXCEPT (_facts)", f"_facts IS NOT NULL AS {found}", "_facts.*")
 
 
-def _long_versions(selected: DataFrame, max_inline: int) -> DataFrame:
-    sizes = selected.groupBy(*VERSION_KEY).count()
-    return sizes.where(f"count > {max_inline}").selectExpr(*VERSION_KEY, "true AS is_long")
+def _long_versions(sizes: DataFrame, max_inline: int) -> DataFrame:
+    return sizes.where(f"n_captures > {max_inline}").selectExpr(*VERSION_KEY, "true AS is_long")

@@ -1,4 +1,4 @@
-"""Jobs that learn from the archive. Each leaves a report on held-out data in its output folder."""
+"""Jobs that learn from the archive. Those that predict leave a report on held-out data in their output folder."""
 
 from __future__ import annotations
 

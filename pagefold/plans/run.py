@@ -20,9 +20,17 @@ from pagefold.operators.pages import best_copies, decode, html_fragment_list, pa
 from pagefold.operators.replies import latest_replies, read_replies, reply_fragment_list
 from pagefold.operators.segmentation import segment_lists
 from pagefold.operators.selection import DENIED_URL_PARTS, STANDARD_DATES, Dates, DateWindow, Selection, date_windows
-from pagefold.operators.versions import MAX_INLINE_CAPTURES, attach, fold_versions, version_ids, versions_with_history
-
-# Below this size, shuffling a whole table costs less than summarising the wanted ids first.
+from pagefold.operators.versions import (
+    MAX_INLINE_CAPTURES,
+    attach,
+    fold_versions,
+    version_ids,
+    version_sizes,
+    versions_with_history,
+)
+from pagefold.sinks.scratch import materialize
+
+# Below this size, shuffling the whole content archive costs less than summarising the wanted ids first.
 PREFILTER_FROM_BYTES = 2**30
 
 
@@ -88,7 +96,7 @@ class Run:
     def versions(self, history: bool = False) -> DataFrame:
         """The selected versions, with or without the list of their captures."""
         if history:
-            return versions_with_history(self.captures, self.max_inline_captures)
+            return versions_with_history(self.captures, self._sizes, self.max_inline_captures)
         return fold_versions(self.captures)
 
     def bodies(self, without: DataFrame | None = None) -> DataFrame:
@@ -147,15 +155,26 @@ class Run:
     def _with_segments(self, versions: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
         return attach(versions, segment_lists(decode(self.bodies())), "has_segments", facts)
 
+    @cached_property
+    def _is_large(self) -> bool:
+        return self.archive.size("data_records") >= self.prefilter_from_bytes
+
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        """Stored for a large archive, so that its metadata is scanned only twice: to count, and to fold."""
+        sizes = version_sizes(self.captures)
+        return materialize(sizes, "version-sizes") if self._is_large else sizes
+
     @cached_property
     def _id_filter(self) -> IdFilter:
-        return IdFilter.build(self.captures, "content")
+        return IdFilter.build(self._sizes, "content")
 
     def _narrowed(self, table: str, id_column: str) -> DataFrame:
         """A table without most of the rows that the run does not need, dropped before any shuffle."""
         rows = self.archive.table(table)
-        is_large = self.archive.size(table) >= self.prefilter_from_bytes
-        return self._id_filter.keep_probable(rows, id_column) if is_large and self._id_filter.fits_broadcast else rows
+        if self._is_large and self._id_filter.fits_broadcast:
+            return self._id_filter.keep_probable(rows, id_column)
+        return rows
 
     def _wanted(self, rows: DataFrame) -> DataFrame:
-        return rows.join(version_ids(self.captures), "content", "left_semi")
+        return rows.join(version_ids(self._sizes), "content", "left_semi")

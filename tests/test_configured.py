@@ -88,6 +88,11 @@ def test_shuffles_grow_with_the_input_but_never_shrink(spark):
         assert session.conf.get(setting, None) == expected
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize("path", ["../../x", "/etc", "file:///x", "a/./b/..", "*"])
 def test_no_output_leaves_the_output_root(path):
     assert Path("/out/root") in Path(Surroundings(output_root="/out/root").output_path(path)).resolve().parents

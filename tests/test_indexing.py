@@ -80,6 +80,15 @@ def test_documents_are_stored_by_window_in_batches_and_a_rerun_keeps_other_windo
     assert_matches_sql(stored, odd_archive, statement("fragment_documents"))
 
 
+def test_all_windows_take_one_scan_of_the_bodies_and_two_of_the_metadata(spark, odd_archive):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        documents = replace(Run.over(spark, odd_archive), max_inline_captures=5).documents()
+        assert documents.collect()
+    plan = physical_plan(documents).split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert [sum(column in scan for scan in scans) for column in ("payload#", "reply#", "crawl_session#")] == [1, 1, 2]
+
+
 def test_filtering_a_large_archive_during_its_scan_changes_no_document(spark, odd_archive):
     documents = replace(Run.over(spark, odd_archive), prefilter_from_bytes=0).documents()
     assert "bitmap_construct_agg" in physical_plan(documents)
