@@ -137,3 +137,27 @@ def test_the_command_line_resumes_a_stream_with_its_state_on_disk(spark, tmp_pat
 def test_replies_about_unselected_pages_do_not_break_the_stream(spark, feed, empty_archive, output):
     run = Run.over(spark, empty_archive)
     assert rows(feed(lambda: EventTracking(run, output), fragment_replies=thirds("fragment_replies")).read()) == []
+
+
+def test_a_running_stream_joins_two_periods_when_a_late_capture_arrives(spark, tmp_path, output):
+    inbox, job = tmp_path / "inbox", CrawlActivity(spark, output)
+    inbox.mkdir()
+    running = job.start(read_inbox(spark, str(inbox), "meta_records"), every="1 second")
+    try:
+        for hours, expected in (((10, 12), [(10, 10), (12, 12)]), ((11,), [(10, 12)])):
+            # A file must appear in the inbox whole, so it is written beside it first.
+            write_rows(tmp_path / "next", "meta_records", [fetch(date=f"2010-05-01T{hour}:00:00Z") for hour in hours])
+            (tmp_path / "next").rename(inbox / f"{hours[0]}.parquet")
+            # The first call may return on a look into the inbox that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert rows(job.read(), "hour(started_at)", "hour(ended_at)") == expected
+    finally:
+        running.stop()
+
+
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_every_stream_of_the_command_line_takes_the_inputs_it_declares(spark, tmp_path, odd_archive, output, name):
+    job = cli.STREAMS[name](Run.over(spark, odd_archive), output)
+    assert job.changes(*(read_inbox(spark, str(tmp_path), table) for table in job.inputs)).isStreaming
+    assert job.read().isEmpty()
