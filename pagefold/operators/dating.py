@@ -25,7 +25,8 @@ def date_fragments(captures: DataFrame, pages: DataFrame, replies: DataFrame) ->
         .selectExpr("content", "first.site", "first.url", "first.captured_at AS first_captured")
     )
     published = with_column_once(pages, "page_published_date", published_date(F.col("html")))
-    contents = origins.join(published.select("content", "page_published_date"), "content").join(replies, "content")
+    paged = origins.join(published.select("content", "page_published_date"), "content")
+    contents = paged.join(replies.hint("merge"), "content")
     return reply_fragments(contents).selectExpr(
         "content",
         "frag_index",

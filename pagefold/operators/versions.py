@@ -103,7 +103,8 @@ def attach(versions: DataFrame, source: DataFrame, found: str, facts: Mapping[st
     """Add ``facts``, computed once per row of a source with one row per content, and the flag ``found``."""
     bundle = F.struct(*(value.alias(name) for name, value in facts.items()))
     computed = with_column_once(source, "_facts", bundle).select("content", "_facts")
-    joined = versions.join(computed, "content", "left")
+    # Spark would size both sides by their compressed files and might broadcast many times that much.
+    joined = versions.join(computed.hint("merge"), "content", "left")
     return joined.selectExpr("* EXCEPT (_facts)", f"_facts IS NOT NULL AS {found}", "_facts.*")
 
 

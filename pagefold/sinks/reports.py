@@ -39,7 +39,7 @@ class Tally:
             if "toPyRow" not in error.errmsg:
                 raise
             observed = {}
-        return {name: observed.get(name) or 0 for name in self._names}
+        return {name: 0 if observed.get(name) is None else observed[name] for name in self._names}
 
 
 def write_report(spark: SparkSession, folder: str, report: Mapping[str, Any]) -> None:

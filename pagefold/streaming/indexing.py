@@ -41,7 +41,8 @@ class SearchIndexing(StreamJob):
             better = self.copies.append(self._improvements(offered), label)
         page = F.col("html")
         facts = header_fields(page) | {"fragments": html_fragment_list(page)}
-        documents = fragment_documents(attach(self._latest_versions, decode(better), "has_page", facts))
+        versions = self._latest_versions.join(better, "content", "left_semi")
+        documents = fragment_documents(attach(versions, decode(better), "has_page", facts))
         # A better copy may show no text at all, and must still take the earlier documents away.
         removals = better.selectExpr("content AS page_downl_id")
         self.documents.upsert(documents.unionByName(removals, allowMissingColumns=True), label, delete_if="id IS NULL")
