@@ -18,7 +18,7 @@ from pagefold.operators.membership import IdFilter
 from pagefold.operators.replies import reply_fragment_list
 from pagefold.operators.selection import DENIED_URL_PARTS, STANDARD_DATES, Dates, window_table
 from pagefold.plans.run import Fragmenter, Run
-from pagefold.session import run_together
+from pagefold.session import prefer, run_together
 from pagefold.sinks.incremental import KeyedTable
 from pagefold.sinks.reports import Tally, write_report
 from pagefold.sinks.scratch import cached, scratch_folder
@@ -28,6 +28,11 @@ from pagefold.sinks.tables import DEFAULT_BATCH_SIZE, WindowedOutput, table_path
 LONG_HISTORIES = "_long_histories/captures"
 # Each of these contents has over a million captures, so there are few.
 _LONG_CONTENTS = "collect_set(IF(has_page AND history IS NULL, content, NULL))"
+_LISTED_CAPTURES = "coalesce(sum(IF(has_page, bigint(array_size(history)) * array_size(fragments), 0)), 0)"
+
+# Spark's columnar Parquet reader takes thousands of rows at once and fails if a column then exceeds 2 GB.
+MAX_COLUMNAR_CAPTURES = 10_000_000
+READ_LISTS_ROW_BY_ROW = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
 
 
 def select_captures(
@@ -154,7 +159,9 @@ def upsert_search_index(
     with cached(run.with_fragments(run.versions(history=True))) as parsed:
         for start in run.selection.window_starts:
             index.upsert(documents.fragment_documents(parsed.where(F.col("window_from") == start), "n_captures"))
-        write_long_histories(run, output, parsed.selectExpr(_LONG_CONTENTS).first()[0])
+        long_contents, listed_captures = parsed.selectExpr(_LONG_CONTENTS, _LISTED_CAPTURES).first()
+    write_long_histories(run, output, long_contents)
+    keep_readable(spark, listed_captures)
     return read_search_index(spark, output).selectExpr(
         "id",
         "window_from",
@@ -223,11 +230,13 @@ def write_documents(run: Run, target: WindowedOutput) -> dict[str, Any]:
         pages="count_if(has_page)",
         unusable_pages="count_if(has_page AND fragments IS NULL)",
         documents="sum(IF(has_page, array_size(fragments), 0))",
+        listed_captures=_LISTED_CAPTURES,
         long_histories=_LONG_CONTENTS,
     )
     target.replace(documents.fragment_documents(stages.rows), run.selection.window_starts)
     counts = stages.counts()
     write_long_histories(run, target.folder, counts["long_histories"])
+    keep_readable(run.spark, counts["listed_captures"])
     return counts
 
 
@@ -239,5 +248,11 @@ def write_long_histories(run: Run, folder: str, contents: list[str]) -> None:
         overflow.replace(versions.long_histories(captures, run.max_inline_captures), run.selection.window_starts)
 
 
+def keep_readable(spark: SparkSession, listed_captures: int) -> None:
+    """Let the session read lists row by row if documents list too many captures for the columnar reader."""
+    if listed_captures > MAX_COLUMNAR_CAPTURES:
+        prefer(spark, READ_LISTS_ROW_BY_ROW)
+
+
 def _index_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{DOCUMENT_SCHEMA}, n_captures bigint", ["id"])

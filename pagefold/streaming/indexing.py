@@ -15,7 +15,7 @@ from pagefold.operators.pages import best_copies, copy_rank, decode, html_fragme
 from pagefold.operators.replies import read_replies
 from pagefold.operators.skew import top_per_group
 from pagefold.operators.versions import attach
-from pagefold.plans.indexing import write_long_histories
+from pagefold.plans.indexing import keep_readable, write_long_histories
 from pagefold.plans.run import Run
 from pagefold.sinks.reports import Tally
 from pagefold.sinks.scratch import cached, materialize
@@ -68,9 +68,12 @@ class SearchIndexing(StreamJob):
     @cached_property
     def _latest_versions(self) -> DataFrame:
         latest = top_per_group(self.run.versions(history=True), ["content"], [F.desc("window_from")], 1)
-        counted = Tally(latest, long_histories="collect_set(IF(history IS NULL, content, NULL))")
+        counted = Tally(latest, long="collect_set(IF(history IS NULL, content, NULL))", most="max(array_size(history))")
         stored = materialize(counted.rows, "versions")
-        write_long_histories(self.run, self.folder, counted.counts()["long_histories"])
+        counts = counted.counts()
+        write_long_histories(self.run, self.folder, counts["long"])
+        rows_at_once = int(self.spark.conf.get("spark.sql.parquet.columnarReaderBatchSize"))
+        keep_readable(self.spark, counts["most"] * rows_at_once)
         return stored
 
 

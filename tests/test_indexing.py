@@ -109,6 +109,13 @@ def test_a_history_too_long_for_one_row_is_stored_whole_beside_the_documents(spa
     assert rows(overflow, "content", "day(captured_at)") == [("hot", day) for day in range(1, 6)]
 
 
+def test_documents_with_long_lists_are_read_row_by_row(spark, odd_archive, monkeypatch):
+    monkeypatch.setattr(indexing, "MAX_COLUMNAR_CAPTURES", 100)
+    documents = indexing.index_fragments(spark.newSession(), odd_archive)
+    assert "Batched: false" in physical_plan(documents)
+    assert_matches_sql(documents, odd_archive, statement("fragment_documents"))
+
+
 def test_json_batches_read_back_whole(spark, odd_archive, output):
     batches = indexing.export_index_batches(spark, odd_archive, output, batch_size=40)
     content = batches.drop("batch_file")
