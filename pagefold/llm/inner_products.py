@@ -82,7 +82,8 @@ def top_inner_products(
 def _in_blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int, float]:
     """The usable vectors with their ``norm``, in numbered blocks from the longest down; their most size and norm."""
     usable = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    distinct = usable.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(F.max("vector").cast("array<long>").alias("vector"))
+    greatest = F.max("vector").cast("array<long>").alias("vector")
+    distinct = usable.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(greatest)
     measured = distinct.withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))"))
     # The generated id holds the number of the sorted partition above a row number of 33 bits.
     numbered = measured.orderBy(F.desc("norm"), "vec_id").withColumn("place", F.monotonically_increasing_id())
@@ -146,7 +147,7 @@ class _Search:
             rows, columns = np.nonzero(asked_sketches[live] @ sketches[start:end].T >= needed[:, None])
             rows, columns = live[rows], columns + start
             parts = np.array_split(np.arange(len(rows)), len(rows) * vectors.shape[1] // _VALUES_AT_ONCE + 1)
-            scores = np.concatenate([np.einsum("ij,ij->i", asked[rows[part]], vectors[columns[part]]) for part in parts])
+            scores = np.concatenate([np.einsum("ij,ij->i", asked[rows[at]], vectors[columns[at]]) for at in parts])
             counts = (scores >= floors[rows]) & (ids[columns] != own_ids[rows])
             best = np.hstack([best, np.array([rows, ids[columns], scores])[:, counts]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]

@@ -58,7 +58,8 @@ class Detector:
         held = np.array(held_out, bool)
         trees = BoostedTrees.fit(rows[~held], labels[~held]).calibrated(rows[held], labels[held])
         chances, kinds, labels = trees.probabilities(rows[held]), np.array(kinds, str)[held], labels[held]
-        return cls(trees, {kind: _threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in KINDS})
+        thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
+        return cls(trees, thresholds)
 
     def find(self, text: str) -> list[tuple[str, int, int, float, bool]]:
         """All certain spans, and the selected candidates that cover something more, longest first."""

@@ -40,6 +40,7 @@ _HARMLESS = (
     "20##-0#-1#|1#.0#.19##|0#/2#/20##|19##-20##|19## 19## 20##|1#:2#:3#|20##-0#-2# 1#:4#:0#|% ### ###|%#.###.###|%####"
     "|%#####|%###.##|%#######|#.##############|978##########|978-#-###-#####-#|16########|17###########|%#-%#-%#"
     "|0000000000000000|1000000000000000|%# %# %# %# %#|%##.%##.%##.9##|~ at ~.com|~ at ~.~|~_~_~_~_20##|~-~-~-~-#|~~~~#"
+    "|~ at the dot ~|~ at ~ dot ~|~ at ~.org"
 )
 _LINKS = (" ", " ", ": ", " = ", "=", ' = "', ": '", " is ", " no. ")
 _ENDINGS = (" ", " ", " ", ". ", ", ", "\n", "!! ", ") ", " | ")
@@ -55,7 +56,8 @@ def made_up_annotations(n_texts: int = 6000, seed: int = 0) -> Iterator[tuple[st
             value = value.upper()
         before = " ".join([*(_word(rng) for _ in range(rng.randrange(5))), cue or _word(rng)]) + link
         before = before if cue or rng.random() < 0.9 else ""
-        after = link.strip(" :=isno.") + rng.choice(_ENDINGS) + _word(rng)
+        # The number makes the generators look at values that would not draw their attention by themselves.
+        after = f"{link.strip(' :=isno.')}{rng.choice(_ENDINGS)}{_word(rng)} {rng.randrange(100)}"
         yield before + value + after, [Span(kind, len(before), len(before) + len(value))] if kind else []
 
 

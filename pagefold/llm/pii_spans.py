@@ -47,12 +47,13 @@ PRIVATE_CUES = {
     "account": ("iban", "account", "ssn", "konto", "compte", "cuenta"),
     "secret": ("token", "secret", "password", "key", "bearer", "passwort", "contraseña"),
 }
-HARMLESS_CUES = ("order", "invoice", "isbn", "version", "commit", "checksum", "serial", "tracking", "total", "timestamp")
+HARMLESS_CUES = "order invoice isbn version commit checksum serial tracking total timestamp".split()
 _CUE_GROUP = {cue: group for group, cues in [*PRIVATE_CUES.items(), ("harmless", HARMLESS_CUES)] for cue in cues}
+_TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "uk", "de", "fr", "es", "ru")
 _WORD = re.compile(r"[^\W\d_]+")
 _DATE = re.compile(r"(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2}")
 _YEARS = re.compile(r"(?:(?:1[5-9]|20)[0-9]{2}\b\W?)+")
-N_FEATURES = len(KINDS) + 29
+N_FEATURES = len(KINDS) + 30
 
 
 class Span(NamedTuple):
@@ -118,6 +119,7 @@ def span_features(text: str, span: Span) -> list[float]:
         not value.strip(string.hexdigits),
         *(sum(map(value.count, signs)) for signs in (" ", ".", "-", ":", "([{", "@", "+")),
         " at " in value.lower() and "dot" not in value.lower(),
+        value.lower().endswith(_TOP_LEVEL_DOMAINS),
         value.lstrip("(").startswith("0"),
         len(digits) <= 19 and passes_luhn(digits),
         all(map(_is_octet, groups)),

@@ -77,7 +77,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, segments_p
     use_small_batches(documents.sparkSession)
     reach = length * 2 // 3
     texts = documents.select(
-        "doc_id",
+        F.col("doc_id").cast("long"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("order"),
         F.xxhash64(text_bytes()).alias("text_hash"),
         text_bytes().alias("bytes"),
@@ -90,7 +90,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, segments_p
         firsts = shards.mapInArrow(partial(_first_windows, length), f"{_DOCUMENT_TYPE}, start int, end int")
         verdicts = materialize(suspects.join(_per_document(firsts, "firsts"), _DOCUMENT, "left"), "verdicts")
     result = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
-    judged = texts.join(verdicts, _DOCUMENT, "left").selectExpr("bigint(doc_id) AS doc_id", "bytes", "suspects", "firsts")
+    judged = texts.join(verdicts, _DOCUMENT, "left").select("doc_id", "bytes", "suspects", "firsts")
     return judged.mapInArrow(partial(_remove, length), result)
 
 

@@ -80,7 +80,8 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     """Sort all suffixes, given the leftmost ones in order: the larger in a scan up, the smaller in a scan down."""
     size, counts = len(text), np.bincount(text)
     ends, n_smaller = np.cumsum(counts), np.bincount(text[smaller], minlength=len(counts))
-    holds_smaller = np.repeat(np.tile([False, True], len(counts)), np.column_stack([counts - n_smaller, n_smaller]).flat)
+    halves = np.column_stack([counts - n_smaller, n_smaller]).ravel()
+    holds_smaller = np.repeat(np.tile([False, True], len(counts)), halves)
     suffixes = np.where(holds_smaller, _UNUSED, _WAITING)
     n_seeds = np.bincount(text[seeds], minlength=len(counts))
     suffixes[ranges(ends - n_seeds, n_seeds)] = seeds

@@ -30,7 +30,8 @@ def pair(request):
 
 
 def assert_same_ids(pair, texts):
-    ours = [np.frombuffer(ids, "<u4").tolist() for ids in pair[0].encode_batch(pa.array(texts, pa.string())).to_pylist()]
+    packed = pair[0].encode_batch(pa.array(texts, pa.string()))
+    ours = [np.frombuffer(ids, "<u4").tolist() for ids in packed.to_pylist()]
     for text, ids, theirs in zip(texts, ours, pair[1].encode_batch(texts, add_special_tokens=False), strict=True):
         assert ids == theirs.ids, text[:80]
 

@@ -72,7 +72,7 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark):
 
 def test_odd_turns(spark):
     long = "word " * 400_000
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 2, None, None)]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2, (1, 2, None, None)]
     found = read_back(format_conversations(as_reply_chains(frame(spark, [*rows, (None, 0, "assistant", long)], TURNS))))
     assert found[1] == ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], [])
     assert found[None] == ([("assistant", long)], [long])

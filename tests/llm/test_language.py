@@ -54,7 +54,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_rejected_documents_go_and_the_others_stay_whole(spark, model):
     babel = " ".join(prose(7, 300, lang)[:1000] for lang in SYLLABLES)
-    documents = frame(spark, [(1, prose(1, 30)), (1, prose(1, 30)), (None, "ÜPFUNG"), (2, None), (3, "42"), (4, babel)])
+    documents = frame(spark, [*[(1, prose(1, 30))] * 2, (None, "ÜPFUNG"), (2, None), (3, "42"), (4, babel)])
     assert bag(keep_identified(documents, model)) == bag(documents.where("doc_id = 1 OR doc_id IS NULL"))
 
 

@@ -38,8 +38,8 @@ def test_instructions_keep_all_three_limits_and_every_token(spark, pool_size):
 
 
 def test_missing_ids_and_masks(spark):
-    rows = spark.createDataFrame([(1, None, None), (2, b"", b"\1"), (3, bytes(12), b"\0"), (None, bytes(4), None)], EXAMPLES)
-    sequences = pack_examples(rows.coalesce(1))
+    rows = [(1, None, None), (2, b"", b"\1"), (3, bytes(12), b"\0"), (None, bytes(4), None)]
+    sequences = pack_examples(spark.createDataFrame(rows, EXAMPLES).coalesce(1))
     assert [row.loss_mask for row in sequences.collect()] == [b"\0\1\1\1"]
     assert bag(pieces_of(sequences).select("doc_id", "ids")) == bag([(3, bytes(12)), (None, bytes(4))])
     with pytest.raises(ValueError, match="limit"):

@@ -40,7 +40,8 @@ def plain_spans(text):
 
 def test_certain_spans_are_those_of_the_plain_patterns():
     rng = random.Random(0)
-    pieces = [*"ab@@..+ -()_é٣0019", "255", "256", "0007", "1.2", ".3.4", "4111 1111", "11111111", "x.y", "+49 30 1234567"]
+    pieces = [*"ab@@..+ -()_é٣0019", "255", "256", "0007", "1.2", ".3.4"]
+    pieces += ["4111 1111", "11111111", "x.y", "+49 30 1234567"]
     for _ in range(20_000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
         assert sorted(certain_spans(text)) == sorted(plain_spans(text)), text
