@@ -21,6 +21,7 @@ _DIGITS = re.compile("[0-9]+")
 
 _AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
+_IN_VALUE = r"[^\s\"',;:=]"
 _GENERATORS = [
     ("email", re.compile(rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,40}}+(?:{_DOT}[\w-]{{2,40}}+){{1,4}}")),
     ("ip", re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])")),
@@ -31,7 +32,7 @@ _GENERATORS = [
     ("account", re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?(?!\w)")),
     ("account", re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")),
     ("secret", re.compile(r"(?a)(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])[\w+-]{20,}+=*")),
-    ("secret", re.compile(r"(?:(?<=[:=])|(?<=[:=][ \"'])|(?<=[:=] [\"']))(?=[^\s\"']{0,63}[0-9])[^\s\"',;]{6,64}+")),
+    ("secret", re.compile(rf"(?<!{_IN_VALUE})(?={_IN_VALUE}*?[0-9])(?={_IN_VALUE}*?[A-Za-z]){_IN_VALUE}{{4,64}}+")),
 ]
 # Every candidate holds a digit, an at sign or a spelled-out one or dot, and begins and ends near them.
 _SIGNS = (re.compile("[0-9@][0-9@]*"), re.compile(r"t(?:(?<=\Wdot)\W|(?<=\Wat)[\])}])"), re.compile(r"DOT\W|AT[\])}]"))
