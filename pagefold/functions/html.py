@@ -20,9 +20,14 @@ ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&"))
 BLOCK_TAG = rf"(?i)<(/?+(?:{'|'.join(BLOCK_TAGS)}))(?:>|/>|\s[^>]*+>)"
 OPENING_TAG = r"<([A-Za-z][A-Za-z0-9]*+)[^>]*+>"
 
-_INVISIBLE = r"(?is)<(?:!--.*?-->|(head|script|style)(?:\s[^>]*)?>.*?</\1\s*>)"
-_TITLE = r"(?is)<title(?:\s[^>]*)?>(?:(.*?)</title\s*>)?"
-_AUTHOR = r'<[A-Za-z][^>]*?\s(?i:rel)="author"[^>]*+>([^<]*)'
+_HIDDEN_TAGS = ("head", "script", "style")
+_INVISIBLE = rf"(?is)<(?:!--.*?-->|({'|'.join(_HIDDEN_TAGS)})(?:\s[^>]*+)?>.*?</\1\s*+>)"
+# For each kind of invisible markup: how it opens, and everything up to the last place where it can open and close.
+_CLOSABLE = {"!--": ".*-->"} | {rf"{tag}[\s>]": rf".*>(?=[^>]*?</{tag}\s*+>)" for tag in _HIDDEN_TAGS}
+# An unclosed opener costs one scan of the page. With no more openers than this, that is cheaper than looking for them.
+_FEW_OPENERS = 16
+_TITLE = r"(?is)<title(?=[\s>])[^>]*+(?:>(.*?)</title\s*+>)?"
+_AUTHOR = r'<[A-Za-z](?:(?>[^>]*?\s(?i:rel)="author")[^>]*+>([^<]*)|[^>]*+)'
 # The group keeps a tail without any '>' in one step; trying each '<' in it would take quadratic time.
 _TAG_OR_UNCLOSED_TAIL = r"<[^>]*+>|(<[^>]*+)"
 
@@ -60,8 +65,18 @@ def published_date(html: Column) -> Column:
 
 
 def visible_markup(html: Column) -> Column:
-    """The page without its comments and its head, script and style elements."""
-    return F.regexp_replace(html, _INVISIBLE, "")
+    """The page without its comments and its head, script and style elements; unclosed ones stay.
+
+    The last closing mark of each kind is found once. Openers behind it are masked for the time of the removal,
+    so that none of them is tried and the work stays linear.
+    """
+    null, escaped_null, mask = "\0", "\0\1", "\0\2"
+    masked = F.replace(html, F.lit(null), F.lit(escaped_null))
+    for opener, closable in _CLOSABLE.items():
+        masked = F.regexp_replace(masked, rf"(?is)\G(?:\A{closable})?+.*?<(?={opener})", f"$0{mask}")
+    unmasked = F.replace(F.regexp_replace(masked, f"{_INVISIBLE}|{mask}", ""), F.lit(escaped_null), F.lit(null))
+    is_simple = F.regexp_count(html, F.lit(f"(?i)<(?:{'|'.join(_CLOSABLE)})")) <= _FEW_OPENERS
+    return F.when(is_simple, F.regexp_replace(html, _INVISIBLE, "")).otherwise(unmasked)
 
 
 def piece_text(piece: Column) -> Column:
@@ -88,7 +103,7 @@ def opening_tags(markup: Column) -> Column:
 def markup_fields(markup: Column, tags: Column) -> dict[str, Column]:
     """Type, authors, dates, links, tag names and ids of markup with the given ``opening_tags``."""
     links = _attribute_values(tags, "href")
-    authors = F.transform(F.regexp_extract_all(markup, F.lit(_AUTHOR), 1), clean_text)
+    authors = F.transform(F.array_remove(F.regexp_extract_all(markup, F.lit(_AUTHOR), 1), ""), clean_text)
     return {
         "frag_type": F.when(F.size(links) > 0, F.expr("array('text', 'link')")).otherwise(F.expr("array('text')")),
         "frag_author": F.array_remove(authors, ""),

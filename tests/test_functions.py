@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import time
 from datetime import datetime
 from itertools import product
 from random import Random
@@ -122,6 +124,26 @@ def test_long_and_hostile_pages_are_read_whole(spark):
     assert ends == [("many", 20_000, 4, []), ("open", 0, 200_004, [])]
 
 
+@pytest.mark.parametrize("opener", ["<script>", "<STYLE x>", "<head>", "<!--", "<script "])
+def test_megabytes_of_unclosed_openers_stay_and_take_seconds(spark, opener):
+    rest = opener * (2_000_000 // len(opener)) + ("</script>" if opener == "<script " else "")
+    page = spark.createDataFrame([("<head></head><!-- -->a<script></script><style></style>" + rest,)], ["html"])
+    start = time.monotonic()
+    assert page.select(html.visible_markup(page.html)).first()[0] == "a" + rest
+    assert time.monotonic() - start < 20
+
+
+def test_pages_with_many_openers_lose_exactly_the_closed_ones(spark):
+    random = Random(0)
+    parts = ["<script>", "<script ", "</Script >", "<style>", "</style>", "<head>", "<header>", "<!--", "-->"]
+    parts += "<>-a\0\1\2"
+    texts = {"".join(random.choices(random.sample(parts, 11), k=120)) for _ in range(1500)}
+    plain = re.compile(r"(?is)<(?:!--.*?-->|(head|script|style)(?:\s[^>]*)?>.*?</\1\s*>)")
+    frame = spark.createDataFrame(zip(texts), ["html"])
+    found = dict(frame.select("html", html.visible_markup(frame.html)).collect())
+    assert found == {text: plain.sub("", text) for text in texts}
+
+
 def test_fragments_that_are_equal_after_conversion_are_dropped_without_renumbering(spark):
     answer = """[{"date": ["2010-05-03", "soon"], "ratio": 1, "href": null}, {"date": [], "text": ""},
                  {"date": ["03/05/2010"], "ratio": 1.0, "href": [], "other": 1}, {"date": []}]"""
