@@ -14,7 +14,7 @@ All windows and groups are within one page, so the pages need no shuffle beyond
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagefold.functions import html
@@ -22,8 +22,9 @@ from pagefold.functions import html
 # Elements that are reliably closed or reopened, and can therefore hold a segment together.
 CONTAINERS = ("div", "article", "section", "li", "tr", "table", "nav", "footer")
 
-# How many containers above a piece are looked at: markup is rarely nested deeper within one post.
-LEVELS = 4
+_SO_FAR = "ORDER BY place ROWS UNBOUNDED PRECEDING"
+# What is counted inside each container.
+_COUNTED = {"texts": "text != '' AND NOT is_signature", "authors": "has_author", "headings": "tag = 'h1'"}
 
 _TYPE = """
     CASE WHEN element_tag = 'nav' THEN 'menu'
@@ -36,9 +37,9 @@ _TYPE = """
     END"""
 
 
-def segment_pages(pages: DataFrame, levels: int = LEVELS) -> DataFrame:
+def segment_pages(pages: DataFrame) -> DataFrame:
     """One row per segment, with the columns of a fragment. Every visible text is in exactly one segment."""
-    pieces = _with_segment(_pieces_with_depth(pages), levels)
+    pieces = _with_segment(_with_container(_pieces_with_depth(pages)))
     gathered = pieces.groupBy("content", "frag_offset", "element_tag").agg(
         F.expr("sort_array(collect_list(struct(place, tag, markup, text))) AS pieces")
     )
@@ -88,34 +89,50 @@ def _pieces_with_depth(pages: DataFrame) -> DataFrame:
         pieces.withColumn("text", html.piece_text(F.col("markup")))
         .selectExpr(
             "*",
-            "sum(step) OVER (PARTITION BY content ORDER BY place ROWS UNBOUNDED PRECEDING) AS depth",
+            f"sum(step) OVER (PARTITION BY content {_SO_FAR}) AS depth",
             r"""markup RLIKE r'\s(?i:rel)="author"' AS has_author""",
             r"""markup RLIKE r'\s(?:(?i:rel)="author"|(?i:datetime)=")' AS is_signature""",
         )
-        .where("step = 1 OR text != '' OR is_signature")
+        .where("step != 0 OR text != '' OR is_signature")
     )
 
 
-def _with_segment(pieces: DataFrame, levels: int) -> DataFrame:
+def _with_container(pieces: DataFrame) -> DataFrame:
+    """Give both tags of each container the place of its ``end`` and the counts of what lies between them.
+
+    At one level of depth, opening and closing tags take turns, so each finds its partner next to it. The counts
+    are differences of running counts, which makes the work linear at any depth. An unclosed container ends
+    with the page.
+    """
+    page, so_far = "OVER (PARTITION BY content)", f"OVER (PARTITION BY content {_SO_FAR})"
+    before = ", ".join(f"count_if({what}) {so_far} - int({what}) AS {name}" for name, what in _COUNTED.items())
+    in_page = ", ".join(f"count_if({what}) {page} AS {name}" for name, what in _COUNTED.items())
+    in_level = "OVER (PARTITION BY content, CASE step WHEN 1 THEN depth WHEN -1 THEN depth + 1 END ORDER BY place)"
+    marks = f"struct(place, {before}) AS here", f"struct({2**31 - 1} AS place, {in_page}) AS last"
+    paired = pieces.selectExpr("*", *marks).selectExpr(
+        *pieces.columns,
+        f"CASE step WHEN 1 THEN here WHEN -1 THEN lag(here) {in_level} END AS opening",
+        f"IF(step = 1, coalesce(lead(here) {in_level}, last), here) AS closing",
+    )
+    inside = (f"closing.{name} - opening.{name} AS {name}" for name in _COUNTED)
+    return paired.selectExpr(*pieces.columns, "closing.place AS end", *inside)
+
+
+def _with_segment(pieces: DataFrame) -> DataFrame:
     """Each piece with the place at which its segment starts, and the tag of the element that forms it."""
-    # The container around a piece at some level is the last one that was opened at that level.
-    opener = F.expr("IF(step = 1 AND up = 0, struct(place, tag), NULL)")
-    in_level = Window.partitionBy("content", F.expr("depth - up")).orderBy("place")
-    ancestors = pieces.withColumn("up", F.expr(f"explode(sequence(0, {levels - 1}))")).where("up = 0 OR up < depth")
-    ancestors = ancestors.withColumn("element", F.last(opener, ignorenulls=True).over(in_level))
-
-    over_element, over_piece = "OVER (PARTITION BY content, element.place)", "OVER (PARTITION BY content, place)"
-    could_be_post = f"""element IS NOT NULL
-        AND bool_or(text != '' AND NOT is_signature) {over_element}
-        AND count_if(has_author) {over_element} <= 1
-        AND NOT bool_or(tag = 'h1') {over_element}"""
-    signs_post = f"is_signature AND up = min(IF(could_be_post, up, NULL)) {over_piece}"
-    is_segment = f"element.tag IN ('nav', 'footer') OR bool_or(signs_post) {over_element}"
+    so_far = f"OVER (PARTITION BY content {_SO_FAR})"
+    # The smallest container with text around a piece is the last such one that was opened at the piece's depth.
+    holder = f"last(IF(step = 1 AND texts > 0, place, NULL), true) OVER (PARTITION BY content, text_depth {_SO_FAR})"
+    is_signed = "bool_or(is_signature) OVER (PARTITION BY content, holder)"
+    is_post = f"texts > 0 AND authors <= 1 AND headings = 0 AND {is_signed}"
+    # Of the segments opened so far, the one that ends last and began first is the outermost.
+    outermost = f"min(IF(opens_segment, struct(-end AS rank, place, end, tag), NULL)) {so_far}"
     return (
-        ancestors.withColumn("could_be_post", F.expr(could_be_post))
-        .withColumn("signs_post", F.expr(signs_post))
-        .withColumn("is_segment", F.expr(is_segment))
-        .withColumn("segment", F.expr(f"min(IF(is_segment, element, NULL)) {over_piece}"))
-        .where("up = 0")
+        pieces.withColumn("text_depth", F.expr(f"sum(IF(texts > 0, step, 0)) {so_far}"))
+        .withColumn("holder", F.expr(holder))
+        .withColumn("opens_segment", F.expr(f"step = 1 AND (tag IN ('nav', 'footer') OR {is_post})"))
+        .withColumn("segment", F.expr(outermost))
+        .withColumn("segment", F.expr("IF(place < segment.end, segment, NULL)"))
+        .where("step = 1 OR text != '' OR is_signature")
         .selectExpr("*", "bigint(coalesce(segment.place, place)) AS frag_offset", "segment.tag AS element_tag")
     )

@@ -39,6 +39,21 @@ def test_posts_keep_author_date_and_text_together_in_any_layout(spark):
     ]
 
 
+def test_a_post_is_whole_however_deep_its_parts_lie(spark):
+    def nested(inner, depth):
+        return "<div>" * depth + inner + "</div>" * depth
+
+    cell = "<td><table><tr><td><table><tr><td>{}</td></tr></table></td></tr></table></td>"
+    layouts = {f"{depth:04}": f"<div>{nested('{}', depth)}{nested('text', depth)}</div>" for depth in (4, 10, 50, 5000)}
+    layouts["tables"] = f"<table><tr>{cell}{cell.format('text')}</tr></table>"
+    pages = [(name, "".join(post.format(SIGNED.format(by)) for by in ("Ann", "Bo"))) for name, post in layouts.items()]
+    pages.append(("unbalanced", "</div></div>" + pages[0][1].removesuffix("</div>" * 3)))
+    segments = segment_pages(spark.createDataFrame(pages, ["content", "html"]))
+    assert rows(segments, "content", "frag_type[0]", "frag_author", "frag_date", "frag_text") == [
+        (name, "post", [author], DAY, f"{author} text") for name, _ in pages for author in ("Ann", "Bo")
+    ]
+
+
 @pytest.mark.parametrize("archive", ["odd_archive", "sample_archive", "empty_archive"])
 def test_segments_hold_all_visible_text_once_and_in_order(spark, request, archive):
     folder = request.getfixturevalue(archive)
