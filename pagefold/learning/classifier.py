@@ -36,11 +36,14 @@ class ClueClassifier:
     model: NaiveBayesModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> ClueClassifier:
-        """Learn from rows with ``clues`` and a ``label``."""
-        labels = sorted(label for (label,) in examples.select("label").distinct().take(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} distinct labels: they do not look like classes")
+    def fit(cls, examples: DataFrame, max_labels: int = MAX_LABELS) -> ClueClassifier:
+        """Learn from all rows with ``clues`` and a ``label``.
+
+        Every task needs the model, which takes 128 kB per label. More than ``max_labels`` labels are an error.
+        """
+        labels = sorted(label for (label,) in examples.select("label").distinct().take(max_labels + 1))
+        if len(labels) > max_labels:
+            raise ValueError(f"more than {max_labels} distinct labels: raise max_labels if they are all classes")
         if not labels:
             return cls(labels, None)
         numbered = _with_features(examples).withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)

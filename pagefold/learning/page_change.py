@@ -11,9 +11,6 @@ from pagefold.functions.dates import hour_number
 from pagefold.functions.urls import is_forum_url, is_front_page
 from pagefold.operators.skew import Running, SlicedWindow
 
-# The area under the curve is taken over this many equal steps of probability.
-_CURVE_STEPS = 10_000
-
 # "Before" never includes the visit that is being predicted.
 _FEATURES = (
     "log1p(gap)",
@@ -79,15 +76,12 @@ def predict_changes(model: LogisticRegressionModel | None, examples: DataFrame)
 
 def area_under_curve(scored: DataFrame) -> float | None:
     """The chance that a changed visit scores above an unchanged one; None unless there are both."""
-    steps = scored.groupBy(F.expr(f"int(probability * {_CURVE_STEPS}) AS step")).agg(
-        F.expr("count_if(changed)"), F.expr("count_if(NOT changed)")
+    levels = scored.groupBy(F.lit(True).alias("all"), "probability").agg(
+        F.expr("double(count_if(changed)) AS n_changed"), F.expr("double(count_if(NOT changed)) AS n_same")
     )
-    wins = n_changed = n_unchanged = 0
-    for _, changed, unchanged in sorted(steps.collect()):
-        wins += changed * (n_unchanged + unchanged / 2)
-        n_changed += changed
-        n_unchanged += unchanged
-    return wins / (n_changed * n_unchanged) if n_changed and n_unchanged else None
+    ranked = SlicedWindow(["all"], ["probability"]).with_running(levels, same_so_far=Running(F.sum, "n_same"))
+    wins = "sum(n_changed * (same_so_far - n_same / 2))"
+    return ranked.selectExpr(f"try_divide({wins}, sum(n_changed) * sum(n_same))").first()[0]
 
 
 def _days(start: str, end: str) -> str:

@@ -4,64 +4,61 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagefold.sinks.scratch import materialize
+from pagefold.sinks.scratch import materialize_counted
 
-# The vocabulary bounds the size of the model, which every task needs whole.
-VOCABULARY_SIZE = 50_000
-# Terms in a greater share of all texts are function words, in whatever language.
-MAX_TEXT_SHARE = 0.1
 TERMS_PER_TOPIC = 8
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """How many topics to look for, and how long. Training sees ``passes`` times as many texts as there are."""
+    """How many topics to look for, and in how many passes over all texts.
+
+    Every term is hashed into one of ``n_features`` slots. That bounds the model, which every task needs whole.
+    """
 
     n_topics: int = 10
     iterations: int = 20
-    passes: float = 2.0
-    max_text_share: float = MAX_TEXT_SHARE
+    n_features: int = 2**18
     seed: int = 1
 
 
 def topic_shares(texts: DataFrame, groups: list[str], settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """Learn topics from the ``terms`` of all texts and give each group's mixture of them.
+    """Learn topics from all ``terms`` of all texts and give each group's mixture of them.
 
-    One row per group and topic: its ``top_terms``, the group's ``n_texts`` with a known term, and
+    One row per group and topic: its ``top_terms``, the group's ``n_texts`` that have a term, and
     the topic's mean ``share`` in those texts. The shares of a group sum to 1.
     """
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=0.0, maxDF=settings.max_text_share
-    ).fit(texts)
-    if not counter.vocabulary:
-        columns = ("0 AS topic", "terms AS top_terms", "0L AS n_texts", "0D AS share")
-        return texts.selectExpr(*groups, *columns).limit(0)
-    counted = materialize(counter.transform(texts).select(*groups, "features"), "term-counts")
-    model = LDA(
-        k=settings.n_topics,
-        maxIter=settings.iterations,
-        subsamplingRate=min(1.0, settings.passes / settings.iterations),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=settings.seed,
-    ).fit(counted)
+    hashed = texts.where("size(terms) > 0").selectExpr(*groups, "transform(terms, term -> xxhash64(term)) AS hashes")
+    counter = HashingTF(inputCol="hashes", outputCol="features", numFeatures=settings.n_features)
+    counted, n_texts = materialize_counted(counter.transform(hashed).drop("hashes"), "term-counts")
+    if not n_texts:
+        return texts.selectExpr(*groups, "0 AS topic", "terms AS top_terms", "0L AS n_texts", "0D AS share").limit(0)
+    lda = LDA(k=settings.n_topics, maxIter=settings.iterations, optimizer="em", seed=settings.seed)
+    model = lda.setDocConcentration([1.1]).fit(counted).toLocal()
     mixtures = model.transform(counted).select(
         *groups, F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
     )
-    # A text without any known term has no mixture: all its shares are zero.
-    shares = mixtures.where("share > 0").groupBy(*groups, "topic")
-    names = F.array(*map(F.lit, _top_terms(model, counter)))
-    return shares.agg(
+    names = F.array(*map(F.lit, _top_terms(model, texts)))
+    return mixtures.groupBy(*groups, "topic").agg(
         F.get(names, "topic").alias("top_terms"), F.expr("count(*) AS n_texts"), F.expr("avg(share) AS share")
     )
 
 
-def _top_terms(model: LDAModel, counter: CountVectorizerModel) -> list[list[str]]:
-    vocabulary, weights = counter.vocabulary, model.topicsMatrix().toArray().T
-    return [[vocabulary[index] for index in (-topic).argsort()[:TERMS_PER_TOPIC]] for topic in weights]
+def _top_terms(model: LDAModel, texts: DataFrame) -> list[list[str]]:
+    """Per topic, the commonest term of each slot that sets it apart most. Function words, common to all, do not."""
+    counts = model.topicsMatrix().toArray().T
+    used = np.flatnonzero(counts.sum(0))
+    in_topic, overall = counts[:, used] / counts.sum(1, keepdims=True), counts[:, used].sum(0) / counts.sum()
+    telling = used[(-in_topic * np.log(in_topic / overall + 1e-12)).argsort(1)[:, :TERMS_PER_TOPIC]]
+    terms = texts.select(F.explode("terms").alias("term"))
+    slotted = terms.withColumn("slot", F.pmod(F.hash(F.xxhash64("term")), counts.shape[1]))
+    counted = slotted.where(F.col("slot").isin(telling.ravel().tolist())).groupBy("slot", "term").count()
+    term_of = dict(counted.groupBy("slot").agg(F.expr("max(struct(count, term)).term")).collect())
+    return [[term_of[slot] for slot in topic] for topic in telling.tolist()]

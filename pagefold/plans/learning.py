@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagefold.archive import Archive
 from pagefold.functions.text import terms
 from pagefold.learning import page_change, writing_dates
-from pagefold.learning.classifier import ClueClassifier, accuracy_report, is_held_out
+from pagefold.learning.classifier import MAX_LABELS, ClueClassifier, accuracy_report, is_held_out
 from pagefold.learning.clues import fragment_clues, page_clues
 from pagefold.learning.topics import TopicSettings, topic_shares
 from pagefold.operators.dating import written_texts
@@ -20,20 +20,31 @@ from pagefold.sinks.reports import write_report
 from pagefold.sinks.scratch import materialize, scratch_folder
 
 
-def learn_page_genres(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Learn from the hand labels to tell threads, articles, listings and other pages apart, and label all pages."""
+def learn_page_genres(
+    spark: SparkSession, folder: str, output: str | None = None, max_labels: int = MAX_LABELS
+) -> DataFrame:
+    """Learn from the hand labels to tell threads, articles, listings and other pages apart, and label all pages.
+
+    ``max_labels`` bounds the size of the model. More genres than that are an error.
+    """
     archive = Archive(spark, folder)
     labelled = archive.table("page_labels").where("genre IS NOT NULL")
     labels = labelled.groupBy("content").agg(F.expr("max_by(genre, label_id) AS label"))
     pages = archive.pages().select("content", page_clues(F.col("html")).alias("clues"))
-    return _classify(pages.join(labels, "content", "left"), output)
+    return _classify(pages.join(labels, "content", "left"), output, max_labels)
 
 
-def learn_fragment_types(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Learn the segmentation service's fragment types, and give one to every fragment."""
+def learn_fragment_types(
+    spark: SparkSession, folder: str, output: str | None = None, max_labels: int = MAX_LABELS
+) -> DataFrame:
+    """Learn the segmentation service's fragment types, and give one to every fragment.
+
+    ``max_labels`` bounds the size of the model. More types than that are an error.
+    """
     fragments = reply_fragments(Archive(spark, folder).replies())
     label = F.expr("get(frag_type, 0) AS label")
-    return _classify(fragments.select("content", "frag_index", label, fragment_clues().alias("clues")), output)
+    described = fragments.select("content", "frag_index", label, fragment_clues().alias("clues"))
+    return _classify(described, output, max_labels)
 
 
 def estimate_fragment_dates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -65,12 +76,12 @@ def learn_fragment_topics(spark: SparkSession, folder: str, settings: TopicSetti
     return topic_shares(materialize(texts, "texts"), ["site", "month"], settings)
 
 
-def _classify(described: DataFrame, output: str | None) -> DataFrame:
+def _classify(described: DataFrame, output: str | None, max_labels: int) -> DataFrame:
     """Train on the labelled rows that are not held out, save the model and score all rows with the saved one."""
     spark = described.sparkSession
     output = output or scratch_folder(spark, "model")
     rows = materialize(described.withColumn("held_out", is_held_out("content")), "clues")
-    ClueClassifier.fit(rows.where("label IS NOT NULL AND NOT held_out")).save(spark, output)
+    ClueClassifier.fit(rows.where("label IS NOT NULL AND NOT held_out"), max_labels).save(spark, output)
     scored = ClueClassifier.load(spark, output).predict(rows)
     write_report(spark, output, accuracy_report(scored.where("held_out")))
     return scored

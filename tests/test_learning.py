@@ -106,7 +106,7 @@ def test_page_changes_are_predicted_better_than_by_chance(spark, sample_archive,
     changed, unchanged = ([row[3] for row in scored if row[2] is outcome] for outcome in (True, False))
     area = sum((a > b) + (a == b) / 2 for a in changed for b in unchanged) / (len(changed) * len(unchanged))
     assert area >= 0.7
-    assert report(output)["area_under_curve"] == pytest.approx(area, abs=0.005)
+    assert report(output)["area_under_curve"] == pytest.approx(area, abs=1e-12)
 
 
 def test_change_features_know_nothing_of_their_own_or_later_visits(spark, tmp_path):
@@ -122,12 +122,19 @@ def test_planted_topics_are_recovered(spark):
     random = Random(0)
     texts = [(theme, [f"{theme}{random.randrange(20)}" for _ in range(15)]) for theme in ("sea", "sky") * 200]
     frame = spark.createDataFrame([*texts, ("sea", [])], "site string, terms array<string>")
-    shares = topic_shares(frame, ["site"], TopicSettings(n_topics=2, max_text_share=0.9))
+    shares = topic_shares(frame, ["site"], TopicSettings(n_topics=2))
     leading = rows(shares.where("share > 0.9"), "site", "n_texts", "top_terms")
     assert [(site, n_texts) for site, n_texts, _ in leading] == [("sea", 200), ("sky", 200)]
     assert all(term.startswith(site) for site, _, top_terms in leading for term in top_terms)
 
 
+def test_no_text_is_lost_to_a_large_vocabulary_or_to_a_term_in_every_text(spark):
+    rare = "transform(sequence(1, 20), n -> concat(id, '-', n))"
+    texts = spark.range(3000).selectExpr("id % 100 AS site", f"IF(id < 100, array(), {rare}) || array('the') AS terms")
+    shares = topic_shares(texts, ["site"], TopicSettings(n_topics=2, iterations=3))
+    assert rows(shares, "site", "topic", "n_texts") == [(site, topic, 30) for site in range(100) for topic in range(2)]
+
+
 def test_topic_shares_of_a_site_and_month_sum_to_one(spark, sample_archive):
     totals = learning.learn_fragment_topics(spark, sample_archive).groupBy("site", "month").sum("share")
     assert {f"{total:.6f}" for _, _, total in rows(totals)} == {"1.000000"}
