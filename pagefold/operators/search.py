@@ -40,20 +40,20 @@ def best_matches(texts: DataFrame, topics: DataFrame, per_topic: int) -> DataFra
     """The texts with the highest BM25 ``score`` for each topic's ``phrase``. ``texts`` is read more than once."""
     n_texts, mean_length = texts.agg(F.count("*"), F.avg("length")).first()
     wanted = topics.select("topic_id", F.explode(F.array_distinct(terms("phrase"))).alias("term"))
-    occurrences = texts.select("id", "page_url", "length", F.explode("terms").alias("term"))
+    occurrences = texts.select("id", "length", F.explode("terms").alias("term"))
     hits = (
         skew_join(occurrences, wanted, "term", "left_semi")
-        .groupBy("id", "page_url", "length", "term")
+        .groupBy("id", "length", "term")
         .agg(F.expr("count(*) AS tf"))
     )
     scores = (
         skew_join(with_document_frequency(hits), wanted, "term")
-        .groupBy("topic_id", "id", "page_url")
+        .groupBy("topic_id", "id")
         .agg(F.sum(_term_score(n_texts, mean_length or 1.0)).alias("score"))
     )
     # Six decimals, so that the order in which term scores were added cannot decide a tie.
     best = top_per_group(scores, ["topic_id"], [F.round("score", 6).desc(), "id"], per_topic)
-    return best.select("topic_id", "place", "id", "page_url", "score")
+    return best.join(texts.select("id", "page_url"), "id").select("topic_id", "place", "id", "page_url", "score")
 
 
 def _term_score(n_texts: int, mean_length: float) -> Column:
