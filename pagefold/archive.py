@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pagefold.locations import Location
-from pagefold.operators.captures import captures
-from pagefold.operators.pages import pages
+from pagefold.operators.captures import CAPTURE_SCHEMA, captures
+from pagefold.operators.pages import page_facts, pages
 from pagefold.operators.replies import latest_replies, read_replies
 from pagefold.operators.selection import Sites
 from pagefold.session import configure
@@ -23,6 +24,9 @@ SiteChoice = Sites | str | os.PathLike | None
 class Archive:
     """The tables ``<folder>/<name>.parquet``. Keyword arguments give single tables another path.
 
+    If there is a table ``captures``, as ``land_captures`` writes it, jobs read their captures from there instead
+    of checking the raw metadata again. It must then be landed anew whenever the metadata changes.
+
     Opening an archive applies ``session.REQUIRED_SETTINGS`` to the session, UTC among them.
     """
 
@@ -49,6 +53,9 @@ class Archive:
 
     def captures(self) -> DataFrame:
         """All typed captures."""
+        if self.has("captures"):
+            columns = [column.split()[0] for column in CAPTURE_SCHEMA.split(", ")]
+            return self.spark.read.schema(CAPTURE_SCHEMA).parquet(self.path("captures")).select(columns)
         return captures(self.table("meta_records"))
 
     def active_captures(self) -> DataFrame:
@@ -59,6 +66,10 @@ class Archive:
         """All decoded pages."""
         return pages(self.table("data_records"))
 
+    def page_facts(self, facts: Mapping[str, Column]) -> DataFrame:
+        """``content`` and some short facts about the column ``html`` of all pages."""
+        return page_facts(self.table("data_records"), facts)
+
     def replies(self, *fields: str) -> DataFrame:
         """The ``objects`` of the segmentation service's latest reply about each content, with all or some fields."""
         return read_replies(latest_replies(self.table("fragment_replies")), *fields)

@@ -16,10 +16,10 @@ from pagefold.plans import configured, exports, forums, history, indexing, inven
 from pagefold.plans import search as searching
 from pagefold.plans.run import Fragmenter, Run
 from pagefold.services.calls import collection_at, segmenter_at
-from pagefold.session import build_session, prefer, size_shuffles
+from pagefold.session import build_session, size_shuffles
 from pagefold.streaming.captures import AvailabilityTracking, CaptureLanding, PagePairing, VersionTracking
 from pagefold.streaming.indexing import EventTracking, SearchIndexing
-from pagefold.streaming.job import STATE_ON_DISK, StreamJob, read_inbox
+from pagefold.streaming.job import StreamJob, read_inbox
 from pagefold.streaming.monitoring import CrawlActivity, OutageAlerts, UrlTracking
 
 _JOB_MODULES = (configured, exports, forums, history, indexing, inventory, landing, learning, links, parsing, searching)
@@ -76,6 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cut-by", choices=("blocks", "structure"), default="blocks", help="used without any replies")
     run.add_argument("--resume", action="store_true", help="index window by window and skip those already finished")
     run.add_argument("--search-url", help="also send the documents to this update address of a search collection")
+    run.add_argument("--partitions", type=int, help="the number of tasks that write documents or events")
+    run.add_argument("--parse-partitions", type=int, help="the number of tasks that cut pages up or ask the segmenter")
+    run.add_argument("--windows-per-pass", type=int, default=1, help="with --resume: the windows that share one scan")
 
     stream = commands.add_parser("stream", help="keep a table current while files arrive")
     stream.add_argument("name", choices=STREAMS)
@@ -110,6 +113,10 @@ def _run_configs(spark: SparkSession, options: argparse.Namespace) -> int:
         collection=options.search_url and collection_at(options.search_url),
         own_fragmenter=Fragmenter[options.cut_by.upper()],
         resume=options.resume,
+        segmenter_method=options.segmenter_method,
+        partitions=options.partitions,
+        parse_partitions=options.parse_partitions,
+        windows_per_pass=options.windows_per_pass,
     )
     rejected, outcomes = configured.run_config_files(spark, options.configs, surroundings)
     for name, problem in rejected.items():
@@ -125,11 +132,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> int:
-    session = prefer(spark.newSession(), STATE_ON_DISK)
     sites = None if options.archive else []
-    run = Run.over(session, options.archive or options.inbox, sites, options.dates)
+    run = Run.over(spark, options.archive or options.inbox, sites, options.dates)
     job = STREAMS[options.name](run, options.output)
-    arrivals = (read_inbox(session, f"{options.inbox}/{table}", table) for table in job.inputs)
+    arrivals = (read_inbox(spark, f"{options.inbox}/{table}", table) for table in job.inputs)
     job.start(*arrivals, every=options.every).awaitTermination()
     return _deliver(job.read(), options.result)
 

@@ -53,5 +53,11 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, path: str) -> None:
+        """Give this file or folder a path at which nothing lies yet."""
+        target = self._java("org.apache.hadoop.fs.Path")(path)
+        if self.file_system.exists(target) or not self.file_system.rename(self.hadoop_path, target):
+            raise OSError(f"cannot move {self.hadoop_path} to {path}")
+
     def _java(self, name: str) -> JavaClass:
         return getattr(self._jvm, name)

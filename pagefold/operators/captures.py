@@ -18,6 +18,9 @@ from pagefold.functions.sessions import is_session, session_site, session_time
 # "First" and "last" capture always mean this order, so no result depends on the order of the input.
 CAPTURE_ORDER = ("captured_at", "crawl_session", "record_id")
 
+# The raw columns that can keep a record from being a capture.
+FAULT_REASONS = ("kind", "content", "url", "crawl_session", "date")
+
 CAPTURE_SCHEMA = (
     "record_id string, content string, url string, site string, crawl_session string, crawled_at timestamp, "
     "captured_at timestamp, capture_day date, active boolean, corpus string, mime_type string, "
@@ -57,14 +60,19 @@ def captures(records: DataFrame, *keep: str) -> DataFrame:
     return as_captures(records.where(is_capture()), *keep)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that are neither captures nor headers, whole, with their first faulty column and its value."""
+def first_fault() -> Column:
+    """The first faulty column, as ``reason``, and its ``bad_value``; null for a capture."""
     faults = (
         F.when(~check.eqNullSafe(True), F.expr(f"named_struct('reason', '{column}', 'bad_value', {column})"))
         for column, check in _checks().items()
     )
+    return F.coalesce(*faults)
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that are neither captures nor headers, whole, with their first faulty column and its value."""
     return (
-        records.withColumn("fault", F.coalesce(*faults))
+        records.withColumn("fault", first_fault())
         .where("kind IS DISTINCT FROM 'header' AND fault IS NOT NULL")
         .selectExpr(*records.columns, "fault.*")
     )

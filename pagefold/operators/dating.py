@@ -7,9 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagefold.functions.binding import with_column_once
 from pagefold.functions.dates import seconds_between
-from pagefold.functions.html import published_date
 from pagefold.operators.captures import first_capture
 from pagefold.operators.documents import DATE_LEVEL
 from pagefold.operators.quantiles import exact_quantiles
@@ -17,16 +15,17 @@ from pagefold.operators.replies import reply_fragments
 from pagefold.operators.skew import skew_join
 
 
-def date_fragments(captures: DataFrame, pages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each fragment of a captured page with its ``best_date``: its own, the page's, or the first capture's."""
+def date_fragments(captures: DataFrame, published: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each fragment of a captured page with its ``best_date``: its own, the page's, or the first capture's.
+
+    ``published`` has the ``content`` and ``page_published_date`` of every page.
+    """
     origins = (
         captures.groupBy("content")
         .agg(first_capture("site", "url").alias("first"))
         .selectExpr("content", "first.site", "first.url", "first.captured_at AS first_captured")
     )
-    published = with_column_once(pages, "page_published_date", published_date(F.col("html")))
-    paged = origins.join(published.select("content", "page_published_date"), "content")
-    contents = paged.join(replies.hint("merge"), "content")
+    contents = origins.join(published.hint("merge"), "content").join(replies.hint("merge"), "content")
     return reply_fragments(contents).selectExpr(
         "content",
         "frag_index",

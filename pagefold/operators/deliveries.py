@@ -10,7 +10,7 @@ from pagefold.functions.binding import with_column_once
 from pagefold.functions.strict_json import fits_schema, whole_json
 from pagefold.operators.captures import CAPTURE_ORDER, as_captures, is_capture
 from pagefold.operators.skew import mark_first
-from pagefold.sinks.incremental import KeyedTable, LogTable
+from pagefold.sinks.incremental import KeyedTable, LogTable, by_hash
 from pagefold.sources.records import unpack_metadata
 from pagefold.sources.schemas import METADATA_FIELDS
 
@@ -69,12 +69,13 @@ class VersionStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         last = "captured_at timestamp, crawl_session string, record_id string, url string, active boolean"
-        self.records = LogTable(spark, f"{folder}/records", f"content string, {last}")
+        self.records = LogTable(spark, f"{folder}/records", f"content string, {last}", layout=by_hash("record_id"))
         self.versions = KeyedTable(
             spark,
             f"{folder}/versions",
             f"content string, n_captures bigint, n_added bigint, first_captured timestamp, last struct<{last}>",
             ["content"],
+            layout=by_hash("content"),
         )
 
     def load(self, captures: DataFrame) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagefold.functions.dates import iso_text
@@ -10,6 +12,7 @@ from pagefold.functions.sessions import session_iso
 from pagefold.functions.text import sha256_id
 from pagefold.functions.urls import url_domain, url_space
 from pagefold.operators.skew import top_per_group
+from pagefold.operators.versions import with_histories
 
 # The fields of the search collection and their types.
 PAGE_FIELDS = {
@@ -52,6 +55,10 @@ FRAGMENT_FIELDS = {
 }
 DOCUMENT_FIELDS = {"id": "string"} | PAGE_FIELDS | FRAGMENT_FIELDS
 DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FIELDS.items())
+# The fields that have an element for every capture of the version.
+CAPTURE_LISTS = ("crawl_id", "crawl_date", "page_downl_date")
+# A version's fragments are dealt to as many tasks as it takes for each to list about this many captures.
+LISTED_PER_PART = 2**20
 
 # Which date is the best known one: the fragment's own, the page's, or only that of the capture.
 DATE_LEVEL = "CASE WHEN size(frag_date) > 0 THEN 1 WHEN page_published_date IS NOT NULL THEN 2 ELSE 3 END"
@@ -69,14 +76,29 @@ _VERSION_FIELDS = {
 }
 
 
-def page_documents(paged_versions: DataFrame) -> DataFrame:
-    """One document per version with ``history`` whose page is stored."""
-    return _with_page_fields(paged_versions).selectExpr(*PAGE_FIELDS)
-
-
-def fragment_documents(parsed_versions: DataFrame, *keep: str) -> DataFrame:
-    """One document per element of ``fragments`` of each version with ``history`` whose page is stored."""
-    fragments = _with_page_fields(parsed_versions).selectExpr(*PAGE_FIELDS, *keep, "inline(fragments)")
+def page_documents(paged_versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """One document per version whose page is stored, listing all its ``history_entries``."""
+    whole = paged_versions.where("has_page").selectExpr("*", "0 AS part", "1 AS n_parts")
+    return _with_page_fields(with_histories(whole, entries)).selectExpr(*PAGE_FIELDS)
+
+
+def fragment_documents(
+    parsed_versions: DataFrame, entries: DataFrame, *keep: str, partitions: int | None = None
+) -> DataFrame:
+    """One document for each of the ``n_fragments`` ``fragments`` of every version whose page is stored.
+
+    Every document lists all ``history_entries`` of its version, so the fragments of a much-fetched page are
+    dealt to several tasks before the lists are attached.
+    """
+    n_parts = f"int(least(n_fragments, ceil(n_captures * n_fragments / {LISTED_PER_PART})))"
+    parts = (
+        parsed_versions.where("has_page AND n_fragments > 0")
+        .withColumn("n_parts", F.expr(n_parts))
+        .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+        .withColumn("fragments", F.expr("filter(fragments, (fragment, place) -> place % n_parts = part)"))
+    )
+    listed = _with_page_fields(with_histories(parts, entries, partitions))
+    fragments = listed.selectExpr(*PAGE_FIELDS, *keep, "inline(fragments)")
     return fragments.withColumns(
         {
             "id": F.expr(_DOCUMENT_ID),
@@ -115,15 +137,19 @@ def failed_versions(parsed_versions: DataFrame) -> DataFrame:
 def _with_page_fields(versions: DataFrame) -> DataFrame:
     url = F.col("url")
     derived = {
-        "crawl_id": F.col("history.crawl_session"),
-        "crawl_date": F.transform("history.crawl_session", session_iso),
+        "crawl_id": _per_capture(lambda entry: entry["crawl_session"]),
+        "crawl_date": _per_capture(lambda entry: session_iso(entry["crawl_session"])),
         "crawl_date_first": iso_text("first_crawled"),
         "crawl_date_last": iso_text("last_crawled"),
-        "page_downl_date": F.transform("history.captured_at", iso_text),
+        "page_downl_date": _per_capture(lambda entry: iso_text(entry["captured_at"])),
         "page_downl_date_first": iso_text("first_captured"),
         "page_downl_date_last": iso_text("last_captured"),
         "page_domain": url_domain(url),
         "page_url_id": sha256_id(url),
         "page_space": url_space(url),
     }
-    return versions.where("has_page").withColumns(derived).withColumnsRenamed(_VERSION_FIELDS)
+    return versions.withColumns(derived).withColumnsRenamed(_VERSION_FIELDS)
+
+
+def _per_capture(value: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform("history", lambda each: F.array_repeat(value(each), each["n_captures"].cast("int"))))

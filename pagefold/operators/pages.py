@@ -6,6 +6,8 @@ and of equally long ones the smallest in byte order.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from pagefold.functions.binding import let
 
 IS_BODY = "kind = 'data' AND octet_length(payload) > 0"
 
+# Ids with tied copies are looked up by a hash with this many values, which bounds what is broadcast.
+_TIE_SLOTS = 2**22
+
 
 def copy_rank(payload: str) -> Column:
     """A value that is least for the copy that becomes the page."""
@@ -53,9 +58,26 @@ def page_sizes(data_records: DataFrame) -> DataFrame:
     )
 
 
-def with_headers(pages: DataFrame) -> DataFrame:
-    """Add title, description, publisher and publication time to rows with ``html``."""
-    return pages.withColumns(html.header_fields(F.col("html")))
+def page_facts(data_records: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
+    """``content`` and some short facts about the column ``html`` of every page, without shuffling the bodies.
+
+    The facts are taken from each copy during the scan. Only where the longest copies of an id disagree in
+    them must the bytes decide, and only for those ids are the copies fetched again.
+    """
+    copies = data_records.where(f"{IS_BODY} AND record_id IS NOT NULL")
+    bundle = F.struct(*(value.alias(name) for name, value in facts.items())).alias("facts")
+    longest = (
+        decode(copies)
+        .select(F.expr("record_id AS content"), "n_bytes", bundle)
+        .groupBy("content")
+        .agg(F.expr("min(struct(-n_bytes, facts)).facts AS least"), F.expr("max(struct(n_bytes, facts)).facts AS most"))
+    )
+    tied = longest.where("least != most").selectExpr(f"hash(content) & {_TIE_SLOTS - 1} AS slot").distinct()
+    rivals = copies.join(F.broadcast(tied), F.expr(f"(hash(record_id) & {_TIE_SLOTS - 1}) = slot"), "left_semi")
+    settled = longest.join(pages(rivals).select("content", bundle).hint("merge"), "content", "left")
+    # Always true, but no later filter passes it. One that reached only one use of ``longest`` would double the scan.
+    settled = settled.where("spark_partition_id() >= 0")
+    return settled.selectExpr("content", "IF(least = most, least, facts) AS facts").select("content", "facts.*")
 
 
 def html_fragments(pages: DataFrame) -> DataFrame:

@@ -90,15 +90,28 @@ class Selection:
         """The first day of each window."""
         return [window.start for window in self.windows]
 
-    def records(self, meta_records: DataFrame) -> DataFrame:
-        """The raw records of the selected captures, with their site and window."""
+    @property
+    def period(self) -> DateWindow:
+        """All windows as one."""
+        return DateWindow(self.windows[0].start, self.windows[-1].end)
+
+    def records(self, meta_records: DataFrame, is_sound: Column | None = None) -> DataFrame:
+        """The raw records of the selected captures, with their site and window.
+
+        ``is_sound`` saves checking the records again where it is already known which are captures.
+        """
         in_windows = assign_windows(exclude_urls(meta_records, self.denied), self.windows)
-        sound = in_windows.where(is_capture()).withColumn("site", session_site("crawl_session"))
-        return filter_sites(sound, self.sites)
+        sound = in_windows.where(is_capture() if is_sound is None else is_sound)
+        return filter_sites(sound.withColumn("site", session_site("crawl_session")), self.sites)
 
-    def captures(self, meta_records: DataFrame) -> DataFrame:
+    def captures(self, meta_records: DataFrame, is_sound: Column | None = None) -> DataFrame:
         """The selected captures, typed, with their window. All windows are served by one scan."""
-        return as_captures(self.records(meta_records), "window_from", "window_to")
+        return as_captures(self.records(meta_records, is_sound), "window_from", "window_to")
+
+    def landed(self, captures: DataFrame) -> DataFrame:
+        """The same from captures that are stored by day. The folders of other days are not read."""
+        dated = exclude_urls(captures, self.denied).withColumn("date", F.col("capture_day"))
+        return filter_sites(assign_windows(dated, self.windows).drop("date"), self.sites)
 
 
 def _find_window(windows: Sequence[DateWindow]) -> str:

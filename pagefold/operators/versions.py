@@ -27,12 +27,14 @@ VERSION_SCHEMA = (
     "mime_type string, client_country string, client_lang string"
 )
 
-# The longest capture history that is kept inside one row, which then weighs about 100 MB.
-MAX_INLINE_CAPTURES = 1_000_000
+# A history is sorted in slices of time that hold about this many captures each.
+CAPTURES_PER_CHUNK = 2**14
 
+_ENTRY = ("captured_at", "crawl_session")
 
-def fold_versions(selected: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per version with its first and last capture, plus any further ``aggregates``.
+
+def fold_versions(selected: DataFrame) -> DataFrame:
+    """One row per version with its first and last capture.
 
     Each task folds its own rows before the shuffle, so a content with billions of captures sends
     one row per task. Works on streams as well.
@@ -42,7 +44,6 @@ def fold_versions(selected: DataFrame, **aggregates: Column) -> DataFrame:
         F.expr("count(*) AS n_captures"),
         first_capture().alias("first"),
         last_capture(*LATEST_ATTRIBUTES).alias("last"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     crawled = {f"{end}_crawled": session_time(f"{end}.crawl_session") for end in ("first", "last")}
     return folded.withColumns(crawled).selectExpr(
@@ -52,53 +53,53 @@ def fold_versions(selected: DataFrame, **aggregates: Column) -> DataFrame:
         "last.captured_at AS last_captured",
         *crawled,
         *(f"last.{attribute}" for attribute in LATEST_ATTRIBUTES),
-        *aggregates,
     )
 
 
-def version_sizes(selected: DataFrame) -> DataFrame:
-    """Just the key and ``n_captures`` of every version."""
-    return selected.groupBy(*VERSION_KEY).agg(F.expr("count(*) AS n_captures"))
+def history_entries(selected: DataFrame) -> DataFrame:
+    """The distinct times and sessions of each version's captures, each with its ``n_captures``."""
+    return selected.groupBy(*_ENTRY, *VERSION_KEY).agg(F.expr("count(*) AS n_captures"))
 
 
-def versions_with_history(selected: DataFrame, sizes: DataFrame, max_inline: int = MAX_INLINE_CAPTURES) -> DataFrame:
-    """Versions with ``history``, the sorted list of their captures' times and sessions.
+def with_histories(parts: DataFrame, entries: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Add ``history``, the sorted list of all ``history_entries``, to each ``part`` of some versions' ``n_parts``.
 
-    No task ever gathers more than ``max_inline`` captures. A version that has more by the given
-    ``version_sizes`` has a null history, and ``long_histories`` holds all its captures as rows.
+    Entries of other versions are dropped before anything is gathered. The rest are sorted chunk by chunk, in
+    many tasks, and each part's task strings the chunks together. A list beyond Spark's 2 GB per row is an
+    error; ``numbered_captures`` has no such limit. ``parts`` is read twice.
     """
-    marked = skew_join(selected, _long_versions(sizes, max_inline), VERSION_KEY, "left")
-    entry = "IF(is_long, NULL, struct(captured_at, crawl_session))"
-    history = F.expr(f"IF(count(*) > {max_inline}, NULL, sort_array(collect_list({entry})))")
-    return fold_versions(marked, history=history)
-
-
-def long_histories(selected: DataFrame, max_inline: int = MAX_INLINE_CAPTURES) -> DataFrame:
-    """The ``numbered_captures`` of the versions whose history is too long for a single row."""
-    long = _long_versions(version_sizes(selected), max_inline)
-    return numbered_captures(skew_join(selected, long, VERSION_KEY, "left_semi"))
+    versions = parts.where("part = 0").selectExpr(
+        *VERSION_KEY,
+        "n_parts",
+        "unix_seconds(first_captured) AS since",
+        f"(unix_seconds(last_captured) - since + 1) * {CAPTURES_PER_CHUNK}D / n_captures AS slice_seconds",
+    )
+    time_slice = F.expr("floor((unix_seconds(captured_at) - since) / slice_seconds)")
+    part_key = ["content", "window_from", "part"]
+    chunks = (
+        skew_join(entries, versions, VERSION_KEY)
+        .groupBy("content", "window_from", "n_parts", time_slice)
+        .agg(F.sort_array(F.collect_list(F.struct(*_ENTRY, "n_captures"))).alias("chunk"))
+        .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+    )
+    if partitions:
+        parts, chunks = parts.repartition(partitions, *part_key), chunks.repartition(partitions, *part_key)
+    histories = chunks.groupBy(part_key).agg(F.expr("flatten(sort_array(collect_list(chunk))) AS history"))
+    return parts.join(histories.hint("merge"), part_key)
 
 
 def numbered_captures(selected: DataFrame) -> DataFrame:
     """The entries of each version's history as rows: ``n_captures`` equal ones, the first at ``place`` (from 0)."""
-    entry = ("captured_at", "crawl_session")
-    entries = selected.groupBy(*VERSION_KEY, *entry).agg(F.expr("count(*) AS n_captures"))
-    in_order = SlicedWindow(("content", "window_from"), entry)
-    return in_order.with_running(entries, up_to=Running(F.sum, "n_captures")).select(
+    in_order = SlicedWindow(("content", "window_from"), _ENTRY)
+    return in_order.with_running(history_entries(selected), up_to=Running(F.sum, "n_captures")).select(
         *VERSION_KEY,
         F.expr("up_to - n_captures AS place"),
-        *entry,
+        *_ENTRY,
         session_time("crawl_session").alias("crawled_at"),
         "n_captures",
     )
 
 
-def version_ids(sizes: DataFrame) -> DataFrame:
-    """The content id of each row of ``version_sizes``."""
-    # Always true, but using the count lets Spark share one scan with ``versions_with_history``.
-    return sizes.where("n_captures > 0").select("content")
-
-
 def attach(versions: DataFrame, source: DataFrame, found: str, facts: Mapping[str, Column]) -> DataFrame:
     """Add ``facts``, computed once per row of a source with one row per content, and the flag ``found``."""
     bundle = F.struct(*(value.alias(name) for name, value in facts.items()))
@@ -106,7 +107,3 @@ def attach(versions: DataFrame, source: DataFrame, found: str, facts: Mapping[st
     # Spark would size both sides by their compressed files and might broadcast many times that much.
     joined = versions.join(computed.hint("merge"), "content", "left")
     return joined.selectExpr("* EXCEPT (_facts)", f"_facts IS NOT NULL AS {found}", "_facts.*")
-
-
-def _long_versions(sizes: DataFrame, max_inline: int) -> DataFrame:
-    return sizes.where(f"n_captures > {max_inline}").selectExpr(*VERSION_KEY, "true AS is_long")

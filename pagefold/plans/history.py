@@ -6,8 +6,10 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagefold.archive import Archive
+from pagefold.functions.html import published_date
 from pagefold.operators import dating, history
 from pagefold.operators.pages import page_sizes
 from pagefold.operators.replies import text_ids
@@ -61,4 +63,5 @@ def fragment_lifespans(spark: SparkSession, folder: str) -> DataFrame:
 
 def dated_fragments(archive: Archive) -> DataFrame:
     """The archive's fragments with their dates, their text and their page's publication time."""
-    return dating.date_fragments(archive.captures(), archive.pages(), archive.replies())
+    published = archive.page_facts({"page_published_date": published_date(F.col("html"))})
+    return dating.date_fragments(archive.captures(), published, archive.replies())

@@ -3,36 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.archive import SiteChoice
 from pagefold.functions.html import header_fields
-from pagefold.locations import Location
 from pagefold.operators import documents, versions
-from pagefold.operators.documents import DOCUMENT_SCHEMA
+from pagefold.operators.documents import CAPTURE_LISTS, DOCUMENT_SCHEMA
 from pagefold.operators.events import event_date
 from pagefold.operators.membership import IdFilter
 from pagefold.operators.replies import reply_fragment_list
 from pagefold.operators.selection import DENIED_URL_PARTS, STANDARD_DATES, Dates, window_table
 from pagefold.plans.run import Fragmenter, Run
-from pagefold.session import prefer, run_together
+from pagefold.session import run_together
 from pagefold.sinks.incremental import KeyedTable
-from pagefold.sinks.reports import Tally, write_report
-from pagefold.sinks.scratch import cached, scratch_folder
-from pagefold.sinks.tables import DEFAULT_BATCH_SIZE, WindowedOutput, table_path, write_table
-
-# Beside the documents: the captures of versions whose history is too long to list in a document.
-LONG_HISTORIES = "_long_histories/captures"
-# Each of these contents has over a million captures, so there are few.
-_LONG_CONTENTS = "collect_set(IF(has_page AND history IS NULL, content, NULL))"
-_LISTED_CAPTURES = "coalesce(sum(IF(has_page, bigint(array_size(history)) * array_size(fragments), 0)), 0)"
-
-# Spark's columnar Parquet reader takes thousands of rows at once and fails if a column then exceeds 2 GB.
-MAX_COLUMNAR_CAPTURES = 10_000_000
-READ_LISTS_ROW_BY_ROW = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
+from pagefold.sinks.reports import counts_by_window, report_windows
+from pagefold.sinks.scratch import materialize, scratch_folder
+from pagefold.sinks.tables import DEFAULT_BATCH_SIZE, WindowedOutput, long_list_options, table_path, write_table
 
 
 def select_captures(
@@ -72,12 +61,10 @@ def prefilter_content(
 def page_documents(
     spark: SparkSession, folder: str, sites: SiteChoice = None, dates: Dates = STANDARD_DATES
 ) -> DataFrame:
-    """One search document per version of a stored page, with its header and capture history.
-
-    A history that is too long for one row is null here; ``capture_histories`` has it whole.
-    """
+    """One search document per version of a stored page, with its header and capture history."""
     run = Run.over(spark, folder, sites, dates)
-    return documents.page_documents(run.with_pages(run.versions(history=True), header_fields(F.col("html"))))
+    paged = materialize(run.with_pages(run.versions(), header_fields(F.col("html"))), "paged")
+    return documents.page_documents(paged, versions.history_entries(run.captures))
 
 
 def capture_histories(
@@ -94,9 +81,10 @@ def index_fragments(
     sites: SiteChoice = None,
     dates: Dates = STANDARD_DATES,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    **tasks: int | None,
 ) -> DataFrame:
     """Store one search document per window and fragment of the segmentation service's replies."""
-    return store_documents(Run.over(spark, folder, sites, dates), output, batch_size)
+    return store_documents(Run.over(spark, folder, sites, dates, **tasks), output, batch_size)
 
 
 def index_fragments_from_html(
@@ -106,9 +94,10 @@ def index_fragments_from_html(
     sites: SiteChoice = None,
     dates: Dates = STANDARD_DATES,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    **tasks: int | None,
 ) -> DataFrame:
     """Store the same documents without the service, cutting the HTML up on the cluster."""
-    return store_documents(Run.over(spark, folder, sites, dates, Fragmenter.BLOCKS), output, batch_size)
+    return store_documents(Run.over(spark, folder, sites, dates, Fragmenter.BLOCKS, **tasks), output, batch_size)
 
 
 def index_fragments_by_structure(
@@ -118,9 +107,10 @@ def index_fragments_by_structure(
     sites: SiteChoice = None,
     dates: Dates = STANDARD_DATES,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    **tasks: int | None,
 ) -> DataFrame:
     """Store documents without the service that still keep each post's author, date and text together."""
-    return store_documents(Run.over(spark, folder, sites, dates, Fragmenter.STRUCTURE), output, batch_size)
+    return store_documents(Run.over(spark, folder, sites, dates, Fragmenter.STRUCTURE, **tasks), output, batch_size)
 
 
 def export_index_batches(
@@ -130,9 +120,10 @@ def export_index_batches(
     sites: SiteChoice = None,
     dates: Dates = STANDARD_DATES,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    **tasks: int | None,
 ) -> DataFrame:
     """Write the documents as JSON-lines files for bulk loading, and list what each file holds."""
-    stored = store_documents(Run.over(spark, folder, sites, dates), output, batch_size, "json")
+    stored = store_documents(Run.over(spark, folder, sites, dates, **tasks), output, batch_size, "json")
     return stored.selectExpr(
         "window_from",
         "page_downl_id",
@@ -152,16 +143,19 @@ def export_index_batches(
 def upsert_search_index(
     spark: SparkSession, folder: str, output: str | None = None, sites: SiteChoice = None, dates: Dates = STANDARD_DATES
 ) -> DataFrame:
-    """Apply the windows, oldest first, to a stored index in which a document replaces that of the same id."""
+    """Apply the windows, oldest first, to a stored index in which a document replaces that of the same id.
+
+    A stored document of a later window stays, so an old window can be run again at any time.
+    """
     run = Run.over(spark, folder, sites, dates)
     output = output or scratch_folder(spark, "index")
     index = _index_table(spark, output)
-    with cached(run.with_fragments(run.versions(history=True))) as parsed:
-        for start in run.selection.window_starts:
-            index.upsert(documents.fragment_documents(parsed.where(F.col("window_from") == start), "n_captures"))
-        long_contents, listed_captures = parsed.selectExpr(_LONG_CONTENTS, _LISTED_CAPTURES).first()
-    write_long_histories(run, output, long_contents)
-    keep_readable(spark, listed_captures)
+    held = index.read().selectExpr("id AS held_id", "struct(window_from, page_downl_id) AS held_rank")
+    is_outdated = F.expr("id = held_id AND struct(window_from, page_downl_id) < held_rank")
+    for window in run.selection.windows:
+        parsed = run.parsed.where(F.col("window_from") == window.start)
+        entries = versions.history_entries(run.only(window).captures)
+        index.upsert(documents.fragment_documents(parsed, entries, "n_captures").join(held, is_outdated, "left_anti"))
     return read_search_index(spark, output).selectExpr(
         "id",
         "window_from",
@@ -216,43 +210,29 @@ def read_search_index(spark: SparkSession, path: str) -> DataFrame:
 def store_documents(run: Run, output: str | None, batch_size: int, file_format: str = "parquet") -> DataFrame:
     """Write all windows of a run in one pass, report its counts and return the documents as stored."""
     target = WindowedOutput(run.spark, output or scratch_folder(run.spark, "documents"), file_format, batch_size)
-    counts, rejected = run_together(run.spark, lambda: write_documents(run, target), run.count_rejected)
-    write_report(run.spark, target.folder, counts | {"rejected_records": rejected})
+    write_documents(run, target)
     return target.read(DOCUMENT_SCHEMA, run.selection.window_starts)
 
 
-def write_documents(run: Run, target: WindowedOutput) -> dict[str, Any]:
-    """Replace the run's windows in the target by their documents; return the counts of each stage."""
-    stages = Tally(
-        run.with_fragments(run.versions(history=True)),
-        captures="sum(n_captures)",
-        versions="count(*)",
-        pages="count_if(has_page)",
-        unusable_pages="count_if(has_page AND fragments IS NULL)",
-        documents="sum(IF(has_page, array_size(fragments), 0))",
-        listed_captures=_LISTED_CAPTURES,
-        long_histories=_LONG_CONTENTS,
+def write_documents(run: Run, target: WindowedOutput) -> dict[date, dict[str, int]]:
+    """Replace the run's windows in the target by their documents; report and return each one's counts by stage."""
+    starts, built = run.selection.window_starts, run.documents()
+    stages = {
+        "captures": "sum(n_captures)",
+        "versions": "count(*)",
+        "pages": "count_if(has_page)",
+        "unusable_pages": "count_if(has_page AND n_fragments IS NULL)",
+        "documents": "sum(IF(has_page, n_fragments, 0))",
+    }
+    _, counts = run_together(
+        run.spark,
+        lambda: target.replace(built, starts, long_lists=CAPTURE_LISTS),
+        lambda: counts_by_window(run.parsed, starts, **stages),
     )
-    target.replace(documents.fragment_documents(stages.rows), run.selection.window_starts)
-    counts = stages.counts()
-    write_long_histories(run, target.folder, counts["long_histories"])
-    keep_readable(run.spark, counts["listed_captures"])
+    report_windows(run.spark, target.folder, counts, rejected_records=run.count_rejected())
     return counts
 
 
-def write_long_histories(run: Run, folder: str, contents: list[str]) -> None:
-    """Store as rows those histories of the given contents that their documents could not list."""
-    overflow = WindowedOutput(run.spark, f"{folder}/{LONG_HISTORIES}")
-    if contents or Location(run.spark, overflow.folder).exists():
-        captures = run.captures.where(F.col("content").isin(contents or []))
-        overflow.replace(versions.long_histories(captures, run.max_inline_captures), run.selection.window_starts)
-
-
-def keep_readable(spark: SparkSession, listed_captures: int) -> None:
-    """Let the session read lists row by row if documents list too many captures for the columnar reader."""
-    if listed_captures > MAX_COLUMNAR_CAPTURES:
-        prefer(spark, READ_LISTS_ROW_BY_ROW)
-
-
 def _index_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, f"{DOCUMENT_SCHEMA}, n_captures bigint", ["id"])
+    schema = f"{DOCUMENT_SCHEMA}, n_captures bigint"
+    return KeyedTable(spark, path, schema, ["id"], options=long_list_options(CAPTURE_LISTS))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.archive import Archive, SiteChoice
 from pagefold.functions.html import page_title, text_pieces
 from pagefold.functions.text import sha256_id
+from pagefold.locations import Location
 from pagefold.operators.captures import as_captures, count_by_reason, is_capture, rejected_records
 from pagefold.operators.deliveries import VersionStore, accepted_captures, check_lines, line_outcomes
 from pagefold.operators.pages import decode
@@ -16,17 +19,21 @@ from pagefold.plans.run import Run
 from pagefold.session import configure, run_together
 from pagefold.sinks.reports import Tally, write_report
 from pagefold.sinks.scratch import materialize, scratch_folder
-from pagefold.sinks.tables import table_path, write_table
+from pagefold.sinks.tables import table_path, write_new_tables, write_table
 from pagefold.sources.files import list_warc_files, read_delivery_files, read_html_files
 from pagefold.sources.records import read_containers, unpack_data, unpack_metadata
 from pagefold.sources.schemas import META_COLUMNS
 from pagefold.sources.warc import responses_as_metadata, warc_records, warc_responses
 
 _AS_DATA_RECORD = ("content AS record_id", "'data' AS kind", "payload")
+_DELIVERY_TABLES = ("delivered_captures", "rejected_lines")
 
 
 def land_captures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the typed captures as the table ``captures``, partitioned by day, and count what is dropped."""
+    """Store the typed captures as the table ``captures``, partitioned by day, and count what is dropped.
+
+    With the archive's own folder as ``output``, later jobs start from that table.
+    """
     output = output or scratch_folder(spark, "landed")
     records = Tally(
         Archive(spark, folder).table("meta_records").withColumn("is_capture", is_capture()),
@@ -55,22 +62,29 @@ def land_pages(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 
 def ingest_delivery_lines(
-    spark: SparkSession, folder: str, output: str | None = None, files: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files: str | None = None,
+    delivery_no: int | None = None,
 ) -> DataFrame:
     """Account for every delivered JSON line, of the archive's table or of a folder of ``files``.
 
-    Sound records go once to the table ``delivered_captures``, broken lines to ``rejected_lines``.
+    Sound records go once to the table ``delivered_captures``, broken lines to ``rejected_lines``. Both have a
+    partition per delivery, and a run replaces only its own. Unless ``files`` come with a ``delivery_no``, they get
+    the next free number, or the one that the same lines got before.
     """
     archive = Archive(spark, folder)
     output = output or scratch_folder(spark, "landed")
     lines = read_delivery_files(spark, files) if files else archive.table("delivery_lines")
     checked = materialize(check_lines(lines), "lines")
+    if files:
+        number = _number_delivery(checked, output) if delivery_no is None else delivery_no
+        checked = checked.withColumn("delivery_no", F.lit(number))
     broken = checked.where("status IN ('malformed', 'invalid')").select("line_id", "delivery_no", "status", "line")
-    run_together(
-        spark,
-        lambda: write_table(accepted_captures(checked), output, "delivered_captures"),
-        lambda: write_table(broken, output, "rejected_lines"),
-    )
+    tables = zip((accepted_captures(checked), broken), _DELIVERY_TABLES)
+    writes = (partial(write_table, rows, output, name, "delivery_no", keep_others=True) for rows, name in tables)
+    run_together(spark, *writes)
     return line_outcomes(checked)
 
 
@@ -95,11 +109,8 @@ def extract_subarchive(
     run = Run.over(spark, folder, sites, dates)
     output = output or scratch_folder(spark, "archive")
     selected = run.selection.records(run.archive.table("meta_records")).selectExpr(*META_COLUMNS)
-    metadata, bodies = run_together(
-        spark,
-        lambda: write_table(selected, output, "meta_records", replace=False),
-        lambda: write_table(run.bodies().selectExpr(*_AS_DATA_RECORD), output, "data_records", replace=False),
-    )
+    pages = run.bodies().selectExpr(*_AS_DATA_RECORD)
+    metadata, bodies = write_new_tables(output, meta_records=selected, data_records=pages)
     stored = bodies.selectExpr(
         "record_id AS content", "bigint(octet_length(payload)) AS n_bytes", "sha2(payload, 256) AS payload_sha"
     )
@@ -155,12 +166,7 @@ def read_warc_files(spark: SparkSession, folder: str, output: str | None = None,
     responses = warc_responses(records)
     bodies = responses.where("payload IS NOT NULL").selectExpr(*_AS_DATA_RECORD).dropDuplicates(["record_id"])
     damaged = records.where("problem IS NOT NULL").select("file_name", "record_no", "problem")
-    run_together(
-        spark,
-        lambda: write_table(responses_as_metadata(responses), output, "meta_records", replace=False),
-        lambda: write_table(bodies, output, "data_records", replace=False),
-        lambda: write_table(damaged, output, "damaged_files"),
-    )
+    write_new_tables(output, meta_records=responses_as_metadata(responses), data_records=bodies, damaged_files=damaged)
     write_report(spark, output, counted.counts())
     return responses.drop("mime_type", "payload")
 
@@ -173,14 +179,24 @@ def unpack_containers(spark: SparkSession, files: str, output: str | None = None
     output = output or scratch_folder(spark, "archive")
     envelopes = read_containers(configure(spark), files, file_format)
     is_data = F.expr("kind <=> 'data' OR payload IS NOT NULL")
-    run_together(
-        spark,
-        lambda: write_table(unpack_metadata(envelopes.where(~is_data)), output, "meta_records", replace=False),
-        lambda: write_table(unpack_data(envelopes.where(is_data)), output, "data_records", replace=False),
-    )
+    metadata, bodies = unpack_metadata(envelopes.where(~is_data)), unpack_data(envelopes.where(is_data))
+    write_new_tables(output, meta_records=metadata, data_records=bodies)
     return Archive(spark, output)
 
 
+def _number_delivery(lines: DataFrame, output: str) -> int:
+    """The number that these lines have in the output, or a new one, which is noted there under their digest."""
+    spark = lines.sparkSession
+    (digest,) = lines.selectExpr("md5(concat_ws(' ', count(*), sum(CAST(xxhash64(line) AS decimal(38)))))").first()
+    numbers = dict(name.split("=") for name in Location(spark, f"{output}/_deliveries").names())
+    if digest not in numbers:
+        folders = (name for table in _DELIVERY_TABLES for name in Location(spark, table_path(output, table)).names())
+        used = [*numbers.values(), *(name.removeprefix("delivery_no=") for name in folders)]
+        numbers[digest] = max(map(int, filter(str.isdigit, used)), default=0) + 1
+        Location(spark, f"{output}/_deliveries/{digest}={numbers[digest]}").write_text()
+    return int(numbers[digest])
+
+
 def _add_bodies(bodies: DataFrame, archive: Archive) -> None:
     records = bodies.selectExpr(*_AS_DATA_RECORD)
     if archive.has("data_records"):

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagefold.archive import Archive
+from pagefold.functions.html import header_fields
 from pagefold.operators.custom_parser import Parser, apply_parser
-from pagefold.operators.pages import html_fragments, with_headers
+from pagefold.operators.pages import html_fragments
 from pagefold.operators.replies import date_readings, reply_fragments
 from pagefold.operators.segmentation import segment_pages
 from pagefold.session import ship_with_tasks
@@ -21,7 +23,7 @@ ship_with_tasks(__name__)
 
 def page_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Title, description, publisher and publication time of every page."""
-    return with_headers(Archive(spark, folder).pages().select("content", "html")).drop("html")
+    return Archive(spark, folder).page_facts(header_fields(F.col("html")))
 
 
 def split_fragments(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 
 from pagefold.archive import Archive, SiteChoice
 from pagefold.functions.html import fragment_date_texts, header_fields, page_title
-from pagefold.operators.captures import count_by_reason, rejected_records
+from pagefold.operators.captures import FAULT_REASONS, first_fault
 from pagefold.operators.documents import fragment_documents
 from pagefold.operators.events import event_date, page_events
 from pagefold.operators.membership import IdFilter
-from pagefold.operators.pages import best_copies, decode, html_fragment_list, page_sizes
+from pagefold.operators.pages import best_copies, decode, html_fragment_list, page_facts, page_sizes
 from pagefold.operators.replies import latest_replies, read_replies, reply_fragment_list
 from pagefold.operators.segmentation import segment_lists
-from pagefold.operators.selection import DENIED_URL_PARTS, STANDARD_DATES, Dates, DateWindow, Selection, date_windows
-from pagefold.operators.versions import (
-    MAX_INLINE_CAPTURES,
-    attach,
-    fold_versions,
-    version_ids,
-    version_sizes,
-    versions_with_history,
+from pagefold.operators.selection import (
+    DENIED_URL_PARTS,
+    STANDARD_DATES,
+    Dates,
+    DateWindow,
+    Selection,
+    date_windows,
+    filter_window,
 )
+from pagefold.operators.versions import attach, fold_versions, history_entries
+from pagefold.sinks.reports import Tally
 from pagefold.sinks.scratch import materialize
 
 # Below this size, shuffling the whole content archive costs less than summarising the wanted ids first.
@@ -47,18 +49,18 @@ class Run:
     """One selection of one archive.
 
     Versions, pages and replies are each reduced to one row per content (and window) before they
-    meet, so their joins have no hot keys and share one partitioning. A body crosses the network
-    once and is parsed once, however many windows hold it.
+    meet, so their joins have no hot keys and share one partitioning. Header facts are taken during
+    the scan. A body crosses the network only if it must be cut up, and then once.
 
-    Spark sizes tasks by their bytes. ``parse_partitions`` fixes their number instead, for work that
-    is slow per byte or that must not overrun a service.
+    Spark sizes tasks by their bytes. ``parse_partitions`` fixes the number of those that cut pages up or
+    send them to a service instead, and ``partitions`` the number of those that write the results.
     """
 
     archive: Archive
     selection: Selection
     fragmenter: Fragmenter = Fragmenter.REPLIES
+    partitions: int | None = None
     parse_partitions: int | None = None
-    max_inline_captures: int = MAX_INLINE_CAPTURES
     prefilter_from_bytes: int = PREFILTER_FROM_BYTES
 
     @classmethod
@@ -70,10 +72,11 @@ class Run:
         dates: Dates = STANDARD_DATES,
         fragmenter: Fragmenter = Fragmenter.REPLIES,
         denied: Sequence[str] = DENIED_URL_PARTS,
+        **tasks: int | None,
     ) -> Run:
-        """A run over the archive in a folder."""
+        """A run over the archive in a folder. ``tasks`` may set ``partitions`` and ``parse_partitions``."""
         archive = Archive(spark, folder)
-        return cls(archive, Selection(archive.sites(sites), date_windows(dates), denied), fragmenter)
+        return cls(archive, Selection(archive.sites(sites), date_windows(dates), denied), fragmenter, **tasks)
 
     def only(self, *windows: DateWindow) -> Run:
         """The same run, limited to some consecutive windows."""
@@ -87,31 +90,32 @@ class Run:
     @cached_property
     def captures(self) -> DataFrame:
         """The selected captures."""
+        if self.archive.has("captures"):
+            return self.selection.landed(self.archive.captures())
         return self.selection.captures(self.archive.table("meta_records"))
 
-    def count_rejected(self) -> dict[str, int]:
-        """How many metadata records of the archive no run can use, by reason."""
-        return count_by_reason(rejected_records(self.archive.table("meta_records")))
+    def versions(self) -> DataFrame:
+        """The selected versions. They are folded once and stored, because every later step starts from them."""
+        return self._folded[0]
 
-    def versions(self, history: bool = False) -> DataFrame:
-        """The selected versions, with or without the list of their captures."""
-        if history:
-            return versions_with_history(self.captures, self._sizes, self.max_inline_captures)
-        return fold_versions(self.captures)
+    def count_rejected(self) -> dict[str, int]:
+        """How many raw records dated within the run are no captures, by reason. It takes no scan of its own."""
+        return self._folded[1]
 
     def bodies(self, without: DataFrame | None = None) -> DataFrame:
         """The best stored copy of every selected content, except the contents named in ``without``."""
         bodies = self._wanted(best_copies(self._narrowed("data_records", "record_id")))
-        if without is not None:
-            bodies = bodies.join(without, "content", "left_anti")
-        return bodies.repartition(self.parse_partitions) if self.parse_partitions else bodies
+        return bodies if without is None else bodies.join(without, "content", "left_anti")
+
+    def spread(self, bodies: DataFrame) -> DataFrame:
+        """The bodies decoded, in ``parse_partitions`` tasks if that is set."""
+        return decode(bodies.repartition(self.parse_partitions, "content") if self.parse_partitions else bodies)
 
     def with_pages(self, versions: DataFrame, facts: Mapping[str, Column] | None = None) -> DataFrame:
-        """Add ``has_page`` and facts about the column ``html``. Without facts no body is shuffled."""
-        if facts is None:
-            sizes = page_sizes(self._narrowed("data_records", "record_id"))
-            return attach(versions, sizes, "has_page", {"n_bytes": F.col("n_bytes")})
-        return attach(versions, decode(self.bodies()), "has_page", facts)
+        """Add ``has_page`` and short facts about the column ``html``, or else the page's size."""
+        records = self._narrowed("data_records", "record_id")
+        found = page_sizes(records) if facts is None else page_facts(records, facts)
+        return attach(versions, found, "has_page", {name: F.col(name) for name in facts or ["n_bytes"]})
 
     def with_titles(self, versions: DataFrame) -> DataFrame:
         """Add ``has_page`` and ``page_title``."""
@@ -126,48 +130,61 @@ class Run:
         """Add the page's header and its ``fragments``, which are null if it could not be cut up."""
         page = F.col("html")
         if self.fragmenter is Fragmenter.BLOCKS:
-            return self.with_pages(versions, header_fields(page) | {"fragments": html_fragment_list(page)})
-        headed = self.with_pages(versions, header_fields(page))
+            return self._with_cut_pages(versions, header_fields(page) | {"fragments": html_fragment_list(page)})
         if self.fragmenter is Fragmenter.STRUCTURE:
+            headed = self._with_cut_pages(versions, header_fields(page))
             return self._with_segments(headed, {"fragments": F.col("segments")})
+        headed = self.with_pages(versions, header_fields(page))
         return self.with_replies(headed, {"fragments": reply_fragment_list(F.col("objects"))})
 
     def with_event_facts(self, versions: DataFrame) -> DataFrame:
         """Add ``page_title`` and ``event_date``, reading no more of a page than that takes."""
+        page = F.col("html")
+        title = {"page_title": page_title(page)}
         if self.fragmenter is Fragmenter.BLOCKS:
-            page = F.col("html")
-            facts = {"page_title": page_title(page), "event_date": event_date(fragment_date_texts(page))}
-            return self.with_pages(versions, facts)
-        titled = self.with_titles(versions)
+            return self.with_pages(versions, title | {"event_date": event_date(fragment_date_texts(page))})
         if self.fragmenter is Fragmenter.STRUCTURE:
             earliest = F.expr("array_min(transform(segments, segment -> get(segment.frag_date, 0)))")
-            return self._with_segments(titled, {"event_date": earliest})
+            return self._with_segments(self._with_cut_pages(versions, title), {"event_date": earliest})
+        titled = self.with_pages(versions, title)
         return self.with_replies(titled, {"event_date": event_date(F.col("objects.date"))}, "date")
 
-    def documents(self) -> DataFrame:
-        """The run's search documents, one per fragment and window."""
-        return fragment_documents(self.with_fragments(self.versions(history=True)))
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The versions ``with_fragments`` and their ``n_fragments``, stored so that no page is parsed twice."""
+        return materialize(self.with_fragments(self.versions()).withColumn("n_fragments", F.array_size("fragments")))
+
+    def documents(self, *keep: str) -> DataFrame:
+        """The run's search documents, one per fragment and window, with the columns of the version to ``keep``."""
+        return fragment_documents(self.parsed, history_entries(self.captures), *keep, partitions=self.partitions)
 
     def events(self) -> DataFrame:
         """The run's events, one per titled and dated version."""
         return page_events(self.with_event_facts(self.versions()))
 
+    def _with_cut_pages(self, versions: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
+        return attach(versions, self.spread(self.bodies()), "has_page", facts)
+
     def _with_segments(self, versions: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
-        return attach(versions, segment_lists(decode(self.bodies())), "has_segments", facts)
+        return attach(versions, segment_lists(self.spread(self.bodies())), "has_segments", facts)
 
     @cached_property
-    def _is_large(self) -> bool:
-        return self.archive.size("data_records") >= self.prefilter_from_bytes
+    def _folded(self) -> tuple[DataFrame, dict[str, int]]:
+        if self.archive.has("captures"):
+            return materialize(fold_versions(self.captures), "versions"), {}
+        records = filter_window(self.archive.table("meta_records"), self.selection.period)
+        counts = {why: f"count_if(fault = '{why}' AND kind IS DISTINCT FROM 'header')" for why in FAULT_REASONS}
+        checked = Tally(records.withColumn("fault", first_fault()["reason"]), **counts)
+        versions = materialize(fold_versions(self.selection.captures(checked.rows, F.isnull("fault"))), "versions")
+        return versions, {reason: count for reason, count in checked.counts().items() if count}
 
     @cached_property
-    def _sizes(self) -> DataFrame:
-        """Stored for a large archive, so that its metadata is scanned only twice: to count, and to fold."""
-        sizes = version_sizes(self.captures)
-        return materialize(sizes, "version-sizes") if self._is_large else sizes
+    def _is_large(self) -> bool:
+        return self.archive.size("data_records") >= self.prefilter_from_bytes
 
     @cached_property
     def _id_filter(self) -> IdFilter:
-        return IdFilter.build(self._sizes, "content")
+        return IdFilter.build(self.versions(), "content")
 
     def _narrowed(self, table: str, id_column: str) -> DataFrame:
         """A table without most of the rows that the run does not need, dropped before any shuffle."""
@@ -177,4 +194,4 @@ class Run:
         return rows
 
     def _wanted(self, rows: DataFrame) -> DataFrame:
-        return rows.join(version_ids(self._sizes), "content", "left_semi")
+        return rows.join(self.versions(), "content", "left_semi")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -55,6 +56,18 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``prefer`` for a while only."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    prefer(spark, unset)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for this much input; Spark merges those that turn out small."""
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -47,3 +48,20 @@ def write_report(spark: SparkSession, folder: str, report: Mapping[str, Any]) ->
     text = json.dumps(report, default=str, sort_keys=True)
     _log.info("%s: %s", folder, text)
     Location(spark, f"{folder}/{REPORT_FILE}").write_text(text + "\n")
+
+
+def counts_by_window(rows: DataFrame, windows: Sequence[date], **aggregates: str) -> dict[date, dict[str, int]]:
+    """The aggregates for each of the windows that start on the given days, 0 where it has no rows."""
+    counted = rows.groupBy("window_from").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    found = {row.window_from: row.asDict() for row in counted.collect()}
+    return {start: {name: found.get(start, {}).get(name) or 0 for name in aggregates} for start in windows}
+
+
+def report_windows(spark: SparkSession, folder: str, counts: Mapping[date, Mapping[str, int]], **more: Any) -> None:
+    """Replace some ``windows`` in a folder's report. Those of earlier runs stay, and the totals cover all of them."""
+    report = Location(spark, f"{folder}/{REPORT_FILE}")
+    earlier = json.loads(report.read_text() or "{}") if report.exists() else {}
+    windows = earlier.get("windows", {}) | {str(start): figures for start, figures in counts.items()}
+    names = {name for figures in windows.values() for name in figures}
+    totals = {name: sum(figures.get(name, 0) for figures in windows.values()) for name in names}
+    write_report(spark, folder, totals | {"windows": windows} | more)

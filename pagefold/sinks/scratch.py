@@ -18,6 +18,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from pagefold.locations import Location
+from pagefold.session import preferring
 from pagefold.sinks.reports import Tally
 
 _log = logging.getLogger(__name__)
@@ -76,13 +77,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     This suits a series of large steps that each ``materialize`` their result and never need them again.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
+    with preferring(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         yield
-    finally:
-        spark.conf.set(setting, before)
 
 
 def _remove_own_folder(folder: Location) -> None:

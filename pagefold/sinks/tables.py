@@ -5,29 +5,71 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from pagefold.functions.dates import ISO_FORMAT
 from pagefold.locations import Location
+from pagefold.session import run_together
 
 DEFAULT_BATCH_SIZE = 5000
 
 
-def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str, replace: bool = True) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str, keep_others: bool = False) -> DataFrame:
     """Store rows as the Parquet table ``name`` of a folder and return them as stored.
 
-    An earlier table of that name is replaced and the rest of the folder is left alone. Tables that
-    cannot be derived again, like those of an archive, pass ``replace=False`` to make that an error.
+    An earlier table of that name is replaced and the rest of the folder is left alone. With
+    ``keep_others``, only those of its partitions are replaced for which there are new rows.
     """
     path = table_path(folder, name)
-    mode = "overwrite" if replace else "errorifexists"
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, partition_by or None)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(path, "overwrite", partition_by or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored
 
 
+def write_new_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Store tables that belong together and cannot be derived again, like an archive's, and return them as stored.
+
+    They are written aside, committed by one marker and then moved into place. A call after a stop starts over
+    if there is no marker, and else finishes the moves. A table that is already there is never replaced.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    marker = Location(spark, f"{folder}/_committed")
+
+    def present(place: str) -> list[str]:
+        return [name for name in tables if Location(spark, table_path(place, name)).exists()]
+
+    staging = marker.read_text() if marker.exists() else ""
+    if not (staging and present(f"{folder}/{staging}")):
+        if existing := present(folder):
+            raise FileExistsError(f"{folder} already has the table {existing[0]}")
+        staging = f"_staging-{uuid4().hex}"
+        writes = (partial(write_table, rows, f"{folder}/{staging}", name) for name, rows in tables.items())
+        run_together(spark, *writes)
+        marker.write_text(staging)
+    for name in present(f"{folder}/{staging}"):
+        Location(spark, table_path(f"{folder}/{staging}", name)).move_to(table_path(folder, name))
+    return [spark.read.schema(rows.schema).parquet(table_path(folder, name)) for name, rows in tables.items()]
+
+
+def long_list_options(columns: Sequence[str]) -> dict[str, str]:
+    """Parquet settings under which any session can read lists of millions of elements back.
+
+    Spark's columnar reader decodes a row group's rows together. Such lists shrink to almost nothing in a
+    dictionary or a strong codec, so without both, and checked after every row, a small row group stays small.
+    """
+    return {f"parquet.enable.dictionary#{column}.list.element": "false" for column in columns} | {
+        "compression": "snappy",
+        "parquet.block.size": str(8 * 2**20),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "1",
+    }
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` of a folder lies."""
     return f"{folder}/{name}.parquet"
@@ -55,14 +97,17 @@ class WindowedOutput:
     file_format: str = "parquet"
     batch_size: int = 0
 
-    def replace(self, rows: DataFrame, windows: Sequence[date]) -> None:
+    def replace(self, rows: DataFrame, windows: Sequence[date], long_lists: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the windows that start on the given days.
 
         Other windows stay untouched, and so does everything if the job fails before its commit.
+        ``long_lists`` names the columns whose lists have no bound.
         """
         rerun = {f"{self._key}={window}" for window in windows} & set(Location(self.spark, self.folder).names())
         old_files = {name: Location(self.spark, f"{self.folder}/{name}").any_name() for name in rerun}
         writer = self._writer(rows.withColumn(self._key, rows["window_from"]))
+        if long_lists and self.file_format == "parquet":
+            writer = writer.options(**long_list_options(long_lists))
         writer.save(self.folder, partitionBy=self._key, partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over windows without rows, which would keep those of an earlier run.
         for name, old_file in old_files.items():

@@ -11,18 +11,20 @@ from pagefold.operators.selection import Selection, Sites, filter_sites
 from pagefold.operators.skew import skew_join
 from pagefold.operators.versions import VERSION_KEY, VERSION_SCHEMA, fold_versions
 from pagefold.session import run_together
-from pagefold.sinks.incremental import LogTable
+from pagefold.sinks.incremental import by_day, by_hash
 from pagefold.sinks.scratch import cached
 from pagefold.sources.schemas import TABLE_SCHEMAS
 from pagefold.streaming.job import StreamJob
 
+_PAIRED = ("record_id", "content", "url", "captured_at")
+
 
 class CaptureLanding(StreamJob):
     """Stores each arriving capture once, however much later it is sent again, and quarantines invalid records."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.captures = self._log_table("captures", CAPTURE_SCHEMA)
+        self.captures = self._log_table("captures", CAPTURE_SCHEMA, layout=by_day("captured_at"))
         rejected = f"{TABLE_SCHEMAS['meta_records']}, reason string, bad_value string"
         self.quarantine = self._log_table("quarantine", rejected)
 
@@ -30,9 +32,10 @@ class CaptureLanding(StreamJob):
         return meta_records
 
     def apply(self, changes: DataFrame, label: str) -> None:
+        # The table itself is the memory of which records were seen, so no stream state grows beside it.
         run_together(
             self.spark,
-            lambda: _append_new(self.captures, captures(changes), label),
+            lambda: self.captures.append(self.captures.unseen(captures(changes), "record_id"), label),
             lambda: self.quarantine.append(rejected_records(changes), label),
         )
 
@@ -79,32 +82,32 @@ class AvailabilityTracking(StreamJob):
 class PagePairing(StreamJob):
     """Pairs captures with their bodies when metadata and content arrive apart, either first, by any delay.
 
-    Captures and page sizes are stored side by side and joined on reading. One arriving body thus
-    completes all captures that wait for it by writing a single row, even if there are billions.
+    An arriving capture takes the size of its page if that is known. An arriving body that sets or raises
+    the size completes the stored captures of its content. Both look only into their contents' buckets.
     """
 
     inputs = ("meta_records", "data_records")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        waiting = "record_id string, content string, url string, captured_at timestamp"
-        self.captures = self._log_table("captures", waiting)
-        self.sizes = self._keyed_table("page_sizes", "content string, n_bytes bigint", ["content"])
+        pair = "record_id string, content string, url string, captured_at timestamp, has_page boolean, n_bytes bigint"
+        layout = by_hash("content")
+        self.pairs = self._keyed_table("pairs", pair, ["record_id", "content"], layout=layout)
+        self.sizes = self._keyed_table("page_sizes", "content string, n_bytes bigint", ["content"], layout=layout)
 
     def changes(self, meta_records: DataFrame, data_records: DataFrame) -> DataFrame:
-        arrived = captures(meta_records).select(*self.captures.columns)
-        return arrived.unionByName(page_sizes(data_records), allowMissingColumns=True)
+        return captures(meta_records).select(*_PAIRED).unionByName(page_sizes(data_records), allowMissingColumns=True)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         with cached(changes):
-            self.sizes.upsert(changes.where("record_id IS NULL"), label)
-            _append_new(self.captures, changes.where("record_id IS NOT NULL"), label)
+            bodies = changes.where("record_id IS NULL").select("content", "n_bytes")
+            self.sizes.upsert(bodies, label)
+            arrived = changes.where("record_id IS NOT NULL").select(*_PAIRED)
+            paired = skew_join(arrived, self.sizes.read(arrived.select("content").distinct()), "content", "left")
+            held = self.pairs.read(bodies.select("content")).selectExpr(*_PAIRED, "n_bytes AS held_bytes")
+            completed = skew_join(held, bodies, "content").where("held_bytes IS DISTINCT FROM n_bytes")
+            changed = paired.unionByName(completed.drop("held_bytes")).distinct()
+            self.pairs.upsert(changed.selectExpr("*", "n_bytes IS NOT NULL AS has_page"), label)
 
     def read(self) -> DataFrame:
-        paired = skew_join(self.captures.read(), self.sizes.read(), "content", "left")
-        return paired.selectExpr(*self.captures.columns, "n_bytes IS NOT NULL AS has_page", "n_bytes")
-
-
-def _append_new(table: LogTable, arrived: DataFrame, label: str) -> None:
-    """The table itself is the memory of which records were seen, so no stream state grows beside it."""
-    table.append(table.unseen(arrived, "record_id", "captured_at"), label)
+        return self.pairs.read()

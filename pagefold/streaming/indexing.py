@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagefold.functions.html import header_fields
-from pagefold.operators.documents import DOCUMENT_SCHEMA, fragment_documents, latest_documents
+from pagefold.operators.documents import CAPTURE_LISTS, DOCUMENT_SCHEMA, fragment_documents, latest_documents
 from pagefold.operators.events import EVENT_SCHEMA, describe_events, event_date
 from pagefold.operators.pages import best_copies, copy_rank, decode, html_fragment_list
 from pagefold.operators.replies import read_replies
 from pagefold.operators.skew import top_per_group
-from pagefold.operators.versions import attach
-from pagefold.plans.indexing import keep_readable, write_long_histories
+from pagefold.operators.versions import attach, history_entries
 from pagefold.plans.run import Run
-from pagefold.sinks.reports import Tally
-from pagefold.sinks.scratch import cached, materialize
+from pagefold.sinks.incremental import LogTable, by_hash
+from pagefold.sinks.scratch import cached, scratch_folder
+from pagefold.sinks.tables import long_list_options
 from pagefold.streaming.job import StreamJob
 
 
@@ -30,22 +29,26 @@ class SearchIndexing(StreamJob):
     def __init__(self, run: Run, folder: str) -> None:
         super().__init__(run.spark, folder)
         self.run = run
-        self.copies = self._log_table("indexed_copies", "content string, size int, digest string, payload binary")
-        self.documents = self._keyed_table("documents", DOCUMENT_SCHEMA, ["page_downl_id"])
+        copy = "content string, size int, digest string, payload binary"
+        self.copies = self._log_table("indexed_copies", copy, layout=by_hash("content"))
+        options = long_list_options(CAPTURE_LISTS)
+        self.documents = self._keyed_table("documents", DOCUMENT_SCHEMA, ["page_downl_id"], options=options)
 
     def changes(self, data_records: DataFrame) -> DataFrame:
         return data_records
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        with cached(best_copies(changes).join(self._latest_versions, "content", "left_semi")) as offered:
-            better = self.copies.append(self._improvements(offered), label)
+        with cached(best_copies(changes)) as arrived:
+            versions = self._latest_versions.read(near=arrived)
+            better = self.copies.append(self._improvements(arrived.join(versions, "content", "left_semi")), label)
         page = F.col("html")
         facts = header_fields(page) | {"fragments": html_fragment_list(page)}
-        versions = self._latest_versions.join(better, "content", "left_semi")
-        documents = fragment_documents(attach(versions, decode(better), "has_page", facts))
-        # A better copy may show no text at all, and must still take the earlier documents away.
-        removals = better.selectExpr("content AS page_downl_id")
-        self.documents.upsert(documents.unionByName(removals, allowMissingColumns=True), label, delete_if="id IS NULL")
+        parsed = attach(versions.join(better, "content", "left_semi"), decode(better), "has_page", facts)
+        with cached(parsed.withColumn("n_fragments", F.array_size("fragments"))) as parsed:
+            documents = fragment_documents(parsed, self._entries.read(near=better))
+            # A better copy may show no text at all, and must still take the earlier documents away.
+            changed = documents.unionByName(better.selectExpr("content AS page_downl_id"), allowMissingColumns=True)
+            self.documents.upsert(changed, label, delete_if="id IS NULL")
 
     def read(self) -> DataFrame:
         return latest_documents(self.documents.read())
@@ -53,28 +56,25 @@ class SearchIndexing(StreamJob):
     def _improvements(self, offered: DataFrame) -> DataFrame:
         """The offered copies that beat every indexed copy of their content.
 
-        Size and digest decide nearly always. Stored payloads are read only from the files that hold
+        Size and digest decide nearly always. Stored payloads are read only from the buckets that hold
         a different copy of the same size.
         """
         offered = offered.selectExpr("*", "octet_length(payload) AS size", "sha2(payload, 256) AS digest")
-        held = self.copies.read().selectExpr("content", "struct(size, digest, input_file_name() AS file) AS held")
-        ties = offered.join(held, "content").where("held.size = size AND held.digest != digest")
-        files = [unquote(file) for (file,) in ties.select("held.file").distinct().collect()]
-        payloads = self.spark.read.schema(self.copies.schema).parquet(*files).selectExpr("content", "payload AS rival")
-        outsized = offered.join(held, "content").where("held.size > size OR held.digest = digest")
+        held = self.copies.read(near=offered).selectExpr("content", "struct(size, digest) AS held")
+        compared = offered.drop("payload").join(held, "content")
+        ties = compared.where("held.size = size AND held.digest != digest")
+        payloads = self.copies.read(near=ties).selectExpr("content", "payload AS rival")
+        outsized = compared.where("held.size > size OR held.digest = digest")
         outranked = offered.join(payloads, "content").where(copy_rank("rival") < copy_rank("payload"))
         return offered.join(outsized.select("content").union(outranked.select("content")), "content", "left_anti")
 
     @cached_property
-    def _latest_versions(self) -> DataFrame:
-        latest = top_per_group(self.run.versions(history=True), ["content"], [F.desc("window_from")], 1)
-        counted = Tally(latest, long="collect_set(IF(history IS NULL, content, NULL))", most="max(array_size(history))")
-        stored = materialize(counted.rows, "versions")
-        counts = counted.counts()
-        write_long_histories(self.run, self.folder, counts["long"])
-        rows_at_once = int(self.spark.conf.get("spark.sql.parquet.columnarReaderBatchSize"))
-        keep_readable(self.spark, counts["most"] * rows_at_once)
-        return stored
+    def _latest_versions(self) -> LogTable:
+        return _by_content(top_per_group(self.run.versions(), ["content"], [F.desc("window_from")], 1))
+
+    @cached_property
+    def _entries(self) -> LogTable:
+        return _by_content(history_entries(self.run.captures))
 
 
 class EventTracking(StreamJob):
@@ -96,13 +96,21 @@ class EventTracking(StreamJob):
         with cached(changes):
             # A join skips rows that can have no partner, but the batch must be read to its end.
             changes.count()
-            events = describe_events(self._titled_versions.join(changes, "content"))
+            events = describe_events(self._titled_versions.read(near=changes).join(changes, "content"))
             self.events.upsert(events, label, delete_if="event_date IS NULL")
 
     def read(self) -> DataFrame:
         return self.events.read()
 
     @cached_property
-    def _titled_versions(self) -> DataFrame:
+    def _titled_versions(self) -> LogTable:
         titled = self.run.with_titles(self.run.versions()).where("page_title IS NOT NULL")
-        return materialize(titled.select("window_from", "content", "url", "page_title"), "versions")
+        return _by_content(titled.select("window_from", "content", "url", "page_title"))
+
+
+def _by_content(rows: DataFrame) -> LogTable:
+    """Fixed rows as a scratch table in which each batch looks up just its own contents."""
+    spark = rows.sparkSession
+    table = LogTable(spark, scratch_folder(spark, "lookup"), rows.schema.toDDL(), layout=by_hash("content"))
+    table.append(rows, "all")
+    return table

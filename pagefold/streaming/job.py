@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pagefold.session import configure
+from pagefold.session import configure, preferring
 from pagefold.sinks.incremental import KeyedTable, LogTable, SteppedTable
 from pagefold.sources.schemas import TABLE_SCHEMAS
 
@@ -58,22 +59,26 @@ class StreamJob(ABC):
         """The current result."""
 
     def start(self, *arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: keep going with a batch ``every`` interval, or stop after what has arrived by now."""
+        """Start or resume: keep going with a batch ``every`` interval, or stop after what has arrived by now.
+
+        State is kept on the executors' disks, unless the session names a state store of its own.
+        """
         writer = self.changes(*arrivals).writeStream.outputMode("update").foreachBatch(self._apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/_progress")
+        with preferring(arrivals[0].sparkSession, STATE_ON_DISK):
+            return writer.start(checkpointLocation=f"{self.folder}/_progress")
 
     def catch_up(self, *arrivals: DataFrame) -> DataFrame:
         """Work through everything that has arrived by now and return the current result."""
         self.start(*arrivals).awaitTermination()
         return self.read()
 
-    def _log_table(self, name: str, schema: str) -> LogTable:
-        self._tables.append(table := LogTable(self.spark, f"{self.folder}/{name}", schema))
+    def _log_table(self, name: str, schema: str, **storage: Any) -> LogTable:
+        self._tables.append(table := LogTable(self.spark, f"{self.folder}/{name}", schema, **storage))
         return table
 
-    def _keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key))
+    def _keyed_table(self, name: str, schema: str, key: Sequence[str], **storage: Any) -> KeyedTable:
+        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **storage))
         return table
 
     def _apply_batch(self, changes: DataFrame, batch_id: int) -> None:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.functions.dates import hour_number
-from pagefold.operators.captures import captures
-from pagefold.operators.history import counted_records, run_pieces
-from pagefold.operators.skew import skew_join
+from pagefold.operators.captures import CAPTURE_ORDER, captures
+from pagefold.operators.history import counted_records
+from pagefold.operators.skew import SlicedWindow, skew_join
+from pagefold.sinks.incremental import by_day, by_hash
 from pagefold.streaming.job import StreamJob
 
 _COUNTS = "n_captures bigint, n_inactive bigint"
@@ -29,8 +30,8 @@ class UrlTracking(StreamJob):
         last = "struct<piece_no: bigint, content: string, valid_from: timestamp, last_seen: timestamp>"
         hour = f"{place}, first_content string, last {last}"
         state = "url string, content string, last_seen timestamp, current_since timestamp, n_changes bigint"
-        self.visits = self._log_table("visits", visit)
-        self.hours = self._keyed_table("hours", hour, ["slice", "url"])
+        self.visits = self._log_table("visits", visit, layout=by_day("captured_at"))
+        self.hours = self._keyed_table("hours", hour, ["slice", "url"], layout=by_hash("url"))
         self.urls = self._keyed_table("urls", state, ["url"])
 
     def changes(self, meta_records: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ class UrlTracking(StreamJob):
     def apply(self, changes: DataFrame, label: str) -> None:
         arrived = self.visits.append(changes, label)
         hours = arrived.select("url", "slice").distinct()
-        touched = skew_join(self.visits.read(in_range_of=arrived.select("slice")), hours, hours.columns, "left_semi")
+        touched = skew_join(self.visits.read(near=arrived), hours, hours.columns, "left_semi")
         self.hours.upsert(_hour_summaries(touched), label)
         self.urls.upsert(_url_states(self.hours.read(matching=arrived.select("url").distinct())), label)
 
@@ -114,13 +115,19 @@ def _counts() -> tuple[Column, Column]:
 
 
 def _hour_summaries(visits: DataFrame) -> DataFrame:
+    """Each hour's first content and last run. A crowded hour is worked on in slices of bounded size."""
+    records = counted_records(visits).withColumn("slice", hour_number("captured_at"))
+    placed, is_start = f"struct({', '.join(CAPTURE_ORDER)}, content)", "content IS DISTINCT FROM previous.content"
+    last_run = f"""struct(
+        count_if({is_start}) AS piece_no,
+        max({placed}).content AS content,
+        max(IF({is_start}, captured_at, NULL)) AS valid_from,
+        max(captured_at) AS last_seen)"""
     return (
-        run_pieces(counted_records(visits).withColumn("slice", hour_number("captured_at")))
+        SlicedWindow(["url", "slice"], CAPTURE_ORDER)
+        .with_previous(records, "content")
         .groupBy("url", "slice")
-        .agg(
-            F.expr("min_by(content, piece_no) AS first_content"),
-            F.expr("max(struct(piece_no, content, valid_from, last_seen)) AS last"),
-        )
+        .agg(F.expr(f"min({placed}).content AS first_content"), F.expr(f"{last_run} AS last"))
     )
 
 

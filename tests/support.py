@@ -102,6 +102,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """How many bytes of rows the last action on the frame sent through shuffles."""
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        below = node.children()
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else map(below.apply, range(below.size()))
+    return total
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

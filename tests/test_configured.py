@@ -17,8 +17,11 @@ from pagefold.plans.configured import Surroundings, run_config_files
 from pagefold.plans.run import Fragmenter, Run
 from pagefold.plans.services import collect_replies, publish_documents
 from pagefold.services.calls import Retry, collection_at, segmenter_at
+from pagefold.services.segmenter import request_replies
 from pagefold.session import size_shuffles
-from tests.support import body, data_files, fetch, lines, report, rows, write_archive
+from pagefold.sinks.scratch import materialize
+from pagefold.sinks.tables import WindowedOutput
+from tests.support import body, data_files, fetch, lines, physical_plan, report, rows, write_archive
 
 AT_ONCE = Retry(attempts=2, pause=0)
 
@@ -81,6 +84,53 @@ def test_a_resumed_configuration_writes_nothing_twice(spark, archive, tmp_path,
     assert written and data_files(output) == written
 
 
+@pytest.mark.parametrize("as_flags", [True, False])
+def test_tasks_and_passes_follow_flags_or_configuration(spark, archive, tmp_path, output, monkeypatch, as_flags):
+    passes, write = [], WindowedOutput.replace
+
+    def note_pass(target, documents, windows, **options):
+        passes.append((len(windows), physical_plan(documents)))
+        write(target, documents, windows, **options)
+
+    def note_parsing(parsed, *purpose):
+        passes.append((0, physical_plan(parsed)))
+        return materialize(parsed, *purpose)
+
+    monkeypatch.setattr(WindowedOutput, "replace", note_pass)
+    monkeypatch.setattr("pagefold.plans.run.materialize", note_parsing)
+    flags = ["--partitions", "3", "--parse-partitions", "5", "--windows-per-pass", "2"] if as_flags else []
+    keys = {} if as_flags else {"partitions": 3, "parsePartitions": 5, "windowsPerPass": 2}
+    config = config_file(tmp_path, "documents", **keys)
+    assert cli.main(["run", config, "--input-root", archive, "--output-root", output, "--resume", *flags]) == 0
+    _, (_, parsing), (n_windows, writing) = passes
+    assert n_windows == 2 and ", 5), REPARTITION_BY_NUM" in parsing and ", 3), REPARTITION_BY_NUM" in writing
+    assert [window["documents"] for window in report(f"{output}/documents")["windows"].values()] == [4, 3]
+
+
+def test_each_configuration_may_name_its_own_services(spark, archive, tmp_path, output, monkeypatch):
+    def segmenter_at(address, method):
+        return lambda page: json.dumps([{"date": [], "text": f"cut by {address}"}])
+
+    def collection_at(address):
+        return lambda batch: str(Path(tmp_path, f"{uuid4()}.{address}").write_text(batch))
+
+    monkeypatch.setattr("pagefold.plans.configured.segmenter_at", segmenter_at)
+    monkeypatch.setattr("pagefold.plans.configured.collection_at", collection_at)
+    configs = [config_file(tmp_path, name, segmenterUrl=name, searchUrl=name) for name in ("north", "south")]
+    assert cli.main(["run", *configs, "--input-root", archive, "--output-root", output]) == 0
+    for name in ("north", "south"):
+        sent = [document for path in tmp_path.glob(f"*.{name}") for document in json.loads(path.read_text())]
+        assert [document["frag_text"] for document in sent] == [f"cut by {name}"] * 2
+
+
+def test_a_configuration_may_start_from_landed_captures(spark, archive, empty_archive, tmp_path, output):
+    assert cli.main(["job", "land_captures", archive, f"output={tmp_path}"]) == 0
+    paths = {"metaPath": f"{empty_archive}/meta_records.parquet", "capturesPath": f"{tmp_path}/captures.parquet"}
+    config = config_file(tmp_path, "events", type="events", **paths)
+    assert cli.main(["run", config, "--input-root", archive, "--output-root", output]) == 0
+    assert len(lines(f"{output}/events")) == 2
+
+
 def test_shuffles_grow_with_the_input_but_never_shrink(spark):
     session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     for input_bytes, expected in ((2**20, None), (2**40, "8192"), (2**35, "8192")):
@@ -123,6 +173,18 @@ def test_each_page_is_sent_once_and_only_failures_are_sent_again(spark, archive,
     assert rows(store.replies(), "content", "objects.text") == [("a", []), ("b", ["refused"])]
 
 
+def test_a_failed_request_run_keeps_its_finished_replies(spark, tmp_path, output, monkeypatch):
+    names = [f"page{number}" for number in range(20)]
+    folder = write_archive(tmp_path, meta_records=[*map(fetch, names)], data_records=[*map(body, names, names)])
+    run, store, shares = Run.over(spark, folder), Archive(spark, output), iter([request_replies])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr("pagefold.plans.services.request_replies", lambda *arguments: next(shares)(*arguments))
+        collect_replies(run, lambda page: "[]", store, n_commits=2)
+    n_finished = store.table("fragment_replies").count()
+    assert rows(collect_replies(run, lambda page: "[]", store, n_commits=2), "content") == sorted(zip(names))
+    assert 0 < n_finished == 20 - report(store.path("fragment_replies"))["pages"] < 20
+
+
 def test_the_collection_gets_the_newest_document_of_each_id_despite_failures(spark, archive, tmp_path, output):
     received, tried = str(tmp_path), set()
 

@@ -5,19 +5,25 @@ from __future__ import annotations
 import json
 from collections import Counter
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from pagefold.operators.documents import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
+from pagefold.archive import Archive
+from pagefold.operators.documents import CAPTURE_LISTS, DOCUMENT_FIELDS, DOCUMENT_SCHEMA
 from pagefold.operators.selection import date_windows
-from pagefold.plans import exports, indexing
+from pagefold.plans import exports, history, indexing, landing, parsing
 from pagefold.plans.resumable import index_resumably
 from pagefold.plans.run import Fragmenter, Run
 from pagefold.plans.sql import compose, statement
+from pagefold.session import configure
 from pagefold.sinks.tables import WindowedOutput
+from tests.odd_archive import odd_tables
 from tests.support import (
     assert_matches_sql,
     body,
@@ -26,9 +32,11 @@ from tests.support import (
     lines,
     physical_plan,
     query,
+    reply,
     report,
     rows,
     settings,
+    shuffled_bytes,
     write_archive,
 )
 
@@ -68,7 +76,9 @@ def test_documents_are_stored_by_window_in_batches_and_a_rerun_keeps_other_windo
     documents = indexing.index_fragments(spark, odd_archive, output, batch_size=50)
     assert max(pq.read_metadata(path).num_rows for path in data_files(output)) == 50
     _, [counts] = query(odd_archive, compose("SELECT sum(n_versions), sum(n_pages), sum(n_unparsed) FROM stage_counts"))
-    _, rejected = query(odd_archive, compose("SELECT reason, count(*) FROM quarantined_records GROUP BY reason"))
+    in_run = "record_id IN (SELECT record_id FROM meta_records WHERE date >= '2010-04-01' AND date < '2011-03-01')"
+    by_reason = f"SELECT reason, count(*) FROM quarantined_records WHERE {in_run} GROUP BY reason"
+    _, rejected = query(odd_archive, compose(by_reason))
     figures = report(output)
     assert (figures["versions"], figures["pages"], figures["unusable_pages"]) == counts
     assert (figures["documents"], figures["rejected_records"]) == (documents.count(), dict(rejected))
@@ -76,44 +86,87 @@ def test_documents_are_stored_by_window_in_batches_and_a_rerun_keeps_other_windo
     untouched = data_files(f"{output}/window_from=2010-04-01")
     indexing.index_fragments(spark, odd_archive, output, dates="2010-10-01 2010-12-01")
     assert data_files(f"{output}/window_from=2010-04-01") == untouched
+    _, by_window = query(odd_archive, compose("SELECT window_from::TEXT, n_documents FROM stage_counts"))
+    assert [(start, counts["documents"]) for start, counts in report(output)["windows"].items()] == by_window
     stored = WindowedOutput(spark, output).read(DOCUMENT_SCHEMA)
     assert_matches_sql(stored, odd_archive, statement("fragment_documents"))
 
 
-def test_all_windows_take_one_scan_of_the_bodies_and_two_of_the_metadata(spark, odd_archive):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        documents = replace(Run.over(spark, odd_archive), max_inline_captures=5).documents()
-        assert documents.collect()
-    plan = physical_plan(documents).split("== Initial Plan ==")[0]
-    scans = [line for line in plan.splitlines() if "FileScan" in line]
-    assert [sum(column in scan for scan in scans) for column in ("payload#", "reply#", "crawl_session#")] == [1, 1, 2]
+def final_plan(frame):
+    frame.collect()
+    return physical_plan(frame).split("== Initial Plan ==")[0]
+
+
+def test_the_whole_job_scans_the_metadata_twice_and_only_within_its_dates(spark, odd_archive, monkeypatch):
+    plans = []
+    for owner, action in ((DataFrameWriter, "parquet"), (DataFrameWriter, "save"), (type(spark.range(0)), "collect")):
+
+        def noting_plan(self, *arguments, act=getattr(owner, action), **options):
+            plans.append(physical_plan(self._df if isinstance(self, DataFrameWriter) else self))
+            return act(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, noting_plan)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        indexing.index_fragments(spark, odd_archive)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "meta_records" in line]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(date,2010-04-01)" in scan for scan in scans)
+    assert sum("data_records" in plan for plan in plans) == sum("fragment_replies" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("job", [parsing.page_headers, history.date_fragments])
+@pytest.mark.parametrize("n_tied", [0, 1])
+def test_only_tied_copies_send_their_bytes_through_a_shuffle(spark, tmp_path, job, n_tied):
+    def page(number, day=1):
+        noise = Random(number).randbytes(20_000).hex()
+        return body(f"c{number}", f'<meta property="article:published_time" content="2010-01-0{day}">{noise}')
+
+    folder = write_archive(
+        tmp_path,
+        meta_records=[fetch(f"c{number}") for number in range(50)],
+        data_records=[*(page(number, day=2) for number in range(n_tied)), *map(page, [*range(50), *range(50)])],
+        fragment_replies=[reply(number, f"c{number}", {}) for number in range(50)],
+    )
+    result = job(spark, folder)
+    assert final_plan(result).count("FileScan parquet [record_id") - (job is history.date_fragments) == 1 + n_tied
+    assert shuffled_bytes(result) < 40_000 + n_tied * 45_000
+    assert all(datetime(2010, 1, 1) in row for row in rows(result))
 
 
 def test_filtering_a_large_archive_during_its_scan_changes_no_document(spark, odd_archive):
-    documents = replace(Run.over(spark, odd_archive), prefilter_from_bytes=0).documents()
-    assert "bitmap_construct_agg" in physical_plan(documents)
-    assert_matches_sql(documents, odd_archive, statement("fragment_documents"))
+    run = replace(Run.over(spark, odd_archive), prefilter_from_bytes=0)
+    assert "bitmap_construct_agg" in physical_plan(run.with_fragments(run.versions()))
+    assert_matches_sql(run.documents(), odd_archive, statement("fragment_documents"))
+
+
+def test_a_million_captures_are_listed_whole_and_in_order_for_any_session(spark, tmp_path, output):
+    n_captures = 1_000_003
+    folder = write_archive(tmp_path, meta_records=[fetch("hot")], data_records=[body("hot", "a<p>b")])
+    time = "date_format(timestamp_seconds(1272672000 + id div 2), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")"
+    record = spark.read.parquet(f"{folder}/meta_records.parquet").first().asDict()
+    columns = {name: F.lit(value).cast("string") for name, value in record.items()} | {"date": F.expr(time)}
+    spark.range(n_captures).withColumns(columns).drop("id").write.parquet(f"{folder}/many")
+    run = Run.over(spark, folder, fragmenter=Fragmenter.BLOCKS)
+    indexing.store_documents(replace(run, archive=Archive(spark, folder, meta_records=f"{folder}/many")), output, 5000)
+
+    stored = configure(spark.newSession()).read.parquet(output)
+    sizes = rows(stored, "id", *(f"size({name})" for name in CAPTURE_LISTS))
+    assert sizes == [(name, *[n_captures] * 3) for name in ("hot0", "hot1")]
+    assert stored.selectExpr("posexplode(page_downl_date) AS (id, listed)").where(f"NOT listed <=> {time}").isEmpty()
+    assert sum(pq.read_metadata(path).num_row_groups for path in data_files(output)) == 2
 
 
-def test_a_history_too_long_for_one_row_is_stored_whole_beside_the_documents(spark, tmp_path, output):
-    records = [fetch("hot", date=f"2010-05-0{day}T00:00:00Z") for day in range(1, 6)] + [fetch("cold")]
-    folder = write_archive(tmp_path, meta_records=records, data_records=[body("hot", "a"), body("cold", "b")])
-    target = WindowedOutput(spark, output)
-    run = replace(Run.over(spark, folder, fragmenter=Fragmenter.BLOCKS), max_inline_captures=4)
-    indexing.write_documents(run, target)
-    assert rows(target.read(DOCUMENT_SCHEMA), "id", "page_downl_date", "page_downl_date_last") == [
-        ("cold0", ["2010-05-01T10:00:00Z"], "2010-05-01T10:00:00Z"),
-        ("hot0", None, "2010-05-05T00:00:00Z"),
-    ]
-    overflow = spark.read.parquet(f"{output}/{indexing.LONG_HISTORIES}")
-    assert rows(overflow, "content", "day(captured_at)") == [("hot", day) for day in range(1, 6)]
+def test_small_chunks_and_parts_change_no_document(spark, odd_archive, monkeypatch):
+    monkeypatch.setattr("pagefold.operators.versions.CAPTURES_PER_CHUNK", 2)
+    monkeypatch.setattr("pagefold.operators.documents.LISTED_PER_PART", 7)
+    assert_matches_sql(Run.over(spark, odd_archive).documents(), odd_archive, statement("fragment_documents"))
 
 
-def test_documents_with_long_lists_are_read_row_by_row(spark, odd_archive, monkeypatch):
-    monkeypatch.setattr(indexing, "MAX_COLUMNAR_CAPTURES", 100)
-    documents = indexing.index_fragments(spark.newSession(), odd_archive)
-    assert "Batched: false" in physical_plan(documents)
-    assert_matches_sql(documents, odd_archive, statement("fragment_documents"))
+def test_jobs_start_from_landed_captures_where_there_are_some(spark, odd_archive, tmp_path):
+    folder = write_archive(tmp_path, **(odd_tables() | {"meta_records": []}))
+    landing.land_captures(spark, odd_archive, folder)
+    assert "PartitionFilters: [isnotnull(capture_day" in physical_plan(indexing.select_captures(spark, folder))
+    assert_matches_sql(indexing.index_fragments(spark, folder), odd_archive, statement("fragment_documents"))
+    assert_matches_sql(history.url_version_history(spark, folder), odd_archive, statement("url_runs"))
 
 
 def test_json_batches_read_back_whole(spark, odd_archive, output):
@@ -130,9 +183,10 @@ def test_an_empty_archive_gives_no_batches(spark, empty_archive):
     assert rows(indexing.export_index_batches(spark, empty_archive)) == []
 
 
-def test_applying_the_last_window_again_leaves_the_index_as_it_is(spark, odd_archive, output):
+@pytest.mark.parametrize("window", ["2010-04-01 2010-10-01", "2010-12-01 2011-03-01"])
+def test_applying_any_window_again_leaves_the_index_as_it_is(spark, odd_archive, output, window):
     indexing.upsert_search_index(spark, odd_archive, output)
-    again = indexing.upsert_search_index(spark, odd_archive, output, dates="2010-12-01 2011-03-01")
+    again = indexing.upsert_search_index(spark, odd_archive, output, dates=window)
     assert_matches_sql(again, odd_archive, statement("current_documents"))
 
 

@@ -8,7 +8,6 @@ from datetime import datetime
 from hashlib import sha256
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from pagefold.archive import Archive
 from pagefold.operators.deliveries import VersionStore
@@ -51,6 +50,17 @@ def test_deliveries_come_from_files_in_order(spark, tmp_path, empty_archive, out
     assert rows(spark.read.parquet(f"{output}/rejected_lines.parquet"), "line") == [("{broken",)]
 
 
+def test_deliveries_add_up_and_a_repeated_one_adds_nothing(spark, tmp_path, empty_archive, output):
+    for name, number in (("a", None), ("b", None), ("a", None), ("c", 7)):
+        line = json.dumps({"record_id": name, "kind": "metadata", "metadata": fetch()})
+        (tmp_path / "delivery.jsonl").write_text(f"{line}\nbroken {name}\n")
+        landing.ingest_delivery_lines(spark, empty_archive, output, str(tmp_path / "delivery.jsonl"), number)
+    accepted = spark.read.parquet(f"{output}/delivered_captures.parquet")
+    rejected = spark.read.parquet(f"{output}/rejected_lines.parquet")
+    expected = [(1, "a"), (2, "b"), (7, "c")]
+    assert rows(accepted, "delivery_no", "record_id") == rows(rejected, "delivery_no", "right(line, 1)") == expected
+
+
 def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path, output, monkeypatch):
     stored, older = fetch(url="new"), fetch(url="old", date="2009-01-01T00:00:00Z")
     store = VersionStore(spark, output)
@@ -75,10 +85,20 @@ def test_a_subarchive_is_an_archive_and_never_overwrites_one(spark, odd_archive,
     assert rows(landing.extract_subarchive(spark, output, sites=[])) == first
     needed = [(content,) for content, _, n_bytes, _ in first if n_bytes]
     assert rows(Archive(spark, output).table("data_records"), "record_id") == needed
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         landing.extract_subarchive(spark, odd_archive, output)
 
 
+def test_a_half_written_subarchive_can_be_run_again(spark, tmp_path, output):
+    tables = {"meta_records": [fetch("a")], "data_records": [body("a", "text")]}
+    folder = write_archive(tmp_path / "archive", **tables)
+    (tmp_path / "archive" / "data_records.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="data_records"):
+        landing.extract_subarchive(spark, folder, output)
+    write_archive(tmp_path / "archive", **tables)
+    assert rows(landing.extract_subarchive(spark, folder, output), "content", "n_captures", "n_bytes") == [("a", 1, 4)]
+
+
 def test_loose_files_are_stored_once(spark, tmp_path, empty_archive, output):
     page = b"<title>T</title><p>caf\xe9"
     (tmp_path / "in" / "deep").mkdir(parents=True)

@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from pagefold.sinks.incremental import KeyedTable, LogTable
+from pagefold.locations import Location
+from pagefold.sinks.incremental import KeyedTable, LogTable, by_day, by_hash
 from pagefold.sinks.scratch import materialize, shared_folder
-from pagefold.sinks.tables import WindowedOutput
+from pagefold.sinks.tables import WindowedOutput, write_new_tables
 from tests.support import lines, physical_plan, rows
 
 JANUARY, FEBRUARY, MARCH = (date(2010, month, 1) for month in (1, 2, 3))
@@ -72,12 +74,50 @@ def test_compacting_a_log_keeps_its_rows_and_its_labels(spark, output):
     assert len(log.obsolete_folders()) == 4
 
 
-def test_a_range_is_looked_up_by_the_scan_itself(spark, output):
-    log = LogTable(spark, output, SCHEMA)
-    log.append(pairs(spark, "(1, 'a'), (3, 'b'), (5, 'c')"), "first")
-    found = log.read(in_range_of=pairs(spark, "(2, 'x'), (4, 'y')").select("id"))
-    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,4)" in physical_plan(found)
-    assert rows(found) == [(3, "b")]
+def test_a_late_row_adds_only_its_own_day_to_what_a_batch_reads(spark, output):
+    def on_days(*days):
+        return spark.range(1000).where(F.col("id").isin(*days)).selectExpr("timestamp_seconds(id * 86400) AS time")
+
+    log = LogTable(spark, output, "time timestamp", layout=by_day("time", days_per_folder=100))
+    log.append(on_days(*range(0, 1000, 5)), "first")
+    found = log.read(near=on_days(5, 995))
+    assert sorted(Path(file).parent.name for file in found.inputFiles()) == ["folder=0", "folder=9"]
+    assert "PushedFilters: [In(_bucket" in physical_plan(found)
+    assert rows(found) == rows(on_days(5, 995))
+    assert rows(log.read(near=on_days())) == []
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, ["id"], layout=by_hash("id"))
+    for value in ("old", "new"):
+        table.upsert(spark.range(500).selectExpr("int(id) AS id", f"'{value}' AS value"))
+    found = table.read(matching=spark.sql("SELECT 3 AS id"))
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 16)
+    assert rows(found) == [(3, "new")]
+
+
+def test_compaction_leaves_large_old_steps_alone_and_keeps_removals_from_them(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, ["id"], compact_every=2)
+    for number in range(9):
+        table.upsert(pairs(spark, "(0, 'gone')" if number == 7 else f"({number}, 'a')"), delete_if="value = 'gone'")
+    assert sorted({Path(file).parent.name[-1] for file in table.read().inputFiles()}) == ["5", "8"]
+    assert rows(table.read(), "id") == [(number,) for number in (1, 2, 3, 4, 5, 6, 8)]
+
+
+def test_tables_that_belong_together_can_be_written_again_after_any_stop(spark, output, monkeypatch):
+    sound, failing = spark.range(3), spark.range(3).selectExpr("1 div (id - 2) AS id")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_new_tables(output, first=sound, second=failing)
+    assert not list(Path(output).glob("*.parquet"))
+
+    def stop_after_moving(self, path, move=Location.move_to):
+        move(self, path)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop_after_moving)
+        write_new_tables(output, first=sound, second=sound)
+    assert [rows(table) for table in write_new_tables(output, first=sound, second=sound)] == [rows(sound)] * 2
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -55,6 +55,8 @@ def test_versions(spark, feed, odd_archive, output):
     selection = Run.over(spark, odd_archive).selection
     job = feed(lambda: VersionTracking(spark, output, selection), meta_records=thirds("meta_records"))
     assert_matches_sql(job.read(), odd_archive, statement("versions"))
+    assert list(Path(output, "_progress", "state").rglob("*.changelog")), "the state should be kept in RocksDB"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_availability(spark, feed, odd_archive, output):
