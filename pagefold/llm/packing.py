@@ -12,12 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import accumulate, count, islice
+from itertools import accumulate, chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -65,7 +64,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), pool_size: int
     columns are ignored. ``pool_size`` pieces compete at a time, so the sequences depend on the partitioning.
     """
     use_small_batches(examples.sparkSession)
-    rows = examples.selectExpr("bigint(doc_id)", "coalesce(ids, X'')", "coalesce(loss_mask, X'')")
+    rows = examples.selectExpr("bigint(doc_id)", "coalesce(ids, X'')", "coalesce(loss_mask, X'')", "spark_partition_id()")
     return rows.mapInArrow(partial(_pack, np.array(astuple(limits)), pool_size), from_arrow_schema(_SEQUENCE))
 
 
@@ -102,10 +101,12 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
 
 
 def _pack(capacity: np.ndarray, pool_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack one partition, whose number ends each row and begins each sequence id."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    pieces = (piece for row in rows for piece in _cut(*row, capacity))
-    sequence_ids = count(TaskContext.get().partitionId() << 32)
-    pool = list(islice(pieces, pool_size))
+    if (first := next(rows, None)) is None:
+        return
+    pieces = (piece for *example, _ in chain([first], rows) for piece in _cut(*example, capacity))
+    sequence_ids, pool = count(first[-1] << 32), list(islice(pieces, pool_size))
     while pool:
         sizes = [(len(piece.loss_mask), 1, len(piece.loss_mask) - piece.loss_mask.count(0)) for piece in pool]
         sequences = [[pool[item] for item in items] for items in fill_bins(np.array(sizes).T.copy(), capacity)]

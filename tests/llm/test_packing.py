@@ -26,7 +26,7 @@ def test_instructions_keep_all_three_limits_and_every_token(spark, pool_size):
         mask = bytes(rng.choice([1, 5, 40, 150])) + b"\1" * rng.choice([0, 3, 9, 30, 70])
         examples[doc_id] = (rng.randbytes(4 * len(mask)), mask)
     rows = spark.createDataFrame([(doc_id, *example) for doc_id, example in examples.items()], EXAMPLES).coalesce(2)
-    sequences, pieces = pack_examples(rows, limits, pool_size).collect(), defaultdict(list)
+    sequences, pieces = pack_examples(rows, limits, pool_size).coalesce(1).collect(), defaultdict(list)
     for _, ids, mask, segments in sequences:
         assert len(mask) <= 128 and len(segments) <= 4 and sum(mask) <= 64
         assert [0, *np.cumsum([part.length for part in segments])] == [*(part.offset for part in segments), len(mask)]

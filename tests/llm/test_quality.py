@@ -22,7 +22,8 @@ def bad_line(seed):
 def model(spark):
     texts = [(n, "\n".join(map(good_line if n % 3 else bad_line, range(n, n + 1 + n % 5)))) for n in range(200)]
     labels = [(n, int(n % 3 > 0)) for n in range(200)] + [(1, 1), (1, 0), (2, None), (None, 0), (500, 1), (900, 0)]
-    return train_quality_model(frame(spark, texts + texts[:9] + [(500, None), (None, "x")]), frame(spark, labels, LABELS))
+    documents = frame(spark, texts + texts[:9] + [(500, None), (None, "x")])
+    return train_quality_model(documents, frame(spark, labels, LABELS))
 
 
 def score(spark, model, *texts):
