@@ -64,7 +64,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), pool_size: int
     columns are ignored. ``pool_size`` pieces compete at a time, so the sequences depend on the partitioning.
     """
     use_small_batches(examples.sparkSession)
-    rows = examples.selectExpr("bigint(doc_id)", "coalesce(ids, X'')", "coalesce(loss_mask, X'')", "spark_partition_id()")
+    rows = examples.selectExpr("bigint(doc_id)", "nvl(ids, X'')", "nvl(loss_mask, X'')", "spark_partition_id()")
     return rows.mapInArrow(partial(_pack, np.array(astuple(limits)), pool_size), from_arrow_schema(_SEQUENCE))
 
 

@@ -26,6 +26,8 @@ from pagefold.operators.skew import skew_join
 from pagefold.sinks.scratch import materialize, materialize_counted
 
 SEED = 42
+# Spark would size these tasks by the fingerprints, but their keys are a hundred times as large.
+_FINGERPRINTS_PER_TASK = 2**17
 # A quarter of a megabyte of text, and the rest of the word in which that ends.
 _STRETCH = re.compile(rb"(?s).{1,262144}\S*")
 
@@ -95,7 +97,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, bucket_size: int
             yield _stars(*_close_pairs(batch["key"].to_numpy(), batch["fingerprint"].to_numpy(), max_distance))
 
     keys = F.arrow_udf(keys_of, "array<long>")("fingerprint")
-    keyed = fingerprints.distinct().select("fingerprint", F.explode(keys).alias("key"))
+    distinct, n_distinct = materialize_counted(fingerprints.distinct(), "distinct")
+    n_tasks = max(n_distinct // _FINGERPRINTS_PER_TASK, distinct.sparkSession.sparkContext.defaultParallelism)
+    keyed = distinct.repartition(n_tasks, "fingerprint").select("fingerprint", F.explode(keys).alias("key"))
     buckets = _split_crowded(keyed, max_distance + 1, bucket_size)
     return buckets.repartition("key").sortWithinPartitions("key").mapInArrow(link, "source long, target long")
 
