@@ -7,13 +7,15 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagefold import plans
 from pagefold.locations import Location
 from pagefold.operators.selection import STANDARD_DATES
-from pagefold.plans import configured, exports, forums, history, indexing, inventory, landing, learning, links, parsing
-from pagefold.plans import search as searching
+from pagefold.plans import configured
 from pagefold.plans.run import Fragmenter, Run
 from pagefold.services.calls import collection_at, segmenter_at
 from pagefold.session import build_session, size_shuffles
@@ -22,7 +24,7 @@ from pagefold.streaming.indexing import EventTracking, SearchIndexing
 from pagefold.streaming.job import StreamJob, read_inbox
 from pagefold.streaming.monitoring import CrawlActivity, OutageAlerts, UrlTracking
 
-_JOB_MODULES = (configured, exports, forums, history, indexing, inventory, landing, learning, links, parsing, searching)
+_JOB_MODULES = [import_module(f"{plans.__name__}.{module.name}") for module in iter_modules(plans.__path__)]
 
 # Each stream, made from the run that fixes its sites, dates and other tables, and its output folder.
 STREAMS: dict[str, Callable[[Run, str], StreamJob]] = {

@@ -41,6 +41,13 @@ def url_domain(url: Column) -> Column:
     return F.when(url.rlike(_SCHEME), F.lower(F.regexp_extract(url, _HOST, 1)))
 
 
+def url_key(url: Column) -> Column:
+    """What all spellings of an address share, sorting by domain: ``example,ab)/path?query`` in lower case."""
+    domain, path = url_domain(url), F.regexp_extract(url, _SCHEME + r"[^/?#]*/?([^#]*)", 1)
+    key = F.concat(F.array_join(F.reverse(F.split(domain, r"\.")), ","), F.lit(")/"), F.lower(path))
+    return F.when(domain != "", key).otherwise(F.lower(url))
+
+
 def url_space(url: Column) -> Column:
     """The site section: the first path segment, empty at the root; null without ``://``."""
     return F.when(url.rlike(_SCHEME), F.regexp_extract(url, _SCHEME + r"[^/?#]*/([^/?#]*)", 1))

@@ -150,12 +150,10 @@ def upsert_search_index(
     run = Run.over(spark, folder, sites, dates)
     output = output or scratch_folder(spark, "index")
     index = _index_table(spark, output)
-    held = index.read().selectExpr("id AS held_id", "struct(window_from, page_downl_id) AS held_rank")
-    is_outdated = F.expr("id = held_id AND struct(window_from, page_downl_id) < held_rank")
     for window in run.selection.windows:
         parsed = run.parsed.where(F.col("window_from") == window.start)
         entries = versions.history_entries(run.only(window).captures)
-        index.upsert(documents.fragment_documents(parsed, entries, "n_captures").join(held, is_outdated, "left_anti"))
+        upsert_unless_older(index, documents.fragment_documents(parsed, entries, "n_captures"))
     return read_search_index(spark, output).selectExpr(
         "id",
         "window_from",
@@ -233,6 +231,18 @@ def write_documents(run: Run, target: WindowedOutput) -> dict[date, dict[str, in
     return counts
 
 
+def document_table(spark: SparkSession, path: str, key: str, more_columns: str, batch_size: int = 0) -> KeyedTable:
+    """A stored table of whole documents, at most ``batch_size`` to a file unless that is 0."""
+    options = long_list_options(CAPTURE_LISTS) | {"maxRecordsPerFile": str(batch_size)}
+    return KeyedTable(spark, path, f"{DOCUMENT_SCHEMA}, {more_columns}", [key], options=options)
+
+
+def upsert_unless_older(index: KeyedTable, offered: DataFrame) -> None:
+    """Store each document in a table that is keyed by id, unless the stored one comes from a later window."""
+    held = index.read().selectExpr("id AS held_id", "struct(window_from, page_downl_id) AS held_rank")
+    is_older = F.expr("id = held_id AND struct(window_from, page_downl_id) < held_rank")
+    index.upsert(offered.join(held, is_older, "left_anti"))
+
+
 def _index_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = f"{DOCUMENT_SCHEMA}, n_captures bigint"
-    return KeyedTable(spark, path, schema, ["id"], options=long_list_options(CAPTURE_LISTS))
+    return document_table(spark, path, "id", "n_captures bigint")

@@ -11,7 +11,7 @@ from pagefold.archive import Archive, SiteChoice
 from pagefold.functions.html import page_title, text_pieces
 from pagefold.functions.text import sha256_id
 from pagefold.locations import Location
-from pagefold.operators.captures import as_captures, count_by_reason, is_capture, rejected_records
+from pagefold.operators.captures import CAPTURE_SCHEMA, as_captures, count_by_reason, is_capture, rejected_records
 from pagefold.operators.deliveries import VersionStore, accepted_captures, check_lines, line_outcomes
 from pagefold.operators.pages import decode
 from pagefold.operators.selection import STANDARD_DATES, Dates
@@ -88,6 +88,11 @@ def ingest_delivery_lines(
     return line_outcomes(checked)
 
 
+def delivered_captures(spark: SparkSession, output: str) -> DataFrame:
+    """The captures that ``ingest_delivery_lines`` has stored in a folder, with their ``delivery_no``."""
+    return spark.read.schema(f"{CAPTURE_SCHEMA}, delivery_no int").parquet(table_path(output, _DELIVERY_TABLES[0]))
+
+
 def merge_late_captures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep a version table per content, merging in each delivery that it has not seen yet."""
     archive = Archive(spark, folder)

@@ -54,6 +54,7 @@ class Run:
 
     Spark sizes tasks by their bytes. ``parse_partitions`` fixes the number of those that cut pages up or
     send them to a service instead, and ``partitions`` the number of those that write the results.
+    With ``landed``, the run selects among those typed captures instead of the archive's.
     """
 
     archive: Archive
@@ -62,6 +63,7 @@ class Run:
     partitions: int | None = None
     parse_partitions: int | None = None
     prefilter_from_bytes: int = PREFILTER_FROM_BYTES
+    landed: DataFrame | None = None
 
     @classmethod
     def over(
@@ -90,8 +92,8 @@ class Run:
     @cached_property
     def captures(self) -> DataFrame:
         """The selected captures."""
-        if self.archive.has("captures"):
-            return self.selection.landed(self.archive.captures())
+        if self._typed is not None:
+            return self.selection.landed(self._typed)
         return self.selection.captures(self.archive.table("meta_records"))
 
     def versions(self) -> DataFrame:
@@ -168,9 +170,13 @@ class Run:
     def _with_segments(self, versions: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
         return attach(versions, segment_lists(self.spread(self.bodies())), "has_segments", facts)
 
+    @cached_property
+    def _typed(self) -> DataFrame | None:
+        return self.archive.captures() if self.landed is None and self.archive.has("captures") else self.landed
+
     @cached_property
     def _folded(self) -> tuple[DataFrame, dict[str, int]]:
-        if self.archive.has("captures"):
+        if self._typed is not None:
             return materialize(fold_versions(self.captures), "versions"), {}
         records = filter_window(self.archive.table("meta_records"), self.selection.period)
         counts = {why: f"count_if(fault = '{why}' AND kind IS DISTINCT FROM 'header')" for why in FAULT_REASONS}

@@ -57,11 +57,15 @@ def counts_by_window(rows: DataFrame, windows: Sequence[date], **aggregates: str
     return {start: {name: found.get(start, {}).get(name) or 0 for name in aggregates} for start in windows}
 
 
+def reported_windows(spark: SparkSession, folder: str) -> dict[str, dict[str, int]]:
+    """The counts in a folder's report, by the first day of their window."""
+    report = Location(spark, f"{folder}/{REPORT_FILE}")
+    return json.loads(report.read_text() or "{}").get("windows", {}) if report.exists() else {}
+
+
 def report_windows(spark: SparkSession, folder: str, counts: Mapping[date, Mapping[str, int]], **more: Any) -> None:
     """Replace some ``windows`` in a folder's report. Those of earlier runs stay, and the totals cover all of them."""
-    report = Location(spark, f"{folder}/{REPORT_FILE}")
-    earlier = json.loads(report.read_text() or "{}") if report.exists() else {}
-    windows = earlier.get("windows", {}) | {str(start): figures for start, figures in counts.items()}
+    windows = reported_windows(spark, folder) | {str(start): figures for start, figures in counts.items()}
     names = {name for figures in windows.values() for name in figures}
     totals = {name: sum(figures.get(name, 0) for figures in windows.values()) for name in names}
     write_report(spark, folder, totals | {"windows": windows} | more)

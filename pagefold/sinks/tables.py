@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -56,6 +57,21 @@ def write_new_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     return [spark.read.schema(rows.schema).parquet(table_path(folder, name)) for name, rows in tables.items()]
 
 
+@contextmanager
+def new_generation(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A fresh subfolder that becomes the current one if the block ends well. Older ones are left as they are."""
+    name = f"{len(Location(spark, f'{folder}/_generations').names()):06d}-{uuid4().hex[:12]}"
+    yield f"{folder}/{name}"
+    Location(spark, f"{folder}/_generations/{name}").write_text()
+
+
+def current_generation(spark: SparkSession, folder: str) -> str:
+    """The subfolder of the last ``new_generation`` that was finished."""
+    if not (finished := Location(spark, f"{folder}/_generations").names()):
+        raise FileNotFoundError(f"nothing has been finished in {folder}")
+    return f"{folder}/{finished[-1]}"
+
+
 def long_list_options(columns: Sequence[str]) -> dict[str, str]:
     """Parquet settings under which any session can read lists of millions of elements back.
 

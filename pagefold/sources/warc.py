@@ -11,7 +11,8 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -37,6 +38,9 @@ _RECORD_SCHEMA = pa.schema(
         "problem": pa.string(),
     }
 )
+_MEMBER_SCHEMA = pa.schema(
+    [*map(_RECORD_SCHEMA.field, ("file_name", "headers")), ("file_offset", pa.int64()), ("block", pa.binary())]
+)
 _VERSION_LINE = b"WARC/1.0\r\n"
 _EMPTY_LINE = b"\r\n\r\n"
 _READ_SIZE = 2**20
@@ -54,7 +58,12 @@ def warc_records(files: DataFrame) -> DataFrame:
     ``files`` has a ``file_name`` and the file's ``body``. Without that column the name is taken as
     an address and the file is streamed from there, so its size does not matter.
     """
-    return files.mapInArrow(_scan_files, from_arrow_schema(_RECORD_SCHEMA))
+    return files.mapInArrow(partial(_scan_files, _scan, _RECORD_SCHEMA), from_arrow_schema(_RECORD_SCHEMA))
+
+
+def warc_members(files: DataFrame) -> DataFrame:
+    """The ``headers``, ``block`` and ``file_offset`` of each record of sound files with a gzip member per record."""
+    return files.mapInArrow(partial(_scan_files, _scan_members, _MEMBER_SCHEMA), from_arrow_schema(_MEMBER_SCHEMA))
 
 
 def warc_responses(records: DataFrame) -> DataFrame:
@@ -92,16 +101,18 @@ def responses_as_metadata(responses: DataFrame) -> DataFrame:
     )
 
 
-def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_files(
+    scan: Callable[[dict], Iterator[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
-        for record in _scan(file):
+        for record in scan(file):
             records.append(record | {"file_name": file["file_name"]})
-            size += len(record.get("payload") or "") + len(record.get("http_head", ""))
+            size += sum(len(value) for value in record.values() if isinstance(value, bytes | str))
             if size >= _BATCH_BYTES or len(records) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
+                yield pa.RecordBatch.from_pylist(records, schema)
                 records, size = [], 0
-    yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
+    yield pa.RecordBatch.from_pylist(records, schema)
 
 
 def _scan(file: dict) -> Iterator[dict]:
@@ -123,6 +134,20 @@ def _scan(file: dict) -> Iterator[dict]:
         yield {"record_no": record_no, "problem": str(damage)}
 
 
+def _scan_members(file: dict) -> Iterator[dict]:
+    with _open(file) as stored:
+        offset, unread = 0, b""
+        while unread := unread or stored.read(io.DEFAULT_BUFFER_SIZE):
+            member, parts, start = zlib.decompressobj(16 + zlib.MAX_WBITS), [], offset
+            while not member.eof:
+                if not (packed := unread or stored.read(io.DEFAULT_BUFFER_SIZE)):
+                    raise DamagedFileError(f"{file['file_name']} ends within a gzip member")
+                parts.append(member.decompress(packed))
+                offset, unread = offset + len(packed) - len(member.unused_data), member.unused_data
+            if record := _read_record(io.BytesIO(b"".join(parts))):
+                yield {"headers": record[0], "block": record[1], "file_offset": start}
+
+
 def _open(file: dict) -> BinaryIO:
     if "body" not in file:
         file_system, path = FileSystem.from_uri(file["file_name"].replace("s3a://", "s3://", 1))
