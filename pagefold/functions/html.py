@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagefold.functions.binding import let
 from pagefold.functions.dates import normalize_date, readable_dates
 
 # Tags that end one piece of text and start the next.
@@ -18,8 +19,8 @@ BLOCK_TAGS = "p div h[1-6] li ul ol article section nav footer header body html
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&"))
 
 BLOCK_TAG = rf"(?i)<(/?+(?:{'|'.join(BLOCK_TAGS)}))(?:>|/>|\s[^>]*+>)"
-OPENING_TAG = r"<([A-Za-z][A-Za-z0-9]*+)[^>]*+>"
 
+_TAG_NAME = r"<([A-Za-z][A-Za-z0-9]*+)[^>]*+>"
 _HIDDEN_TAGS = ("head", "script", "style")
 _INVISIBLE = rf"(?is)<(?:!--.*?-->|({'|'.join(_HIDDEN_TAGS)})(?:\s[^>]*+)?>.*?</\1\s*+>)"
 # For each kind of invisible markup: how it opens, and everything up to the last place where it can open and close.
@@ -79,6 +80,26 @@ def visible_markup(html: Column) -> Column:
     return F.when(is_simple, F.regexp_replace(html, _INVISIBLE, "")).otherwise(unmasked)
 
 
+def up_to_last_tag(markup: Column) -> Column:
+    """The markup through its last ``>``. No tag ends in the rest, and trying each ``<`` there would be quadratic."""
+    return F.left(markup, F.length(markup) - F.length(F.substring_index(markup, ">", -1)))
+
+
+def block_pieces(visible: Column) -> Column:
+    """Markup cut at its block tags, which belong to no piece."""
+
+    def cut(markup: Column) -> Column:
+        tail = F.substring_index(markup, ">", -1)
+
+        def with_tail(pieces: Column) -> Column:
+            return F.array_append(F.slice(pieces, 1, F.size(pieces) - 1), F.concat(F.element_at(pieces, -1), tail))
+
+        careful = let(F.split(up_to_last_tag(markup), BLOCK_TAG), with_tail)
+        return F.when(tail.contains("<"), careful).otherwise(F.split(markup, BLOCK_TAG))
+
+    return let(visible, cut)
+
+
 def piece_text(piece: Column) -> Column:
     """The visible text of a piece of markup."""
     return clean_text(F.regexp_replace(piece, _TAG_OR_UNCLOSED_TAIL, "$1"))
@@ -91,13 +112,13 @@ def text_pieces(html: Column) -> Column:
         text = F.when(markup != "", piece_text(markup))
         return F.struct(offset.cast("long").alias("offset"), markup.alias("markup"), text.alias("text"))
 
-    pieces = F.transform(F.split(visible_markup(html), BLOCK_TAG), describe)
+    pieces = F.transform(block_pieces(visible_markup(html)), describe)
     return F.filter(pieces, lambda piece: piece["text"] != "")
 
 
 def opening_tags(markup: Column) -> Column:
     """The opening tags of some markup, joined, so that its text cannot pass for an attribute."""
-    return F.array_join(F.regexp_extract_all(markup, F.lit(OPENING_TAG), 0), "")
+    return _tags_named(markup, "[A-Za-z]")
 
 
 def markup_fields(markup: Column, tags: Column) -> dict[str, Column]:
@@ -109,7 +130,7 @@ def markup_fields(markup: Column, tags: Column) -> dict[str, Column]:
         "frag_author": F.array_remove(authors, ""),
         "frag_date": readable_dates(_attribute_values(tags, "datetime")),
         "frag_href": F.transform(links, unescape),
-        "frag_node": F.transform(F.regexp_extract_all(tags, F.lit(OPENING_TAG), 1), F.lower),
+        "frag_node": F.transform(F.regexp_extract_all(tags, F.lit(_TAG_NAME), 1), F.lower),
         "frag_node_id": _attribute_values(tags, "id"),
     }
 
@@ -125,7 +146,7 @@ def text_fields(piece: Column) -> dict[str, Column]:
 
 def fragment_date_texts(html: Column) -> Column:
     """The ``datetime`` values of every fragment that may have some, as one list per fragment."""
-    pieces = F.split(visible_markup(html), BLOCK_TAG)
+    pieces = block_pieces(visible_markup(html))
     dated = F.filter(pieces, lambda piece: piece.rlike('(?i)datetime="') & (piece_text(piece) != ""))
     return F.transform(dated, lambda piece: _attribute_values(opening_tags(piece), "datetime"))
 
@@ -134,8 +155,15 @@ def _attribute_values(tags: Column, name: str) -> Column:
     return F.regexp_extract_all(tags, F.lit(rf'(?i)\s{name}="([^">]*)"'), 1)
 
 
+def _tags_named(markup: Column, name: str) -> Column:
+    """The tags whose name begins like the pattern, joined. An unclosed tail is passed over in one step."""
+    found = F.regexp_extract_all(markup, F.lit(rf"<(?={name})(?:([^>]*+>)|[^>]*+)"), 1)
+    return F.concat(F.lit("<"), F.array_join(found, "<"))
+
+
 def _meta_content(html: Column, attribute: str, label: str) -> Column:
-    tag = F.regexp_extract(html, rf'(?i)<meta(?=\s)[^>]*?\s{attribute}="{label}"[^>]*+>', 0)
+    tags = _tags_named(html, r"(?i:meta)\s")
+    tag = F.regexp_extract(tags, rf'(?i)(?:\A|>)((?>[^>]*?\s{attribute}="{label}")[^>]*+)', 1)
     return clean_text(F.regexp_extract(tag, r'(?i)\scontent="([^"]*)"', 1))
 
 

@@ -75,8 +75,9 @@ def segment_lists(pages: DataFrame) -> DataFrame:
 
 def _pieces_with_depth(pages: DataFrame) -> DataFrame:
     """Each piece with the block tag before it and the number of containers that are open around it."""
-    tags = F.array_prepend(F.regexp_extract_all("visible", F.lit(html.BLOCK_TAG), 1), "")
-    tagged = F.arrays_zip(tags.alias("tag"), F.split("visible", html.BLOCK_TAG).alias("markup"))
+    visible = F.col("visible")
+    tags = F.array_prepend(F.regexp_extract_all(html.up_to_last_tag(visible), F.lit(html.BLOCK_TAG), 1), "")
+    tagged = F.arrays_zip(tags.alias("tag"), html.block_pieces(visible).alias("markup"))
     step = f"CASE WHEN tag IN {CONTAINERS} THEN 1 WHEN substring(tag, 2) IN {CONTAINERS} THEN -1 ELSE 0 END"
     pieces = (
         pages.withColumn("visible", html.visible_markup(F.col("html")))

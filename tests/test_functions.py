@@ -133,6 +133,17 @@ def test_megabytes_of_unclosed_openers_stay_and_take_seconds(spark, opener):
     assert time.monotonic() - start < 20
 
 
+@pytest.mark.parametrize("opener", ["<p ", '<a rel="author" ', '<meta name="description" ', "<meta ", "<title "])
+def test_megabytes_of_unfinished_tags_are_text_and_take_seconds(spark, opener):
+    rest = opener * (2_000_000 // len(opener))
+    frame = spark.createDataFrame([("open", "<p>" + rest), ("closed", rest + ">x")], ["content", "html"])
+    start = time.monotonic()
+    assert rows(frame.select(*html.header_fields(frame.html).values()).toDF(*"abcd")) == [(None,) * 4] * 2
+    found = rows(html_fragments(frame), "frag_text", "size(frag_node) + size(frag_author) <= 2")
+    assert found == [(rest.strip(), True), ("x", True)]
+    assert time.monotonic() - start < 30
+
+
 def test_pages_with_many_openers_lose_exactly_the_closed_ones(spark):
     random = Random(0)
     parts = ["<script>", "<script ", "</Script >", "<style>", "</style>", "<head>", "<header>", "<!--", "-->"]
