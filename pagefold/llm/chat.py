@@ -35,6 +35,9 @@ def format_conversations(messages: DataFrame, paths_per_tree: int | None = 1) ->
 
     ``reply_trees.best_paths`` tells what ``messages`` are and how paths are chosen. Null texts and roles are
     empty. ``loss_spans`` has the ``start`` and ``end``, in UTF-8 bytes of ``text``, of each assistant's text.
+
+    A tree may be of any size, because only single paths are ever gathered. Each becomes one row, and a path
+    beyond Spark's 2 GB per row is an error.
     """
     role, path = F.coalesce("role", F.lit("")), ["conv_id", "branch"]
     before, after = F.concat(F.lit(NAMED_FRAME[0]), escape(role), F.lit(NAMED_FRAME[1])), F.lit(NAMED_FRAME[2])

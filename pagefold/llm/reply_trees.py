@@ -1,7 +1,7 @@
 """The best root-to-leaf paths of reply trees, by self-joins that double their reach each time.
 
 Every join is on single messages, so a tree with a third of all messages spreads over all tasks. A tree of
-depth ``d`` takes about ``log2(d)`` rounds, which move only ids and scores.
+depth ``d`` takes about ``log2(d)`` joins, which move only ids and scores.
 """
 
 from __future__ import annotations
@@ -87,6 +87,6 @@ def _climb(paths: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         paths = materialize(tally.rows, "paths")
         rooted.append(paths.where("above IS NULL"))
         n_before, n_open = n_open, tally.counts()["n_open"]
-        # While any open path leads to a root, the topmost one ends in each round. Otherwise only cycles are left.
+        # While any open path leads to a root, the topmost one ends in each pass. Otherwise only cycles are left.
         if n_open in (0, n_before):
             return reduce(DataFrame.unionByName, rooted), jumps

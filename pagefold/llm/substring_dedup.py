@@ -40,7 +40,8 @@ from pagefold.llm.batches import (
 from pagefold.llm.corpus import text_bytes
 from pagefold.llm.suffix_array import permuted_common_prefixes, suffix_array
 from pagefold.operators.skew import skew_join
-from pagefold.sinks.scratch import materialize, materialize_counted, releasing_shuffles
+from pagefold.session import preferring
+from pagefold.sinks.scratch import materialize, materialize_counted
 
 MIN_LENGTH = 24
 # These two name a document and give its place in the corpus.
@@ -49,6 +50,15 @@ _DOCUMENT_TYPE = "order long, text_hash long"
 _PASSAGE_WINDOWS = 2**20
 _WINDOWS_AT_ONCE = 2**14
 
+# Each step stores its result, so its shuffle files can go when it ends and need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Which row stands for an anchor depends on the order of the input. Should a task that is run again see another
+# order, Spark must notice that and repeat the tasks that read from it.
+_VERIFY_RETRIES = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 class _Stretches(NamedTuple):
     """Positions ``start`` up to ``end`` in the texts of some rows of a batch."""
@@ -82,8 +92,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, segments_p
         F.xxhash64(text_bytes()).alias("text_hash"),
         text_bytes().alias("bytes"),
     )
-    with releasing_shuffles(documents.sparkSession):
-        suspects = materialize(_per_document(_suspects(texts, length, reach), "suspects"), "suspects")
+    with preferring(documents.sparkSession, _FREE_SHUFFLES):
+        with preferring(documents.sparkSession, _VERIFY_RETRIES):
+            suspects = materialize(_per_document(_suspects(texts, length, reach), "suspects"), "suspects")
         suspected = texts.join(suspects, _DOCUMENT).selectExpr(*_DOCUMENT, "bytes", "suspects", "0 AS start")
         segments = _uncrowded(_segments(suspected, length, reach), length, reach, segments_per_anchor)
         shards = segments.repartition("anchor").sortWithinPartitions("anchor")
