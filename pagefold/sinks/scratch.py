@@ -18,7 +18,6 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from pagefold.locations import Location
-from pagefold.session import preferring
 from pagefold.sinks.reports import Tally
 
 _log = logging.getLogger(__name__)
@@ -71,16 +70,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action as it ends, not at some later garbage collection.
-
-    This suits a series of large steps that each ``materialize`` their result and never need them again.
-    """
-    with preferring(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        yield
-
-
 def _remove_own_folder(folder: Location) -> None:
     try:
         folder.file_system.delete(folder.hadoop_path, True)
