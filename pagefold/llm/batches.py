@@ -95,8 +95,8 @@ class Words:
     codes: Ragged
 
     @classmethod
-    def of(cls, texts: Ragged) -> Words:
-        """The words of valid UTF-8 texts."""
+    def of(cls, texts: Ragged, longest: int | None = None) -> Words:
+        """The words of valid UTF-8 texts. One of more than ``longest`` bytes is cut between characters as well."""
         data = texts.values
         blank = (data == 32) | (data - np.uint8(9) < 5)
         gaps = np.flatnonzero(blank[1:] > blank[:-1]) + 1
@@ -104,6 +104,12 @@ class Words:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[gaps[~np.isin(before, _WIDE_SPACE_ENDS)]] = is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
+        if longest and (n_more := (np.diff(cuts) - 1) // longest).any():
+            more = np.repeat(cuts[:-1], n_more) + ranges(1, n_more) * longest
+            while (continues := data[more] & 0xC0 == 0x80).any():
+                more -= continues
+            is_cut[more] = True
+            cuts = np.flatnonzero(is_cut)
         pieces = Ragged(data, cuts).to_binary().dictionary_encode()
         codes = Ragged(pieces.indices.to_numpy(), np.searchsorted(cuts, texts.offsets))
         return cls(pieces.dictionary.cast(pa.string()), codes)

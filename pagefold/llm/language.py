@@ -37,6 +37,9 @@ _HASH_BITS = 16
 # Up to 120 characters that end with a word, or just 120 in a script without spaces.
 _PASSAGE = r"(?s)\S.{0,119}(?=\s|$)|\S{1,120}"
 _PASSAGES_PER_CHAIN = 4
+# Text without spaces is labelled in stretches of this size, so that its language can switch too.
+_WORD_BYTES = 48
+_LETTERS_AT_ONCE = 2**16
 # Bytes of text times languages that are labelled at once, which bounds the tables of probabilities.
 _CELLS = 2**25
 
@@ -61,7 +64,7 @@ def train_language_model(
     """
     sample = _sample_passages(labelled, passages_per_language, max_languages)
     languages, passage_labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-    words = Words.of(Ragged.of_bytes(sample["passage"].combine_chunks()))
+    words = Words.of(Ragged.of_bytes(sample["passage"].combine_chunks()), _WORD_BYTES)
     spellings, passages, _ = _lettered(words)
     hashes, counts = np.unique(_word_hashes(spellings)[passages.values], return_counts=True)
     lexicon = hashes[counts > 1]
@@ -150,9 +153,11 @@ def _features(spellings: Ragged, lexicon: np.ndarray) -> Features:
 
 
 def _label_texts(texts: pa.Array, model: LanguageModel) -> pa.Array:
-    words = Words.of(Ragged.of_bytes(texts))
+    words = Words.of(Ragged.of_bytes(texts), _WORD_BYTES)
     spellings, chains, places = _lettered(words)
-    marginals = model.field.marginals(model.field.emissions(_features(spellings, model.lexicon)), chains)
+    parts = np.array_split(np.arange(len(spellings)), len(spellings.values) // _LETTERS_AT_ONCE + 1)
+    emissions = [model.field.emissions(_features(spellings.take(part), model.lexicon)) for part in parts]
+    marginals = model.field.marginals(np.concatenate(emissions), chains)
     owners, n_letters = chains.owners, spellings.lengths[chains.values]
     letters = np.array([np.bincount(owners, column * n_letters, len(texts)) for column in marginals.T])
     names = pa.array([*model.languages, UNDETERMINED])

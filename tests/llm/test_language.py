@@ -38,6 +38,13 @@ def test_spans_follow_the_switches_of_language(spark, model):
     assert found.score == pytest.approx(len(parts[0].replace(" ", "")) / len(text.replace(" ", "")), abs=0.01)
 
 
+def test_the_language_can_switch_in_text_without_spaces(spark, model):
+    first, second = (prose(1, n_words, lang).replace(" ", "") for n_words, lang in ((200, "cc"), (100, "bb")))
+    (found,) = identify(spark, model, "t" + first + second)
+    assert [span.lang for span in found.spans] == ["cc", "bb"]
+    assert found.spans[1].start == pytest.approx(len(first), abs=48)
+
+
 def test_neighbours_decide_a_word_that_fits_no_language(spark, model):
     found = identify(spark, model, *(f"{prose(1, 5, lang)} xx {prose(2, 5, lang)}" for lang in SYLLABLES))
     assert [[span.lang for span in row.spans] for row in found] == [[lang] for lang in SYLLABLES]
