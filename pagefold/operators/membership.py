@@ -17,7 +17,7 @@ from pagefold.operators.skew import skew_join
 
 # The size of one of Spark's bitmaps. All bits of an id lie in the same bitmap.
 BLOCK_BITS = 32768
-MAX_BROADCAST_BYTES = 512 * 2**20
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 _SCHEMA = "block bigint, bits binary, n_blocks bigint, n_hashes int"
 
@@ -31,12 +31,18 @@ class IdFilter:
     n_hashes: int
 
     @classmethod
-    def build(cls, rows: DataFrame, column: str, false_positive_rate: float = 0.03) -> IdFilter:
-        """Summarise the ids in a column; repeated ids take no extra room."""
+    def build(
+        cls, rows: DataFrame, column: str, false_positive_rate: float = 0.03, max_bytes: float = math.inf
+    ) -> IdFilter:
+        """Summarise the ids in a column; repeated ids take no extra room.
+
+        A filter that would exceed ``max_bytes`` is made that small, and passes more other ids than was asked for.
+        """
         n_ids = rows.agg(F.approx_count_distinct(column, 0.03)).first()[0]
         bits_per_id = -math.log(false_positive_rate) / math.log(2) ** 2
+        bits_per_id = min(bits_per_id, (8 * max_bytes - 1) / max(n_ids, 1))
         n_blocks = math.floor(n_ids * bits_per_id / BLOCK_BITS) + 1
-        n_hashes = max(1, int(-math.log2(false_positive_rate)))
+        n_hashes = max(1, int(bits_per_id * math.log(2)))
         # Hashes travel to their block first; otherwise every task would send a bitmap for every block.
         hashes = _with_block(_with_hash(rows, column).select("hash").distinct(), n_blocks).repartition("block")
         positions = ", ".join(map(_position, range(n_hashes)))

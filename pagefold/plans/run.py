@@ -15,7 +15,7 @@ from pagefold.functions.html import fragment_date_texts, header_fields, page_tit
 from pagefold.operators.captures import FAULT_REASONS, first_fault
 from pagefold.operators.documents import fragment_documents
 from pagefold.operators.events import event_date, page_events
-from pagefold.operators.membership import IdFilter
+from pagefold.operators.membership import MAX_BROADCAST_BYTES, IdFilter
 from pagefold.operators.pages import best_copies, decode, html_fragment_list, page_facts, page_sizes
 from pagefold.operators.replies import latest_replies, read_replies, reply_fragment_list
 from pagefold.operators.segmentation import segment_lists
@@ -92,8 +92,8 @@ class Run:
     @cached_property
     def captures(self) -> DataFrame:
         """The selected captures."""
-        if self._typed is not None:
-            return self.selection.landed(self._typed)
+        if self._landed_captures is not None:
+            return self.selection.landed(self._landed_captures)
         return self.selection.captures(self.archive.table("meta_records"))
 
     def versions(self) -> DataFrame:
@@ -156,9 +156,9 @@ class Run:
         """The versions ``with_fragments`` and their ``n_fragments``, stored so that no page is parsed twice."""
         return materialize(self.with_fragments(self.versions()).withColumn("n_fragments", F.array_size("fragments")))
 
-    def documents(self, *keep: str) -> DataFrame:
-        """The run's search documents, one per fragment and window, with the columns of the version to ``keep``."""
-        return fragment_documents(self.parsed, history_entries(self.captures), *keep, partitions=self.partitions)
+    def documents(self) -> DataFrame:
+        """The run's search documents, one per fragment and window."""
+        return fragment_documents(self.parsed, history_entries(self.captures), partitions=self.partitions)
 
     def events(self) -> DataFrame:
         """The run's events, one per titled and dated version."""
@@ -171,12 +171,12 @@ class Run:
         return attach(versions, segment_lists(self.spread(self.bodies())), "has_segments", facts)
 
     @cached_property
-    def _typed(self) -> DataFrame | None:
+    def _landed_captures(self) -> DataFrame | None:
         return self.archive.captures() if self.landed is None and self.archive.has("captures") else self.landed
 
     @cached_property
     def _folded(self) -> tuple[DataFrame, dict[str, int]]:
-        if self._typed is not None:
+        if self._landed_captures is not None:
             return materialize(fold_versions(self.captures), "versions"), {}
         records = filter_window(self.archive.table("meta_records"), self.selection.period)
         counts = {why: f"count_if(fault = '{why}' AND kind IS DISTINCT FROM 'header')" for why in FAULT_REASONS}
@@ -190,14 +190,12 @@ class Run:
 
     @cached_property
     def _id_filter(self) -> IdFilter:
-        return IdFilter.build(self.versions(), "content")
+        return IdFilter.build(self.versions(), "content", max_bytes=MAX_BROADCAST_BYTES)
 
     def _narrowed(self, table: str, id_column: str) -> DataFrame:
         """A table without most of the rows that the run does not need, dropped before any shuffle."""
         rows = self.archive.table(table)
-        if self._is_large and self._id_filter.fits_broadcast:
-            return self._id_filter.keep_probable(rows, id_column)
-        return rows
+        return self._id_filter.keep_probable(rows, id_column) if self._is_large else rows
 
     def _wanted(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.versions(), "content", "left_semi")

@@ -101,3 +101,11 @@ def test_top_links_among_far_more_links_than_the_sketch_tracks(spark):
     counts = dict(rows(fragments.selectExpr("frag_href[0] AS href").groupBy("href").count()))
     assert max(counts.values()) > 0.002 * 200_000
     assert_frequent(frequent_hrefs(fragments, 0.002), counts)
+
+
+def test_a_filter_that_must_stay_small_still_keeps_every_id_and_drops_many_others(spark):
+    ids = spark.range(60_000)
+    wanted = IdFilter.build(ids.where("id < 20000"), "id", max_bytes=8192)
+    passed = wanted.keep_probable(ids, "id")
+    n_wanted, n_others = passed.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert (wanted.n_bytes, n_wanted) == (8192, 20_000) and n_others < 12_000

@@ -134,7 +134,9 @@ def test_only_tied_copies_send_their_bytes_through_a_shuffle(spark, tmp_path, jo
 
 def test_filtering_a_large_archive_during_its_scan_changes_no_document(spark, odd_archive):
     run = replace(Run.over(spark, odd_archive), prefilter_from_bytes=0)
-    assert "bitmap_construct_agg" in physical_plan(run.with_fragments(run.versions()))
+    plan = final_plan(run.with_fragments(run.versions()))
+    body_scans = [line for line in plan.splitlines() if "FileScan" in line and "payload#" in line]
+    assert "bitmap_construct_agg" in plan and len(body_scans) <= 2
     assert_matches_sql(run.documents(), odd_archive, statement("fragment_documents"))
 
 
