@@ -25,11 +25,12 @@ _HIDDEN_TAGS = ("head", "script", "style")
 _INVISIBLE = rf"(?is)<(?:!--.*?-->|({'|'.join(_HIDDEN_TAGS)})(?:\s[^>]*+)?>.*?</\1\s*+>)"
 # For each kind of invisible markup: how it opens, and everything up to the last place where it can open and close.
 _CLOSABLE = {"!--": ".*-->"} | {rf"{tag}[\s>]": rf".*>(?=[^>]*?</{tag}\s*+>)" for tag in _HIDDEN_TAGS}
-# An unclosed opener costs one scan of the page. With no more openers than this, that is cheaper than looking for them.
-_FEW_OPENERS = 16
+# An unclosed opener costs one scan of the page. On a short page, or with few openers, that is cheaper than masking.
+_SHORT_PAGE, _FEW_OPENERS = 4096, 16
 _TITLE = r"(?is)<title(?=[\s>])[^>]*+(?:>(.*?)</title\s*+>)?"
 _AUTHOR = r'<[A-Za-z](?:(?>[^>]*?\s(?i:rel)="author")[^>]*+>([^<]*)|[^>]*+)'
-# The group keeps a tail without any '>' in one step; trying each '<' in it would take quadratic time.
+# These take a tail without any '>' in one step; trying each '<' in it would take quadratic time.
+_OPENING_TAG = r"<(?=[A-Za-z])(?:([^>]*+>)|[^>]*+)"
 _TAG_OR_UNCLOSED_TAIL = r"<[^>]*+>|(<[^>]*+)"
 
 
@@ -76,7 +77,8 @@ def visible_markup(html: Column) -> Column:
     for opener, closable in _CLOSABLE.items():
         masked = F.regexp_replace(masked, rf"(?is)\G(?:\A{closable})?+.*?<(?={opener})", f"$0{mask}")
     unmasked = F.replace(F.regexp_replace(masked, f"{_INVISIBLE}|{mask}", ""), F.lit(escaped_null), F.lit(null))
-    is_simple = F.regexp_count(html, F.lit(f"(?i)<(?:{'|'.join(_CLOSABLE)})")) <= _FEW_OPENERS
+    n_openers = F.regexp_count(html, F.lit(f"(?i)<(?:{'|'.join(_CLOSABLE)})"))
+    is_simple = (F.octet_length(html) <= _SHORT_PAGE) | (n_openers <= _FEW_OPENERS)
     return F.when(is_simple, F.regexp_replace(html, _INVISIBLE, "")).otherwise(unmasked)
 
 
@@ -118,7 +120,7 @@ def text_pieces(html: Column) -> Column:
 
 def opening_tags(markup: Column) -> Column:
     """The opening tags of some markup, joined, so that its text cannot pass for an attribute."""
-    return _tags_named(markup, "[A-Za-z]")
+    return F.concat(F.lit("<"), F.array_join(F.regexp_extract_all(markup, F.lit(_OPENING_TAG), 1), "<"))
 
 
 def markup_fields(markup: Column, tags: Column) -> dict[str, Column]:
@@ -155,15 +157,10 @@ def _attribute_values(tags: Column, name: str) -> Column:
     return F.regexp_extract_all(tags, F.lit(rf'(?i)\s{name}="([^">]*)"'), 1)
 
 
-def _tags_named(markup: Column, name: str) -> Column:
-    """The tags whose name begins like the pattern, joined. An unclosed tail is passed over in one step."""
-    found = F.regexp_extract_all(markup, F.lit(rf"<(?={name})(?:([^>]*+>)|[^>]*+)"), 1)
-    return F.concat(F.lit("<"), F.array_join(found, "<"))
-
-
 def _meta_content(html: Column, attribute: str, label: str) -> Column:
-    tags = _tags_named(html, r"(?i:meta)\s")
-    tag = F.regexp_extract(tags, rf'(?i)(?:\A|>)((?>[^>]*?\s{attribute}="{label}")[^>]*+)', 1)
+    wanted = rf'<meta(?>[^>]*?\s{attribute}="{label}")[^>]*+>'
+    # Other meta tags are passed over whole, so that none is read twice.
+    tag = F.regexp_extract(html, rf"(?i)\A(?:[^<]++|<(?!meta\s)|(?!{wanted})<[^>]*+)*+({wanted})", 1)
     return clean_text(F.regexp_extract(tag, r'(?i)\scontent="([^"]*)"', 1))
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -49,11 +50,7 @@ def filter_sites(rows: DataFrame, sites: Sites) -> DataFrame:
 
     Names compare exactly. Null and empty names are ignored, and if none is left every site passes.
     """
-    if isinstance(sites, DataFrame):
-        names = sites.where("line != ''").selectExpr("line AS site")
-        return rows if names.isEmpty() else rows.join(names, "site", "left_semi")
-    names = [site for site in sites if site]
-    return rows.where(F.col("site").isin(names)) if names else rows
+    return _site_filter(sites)(rows)
 
 
 def exclude_urls(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
@@ -102,7 +99,7 @@ class Selection:
         """
         in_windows = assign_windows(exclude_urls(meta_records, self.denied), self.windows)
         sound = in_windows.where(is_capture() if is_sound is None else is_sound)
-        return filter_sites(sound.withColumn("site", session_site("crawl_session")), self.sites)
+        return self._keep_sites(sound.withColumn("site", session_site("crawl_session")))
 
     def captures(self, meta_records: DataFrame, is_sound: Column | None = None) -> DataFrame:
         """The selected captures, typed, with their window. All windows are served by one scan."""
@@ -111,7 +108,19 @@ class Selection:
     def landed(self, captures: DataFrame) -> DataFrame:
         """The same from captures that are stored by day. The folders of other days are not read."""
         dated = exclude_urls(captures, self.denied).withColumn("date", F.col("capture_day"))
-        return filter_sites(assign_windows(dated, self.windows).drop("date"), self.sites)
+        return self._keep_sites(assign_windows(dated, self.windows).drop("date"))
+
+    @cached_property
+    def _keep_sites(self) -> Callable[[DataFrame], DataFrame]:
+        return _site_filter(self.sites)
+
+
+def _site_filter(sites: Sites) -> Callable[[DataFrame], DataFrame]:
+    if isinstance(sites, DataFrame):
+        table = sites.where("line != ''").selectExpr("line AS site")
+        return _site_filter([]) if table.isEmpty() else lambda rows: rows.join(table, "site", "left_semi")
+    names = [site for site in sites if site]
+    return lambda rows: rows.where(F.col("site").isin(names)) if names else rows
 
 
 def _find_window(windows: Sequence[DateWindow]) -> str:

@@ -97,12 +97,16 @@ class Run:
         return self.selection.captures(self.archive.table("meta_records"))
 
     def versions(self) -> DataFrame:
-        """The selected versions. They are folded once and stored, because every later step starts from them."""
+        """The selected versions. For a large archive they are stored, so that its id filter costs no further scan."""
         return self._folded[0]
 
     def count_rejected(self) -> dict[str, int]:
-        """How many raw records dated within the run are no captures, by reason. It takes no scan of its own."""
-        return self._folded[1]
+        """How many raw records dated within the run are no captures, by reason.
+
+        They are counted while the ``versions`` are folded, so an action must have read those before.
+        """
+        _, checked = self._folded
+        return {reason: count for reason, count in checked.counts().items() if count} if checked else {}
 
     def bodies(self, without: DataFrame | None = None) -> DataFrame:
         """The best stored copy of every selected content, except the contents named in ``without``."""
@@ -125,7 +129,9 @@ class Run:
 
     def with_replies(self, versions: DataFrame, facts: Mapping[str, Column], *fields: str) -> DataFrame:
         """Add ``has_reply`` and facts about the ``objects`` of the latest reply, read with all or some fields."""
-        latest = self._wanted(latest_replies(self._narrowed("fragment_replies", "content")))
+        latest = latest_replies(self._narrowed("fragment_replies", "content"))
+        # In a small archive the unwanted replies cost less to read than to tell apart.
+        latest = self._wanted(latest) if self._is_large else latest
         return attach(versions, read_replies(latest, *fields), "has_reply", facts)
 
     def with_fragments(self, versions: DataFrame) -> DataFrame:
@@ -144,7 +150,9 @@ class Run:
         page = F.col("html")
         title = {"page_title": page_title(page)}
         if self.fragmenter is Fragmenter.BLOCKS:
-            return self.with_pages(versions, title | {"event_date": event_date(fragment_date_texts(page))})
+            # A small archive is scanned by too few tasks for work this slow, so its bodies are spread first.
+            with_facts = self.with_pages if self._is_large and not self.parse_partitions else self._with_cut_pages
+            return with_facts(versions, title | {"event_date": event_date(fragment_date_texts(page))})
         if self.fragmenter is Fragmenter.STRUCTURE:
             earliest = F.expr("array_min(transform(segments, segment -> get(segment.frag_date, 0)))")
             return self._with_segments(self._with_cut_pages(versions, title), {"event_date": earliest})
@@ -175,14 +183,15 @@ class Run:
         return self.archive.captures() if self.landed is None and self.archive.has("captures") else self.landed
 
     @cached_property
-    def _folded(self) -> tuple[DataFrame, dict[str, int]]:
-        if self._landed_captures is not None:
-            return materialize(fold_versions(self.captures), "versions"), {}
-        records = filter_window(self.archive.table("meta_records"), self.selection.period)
-        counts = {why: f"count_if(fault = '{why}' AND kind IS DISTINCT FROM 'header')" for why in FAULT_REASONS}
-        checked = Tally(records.withColumn("fault", first_fault()["reason"]), **counts)
-        versions = materialize(fold_versions(self.selection.captures(checked.rows, F.isnull("fault"))), "versions")
-        return versions, {reason: count for reason, count in checked.counts().items() if count}
+    def _folded(self) -> tuple[DataFrame, Tally | None]:
+        if self._landed_captures is None:
+            records = filter_window(self.archive.table("meta_records"), self.selection.period)
+            counts = {why: f"count_if(fault = '{why}' AND kind IS DISTINCT FROM 'header')" for why in FAULT_REASONS}
+            checked = Tally(records.withColumn("fault", first_fault()["reason"]), **counts)
+            versions = fold_versions(self.selection.captures(checked.rows, F.isnull("fault")))
+        else:
+            versions, checked = fold_versions(self.captures), None
+        return materialize(versions, "versions") if self._is_large else versions, checked
 
     @cached_property
     def _is_large(self) -> bool:
@@ -198,4 +207,5 @@ class Run:
         return self._id_filter.keep_probable(rows, id_column) if self._is_large else rows
 
     def _wanted(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.versions(), "content", "left_semi")
+        selected = self.versions() if self._is_large else self.captures.select("content").distinct()
+        return rows.join(selected, "content", "left_semi")

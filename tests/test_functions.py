@@ -148,7 +148,7 @@ def test_pages_with_many_openers_lose_exactly_the_closed_ones(spark):
     random = Random(0)
     parts = ["<script>", "<script ", "</Script >", "<style>", "</style>", "<head>", "<header>", "<!--", "-->"]
     parts += "<>-a\0\1\2"
-    texts = {"".join(random.choices(random.sample(parts, 11), k=120)) for _ in range(1500)}
+    texts = {"".join(random.choices(random.sample(parts, 11), k=120)).center(5000) for _ in range(1500)}
     plain = re.compile(r"(?is)<(?:!--.*?-->|(head|script|style)(?:\s[^>]*)?>.*?</\1\s*>)")
     frame = spark.createDataFrame(zip(texts), ["html"])
     found = dict(frame.select("html", html.visible_markup(frame.html)).collect())
