@@ -51,7 +51,10 @@ _PASSAGE_WINDOWS = 2**20
 _WINDOWS_AT_ONCE = 2**14
 
 # Each step stores its result, so its shuffle files can go when it ends and need not wait for a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 # Which row stands for an anchor depends on the order of the input. Should a task that is run again see another
 # order, Spark must notice that and repeat the tasks that read from it.
 _VERIFY_RETRIES = {
@@ -92,7 +95,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, segments_p
         F.xxhash64(text_bytes()).alias("text_hash"),
         text_bytes().alias("bytes"),
     )
-    with preferring(documents.sparkSession, _FREE_SHUFFLES):
+    with preferring(documents.sparkSession, _SPARE_DISK):
         with preferring(documents.sparkSession, _VERIFY_RETRIES):
             suspects = materialize(_per_document(_suspects(texts, length, reach), "suspects"), "suspects")
         suspected = texts.join(suspects, _DOCUMENT).selectExpr(*_DOCUMENT, "bytes", "suspects", "0 AS start")
