@@ -102,7 +102,7 @@ def test_tasks_and_passes_follow_flags_or_configuration(spark, archive, tmp_path
     keys = {} if as_flags else {"partitions": 3, "parsePartitions": 5, "windowsPerPass": 2}
     config = config_file(tmp_path, "documents", **keys)
     assert cli.main(["run", config, "--input-root", archive, "--output-root", output, "--resume", *flags]) == 0
-    _, (_, parsing), (n_windows, writing) = passes
+    (_, parsing), (n_windows, writing) = passes
     assert n_windows == 2 and ", 5), REPARTITION_BY_NUM" in parsing and ", 3), REPARTITION_BY_NUM" in writing
     assert [window["documents"] for window in report(f"{output}/documents")["windows"].values()] == [4, 3]
 
