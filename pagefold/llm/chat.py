@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagefold.functions.binding import let
-from pagefold.llm.reply_trees import best_paths
+from pagefold.llm.reply_trees import SMALL_TREE, ReplyTrees, paths_in_lanes
 
 START = "<s>"
 TRAINED_ROLE = "assistant"
@@ -30,7 +30,9 @@ _REST_OF_CONTROL = r"(?=\\*+(?:" + "|".join(re.escape(mark[1:]) for mark in CONT
 _TURN = "(?s).*?(?:" + "|".join(re.escape(frame[-1]) for frame in (*FRAMES.values(), NAMED_FRAME)) + ")"
 
 
-def format_conversations(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
+def format_conversations(
+    messages: DataFrame | ReplyTrees, paths_per_tree: int | None = 1, small_tree: int = SMALL_TREE
+) -> DataFrame:
     """One row per chosen path of each reply tree: ``conv_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
 
     ``reply_trees.best_paths`` tells what ``messages`` are and how paths are chosen. Null texts and roles are
@@ -39,12 +41,13 @@ def format_conversations(messages: DataFrame, paths_per_tree: int | None = 1) ->
     A tree may be of any size, because only single paths are ever gathered. Each becomes one row, and a path
     beyond Spark's 2 GB per row is an error.
     """
-    role, path = F.coalesce("role", F.lit("")), ["conv_id", "branch"]
+    role, path = F.coalesce("role", F.lit("")), ["conv_id", "lane", "branch"]
     before, after = F.concat(F.lit(NAMED_FRAME[0]), escape(role), F.lit(NAMED_FRAME[1])), F.lit(NAMED_FRAME[2])
     for name, (opening, closing) in FRAMES.items():
         before, after = F.when(role == name, opening).otherwise(before), F.when(role == name, closing).otherwise(after)
     framed = F.concat(before, escape(F.coalesce("text", F.lit(""))), after)
-    turns = best_paths(messages, paths_per_tree).select(*path, "score", "position", "role", framed.alias("turn"))
+    members = paths_in_lanes(messages, paths_per_tree, small_tree)
+    turns = members.select(*path, "score", "position", "role", framed.alias("turn"))
 
     so_far = Window.partitionBy(path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumn("end", len(START) + F.sum(F.octet_length("turn")).over(so_far))
@@ -52,7 +55,8 @@ def format_conversations(messages: DataFrame, paths_per_tree: int | None = 1) ->
     entry = F.struct("position", "turn", F.when(role == TRAINED_ROLE, span).alias("span"))
     gathered = turns.groupBy(*path, "score").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
     text = F.concat(F.lit(START), F.array_join("turns.turn", ""))
-    return gathered.select(*path, "score", text.alias("text"), F.array_compact("turns.span").alias("loss_spans"))
+    loss_spans = F.array_compact("turns.span")
+    return gathered.select("conv_id", "branch", "score", text.alias("text"), loss_spans.alias("loss_spans"))
 
 
 def escape(text: Column) -> Column:

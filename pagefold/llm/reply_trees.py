@@ -1,66 +1,128 @@
 """The best root-to-leaf paths of reply trees, by self-joins that double their reach each time.
 
 Every join is on single messages, so a tree with a third of all messages spreads over all tasks. A tree of
-depth ``d`` takes about ``log2(d)`` joins, which move only ids and scores.
+depth ``d`` takes about ``log2(d)`` joins, which move only ids and scores. Texts stay where they are until the
+paths are known. Then they are shuffled once, or twice if their tree is too large for one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagefold.operators.skew import skew_join, top_per_group
 from pagefold.sinks.reports import Tally
 from pagefold.sinks.scratch import materialize
 
+SMALL_TREE = 1024
 
-def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
+
+class ReplyTrees(NamedTuple):
+    """The structure of some trees apart from their texts. A ``wording`` is the digest of a role and a text.
+
+    ``nodes`` has one row per message: ``tree``, ``node``, the node ``above``, its score as ``total``, and ``wording``.
+    ``texts`` has ``tree``, ``wording`` and the ``message`` itself, as often as the input had it.
+    """
+
+    nodes: DataFrame
+    texts: DataFrame
+
+
+def as_reply_trees(messages: DataFrame) -> ReplyTrees:
+    """Rows of ``conv_id``, ``message_id``, the ``parent_id`` that it answers, ``role``, ``text`` and ``score``.
+
+    A null score counts as 0 and a null ``conv_id`` is a tree like any other. Of rows with one id, the best scored
+    stands; ties go to the smaller parent, then to a digest. Rows without an id and other columns are ignored.
+    """
+    total = F.expr("coalesce(nanvl(double(score), 0D), 0D) AS total")
+    links = F.col("message_id").alias("node"), F.col("parent_id").alias("above"), total
+    rows = _worded(messages.where("message_id IS NOT NULL"), *links)
+    nodes = top_per_group(rows.drop("message"), ["tree", "node"], [F.desc("total"), "above", "wording"], 1)
+    return ReplyTrees(nodes.drop("place"), rows.select("tree", "wording", "message"))
+
+
+def as_reply_chains(turns: DataFrame) -> ReplyTrees:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the one before.
+
+    No row is lost: those with the same turn follow each other by role and text, and null turns come last.
+    Only such rivals take their texts along to be put in order.
+    """
+    rows = _worded(turns, F.struct("conv_id", "turn").alias("slot"))
+    contested = rows.groupBy("slot").agg(F.expr("min(wording) != max(wording) AS contested")).where("contested")
+    rank = F.expr("IF(contested, struct(nvl(message.role, '') AS role, nvl(message.text, '') AS text), NULL) AS rank")
+    ranked = skew_join(rows, materialize(contested, "contested"), "slot", "left")
+    number = F.row_number().over(Window.partitionBy("tree").orderBy(F.asc_nulls_last("turn"), "rank", "wording"))
+    numbered = ranked.select("tree", "slot.turn", "wording", rank).withColumn("node", number)
+    nodes = numbered.selectExpr("tree", "node", "nullif(node - 1, 0) AS above", "0D AS total", "wording")
+    return ReplyTrees(nodes, rows.select("tree", "wording", "message"))
+
+
+def best_paths(
+    messages: DataFrame | ReplyTrees, paths_per_tree: int | None = 1, small_tree: int = SMALL_TREE
+) -> DataFrame:
     """The messages of each tree's best paths: ``conv_id``, ``branch``, ``score``, ``position``, ``role``, ``text``.
 
-    A message has a ``conv_id``, a ``message_id``, the ``parent_id`` that it answers, a ``role``, a ``text`` and a
-    ``score``; other columns are ignored. Paths are ranked by their messages' mean score, then by length, then by
-    the smaller id of the leaf. ``branch`` is that rank, from 1; with ``paths_per_tree=None`` all paths are kept.
+    A table of messages is read by ``as_reply_trees``. Paths are ranked by their messages' mean score, then by
+    length, then by the smaller id of the leaf. ``branch`` is that rank, from 1; with ``paths_per_tree=None`` all
+    paths are kept. A message whose parent is null or missing is a root. Those that lead into a cycle rather than
+    to a root lie on no path.
 
-    A null score counts as 0 and a null ``conv_id`` is a tree like any other. A message whose parent is null or
-    missing is a root. Of rows with one id, the best scored stands. Messages without an id, and those that
-    lead into a cycle rather than to a root, lie on no path.
+    No task gets a whole tree of over ``small_tree`` rows. That number does not change the result.
     """
-    rows = messages.where("message_id IS NOT NULL").selectExpr(
-        "struct(conv_id) AS tree",
-        "message_id AS node",
-        "parent_id AS above",
-        "coalesce(nanvl(double(score), 0D), 0D) AS total",
-        "role",
-        "text",
+    return paths_in_lanes(messages, paths_per_tree, small_tree).drop("lane")
+
+
+def paths_in_lanes(messages: DataFrame | ReplyTrees, paths_per_tree: int | None, small_tree: int) -> DataFrame:
+    """``best_paths``, partitioned by ``conv_id`` and ``lane`` so that each path can be gathered where it is.
+
+    All paths of a small tree share a lane, and find their texts in it. Each path of a large tree has its own lane,
+    and fetches its texts beforehand.
+    """
+    nodes, texts = messages if isinstance(messages, ReplyTrees) else as_reply_trees(messages)
+    members = materialize(_members(materialize(nodes, "messages"), paths_per_tree), "members")
+    large = materialize(texts.groupBy("tree").count().where(F.col("count") > small_tree).select("tree"), "large")
+    large_members, large_texts = (skew_join(rows, large, "tree", "left_semi") for rows in (members, texts))
+    distinct_texts = top_per_group(large_texts, ["tree", "wording"], ["wording"], 1).drop("place")
+    fetched = skew_join(large_members, distinct_texts.hint("merge"), ["tree", "wording"])
+    small = skew_join(members.unionByName(texts, allowMissingColumns=True), large, "tree", "left_anti")
+    lanes = small.withColumn("lane", F.lit(0)).unionByName(fetched.withColumn("lane", F.col("branch")))
+    message = F.first("message", ignorenulls=True).over(Window.partitionBy("conv_id", "lane", "wording"))
+    return (
+        lanes.selectExpr("tree.conv_id", "* EXCEPT (tree)")
+        .repartition("conv_id", "lane")
+        .withColumn("message", message)
+        .where("position IS NOT NULL")
+        .select("conv_id", "lane", "branch", "score", "position", "message.*")
     )
-    order = [F.desc("total"), "above", "role", "text"]
-    nodes = materialize(top_per_group(rows, ["tree", "node"], order, 1).drop("place"), "messages")
-    rooted, jumps = _climb(nodes.selectExpr("tree", "node", "above", "total", "1L AS depth"))
 
+
+def _worded(rows: DataFrame, *more: Column) -> DataFrame:
+    digests = "concat(nvl(sha2(role, 256), ''), ':', nvl(sha2(text, 256), ''))"
+    wording = F.expr(f"unhex(left(sha2({digests}, 256), 32)) AS wording")
+    return rows.select(F.struct("conv_id").alias("tree"), wording, F.struct("role", "text").alias("message"), *more)
+
+
+def _members(nodes: DataFrame, paths_per_tree: int | None) -> DataFrame:
+    """The ``wording`` at every ``position`` of the best paths, unfolded from their leaves by ever shorter jumps.
+
+    A path joins in at the longest jump that fits it, so a few deep trees cost the many shallow ones nothing.
+    """
+    rooted, jumps = _climb(nodes.selectExpr("tree", "node", "above", "total", "1L AS depth"))
     parents = nodes.selectExpr("tree", "above AS node").distinct()
     leaves = rooted.join(parents, ["tree", "node"], "left_anti").withColumn("score", F.expr("total / depth"))
-    order = [F.desc("score"), F.desc("depth"), "node"]
-    chosen = top_per_group(leaves, ["tree"], order, paths_per_tree or 2**31 - 1)
-    members = chosen.selectExpr("tree", "place AS branch", "score", "node", "depth AS position")
+    best = top_per_group(leaves, ["tree"], [F.desc("score"), F.desc("depth"), "node"], paths_per_tree or 2**31 - 1)
+    chosen = materialize(best.selectExpr("tree", "place AS branch", "score", "node", "depth AS position"), "leaves")
+    members = chosen.limit(0)
     for level, jump in reversed(list(enumerate(jumps))):
+        members = members.unionByName(chosen.where(f"position > {2**level} AND position <= {2 ** (level + 1)}"))
         both = f"stack(2, node, position, above, position - {2**level}) AS (node, position)"
         reached = skew_join(members, jump, ["tree", "node"], "left").selectExpr("tree", "branch", "score", both)
         members = reached.where("position > 0")
-    with_texts = skew_join(members, nodes, ["tree", "node"])
-    return with_texts.select("tree.conv_id", "branch", "score", "position", "role", "text")
-
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the one before.
-
-    No row is lost: those with the same turn follow each other by role and text, and null turns come last.
-    """
-    order = [F.asc_nulls_last("turn"), *(F.coalesce(name, F.lit("")) for name in ("role", "text"))]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+    members = members.unionByName(chosen.where("position = 1"))
+    return skew_join(members, nodes, ["tree", "node"]).select("tree", "branch", "score", "position", "wording")
 
 
 def _climb(paths: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

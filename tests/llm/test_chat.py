@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagefold.llm.chat import CONTROL_STRINGS, escape, format_conversations, masked_texts, parse_turns
 from pagefold.llm.reply_trees import as_reply_chains, best_paths
 from tests.llm.support import bag, frame
-from tests.support import physical_plan
+from tests.support import physical_plan, shuffled_bytes
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -32,14 +32,26 @@ def read_back(formatted):
     return {conv_id: (list(map(tuple, turns)), trained) for conv_id, turns, trained in rows}
 
 
-@pytest.mark.parametrize("count", [2, None])
-def test_the_best_branches_of_random_trees(spark, count):
+@pytest.mark.parametrize("count, small_tree", [(2, 1024), (None, 1024), (None, 10)])
+def test_the_best_branches_of_random_trees(spark, count, small_tree):
     rng, messages = random.Random(0), []
     for conv_id, reach in [(1, 1), (2, 3), (3, 50), (None, 4)]:
         for n in range(37):
             parent = rng.randrange(max(n - reach, 0), n) if n else rng.choice([None, 999])
             messages.append((conv_id, n, parent, rng.choice(["user", "assistant"]), f"m{n}", float(rng.randint(0, 2))))
-    assert bag(best_paths(spark.createDataFrame(messages, MESSAGES), count)) == bag(expected_paths(messages, count))
+    found = best_paths(spark.createDataFrame(messages, MESSAGES), count, small_tree)
+    assert bag(found) == bag(expected_paths(messages, count))
+
+
+def test_small_and_large_trees_give_the_same_but_small_ones_move_their_texts_once(spark):
+    sizes = {1: 1, 2: 2, 3: 4, None: 4}
+    turns = {n: [("user", f"{n} says {turn % 3}. " * 10_000) for turn in range(size)] for n, size in sizes.items()}
+    rows = [(n, turn, *message) for n, own in turns.items() for turn, message in enumerate(own)]
+    chains = as_reply_chains(frame(spark, rows, TURNS))
+    all_small, mixed = format_conversations(chains), format_conversations(chains, small_tree=2)
+    assert read_back(all_small) == read_back(mixed) == {n: (own, []) for n, own in turns.items()}
+    all_small.collect()
+    assert 1 < shuffled_bytes(all_small) / sum(len(row[-1]) for row in rows) < 1.1
 
 
 def test_the_template_and_broken_trees(spark):
