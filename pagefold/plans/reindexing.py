@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from pagefold.archive import SiteChoice
 from pagefold.operators.captures import CAPTURE_SCHEMA
-from pagefold.operators.documents import fragment_documents, latest_documents
+from pagefold.operators.documents import latest_documents
 from pagefold.operators.selection import STANDARD_DATES, Dates
-from pagefold.operators.skew import skew_join, top_per_group
-from pagefold.operators.versions import history_entries
+from pagefold.operators.skew import skew_join
 from pagefold.plans.indexing import document_table
 from pagefold.plans.landing import delivered_captures, ingest_delivery_lines
 from pagefold.plans.run import Run
@@ -60,8 +59,7 @@ class DeliveryIndex:
         self.record_ids.append(added, label)
         contents = added.select("content").distinct()
         run = replace(self.run, landed=skew_join(self.captures.read(near=contents), contents, "content", "left_semi"))
-        latest = top_per_group(run.parsed, ["content"], [F.desc("window_from")], 1).drop("place")
-        self.documents.upsert(fragment_documents(latest, history_entries(run.captures), "n_captures"), label)
+        self.documents.upsert(run.newest_documents(), label)
 
 
 def reindex_late_deliveries(

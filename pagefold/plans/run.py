@@ -28,6 +28,7 @@ from pagefold.operators.selection import (
     date_windows,
     filter_window,
 )
+from pagefold.operators.skew import top_per_group
 from pagefold.operators.versions import attach, fold_versions, history_entries
 from pagefold.sinks.reports import Tally
 from pagefold.sinks.scratch import materialize
@@ -168,6 +169,11 @@ class Run:
         """The run's search documents, one per fragment and window."""
         return fragment_documents(self.parsed, history_entries(self.captures), partitions=self.partitions)
 
+    def newest_documents(self) -> DataFrame:
+        """Only the documents of each content's last window, with their ``n_captures``."""
+        newest = top_per_group(self.parsed, ["content"], [F.desc("window_from")], 1).drop("place")
+        return fragment_documents(newest, history_entries(self.captures), "n_captures", partitions=self.partitions)
+
     def events(self) -> DataFrame:
         """The run's events, one per titled and dated version."""
         return page_events(self.with_event_facts(self.versions()))

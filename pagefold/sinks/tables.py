@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -65,6 +66,11 @@ def new_generation(spark: SparkSession, folder: str) -> Iterator[str]:
     Location(spark, f"{folder}/_generations/{name}").write_text()
 
 
+def generations_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all subfolders that ``new_generation`` has begun, finished or not."""
+    return [name for name in Location(spark, folder).names() if re.fullmatch(r"[0-9]{6,}-[0-9a-f]{12}", name)]
+
+
 def current_generation(spark: SparkSession, folder: str) -> str:
     """The subfolder of the last ``new_generation`` that was finished."""
     if not (finished := Location(spark, f"{folder}/_generations").names()):
