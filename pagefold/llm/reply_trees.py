@@ -13,11 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagefold.operators.skew import skew_join, top_per_group
+from pagefold.operators.skew import Running, SlicedWindow, skew_join, top_per_group
 from pagefold.sinks.reports import Tally
 from pagefold.sinks.scratch import materialize
 
 SMALL_TREE = 1024
+# Up to this many rows per group, Spark picks each task's best before it shuffles them.
+_CUT_BEFORE_SHUFFLE = 1000
 
 
 class ReplyTrees(NamedTuple):
@@ -70,7 +72,7 @@ def best_paths(
     paths are kept. A message whose parent is null or missing is a root. Those that lead into a cycle rather than
     to a root lie on no path.
 
-    No task gets a whole tree of over ``small_tree`` rows. That number does not change the result.
+    Trees of over ``small_tree`` rows are dealt to the tasks path by path. That number does not change the result.
     """
     return paths_in_lanes(messages, paths_per_tree, small_tree).drop("lane")
 
@@ -113,8 +115,8 @@ def _members(nodes: DataFrame, paths_per_tree: int | None) -> DataFrame:
     rooted, jumps = _climb(nodes.selectExpr("tree", "node", "above", "total", "1L AS depth"))
     parents = nodes.selectExpr("tree", "above AS node").distinct()
     leaves = rooted.join(parents, ["tree", "node"], "left_anti").withColumn("score", F.expr("total / depth"))
-    best = top_per_group(leaves, ["tree"], [F.desc("score"), F.desc("depth"), "node"], paths_per_tree or 2**31 - 1)
-    chosen = materialize(best.selectExpr("tree", "place AS branch", "score", "node", "depth AS position"), "leaves")
+    best = _best_leaves(leaves, paths_per_tree or 2**31 - 1)
+    chosen = materialize(best.selectExpr("tree", "int(place) AS branch", "score", "node", "depth AS position"))
     members = chosen.limit(0)
     for level, jump in reversed(list(enumerate(jumps))):
         members = members.unionByName(chosen.where(f"position > {2**level} AND position <= {2 ** (level + 1)}"))
@@ -125,6 +127,15 @@ def _members(nodes: DataFrame, paths_per_tree: int | None) -> DataFrame:
     return skew_join(members, nodes, ["tree", "node"]).select("tree", "branch", "score", "position", "wording")
 
 
+def _best_leaves(leaves: DataFrame, count: int) -> DataFrame:
+    """Each tree's ``count`` best leaves with their ``place``. No task sorts all leaves of a large tree."""
+    leaves, order = leaves.selectExpr("*", "-score AS weakness", "-depth AS brevity"), ["weakness", "brevity", "node"]
+    if count <= _CUT_BEFORE_SHUFFLE:
+        return top_per_group(leaves, ["tree"], order, count)
+    ranked = SlicedWindow(["tree"], order).with_running(leaves, place=Running(F.sum, F.lit(1)))
+    return ranked.where(F.col("place") <= count)
+
+
 def _climb(paths: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Every node with the ``depth`` and ``total`` score of its path from the root, and the jumps that were made.
 

@@ -89,3 +89,12 @@ def test_odd_turns(spark):
     assert found[1] == ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], [])
     assert found[None] == ([("assistant", long)], [long])
     assert format_conversations(as_reply_chains(frame(spark, [], TURNS))).count() == 0
+
+
+def test_all_branches_of_one_huge_tree_are_ranked_and_formatted(spark):
+    size = 40_000
+    links = "1L AS conv_id", "id AS message_id", "IF(id > 0, 0L, NULL) AS parent_id", "double(id) AS score"
+    words = "IF(id > 0, 'assistant', 'user') AS role", "string(id) AS text"
+    formatted = format_conversations(spark.range(size).selectExpr(*links, *words), paths_per_tree=None)
+    expected = [(branch, f"<s>[INST]0[/INST]{size - branch}</s>") for branch in range(1, size)]
+    assert sorted(formatted.select("branch", "text").collect()) == expected
