@@ -16,7 +16,6 @@ from pagefold.operators.documents import CAPTURE_LISTS, latest_documents
 from pagefold.operators.selection import STANDARD_DATES, Dates
 from pagefold.operators.skew import skew_join
 from pagefold.plans.run import Run
-from pagefold.session import run_together
 from pagefold.sinks.reports import write_report
 from pagefold.sinks.scratch import materialize, materialize_counted, scratch_folder
 from pagefold.sinks.shelves import Change, ShelvedTables
@@ -88,8 +87,7 @@ class Holdings:
         return lost.join(orphans.withColumn("page_deleted", F.lit(True)), "content", "left").fillna(False)
 
     def _counts(self) -> dict[str, int]:
-        held = {"captures": self.tables.read("captures"), "pages": self.tables.read("pages"), "documents": self.index()}
-        return dict(zip(held, run_together(self._run.spark, *(rows.count for rows in held.values()))))
+        return {table: self.tables.read(table).count() for table in ("captures", "pages", "documents")}
 
     def _documents(self, run: Run) -> DataFrame:
         return run.newest_documents().withColumn("shelf", self._shelf(session_site(F.element_at("crawl_id", -1))))

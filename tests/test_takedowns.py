@@ -58,8 +58,8 @@ def test_the_index_equals_one_built_without_the_site(spark, sample_archive, tmp_
     folder = Path(sample_archive).with_name("sf0.001")
     names = ("meta_records", "data_records", "fragment_replies", "site_list")
     tables = {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in names}
-    sessions = [(record["crawl_session"] or "").lower() for record in tables["meta_records"]]
-    others = [record for record, name in zip(tables["meta_records"], sessions) if not name.startswith("zorvanel.example@")]
+    sites = [(record["crawl_session"] or "").lower().partition("@")[0] for record in tables["meta_records"]]
+    others = [record for record, site in zip(tables["meta_records"], sites) if site != "zorvanel.example"]
     without = write_archive(tmp_path / "without", **tables | {"meta_records": others})
 
     result = rows(withdraw_sites(spark, str(folder), output))
@@ -105,9 +105,8 @@ def test_a_stopped_withdrawal_changes_nothing_and_its_rerun_leaves_no_trace(spar
     assert removed == [("bodiless", 1, False), ("own", 3, True), ("shared", 1, False), ("unselected", 1, False)]
     assert files_with_withdrawn_rows(output) == []
     assert report(output) == {"deleted": {"captures": 6, "pages": 1, "documents": 2}, "to_erase": []}
-    assert {path.parent.parent.name for path, _ in stored.items() & data_files(output).items()} == set(
-        report(output)["deleted"]
-    )
+    untouched = stored.items() & data_files(output).items()
+    assert {path.parent.parent.name for path, _ in untouched} == {"captures", "pages", "documents"}
 
     stored = data_files(output)
     again = rows(withdraw_sites(spark, small_archive, output, ["gone.example", "unknown.example"]))
