@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pagefold.locations import Location
 from pagefold.operators.captures import CAPTURE_SCHEMA, captures
-from pagefold.operators.pages import page_facts, pages
+from pagefold.operators.pages import PAGE_SCHEMA, page_facts, page_sizes, pages
 from pagefold.operators.replies import latest_replies, read_replies
 from pagefold.operators.selection import Sites
 from pagefold.session import configure
+from pagefold.sinks.buckets import read_buckets
 from pagefold.sinks.tables import table_path
 from pagefold.sources.files import read_site_list
 from pagefold.sources.schemas import TABLE_SCHEMAS
@@ -20,12 +24,18 @@ from pagefold.sources.schemas import TABLE_SCHEMAS
 # A list or table of sites, the path of a text file of them, or None for the archive's own list.
 SiteChoice = Sites | str | os.PathLike | None
 
+# The tables that can be landed once for all later jobs, and the raw table behind each.
+_LANDED_FROM = {"captures": "meta_records", "decoded_pages": "data_records"}
+_SOURCE_FILE = "_source.json"
+
+_log = logging.getLogger(__name__)
+
 
 class Archive:
     """The tables ``<folder>/<name>.parquet``. Keyword arguments give single tables another path.
 
-    If there is a table ``captures``, as ``land_captures`` writes it, jobs read their captures from there instead
-    of checking the raw metadata again. It must then be landed anew whenever the metadata changes.
+    If there are tables ``captures`` or ``decoded_pages``, as ``land_captures`` and ``land_pages`` write them, jobs
+    start from those instead of the raw records, for as long as they are ``landed``.
 
     Opening an archive applies ``session.REQUIRED_SETTINGS`` to the session, UTC among them.
     """
@@ -51,9 +61,31 @@ class Archive:
         """One of the raw tables, read with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    @contextmanager
+    def landing(self, name: str, output: str) -> Iterator[DataFrame]:
+        """The raw records behind the table ``name``, which the block writes to ``output``. It then counts as landed."""
+        source = self._source_of(name)
+        yield self.table(_LANDED_FROM[name])
+        Location(self.spark, f"{table_path(output, name)}/{_SOURCE_FILE}").write_text(json.dumps(source))
+
+    def landed(self, name: str) -> bool:
+        """Whether jobs may start from the table ``captures`` or ``decoded_pages``.
+
+        They may not if its landing was stopped, or if it was made from this archive's raw table and that has
+        since changed in size. They then warn and read the raw records.
+        """
+        if not self.has(name):
+            return False
+        marker = Location(self.spark, f"{self.path(name)}/{_SOURCE_FILE}")
+        then, now = json.loads(marker.exists() and marker.read_text() or "{}"), self._source_of(name)
+        usable = bool(then) and (then["path"] != now["path"] or then["n_bytes"] == now["n_bytes"])
+        if not usable:
+            _log.warning("%s is unfinished or out of date; reading %s instead", self.path(name), now["path"])
+        return usable
+
     def captures(self) -> DataFrame:
         """All typed captures."""
-        if self.has("captures"):
+        if self.landed("captures"):
             columns = [column.split()[0] for column in CAPTURE_SCHEMA.split(", ")]
             return self.spark.read.schema(CAPTURE_SCHEMA).parquet(self.path("captures")).select(columns)
         return captures(self.table("meta_records"))
@@ -64,10 +96,21 @@ class Archive:
 
     def pages(self) -> DataFrame:
         """All decoded pages."""
+        if self.landed("decoded_pages"):
+            return read_buckets(self.spark, self.path("decoded_pages"), PAGE_SCHEMA, "content")
         return pages(self.table("data_records"))
 
+    def page_sizes(self) -> DataFrame:
+        """``content`` and ``n_bytes`` of all pages."""
+        if self.landed("decoded_pages"):
+            return self.pages().select("content", "n_bytes")
+        return page_sizes(self.table("data_records"))
+
     def page_facts(self, facts: Mapping[str, Column]) -> DataFrame:
         """``content`` and some short facts about the column ``html`` of all pages."""
+        if self.landed("decoded_pages"):
+            named = (value.alias(name) for name, value in facts.items())
+            return self.pages().where("content IS NOT NULL").select("content", *named)
         return page_facts(self.table("data_records"), facts)
 
     def replies(self, *fields: str) -> DataFrame:
@@ -81,3 +124,7 @@ class Archive:
         if isinstance(choice, str | os.PathLike):
             return read_site_list(self.spark, os.fspath(choice))
         return choice
+
+    def _source_of(self, landed: str) -> dict[str, str | int]:
+        raw = Location(self.spark, self.path(_LANDED_FROM[landed]))
+        return {"path": raw.address(), "n_bytes": raw.size()}

@@ -18,6 +18,10 @@ class Location:
         """Whether anything lies at this path."""
         return self.file_system.exists(self.hadoop_path)
 
+    def address(self) -> str:
+        """The absolute path with its file system, which is the same however the path was spelled."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries of this folder; none if it does not exist."""
         if not self.exists():

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pagefold.functions import html
 from pagefold.functions.binding import let
 
+PAGE_SCHEMA = "content string, n_copies bigint, n_bytes bigint, valid_utf8 boolean, html string"
 IS_BODY = "kind = 'data' AND octet_length(payload) > 0"
 
 # Ids with tied copies are looked up by a hash with this many values, which bounds what is broadcast.

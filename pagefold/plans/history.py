@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pagefold.archive import Archive
 from pagefold.functions.html import published_date
 from pagefold.operators import dating, history
-from pagefold.operators.pages import page_sizes
 from pagefold.operators.replies import text_ids
 from pagefold.operators.selection import STANDARD_DATES
 from pagefold.sinks.scratch import materialize
@@ -37,7 +36,7 @@ def archive_snapshots(spark: SparkSession, folder: str, days: Iterable[str | dat
 def vanished_urls(spark: SparkSession, folder: str, min_failed_days: int = 3) -> DataFrame:
     """The pages that disappeared from the live web, and whether the archive holds their last version."""
     archive = Archive(spark, folder)
-    return history.vanished_urls(archive.captures(), page_sizes(archive.table("data_records")), min_failed_days)
+    return history.vanished_urls(archive.captures(), archive.page_sizes(), min_failed_days)
 
 
 def date_fragments(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pagefold.archive import Archive, SiteChoice
 from pagefold.functions.text import sha256_id
 from pagefold.functions.urls import is_forum_url, url_domain, url_space
 from pagefold.operators import availability, crawls, holdings
-from pagefold.operators.pages import page_sizes
 from pagefold.operators.selection import STANDARD_DATES, Dates, date_windows, filter_sites
 from pagefold.sinks.scratch import materialize, scratch_folder
 from pagefold.sinks.tables import write_table
@@ -86,7 +85,7 @@ def archive_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 def site_storage(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes fetched from each site, the bytes stored for it, and the bytes that only it needs."""
     archive = Archive(spark, folder)
-    return holdings.site_storage(archive.captures(), page_sizes(archive.table("data_records")))
+    return holdings.site_storage(archive.captures(), archive.page_sizes())
 
 
 def mirror_sites(spark: SparkSession, folder: str, max_sites: int = 20) -> DataFrame:

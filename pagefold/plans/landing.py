@@ -13,10 +13,11 @@ from pagefold.functions.text import sha256_id
 from pagefold.locations import Location
 from pagefold.operators.captures import CAPTURE_SCHEMA, as_captures, count_by_reason, is_capture, rejected_records
 from pagefold.operators.deliveries import VersionStore, accepted_captures, check_lines, line_outcomes
-from pagefold.operators.pages import decode
+from pagefold.operators.pages import decode, pages
 from pagefold.operators.selection import STANDARD_DATES, Dates
 from pagefold.plans.run import Run
 from pagefold.session import configure, run_together
+from pagefold.sinks.buckets import write_buckets
 from pagefold.sinks.reports import Tally, write_report
 from pagefold.sinks.scratch import materialize, scratch_folder
 from pagefold.sinks.tables import table_path, write_new_tables, write_table
@@ -35,15 +36,16 @@ def land_captures(spark: SparkSession, folder: str, output: str | None = None) -
     With the archive's own folder as ``output``, later jobs start from that table.
     """
     output = output or scratch_folder(spark, "landed")
-    records = Tally(
-        Archive(spark, folder).table("meta_records").withColumn("is_capture", is_capture()),
-        captures="count_if(is_capture)",
-        headers="count_if(kind = 'header')",
-        invalid="count_if(is_capture IS NOT TRUE AND kind IS DISTINCT FROM 'header')",
-    )
-    # Rebalancing gives each day few, full files, and splits a day that is too large for one task.
-    by_day = as_captures(records.rows.where("is_capture")).hint("rebalance", F.col("capture_day"))
-    stored = write_table(by_day, output, "captures", "capture_day")
+    with Archive(spark, folder).landing("captures", output) as raw:
+        records = Tally(
+            raw.withColumn("is_capture", is_capture()),
+            captures="count_if(is_capture)",
+            headers="count_if(kind = 'header')",
+            invalid="count_if(is_capture IS NOT TRUE AND kind IS DISTINCT FROM 'header')",
+        )
+        # Rebalancing gives each day few, full files, and splits a day that is too large for one task.
+        by_day = as_captures(records.rows.where("is_capture")).hint("rebalance", F.col("capture_day"))
+        stored = write_table(by_day, output, "captures", "capture_day")
     write_report(spark, table_path(output, "captures"), records.counts())
     return stored
 
@@ -56,9 +58,18 @@ def quarantine_captures(spark: SparkSession, folder: str, output: str | None = N
     return stored.select("record_id", "reason", "bad_value")
 
 
-def land_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the best copy of every content, decoded, as the table ``decoded_pages``."""
-    return write_table(Archive(spark, folder).pages(), output or scratch_folder(spark, "landed"), "decoded_pages")
+def land_pages(spark: SparkSession, folder: str, output: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Store the best copy of every content, decoded, as the table ``decoded_pages``.
+
+    With the archive's own folder as ``output``, later jobs start from that table. If it is stored in ``buckets``
+    by content, they join their versions to it without shuffling a page. One task reads each bucket, so allow
+    one for every few hundred megabytes.
+    """
+    output = output or scratch_folder(spark, "landed")
+    with Archive(spark, folder).landing("decoded_pages", output) as raw:
+        if buckets:
+            return write_buckets(pages(raw), output, "decoded_pages", "content", buckets)
+        return write_table(pages(raw), output, "decoded_pages")
 
 
 def ingest_delivery_lines(
@@ -114,8 +125,8 @@ def extract_subarchive(
     run = Run.over(spark, folder, sites, dates)
     output = output or scratch_folder(spark, "archive")
     selected = run.selection.records(run.archive.table("meta_records")).selectExpr(*META_COLUMNS)
-    pages = run.bodies().selectExpr(*_AS_DATA_RECORD)
-    metadata, bodies = write_new_tables(output, meta_records=selected, data_records=pages)
+    needed = run.bodies().selectExpr(*_AS_DATA_RECORD)
+    metadata, bodies = write_new_tables(output, meta_records=selected, data_records=needed)
     stored = bodies.selectExpr(
         "record_id AS content", "bigint(octet_length(payload)) AS n_bytes", "sha2(payload, 256) AS payload_sha"
     )

@@ -51,7 +51,8 @@ class Run:
 
     Versions, pages and replies are each reduced to one row per content (and window) before they
     meet, so their joins have no hot keys and share one partitioning. Header facts are taken during
-    the scan. A body crosses the network only if it must be cut up, and then once.
+    the scan. A body crosses the network only if it must be cut up, and then once. Pages that were landed
+    in buckets are joined where they lie.
 
     Spark sizes tasks by their bytes. ``parse_partitions`` fixes the number of those that cut pages up or
     send them to a service instead, and ``partitions`` the number of those that write the results.
@@ -116,10 +117,12 @@ class Run:
 
     def spread(self, bodies: DataFrame) -> DataFrame:
         """The bodies decoded, in ``parse_partitions`` tasks if that is set."""
-        return decode(bodies.repartition(self.parse_partitions, "content") if self.parse_partitions else bodies)
+        return decode(self._for_parsing(bodies))
 
     def with_pages(self, versions: DataFrame, facts: Mapping[str, Column] | None = None) -> DataFrame:
         """Add ``has_page`` and short facts about the column ``html``, or else the page's size."""
+        if self._landed_pages is not None:
+            return attach(versions, self._landed_pages, "has_page", facts or {"n_bytes": F.col("n_bytes")})
         records = self._narrowed("data_records", "record_id")
         found = page_sizes(records) if facts is None else page_facts(records, facts)
         return attach(versions, found, "has_page", {name: F.col(name) for name in facts or ["n_bytes"]})
@@ -179,14 +182,26 @@ class Run:
         return page_events(self.with_event_facts(self.versions()))
 
     def _with_cut_pages(self, versions: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
-        return attach(versions, self.spread(self.bodies()), "has_page", facts)
+        return attach(versions, self._pages_to_cut(), "has_page", facts)
 
     def _with_segments(self, versions: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
-        return attach(versions, segment_lists(self.spread(self.bodies())), "has_segments", facts)
+        return attach(versions, segment_lists(self._pages_to_cut()), "has_segments", facts)
+
+    def _pages_to_cut(self) -> DataFrame:
+        if self._landed_pages is None:
+            return self.spread(self.bodies())
+        return self._for_parsing(self._wanted(self._landed_pages))
+
+    def _for_parsing(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.parse_partitions, "content") if self.parse_partitions else rows
+
+    @cached_property
+    def _landed_pages(self) -> DataFrame | None:
+        return self._probable(self.archive.pages(), "content") if self.archive.landed("decoded_pages") else None
 
     @cached_property
     def _landed_captures(self) -> DataFrame | None:
-        return self.archive.captures() if self.landed is None and self.archive.has("captures") else self.landed
+        return self.archive.captures() if self.landed is None and self.archive.landed("captures") else self.landed
 
     @cached_property
     def _folded(self) -> tuple[DataFrame, Tally | None]:
@@ -209,7 +224,9 @@ class Run:
 
     def _narrowed(self, table: str, id_column: str) -> DataFrame:
         """A table without most of the rows that the run does not need, dropped before any shuffle."""
-        rows = self.archive.table(table)
+        return self._probable(self.archive.table(table), id_column)
+
+    def _probable(self, rows: DataFrame, id_column: str) -> DataFrame:
         return self._id_filter.keep_probable(rows, id_column) if self._is_large else rows
 
     def _wanted(self, rows: DataFrame) -> DataFrame:

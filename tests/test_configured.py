@@ -131,6 +131,14 @@ def test_a_configuration_may_start_from_landed_captures(spark, archive, empty_ar
     assert len(lines(f"{output}/events")) == 2
 
 
+def test_a_configuration_may_start_from_pages_landed_in_buckets(spark, archive, empty_archive, tmp_path, output):
+    assert cli.main(["job", "land_pages", archive, f"output={tmp_path}", "buckets=2"]) == 0
+    paths = {"dataPath": f"{empty_archive}/data_records.parquet", "pagesPath": f"{tmp_path}/decoded_pages.parquet"}
+    config = config_file(tmp_path, "events", type="events", **paths)
+    assert cli.main(["run", config, "--input-root", archive, "--output-root", output]) == 0
+    assert len(lines(f"{output}/events")) == 2
+
+
 def test_shuffles_grow_with_the_input_but_never_shrink(spark):
     session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     for input_bytes, expected in ((2**20, None), (2**40, "8192"), (2**35, "8192")):
