@@ -12,8 +12,9 @@ from tests.support import write_archive
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return build_session("pagefold-tests", local_settings(cores=8))
+def spark(tmp_path_factory) -> SparkSession:
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    return build_session("pagefold-tests", local_settings(cores=8) | warehouse)
 
 
 @pytest.fixture(scope="session")
