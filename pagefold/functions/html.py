@@ -31,6 +31,7 @@ _TITLE = r"(?is)<title(?=[\s>])[^>]*+(?:>(.*?)</title\s*+>)?"
 _AUTHOR = r'<[A-Za-z](?:(?>[^>]*?\s(?i:rel)="author")[^>]*+>([^<]*)|[^>]*+)'
 # These take a tail without any '>' in one step; trying each '<' in it would take quadratic time.
 _OPENING_TAG = r"<(?=[A-Za-z])(?:([^>]*+>)|[^>]*+)"
+_META_TAG = r"<(?i:meta)\s[^>]*>?"
 _TAG_OR_UNCLOSED_TAIL = r"<[^>]*+>|(<[^>]*+)"
 
 
@@ -55,8 +56,8 @@ def header_fields(html: Column) -> dict[str, Column]:
     """Title, description, publisher and publication time of a page, by column name."""
     return {
         "page_title": page_title(html),
-        "page_description": _or_null(_meta_content(html, "name", "description")),
-        "page_publisher": _or_null(_meta_content(html, "name", "publisher")),
+        "page_description": _meta_content(html, "name", "description"),
+        "page_publisher": _meta_content(html, "name", "publisher"),
         "page_published_date": published_date(html),
     }
 
@@ -158,10 +159,10 @@ def _attribute_values(tags: Column, name: str) -> Column:
 
 
 def _meta_content(html: Column, attribute: str, label: str) -> Column:
-    wanted = rf'<meta(?>[^>]*?\s{attribute}="{label}")[^>]*+>'
-    # Other meta tags are passed over whole, so that none is read twice.
-    tag = F.regexp_extract(html, rf"(?i)\A(?:[^<]++|<(?!meta\s)|(?!{wanted})<[^>]*+)*+({wanted})", 1)
-    return clean_text(F.regexp_extract(tag, r'(?i)\scontent="([^"]*)"', 1))
+    # The same expression for every label, so that Spark searches the page only once for all of them.
+    tags = F.array_join(F.regexp_extract_all(html, F.lit(_META_TAG), 0), "")
+    tag = F.regexp_extract(tags, rf'(?i)(?:\A|>)((?>[^>]*?\s{attribute}="{label}")[^>]*+)>', 1)
+    return _or_null(clean_text(F.regexp_extract(tag, r'(?i)\scontent="([^"]*)"', 1)))
 
 
 def _or_null(text: Column) -> Column:
