@@ -39,7 +39,8 @@ def fragment_markup(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_pages_by_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as whole posts, menus and paragraphs, with each post's author, date and text together."""
-    return segment_pages(Archive(spark, folder).pages())
+    archive = Archive(spark, folder)
+    return segment_pages(archive.pages().repartition(archive.n_tasks("decoded_pages"), "content"))
 
 
 def parse_fragment_replies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
