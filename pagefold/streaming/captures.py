@@ -99,7 +99,7 @@ class PagePairing(StreamJob):
         return captures(meta_records).select(*_PAIRED).unionByName(page_sizes(data_records), allowMissingColumns=True)
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        with cached(changes):
+        with cached(self._in_own_session(changes)) as changes:
             bodies = changes.where("record_id IS NULL").select("content", "n_bytes")
             self.sizes.upsert(bodies, label)
             arrived = changes.where("record_id IS NOT NULL").select(*_PAIRED)

@@ -73,6 +73,15 @@ def test_captures_meet_bodies_that_come_before_or_after(spark, feed, odd_archive
     assert_matches_sql(job.read(), odd_archive, compose(expected))
 
 
+def test_pairing_writes_one_file_to_a_folder_for_a_small_batch(spark, tmp_path, output):
+    write_rows(tmp_path / "meta_records" / "0.parquet", "meta_records", [fetch(f"c{n}") for n in range(200)])
+    write_rows(tmp_path / "data_records" / "0.parquet", "data_records", [body(f"c{n}", "text") for n in range(200)])
+    job = PagePairing(spark, output)
+    paired = job.catch_up(*(read_inbox(spark, str(tmp_path / name), name) for name in job.inputs))
+    assert rows(paired, "n_bytes") == [(4,)] * 200
+    assert set(Counter(path.parent for path in Path(output).rglob("part-*")).values()) == {1}
+
+
 def test_url_states(spark, feed, odd_archive, output):
     job = feed(lambda: UrlTracking(spark, output), meta_records=thirds("meta_records"))
     expected = """SELECT url, content, last_seen, valid_from AS current_since, version_no - 1 AS n_changes
