@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pagefold.archive import Archive
 from pagefold.plans import parsing
-from tests.support import physical_plan
+from pagefold.sinks.incremental import KeyedTable
+from tests.support import physical_plan, rows
 
 
 def test_more_pages_are_segmented_in_more_tasks(spark, odd_archive, monkeypatch):
     n_bytes = Archive(spark, odd_archive).size("data_records")
     monkeypatch.setattr("pagefold.archive.STORED_BYTES_PER_TASK", n_bytes // 20)
     assert ", 21), REPARTITION_BY_NUM" in physical_plan(parsing.segment_pages_by_structure(spark, odd_archive))
+
+
+@pytest.mark.parametrize("compact_every", [1, 32])
+def test_a_ranked_table_keeps_the_greatest_row_whenever_it_was_stored(spark, output, compact_every):
+    table = KeyedTable(spark, output, "id int, day int, note string", ["id"], rank=["day"], compact_every=compact_every)
+    for values in ("(1, 5, 'old'), (2, 5, 'old'), (3, 5, 'old')", "(1, 4, 'new'), (2, 5, 'new'), (3, 6, 'new')"):
+        table.upsert(spark.sql(f"VALUES {values} AS offered(id, day, note)"))
+    assert rows(table.read()) == [(1, 5, "old"), (2, 5, "new"), (3, 6, "new")]
