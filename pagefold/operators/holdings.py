@@ -17,18 +17,20 @@ SKETCH_PRECISION = 13
 _MONTH = "left(string(capture_day), 7)"
 
 
-def facet_counts(captures: DataFrame) -> DataFrame:
+def facet_counts(captures: DataFrame, partitions: int | None = None) -> DataFrame:
     """Exact counts of captures, URLs and contents for every combination of facets, with all subtotals.
 
     A cube with two distinct counts would shuffle every capture 48 times. Instead, the few facet
     combinations of each URL or content are brought together, and its cells are told apart there.
+    That multiplies a task's rows by 16 after Spark has sized it, so large inputs should name their ``partitions``.
     """
     described = captures.withColumns({"media_type": media_type("mime_type"), "month": F.expr(_MONTH)})
     items = described.selectExpr(
         *(f"coalesce({facet}, '') AS {facet}" for facet in FACETS),
         "stack(2, true, url, false, content) AS (is_url, item)",
     )
-    combinations = items.groupBy("item", "is_url", *FACETS).count().repartition("item")
+    combinations = items.groupBy("item", "is_url", *FACETS).count()
+    combinations = combinations.repartition(partitions, "item") if partitions else combinations.repartition("item")
     cells = combinations.withColumn("rolled_up", F.expr(f"explode(sequence(0, {sum(FACETS.values())}))")).withColumns(
         {facet: F.expr(f"IF(rolled_up & {bit} > 0, '*', {facet})") for facet, bit in FACETS.items()}
     )

@@ -63,7 +63,8 @@ def availability_calendar(
 
 def archive_facets(spark: SparkSession, folder: str) -> DataFrame:
     """Captures, URLs and contents by corpus, media type, language and month, with all subtotals."""
-    return holdings.facet_counts(Archive(spark, folder).captures())
+    archive = Archive(spark, folder)
+    return holdings.facet_counts(archive.captures(), archive.n_tasks("captures"))
 
 
 def approx_archive_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pagefold.archive import Archive
-from pagefold.plans import parsing
+from pagefold.plans import inventory, parsing
 from pagefold.sinks.incremental import KeyedTable
 from tests.support import physical_plan, rows
 
@@ -22,3 +22,9 @@ def test_a_ranked_table_keeps_the_greatest_row_whenever_it_was_stored(spark, out
     for values in ("(1, 5, 'old'), (2, 5, 'old'), (3, 5, 'old')", "(1, 4, 'new'), (2, 5, 'new'), (3, 6, 'new')"):
         table.upsert(spark.sql(f"VALUES {values} AS offered(id, day, note)"))
     assert rows(table.read()) == [(1, 5, "old"), (2, 5, "new"), (3, 6, "new")]
+
+
+def test_the_facets_of_more_captures_are_counted_in_more_tasks(spark, odd_archive, monkeypatch):
+    n_bytes = Archive(spark, odd_archive).size("meta_records")
+    monkeypatch.setattr("pagefold.archive.STORED_BYTES_PER_TASK", n_bytes // 20)
+    assert ", 21), REPARTITION_BY_NUM" in physical_plan(inventory.archive_facets(spark, odd_archive))
