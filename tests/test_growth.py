@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pagefold.archive import Archive
-from pagefold.plans import inventory, parsing
+from pagefold.plans import indexing, inventory, parsing
 from pagefold.sinks.incremental import KeyedTable
 from tests.support import physical_plan, rows
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every Parquet write, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noting_plan(self, path, *arguments, **options):
+        plans[path] = physical_plan(self._df)
+        write(self, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    return plans
+
+
 def test_more_pages_are_segmented_in_more_tasks(spark, odd_archive, monkeypatch):
     n_bytes = Archive(spark, odd_archive).size("data_records")
     monkeypatch.setattr("pagefold.archive.STORED_BYTES_PER_TASK", n_bytes // 20)
@@ -28,3 +42,9 @@ def test_the_facets_of_more_captures_are_counted_in_more_tasks(spark, odd_archiv
     n_bytes = Archive(spark, odd_archive).size("meta_records")
     monkeypatch.setattr("pagefold.archive.STORED_BYTES_PER_TASK", n_bytes // 20)
     assert ", 21), REPARTITION_BY_NUM" in physical_plan(inventory.archive_facets(spark, odd_archive))
+
+
+def test_an_upsert_joins_no_document_with_the_stored_ones(spark, odd_archive, output, written_plans):
+    indexing.upsert_search_index(spark, odd_archive, output)
+    steps = [plan for path, plan in written_plans.items() if path.startswith(output)]
+    assert len(steps) == 3 and not any("_deleted:boolean" in plan or "LeftAnti" in plan for plan in steps)
