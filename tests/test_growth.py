@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pagefold.archive import Archive
 from pagefold.plans import indexing, inventory, parsing
 from pagefold.sinks.incremental import KeyedTable
+from pagefold.sinks.tables import WindowedOutput
 from tests.support import physical_plan, rows
 
 
@@ -48,3 +49,13 @@ def test_an_upsert_joins_no_document_with_the_stored_ones(spark, odd_archive, ou
     indexing.upsert_search_index(spark, odd_archive, output)
     steps = [plan for path, plan in written_plans.items() if path.startswith(output)]
     assert len(steps) == 3 and not any("_deleted:boolean" in plan or "LeftAnti" in plan for plan in steps)
+
+
+def test_rows_are_written_to_their_windows_without_a_sort(spark, output):
+    dated = spark.range(30).selectExpr("id", "date_add(DATE '2010-01-01', int(id % 3)) AS window_from")
+    target = WindowedOutput(spark, output)
+    target.replace(dated, [])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows(target.read("id bigint, window_from date")) == rows(dated)
