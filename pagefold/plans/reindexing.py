@@ -16,7 +16,7 @@ from pagefold.plans.indexing import document_table
 from pagefold.plans.landing import delivered_captures, ingest_delivery_lines
 from pagefold.plans.run import Run
 from pagefold.sinks.incremental import LogTable, by_hash
-from pagefold.sinks.scratch import scratch_folder
+from pagefold.sinks.scratch import materialize, scratch_folder
 
 # Captures are only ever added, so a document has changed exactly if one of these has.
 _STATE = "struct(window_from, page_downl_id, n_captures)"
@@ -57,8 +57,13 @@ class DeliveryIndex:
             return
         added = self.captures.append(captures, label)
         self.record_ids.append(added, label)
-        contents = added.select("content").distinct()
-        run = replace(self.run, landed=skew_join(self.captures.read(near=contents), contents, "content", "left_semi"))
+        if len(self.captures.steps()) == 1:
+            run = replace(self.run, landed=added)
+        else:
+            # Once stored, the contents have a known size, so a few are broadcast before any capture is shuffled.
+            contents = materialize(added.select("content").distinct(), "contents")
+            touched = skew_join(self.captures.read(near=contents), contents, "content", "left_semi")
+            run = self.run.rebuilding(materialize(touched, "touched"))
         self.documents.upsert(run.newest_documents(), label)
 
 

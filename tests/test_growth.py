@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from pagefold.archive import Archive
 from pagefold.plans import indexing, inventory, parsing
+from pagefold.plans.reindexing import DeliveryIndex
+from pagefold.plans.run import Run
 from pagefold.sinks.incremental import KeyedTable
 from pagefold.sinks.tables import WindowedOutput
-from tests.support import physical_plan, rows
+from tests.support import body, fetch, physical_plan, reply, rows, write_archive
 
 
 @pytest.fixture
@@ -59,3 +61,21 @@ def test_rows_are_written_to_their_windows_without_a_sort(spark, output):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert rows(target.read("id bigint, window_from date")) == rows(dated)
+
+
+def test_a_delivery_drops_other_contents_during_the_scan(spark, tmp_path, output, written_plans, monkeypatch):
+    monkeypatch.setattr("pagefold.plans.run.REBUILD_PREFILTER_FROM_BYTES", 0)
+    folder = write_archive(
+        tmp_path / "archive",
+        meta_records=[fetch("a"), fetch("b")],
+        data_records=[body("a", "text"), body("b", "text")],
+        fragment_replies=[reply(1, "a", {}), reply(2, "b", {})],
+    )
+    late = write_archive(tmp_path / "late", meta_records=[fetch("a", date="2010-05-02T10:00:00Z")])
+    index = DeliveryIndex(Run.over(spark, folder), output)
+    index.load()
+    written_plans.clear()
+    index.deliver(Archive(spark, late).captures(), 1)
+    (parsing_plan,) = (plan for plan in written_plans.values() if "reply_id" in plan)
+    assert "bitmap_construct_agg" in parsing_plan
+    assert rows(index.read(), "id", "outcome", "n_captures") == [("a0", "updated", 2), ("b0", "unchanged", 1)]
