@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +47,7 @@ class Holdings:
         self.tables.apply(
             captures=Change(captures),
             pages=Change(pages.fillna(self._n_shelves, ["shelf"])),
-            documents=Change(self._documents(self._run)),
+            documents=Change(self._documents(self._run), gathered=True),
         )
 
     def index(self) -> DataFrame:
@@ -74,11 +73,11 @@ class Holdings:
         if n_removed:
             shelves = [shelf for (shelf,) in removed.select("shelf").distinct().collect()]
             documents = self.tables.without("documents", "page_downl_id", lost.selectExpr("content AS page_downl_id"))
-            rebuilt = self._documents(replace(self._run, landed=shared))
+            rebuilt = self._documents(self._run.rebuilding(shared))
             self.tables.apply(
                 captures=Change(self.tables.read("captures", shelves).where(~is_withdrawn), shelves),
                 pages=self.tables.without("pages", "content", orphans),
-                documents=Change(documents.rows.unionByName(rebuilt), documents.replaced),
+                documents=Change(documents.rows.unionByName(rebuilt), documents.replaced, gathered=True),
             )
         if to_erase := self.tables.erase_replaced():
             _log.warning("%d folders of earlier runs may still hold withdrawn rows; see the report", len(to_erase))
@@ -90,7 +89,8 @@ class Holdings:
         return {table: self.tables.read(table).count() for table in ("captures", "pages", "documents")}
 
     def _documents(self, run: Run) -> DataFrame:
-        return run.newest_documents().withColumn("shelf", self._shelf(session_site(F.element_at("crawl_id", -1))))
+        shelf = self._shelf(session_site(F.element_at("crawl_id", -1)))
+        return run.newest_documents(together=shelf).withColumn("shelf", shelf)
 
     def _shelf(self, site: Column) -> Column:
         return F.pmod(F.hash(F.lower(site)), F.lit(self._n_shelves))

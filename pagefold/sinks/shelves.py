@@ -24,10 +24,14 @@ _CONTENTS_FILE = "_contents.json"
 
 
 class Change(NamedTuple):
-    """Rows to store, each with its ``shelf``, and the shelves whose present rows they replace."""
+    """Rows to store, each with its ``shelf``, and the shelves whose present rows they replace.
+
+    Rows that are ``gathered`` by shelf already are written from where they lie.
+    """
 
     rows: DataFrame
     replaced: Sequence[int] = ()
+    gathered: bool = False
 
 
 class ShelvedTables:
@@ -60,8 +64,8 @@ class ShelvedTables:
         with new_generation(self._spark, self._folder) as path:
             generation = path.rpartition("/")[2]
             self._own_generations.add(generation)
-            run_together(self._spark, *(partial(self._write, path, table, new.rows) for table, new in changes.items()))
-            for table, (rows, replaced) in changes.items():
+            run_together(self._spark, *(partial(self._write, path, table, new) for table, new in changes.items()))
+            for table, (rows, replaced, _) in changes.items():
                 kept = [name for name in contents.get(table, {}).get("folders", []) if _shelf(name) not in replaced]
                 written = self._below(f"{generation}/{table}")
                 contents[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
@@ -90,9 +94,11 @@ class ShelvedTables:
             return {}
         return json.loads(Location(self._spark, f"{generation}/{_CONTENTS_FILE}").read_text())
 
-    def _write(self, generation: str, table: str, rows: DataFrame) -> None:
-        # Rebalancing gives each shelf few, full files, and splits a shelf that is too large for one task.
-        by_shelf = rows.withColumn("on_shelf", F.col("shelf")).hint("rebalance", F.col("on_shelf"))
+    def _write(self, generation: str, table: str, change: Change) -> None:
+        by_shelf = change.rows.withColumn("on_shelf", F.col("shelf"))
+        if not change.gathered:
+            # Rebalancing gives each shelf few, full files, and splits a shelf that is too large for one task.
+            by_shelf = by_shelf.hint("rebalance", F.col("on_shelf"))
         by_shelf.write.options(**self._options.get(table, {})).parquet(f"{generation}/{table}", partitionBy="on_shelf")
 
     def _below(self, name: str) -> list[str]:

@@ -9,6 +9,7 @@ from pagefold.archive import Archive
 from pagefold.plans import indexing, inventory, parsing
 from pagefold.plans.reindexing import DeliveryIndex
 from pagefold.plans.run import Run
+from pagefold.plans.takedowns import Holdings
 from pagefold.sinks.incremental import KeyedTable
 from pagefold.sinks.tables import WindowedOutput
 from tests.support import body, fetch, physical_plan, reply, rows, write_archive
@@ -79,3 +80,9 @@ def test_a_delivery_drops_other_contents_during_the_scan(spark, tmp_path, output
     (parsing_plan,) = (plan for plan in written_plans.values() if "reply_id" in plan)
     assert "bitmap_construct_agg" in parsing_plan
     assert rows(index.read(), "id", "outcome", "n_captures") == [("a0", "updated", 2), ("b0", "unchanged", 1)]
+
+
+def test_documents_reach_their_shelves_before_they_are_built(spark, odd_archive, output, written_plans):
+    Holdings(Run.over(spark, odd_archive), output).load()
+    (plan,) = (plan for path, plan in written_plans.items() if path.endswith("/documents"))
+    assert plan.index("Generate inline") < plan.index("Exchange")
