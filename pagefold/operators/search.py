@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pagefold.functions.binding import with_column_once
 from pagefold.functions.text import terms
 from pagefold.operators.skew import skew_join, top_per_group
+from pagefold.sinks.scratch import materialize
 
 # The usual BM25 constants: how fast repeats of a term stop counting, and how much length matters.
 K1 = 1.2
 B = 0.75
 
+# So many terms make up most of any text, and their counts take a few megabytes.
+COMMON_TERMS = 2**17
+
 
 def postings(documents: DataFrame) -> DataFrame:
     """One row per term and document ``id``, with the term's ``positions`` and their number ``tf``."""
@@ -24,9 +28,19 @@ def postings(documents: DataFrame) -> DataFrame:
     )
 
 
-def with_document_frequency(postings: DataFrame) -> DataFrame:
-    """Add ``df``, the number of rows with the same term."""
-    return skew_join(postings, postings.groupBy("term").agg(F.expr("count(*) AS df")), "term")
+def with_document_frequency(postings: DataFrame, n_common: int = 0) -> DataFrame:
+    """Add ``df``, the number of rows with the same term.
+
+    The counts of the ``n_common`` commonest terms are broadcast, and only the postings of the other terms are
+    shuffled to meet theirs. That reads ``postings`` three times, so it is meant for stored ones.
+    """
+    counts = postings.groupBy("term").agg(F.expr("count(*) AS df"))
+    if not n_common:
+        return skew_join(postings, counts, "term")
+    counts = materialize(counts, "term-counts")
+    common = F.broadcast(counts.orderBy(F.desc("df"), "term").limit(n_common))
+    rare = skew_join(postings.join(common, "term", "left_anti"), counts, "term")
+    return postings.join(common, "term").unionByName(rare)
 
 
 def searchable_texts(documents: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def build_term_index(
     Sorting by id as well lets a very common term span many files.
     """
     postings = materialize(search.postings(_current_texts(Run.over(spark, folder, sites, dates))), "postings")
-    index = search.with_document_frequency(postings).orderBy("term", "id")
+    index = search.with_document_frequency(postings, search.COMMON_TERMS).orderBy("term", "id")
     return write_table(index, output or scratch_folder(spark, "index"), "term_index")
 
 

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pagefold.archive import Archive
+from pagefold.operators.search import with_document_frequency
 from pagefold.plans import indexing, inventory, parsing
 from pagefold.plans.reindexing import DeliveryIndex
 from pagefold.plans.run import Run
 from pagefold.plans.takedowns import Holdings
 from pagefold.sinks.incremental import KeyedTable
 from pagefold.sinks.tables import WindowedOutput
-from tests.support import body, fetch, physical_plan, reply, rows, write_archive
+from tests.support import body, fetch, physical_plan, reply, rows, settings, shuffled_bytes, write_archive
 
 
 @pytest.fixture
@@ -86,3 +87,11 @@ def test_documents_reach_their_shelves_before_they_are_built(spark, odd_archive,
     Holdings(Run.over(spark, odd_archive), output).load()
     (plan,) = (plan for path, plan in written_plans.items() if path.endswith("/documents"))
     assert plan.index("Generate inline") < plan.index("Exchange")
+
+
+def test_only_postings_of_rare_terms_are_shuffled_for_their_counts(spark):
+    postings = spark.range(10_000).selectExpr("IF(id < 10, string(id % 5), 'the') AS term", "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counted = with_document_frequency(postings, n_common=2)
+        assert sorted((row.id, row.df) for row in counted.collect()) == list(enumerate([2] * 10 + [9990] * 9990))
+    assert shuffled_bytes(counted) < 2000
