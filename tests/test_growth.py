@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -11,9 +12,9 @@ from pagefold.plans import indexing, inventory, parsing
 from pagefold.plans.reindexing import DeliveryIndex
 from pagefold.plans.run import Run
 from pagefold.plans.takedowns import Holdings
-from pagefold.sinks.incremental import KeyedTable
+from pagefold.sinks.incremental import KeyedTable, LogTable
 from pagefold.sinks.tables import WindowedOutput
-from tests.support import body, fetch, physical_plan, reply, rows, settings, shuffled_bytes, write_archive
+from tests.support import body, data_files, fetch, physical_plan, reply, rows, settings, shuffled_bytes, write_archive
 
 
 @pytest.fixture
@@ -30,6 +31,7 @@ def written_plans(monkeypatch):
 
 
 def test_more_pages_are_segmented_in_more_tasks(spark, odd_archive, monkeypatch):
+    spark = spark.newSession()
     n_bytes = Archive(spark, odd_archive).size("data_records")
     monkeypatch.setattr("pagefold.archive.STORED_BYTES_PER_TASK", n_bytes // 20)
     assert ", 21), REPARTITION_BY_NUM" in physical_plan(parsing.segment_pages_by_structure(spark, odd_archive))
@@ -44,6 +46,7 @@ def test_a_ranked_table_keeps_the_greatest_row_whenever_it_was_stored(spark, out
 
 
 def test_the_facets_of_more_captures_are_counted_in_more_tasks(spark, odd_archive, monkeypatch):
+    spark = spark.newSession()
     n_bytes = Archive(spark, odd_archive).size("meta_records")
     monkeypatch.setattr("pagefold.archive.STORED_BYTES_PER_TASK", n_bytes // 20)
     assert ", 21), REPARTITION_BY_NUM" in physical_plan(inventory.archive_facets(spark, odd_archive))
@@ -95,3 +98,14 @@ def test_only_postings_of_rare_terms_are_shuffled_for_their_counts(spark):
         counted = with_document_frequency(postings, n_common=2)
         assert sorted((row.id, row.df) for row in counted.collect()) == list(enumerate([2] * 10 + [9990] * 9990))
     assert shuffled_bytes(counted) < 2000
+
+
+def test_shuffles_grow_with_the_tables_that_are_read(spark, odd_archive, monkeypatch):
+    archive = Archive(spark.newSession(), odd_archive)
+    monkeypatch.setattr("pagefold.archive.STORED_BYTES_PER_TASK", archive.size("data_records") // 20)
+    assert ", 20), ENSURE_REQUIREMENTS" in physical_plan(archive.pages())
+
+
+def test_steps_are_stored_with_a_strong_codec(spark, output):
+    LogTable(spark, output, "id bigint").append(spark.range(1, numPartitions=1), "first")
+    assert [pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(output)] == ["ZSTD"]
