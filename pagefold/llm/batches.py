@@ -189,6 +189,8 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], texts: Column, result_typ
         for batch in batches:
             for part in bounded_slices(pc.binary_length(batch).to_numpy()):
                 yield compute(batch[part])
+        # The process lives on after its task, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     use_small_batches(SparkSession.active())
     # Spark would copy a deterministic call into every filter and projection that reads its result.

@@ -9,21 +9,23 @@ Each task packs its own rows, a bounded pool at a time, so nothing is shuffled a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from functools import partial
 from itertools import accumulate, chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagefold.functions.binding import let
-from pagefold.llm.batches import use_small_batches
-from pagefold.llm.bpe import ID_BYTES, Tokenizer, encode
+from pagefold.llm.batches import bounded_slices, use_small_batches, utf8
+from pagefold.llm.bpe import ID_BYTES, Tokenizer
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 _SEGMENT = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
 _SEQUENCE = pa.schema(
@@ -52,7 +54,9 @@ class _Piece(NamedTuple):
     loss_mask: bytes
 
 
-def pack_examples(examples: DataFrame, limits: Limits = Limits(), pool_size: int = 2048) -> DataFrame:
+def pack_examples(
+    examples: DataFrame, limits: Limits = Limits(), pool_size: int = 2048, encode: Encoder | None = None
+) -> DataFrame:
     """One row per sequence: ``sequence_id``, its ``ids`` and ``loss_mask`` without padding, and its ``segments``.
 
     An example has a ``doc_id``, ``ids`` as ``bpe.encode`` gives them, and a binary ``loss_mask`` with a zero
@@ -62,16 +66,28 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), pool_size: int
 
     Examples with null or no ids give nothing, repeated rows are each packed, ties go to the earlier row, and other
     columns are ignored. ``pool_size`` pieces compete at a time, so the sequences depend on the partitioning.
+
+    With ``encode``, examples have a ``text`` without nulls in place of ``ids``. It is encoded by the Python process
+    that packs it, so a task needs the memory of one such process instead of two.
     """
     use_small_batches(examples.sparkSession)
-    rows = examples.selectExpr("bigint(doc_id)", "nvl(ids, X'')", "nvl(loss_mask, X'')", "spark_partition_id()")
-    return rows.mapInArrow(partial(_pack, np.array(astuple(limits)), pool_size), from_arrow_schema(_SEQUENCE))
+    content = "text" if encode else "nvl(ids, X'')"
+    rows = examples.selectExpr("bigint(doc_id)", content, "nvl(loss_mask, X'')", "spark_partition_id()")
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack(np.array(astuple(limits)), pool_size, _encoded(encode, batches) if encode else batches)
+
+    return rows.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
 
 
 def pack_documents(documents: DataFrame, tokenizer: Tokenizer, end_id: int, limits: Limits = Limits()) -> DataFrame:
     """``pack_examples`` for whole texts (null is empty), each followed by ``end_id``. All tokens bear loss."""
-    ids = F.concat(encode("text", tokenizer), F.lit(end_id.to_bytes(ID_BYTES, "little")))
-    return pack_examples(documents.select("doc_id", ids.alias("ids"), F.lit(b"").alias("loss_mask")), limits)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(tokenizer.encode_batch(texts), end_id.to_bytes(ID_BYTES, "little"), b"")
+
+    texts = documents.select("doc_id", utf8("text").alias("text"), F.lit(b"").alias("loss_mask"))
+    return pack_examples(texts, limits, encode=encode)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -100,6 +116,13 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     return bins
 
 
+def _encoded(encode: Encoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ids in place of their texts, a few megabytes at a time."""
+    for batch in batches:
+        for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy()):
+            yield batch[part].set_column(1, "ids", encode(batch["text"][part]))
+
+
 def _pack(capacity: np.ndarray, pool_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack one partition, whose number ends each row and begins each sequence id."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))

@@ -10,6 +10,7 @@ import tokenizers
 from pagefold.llm.packing import Limits, fill_bins, pack_examples, pieces_of
 from pagefold.llm.queries import TOKENIZER_FILE, packed_documents, packed_pieces
 from tests.llm.support import bag, frame, stored
+from tests.support import physical_plan
 
 EXAMPLES = "doc_id long, ids binary, loss_mask binary"
 
@@ -53,6 +54,11 @@ def test_odd_documents(spark):
     assert packed_pieces(frame(spark, [])).count() == 0
 
 
+def test_a_task_encodes_and_packs_in_one_python_process(spark):
+    plan = physical_plan(packed_pieces(frame(spark, [(1, "a")])))
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_the_query_places_every_id_once_with_little_padding(spark, sample_archive):
     library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
     ids = {row["doc_id"]: [*library.encode(row["text"] or "").ids, 1] for row in stored(sample_archive, "documents")}
