@@ -10,6 +10,7 @@ from pagefold.operators.captures import CAPTURE_ORDER, captures
 from pagefold.operators.history import counted_records
 from pagefold.operators.skew import SlicedWindow, skew_join
 from pagefold.sinks.incremental import by_day, by_hash
+from pagefold.sinks.scratch import cached
 from pagefold.streaming.job import StreamJob
 
 _COUNTS = "n_captures bigint, n_inactive bigint"
@@ -40,8 +41,15 @@ class UrlTracking(StreamJob):
     def apply(self, changes: DataFrame, label: str) -> None:
         arrived = self.visits.append(changes, label)
         hours = arrived.select("url", "slice").distinct()
-        touched = skew_join(self.visits.read(near=arrived), hours, hours.columns, "left_semi")
-        self.hours.upsert(_hour_summaries(touched), label)
+        visits = self.visits.read(near=arrived)
+        with (
+            cached(_hour_spans(visits).join(hours, hours.columns, "left_semi")) as spans,
+            cached(spans.where("has_change").select(hours.columns)) as changing,
+        ):
+            # Once counted, these hours have a known size, so a few are broadcast before any visit is shuffled.
+            changing.count()
+            ordered = _hour_summaries(skew_join(visits, changing, hours.columns, "left_semi"))
+            self.hours.upsert(_single_runs(spans.where("NOT has_change")).unionByName(ordered), label)
         self.urls.upsert(_url_states(self.hours.read(matching=arrived.select("url").distinct())), label)
 
     def read(self) -> DataFrame:
@@ -114,6 +122,22 @@ def _counts() -> tuple[Column, Column]:
     return F.expr("count(*) AS n_captures"), F.expr("count_if(NOT active) AS n_inactive")
 
 
+def _hour_spans(visits: DataFrame) -> DataFrame:
+    """Each hour's first and last time and one of its contents. Only if it ``has_change`` does the order matter."""
+    return visits.groupBy("url", "slice").agg(
+        F.expr("min(content) AS content"),
+        F.expr("min(content) != max(content) AS has_change"),
+        F.expr("min(captured_at) AS valid_from"),
+        F.expr("max(captured_at) AS last_seen"),
+    )
+
+
+def _single_runs(spans: DataFrame) -> DataFrame:
+    """The summaries of hours that have one content."""
+    last_run = "struct(1L AS piece_no, content, valid_from, last_seen)"
+    return spans.selectExpr("url", "slice", "content AS first_content", f"{last_run} AS last")
+
+
 def _hour_summaries(visits: DataFrame) -> DataFrame:
     """Each hour's first content and last run. A crowded hour is worked on in slices of bounded size."""
     records = counted_records(visits).withColumn("slice", hour_number("captured_at"))

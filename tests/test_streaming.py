@@ -12,6 +12,7 @@ from pagefold import cli
 from pagefold.archive import Archive
 from pagefold.plans.run import Run
 from pagefold.plans.sql import compose, statement
+from pagefold.streaming import monitoring
 from pagefold.streaming.captures import AvailabilityTracking, CaptureLanding, PagePairing, VersionTracking
 from pagefold.streaming.indexing import EventTracking, SearchIndexing
 from pagefold.streaming.job import read_inbox
@@ -89,6 +90,23 @@ def test_url_states(spark, feed, odd_archive, output):
     assert_matches_sql(job.read(), odd_archive, compose(expected))
 
 
+def test_only_hours_with_a_change_are_put_in_order(spark, tmp_path, output, monkeypatch):
+    seen = (("steady", "a", 1), ("steady", "a", 2), ("moving", "a", 1), ("moving", "b", 2), ("moving", "a", 3))
+    records = [fetch(content, url, f"2010-05-01T10:0{minute}:00Z") for url, content, minute in seen]
+    ordered, summarise = [], monitoring._hour_summaries
+
+    def noting_urls(visits):
+        ordered.extend(rows(visits, "url"))
+        return summarise(visits)
+
+    monkeypatch.setattr(monitoring, "_hour_summaries", noting_urls)
+    job = UrlTracking(spark, output)
+    job.apply(job.changes(Archive(spark, write_archive(tmp_path, meta_records=records)).table("meta_records")), "first")
+    assert ordered == [("moving",)] * 3
+    states = rows(job.read(), "url", "content", "minute(current_since)", "minute(last_seen)", "n_changes")
+    assert states == [("moving", "a", 3, 3, 2), ("steady", "a", 1, 2, 0)]
+
+
 def test_activity_periods(spark, feed, odd_archive, output):
     periods = []
     for site, time, active in query(odd_archive, compose("SELECT site, captured_at, active FROM captures"))[1]:
