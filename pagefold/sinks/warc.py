@@ -9,6 +9,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ ship_with_tasks(__name__)
 
 FILE_BYTES = 2**30
 
+_RECORD = b"WARC/1.0\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n"
 _ID_PREFIX = "<urn:pagefold:capture:"
 # The name that the WARC standard gives to a revisit of a body that is stored under another record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -96,8 +98,8 @@ def _compress(file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     written = 0
     for batch in batches:
         file_numbers, members = [], []
-        for headers, block in zip(batch["headers"].to_pylist(), batch["block"].to_pylist()):
-            member = gzip.compress(_head(headers, len(block)) + block + b"\r\n\r\n", 6, mtime=0)
+        for headers, block in zip(_header_lines(batch["headers"]), batch["block"].to_pylist()):
+            member = gzip.compress(_RECORD % (headers, len(block), block), 6, mtime=0)
             # The last byte is the top one of the record's size. From 16 MB on, an empty member must supply the zero.
             members.append((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])
             file_numbers.append(written // file_bytes)
@@ -105,11 +107,12 @@ def _compress(file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"file_no": file_numbers, "member": members})
 
 
-def _head(headers: list[tuple[str, str | None]], length: int) -> bytes:
-    """The version line and the headers. Bytes that are not visible ASCII are escaped, in an address spaces too."""
-    lines = [
-        f"{name}: {quote(value, string.punctuation + ('' if name.endswith('URI') else ' '))}"
-        for name, value in headers
-        if value is not None
-    ]
-    return "\r\n".join(["WARC/1.0", *lines, f"Content-Length: {length}", "", ""]).encode()
+def _header_lines(headers: pa.MapArray) -> list[bytes]:
+    """The headers of each record. Bytes that are not visible ASCII are escaped, in an address spaces too."""
+    names, values = headers.keys.cast(pa.string()), headers.items.cast(pa.string())
+    is_odd = pc.match_substring_regex(values, "[^!-~]").fill_null(False)
+    odd = zip(names.filter(is_odd).to_pylist(), values.filter(is_odd).to_pylist())
+    escaped = [quote(value, string.punctuation + ("" if name.endswith("URI") else " ")) for name, value in odd]
+    values = pc.replace_with_mask(values, is_odd, pa.array(escaped, pa.string()))
+    lines = pc.binary_join_element_wise(names, ": ", values, "\r\n", "").fill_null("")
+    return pc.binary_join(pa.ListArray.from_arrays(headers.offsets, lines), "").cast(pa.binary()).to_pylist()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +16,7 @@ from pagefold.plans import indexing, inventory, parsing
 from pagefold.plans.reindexing import DeliveryIndex
 from pagefold.plans.run import Run
 from pagefold.plans.takedowns import Holdings
+from pagefold.sinks import warc
 from pagefold.sinks.incremental import KeyedTable, LogTable
 from pagefold.sinks.tables import WindowedOutput
 from tests.support import body, data_files, fetch, physical_plan, reply, rows, settings, shuffled_bytes, write_archive
@@ -109,3 +114,15 @@ def test_shuffles_grow_with_the_tables_that_are_read(spark, odd_archive, monkeyp
 def test_steps_are_stored_with_a_strong_codec(spark, output):
     LogTable(spark, output, "id bigint").append(spark.range(1, numPartitions=1), "first")
     assert [pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(output)] == ["ZSTD"]
+
+
+def test_only_warc_headers_with_odd_bytes_are_escaped_one_by_one(monkeypatch):
+    monkeypatch.setattr(warc, "quote", Mock(wraps=warc.quote))
+    headers = [[("A", "skipped")], [("A", "plain"), ("B", None)], [("A-URI", "a é"), ("B", "a b\n")]]
+    batch = pa.record_batch({"headers": pa.array(headers, pa.map_(pa.string(), pa.string())), "block": [b"%x"] * 3})
+    (packed,) = warc._compress(1000, [batch[1:]])
+    assert [gzip.decompress(member + b"\0") for member in packed["member"].to_pylist()] == [
+        b"WARC/1.0\r\nA: plain\r\nContent-Length: 2\r\n\r\n%x\r\n\r\n",
+        b"WARC/1.0\r\nA-URI: a%20%C3%A9\r\nB: a b%0A\r\nContent-Length: 2\r\n\r\n%x\r\n\r\n",
+    ]
+    assert warc.quote.call_count == 2
