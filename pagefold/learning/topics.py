@@ -5,15 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.mllib.common import _py2java
+from pyspark.mllib.linalg import DenseMatrix, DenseVector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagefold.learning.topic_fit import CONCENTRATION, fit_topics
 from pagefold.sinks.scratch import materialize_counted
 
 TERMS_PER_TOPIC = 8
+# How evenly the inference of a text's mixture starts; the value that every model fitted by Spark has.
+_GAMMA_SHAPE = 100.0
 
 
 @dataclass(frozen=True)
@@ -40,20 +45,30 @@ def topic_shares(texts: DataFrame, groups: list[str], settings: TopicSettings =
     counted, n_texts = materialize_counted(counter.transform(hashed).drop("hashes"), "term-counts")
     if not n_texts:
         return texts.selectExpr(*groups, "0 AS topic", "terms AS top_terms", "0L AS n_texts", "0D AS share").limit(0)
-    lda = LDA(k=settings.n_topics, maxIter=settings.iterations, optimizer="em", seed=settings.seed)
-    model = lda.setDocConcentration([1.1]).fit(counted).toLocal()
+    topics = fit_topics(counted, settings.n_features, settings.n_topics, settings.iterations, settings.seed)
+    model = _as_model(texts.sparkSession, topics)
     mixtures = model.transform(counted).select(
         *groups, F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
     )
-    names = F.array(*map(F.lit, _top_terms(model, texts)))
+    names = F.array(*map(F.lit, _top_terms(topics, texts)))
     return mixtures.groupBy(*groups, "topic").agg(
         F.get(names, "topic").alias("top_terms"), F.expr("count(*) AS n_texts"), F.expr("avg(share) AS share")
     )
 
 
-def _top_terms(model: LDAModel, texts: DataFrame) -> list[list[str]]:
+def _as_model(spark: SparkSession, topics: np.ndarray) -> LocalLDAModel:
+    """The topics as a model that infers each text's mixture. Only the JVM has a constructor for it."""
+    context, (n_topics, n_features) = spark.sparkContext, topics.shape
+    package = context._jvm.org.apache.spark
+    matrix = _py2java(context, DenseMatrix(n_features, n_topics, topics.ravel()))
+    prior = _py2java(context, DenseVector([CONCENTRATION] * n_topics))
+    fitted = package.mllib.clustering.LocalLDAModel(matrix, prior, CONCENTRATION, _GAMMA_SHAPE)
+    model = package.ml.clustering.LocalLDAModel("topics", n_features, fitted, spark._jsparkSession)
+    return LocalLDAModel(model.set(model.k(), n_topics))
+
+
+def _top_terms(counts: np.ndarray, texts: DataFrame) -> list[list[str]]:
     """Per topic, the commonest term of each slot that sets it apart most. Function words, common to all, do not."""
-    counts = model.topicsMatrix().toArray().T
     used = np.flatnonzero(counts.sum(0))
     in_topic, overall = counts[:, used] / counts.sum(1, keepdims=True), counts[:, used].sum(0) / counts.sum()
     telling = used[(-in_topic * np.log(in_topic / overall + 1e-12)).argsort(1)[:, :TERMS_PER_TOPIC]]
