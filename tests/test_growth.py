@@ -15,11 +15,23 @@ from pagefold.operators.search import with_document_frequency
 from pagefold.plans import indexing, inventory, parsing
 from pagefold.plans.reindexing import DeliveryIndex
 from pagefold.plans.run import Run
+from pagefold.plans.sql import statement
 from pagefold.plans.takedowns import Holdings
 from pagefold.sinks import warc
 from pagefold.sinks.incremental import KeyedTable, LogTable
 from pagefold.sinks.tables import WindowedOutput
-from tests.support import body, data_files, fetch, physical_plan, reply, rows, settings, shuffled_bytes, write_archive
+from tests.support import (
+    assert_matches_sql,
+    body,
+    data_files,
+    fetch,
+    physical_plan,
+    reply,
+    rows,
+    settings,
+    shuffled_bytes,
+    write_archive,
+)
 
 
 @pytest.fixture
@@ -126,3 +138,24 @@ def test_only_warc_headers_with_odd_bytes_are_escaped_one_by_one(monkeypatch):
         b"WARC/1.0\r\nA-URI: a%20%C3%A9\r\nB: a b%0A\r\nContent-Length: 2\r\n\r\n%x\r\n\r\n",
     ]
     assert warc.quote.call_count == 2
+
+
+def test_only_much_fetched_versions_are_shuffled_with_their_fragments(spark, tmp_path):
+    contents = [f"c{number}-" for number in range(20)]
+    folder = write_archive(
+        tmp_path,
+        meta_records=[*map(fetch, contents), *[fetch(contents[0])] * 999],
+        data_records=[body(content, "text") for content in contents],
+        fragment_replies=[reply(number, content, {"text": "x" * 20_000}) for number, content in enumerate(contents)],
+    )
+    documents = Run.over(spark, folder).documents()
+    assert sorted(len(row.crawl_id) for row in documents.collect()) == [1] * 19 + [1000]
+    assert shuffled_bytes(documents) < 30_000
+
+
+def test_versions_that_share_a_hash_with_much_fetched_ones_keep_their_history(spark, odd_archive, monkeypatch):
+    monkeypatch.setattr("pagefold.operators.versions.SHORT_HISTORY", 3)
+    monkeypatch.setattr("pagefold.operators.versions.VERSION_SLOTS", 128)
+    run = Run.over(spark, odd_archive)
+    assert set(rows(run.listed, "n_captures > 3", "has_history")) == {(False, False), (False, True), (True, False)}
+    assert_matches_sql(run.documents(), odd_archive, statement("fragment_documents"))
