@@ -14,7 +14,8 @@ from pagefold.archive import Archive
 from pagefold.operators.search import with_document_frequency
 from pagefold.plans import indexing, inventory, parsing
 from pagefold.plans.reindexing import DeliveryIndex
-from pagefold.plans.run import Run
+from pagefold.plans.resumable import index_resumably
+from pagefold.plans.run import Fragmenter, Run
 from pagefold.plans.sql import statement
 from pagefold.plans.takedowns import Holdings
 from pagefold.sinks import warc
@@ -159,3 +160,12 @@ def test_versions_that_share_a_hash_with_much_fetched_ones_keep_their_history(sp
     run = Run.over(spark, odd_archive)
     assert set(rows(run.listed, "n_captures > 3", "has_history")) == {(False, False), (False, True), (True, False)}
     assert_matches_sql(run.documents(), odd_archive, statement("fragment_documents"))
+
+
+def test_each_pass_drops_the_pages_of_other_windows_during_the_scan(
+    spark, odd_archive, output, written_plans, monkeypatch
+):
+    monkeypatch.setattr("pagefold.plans.run.REBUILD_PREFILTER_FROM_BYTES", 0)
+    stored = index_resumably(Run.over(spark, odd_archive, fragmenter=Fragmenter.BLOCKS), output)
+    assert ["bitmap_construct_agg" in plan for plan in written_plans.values() if "payload" in plan] == [True] * 3
+    assert_matches_sql(stored, odd_archive, statement("html_documents"))
